@@ -11,15 +11,17 @@ from slicewise.functions.numbers import parse_whole
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def is_json(text: ColumnOrName) -> Column:
+    """True if a text is one JSON value and nothing else, which is when it can stand as a list's element."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+
+
 def parse_document(text: ColumnOrName, fields: str) -> Column:
-    """Parse the declared ``fields`` of a document into ``struct<body, complete>``.
+    """Parse the declared ``fields`` of a document; null unless the text is valid JSON as a whole.
 
-    ``complete`` is true only if the text is valid JSON as a whole, and null otherwise. ``from_json``
-    alone keeps what it read before an error and ignores anything after the first value, so the text is
-    parsed inside an envelope whose last field is reached only by reading all of it.
+    ``from_json`` alone keeps what it read before an error and ignores anything after the first value.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"body struct<{fields}>, complete boolean", _STANDARD_JSON_ONLY)
+    return F.when(is_json(text), F.from_json(text, fields, _STANDARD_JSON_ONLY))
 
 
 def text_at(variant: ColumnOrName, path: str) -> Column:

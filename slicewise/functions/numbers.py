@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slicewise.functions.columns import ColumnOrName, as_column
+from slicewise.functions.columns import ColumnOrName, as_column, is_true
 
 # Differences up to this size are rounding noise and never decide a comparison.
 TOLERANCE = 1e-9
@@ -36,9 +38,14 @@ def finite(column: ColumnOrName) -> Column:
     return F.when(is_finite(column), as_column(column).try_cast("double"))
 
 
+def every_finite(*columns: ColumnOrName) -> Column:
+    """True if each of the columns holds a finite number, else false."""
+    return is_true(reduce(and_, map(is_finite, columns)))
+
+
 def all_finite(array: ColumnOrName) -> Column:
     """True if an array holds finite numbers only; a null element counts against it."""
-    return F.coalesce(F.forall(array, lambda element: is_finite(element)), F.lit(False))
+    return is_true(F.forall(array, is_finite))
 
 
 def or_zero(column: ColumnOrName) -> Column:

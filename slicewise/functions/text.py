@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from slicewise.functions.columns import ColumnOrName, as_column
 
 # Unicode white space and the separators U+001C to U+001F, as the body of a character class.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0  -     　"
+WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
-# The only capitals outside A to Z whose lower case is in a to z: the dotted I and the Kelvin sign.
-_ODD_CAPITALS = {"İ": "i", "K": "k"}
+# The only capitals outside A to Z whose lower case is in a to z.
+_ODD_CAPITALS = {"\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i", "\N{KELVIN SIGN}": "k"}
 
 
 def words(text: ColumnOrName) -> Column:

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicewise.operators.partitions import has_at_most
 from slicewise.sources.storage import checkpoint
 
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def group_key(by: Sequence[str]) -> Column:
+    """Pack grouping columns into one key under which nulls match each other."""
+    return F.struct(*by)
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the columns of ``lookup`` to the rows with the same ``keys``, null keys included.
+
+    Joining on the packed key also keeps later steps from inheriting the join's partitioning. Adaptive
+    execution is then free to split a hot key, and a finer grouping afterwards gets a shuffle of its own.
+    """
+    packed = lookup.withColumn("_key", group_key(keys)).drop(*keys)
+    return rows.withColumn("_key", group_key(keys)).join(packed, "_key", how).drop("_key")
+
+
 def broadcast_if_small(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute a narrow lookup table, count it, and mark it for broadcast only if it is small.
+    """Compute a narrow lookup table, check its size, and mark it for broadcast only if it is small.
 
     Spark cannot foresee how small an aggregate will be, and shuffles the large side of the join before it
     finds out. Beyond the limit the join does shuffle, and adaptive execution splits its hot keys.
     """
     stored = checkpoint(lookup)
-    return F.broadcast(stored) if stored.count() <= row_limit else stored
+    return F.broadcast(stored) if has_at_most(stored, row_limit) else stored
 
 
 def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:

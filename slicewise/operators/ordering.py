@@ -2,7 +2,7 @@
 
 A window partitioned by a key sorts each key's rows in one task. Here a group is cut into consecutive
 blocks instead. Rows are handled block by block, and only one summary row per block meets the other
-blocks of its group.
+blocks of its group. An input that is checked to be small takes a plain window.
 """
 
 from __future__ import annotations
@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.columns import ColumnOrName
 from slicewise.functions.numbers import or_zero
-from slicewise.operators.joins import broadcast_if_small
+from slicewise.operators.joins import attach, broadcast_if_small
+from slicewise.operators.partitions import has_at_most
 from slicewise.sources.storage import checkpoint
 
-_GROUP, _BLOCK, _SERIAL = "_group", "_block", "_serial"
+PLAIN_WINDOW_ROW_LIMIT = 100_000
 
-
-def group_key(by: Sequence[str]) -> Column:
-    """Pack grouping columns into one join key under which nulls match each other."""
-    return F.struct(*by) if by else F.lit(0)
+_BLOCK, _SERIAL = "_block", "_serial"
 
 
 def _sorted_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -36,38 +34,44 @@ def _sorted_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOr
         .repartitionByRange(*by, *order, _BLOCK)
         .sortWithinPartitions(*by, *order)
     )
-    places = {_GROUP: group_key(by), _BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
-    return checkpoint(in_order.withColumns(places))
+    return checkpoint(in_order.withColumns({_BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}))
 
 
-def _sum_before(amount: str, by: Sequence[str], order: str) -> Column:
-    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(amount: str, by: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return or_zero(F.sum(amount).over(earlier))
 
 
+def _window_totals(amounts: Sequence[str], by: Sequence[str], order: Sequence[ColumnOrName]) -> dict[str, Column]:
+    before = {f"{amount}_before": _sum_before(amount, by, order) for amount in amounts}
+    return before | {f"{amount}_total": F.sum(amount).over(Window.partitionBy(*by)) for amount in amounts}
+
+
 def with_position(
     frame: DataFrame,
     by: Sequence[str],
     order: Sequence[ColumnOrName],
     name: str = "position",
-    group_size: str | None = None,
+    group_size: str = "_size",
 ) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, and optionally add the group's row count."""
+    """Number each group's rows from 1 in ``order``; ``group_size``, if given, names the group's row count."""
+    if by:
+        frame = checkpoint(frame)
+        if has_at_most(frame, PLAIN_WINDOW_ROW_LIMIT):
+            group = Window.partitionBy(*by)
+            position = F.row_number().over(group.orderBy(*order)).cast("bigint")
+            return frame.withColumns({name: position, group_size: F.count("*").over(group)}).drop("_size")
     blocks = _sorted_blocks(frame, by, order)
     offsets = (
-        blocks.groupBy(_GROUP, _BLOCK)
+        blocks.groupBy(*by, _BLOCK)
         .agg(F.count("*").alias("_rows"), F.min(_SERIAL).alias("_first"))
-        .select(
-            _GROUP,
-            _BLOCK,
-            (_sum_before("_rows", [_GROUP], _BLOCK) - F.col("_first") + 1).alias("_shift"),
-            *([F.sum("_rows").over(Window.partitionBy(_GROUP)).alias(group_size)] if group_size else []),
-        )
+        .withColumns(_window_totals(["_rows"], by, [_BLOCK]))
+        .select(*by, _BLOCK, (F.col("_rows_before") - F.col("_first") + 1).alias("_shift"), "_rows_total")
     )
     return (
-        blocks.join(broadcast_if_small(offsets), [_GROUP, _BLOCK])
-        .withColumn(name, F.col(_SERIAL) + F.col("_shift"))
-        .drop(_GROUP, _BLOCK, _SERIAL, "_shift")
+        attach(blocks, broadcast_if_small(offsets), [*by, _BLOCK])
+        .withColumns({name: F.col(_SERIAL) + F.col("_shift"), group_size: F.col("_rows_total")})
+        .drop(_BLOCK, _SERIAL, "_shift", "_rows_total", "_size")
     )
 
 
@@ -75,22 +79,22 @@ def with_running_totals(
     frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``, over all."""
+    frame = checkpoint(frame)
+    if by and has_at_most(frame, PLAIN_WINDOW_ROW_LIMIT):
+        return frame.withColumns(_window_totals(amounts, by, order))
     blocks = _sorted_blocks(frame, by, order)
     offsets = (
-        blocks.groupBy(_GROUP, _BLOCK)
+        blocks.groupBy(*by, _BLOCK)
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            _GROUP,
-            _BLOCK,
-            *(_sum_before(amount, [_GROUP], _BLOCK).alias(f"{amount}_before") for amount in amounts),
-            *(F.sum(amount).over(Window.partitionBy(_GROUP)).alias(f"{amount}_total") for amount in amounts),
-        )
+        .withColumns(_window_totals(amounts, by, [_BLOCK]))
+        .withColumn("_piece", F.struct(*by, _BLOCK))
+        .drop(*by, _BLOCK, *amounts)
     )
     running = {
-        f"{amount}_before": F.col(f"{amount}_before") + _sum_before(amount, [_GROUP, _BLOCK], _SERIAL)
-        for amount in amounts
+        f"{amount}_before": F.col(f"{amount}_before") + _sum_before(amount, ["_piece"], [_SERIAL]) for amount in amounts
     }
-    return blocks.join(offsets, [_GROUP, _BLOCK]).withColumns(running).drop(_GROUP, _BLOCK, _SERIAL)
+    pieces = blocks.withColumn("_piece", F.struct(*by, _BLOCK)).join(offsets, "_piece")
+    return pieces.withColumns(running).drop("_piece", _BLOCK, _SERIAL)
 
 
 def with_previous(numbered: DataFrame, by: Sequence[str], position: str, columns: Mapping[str, str]) -> DataFrame:
@@ -99,11 +103,9 @@ def with_previous(numbered: DataFrame, by: Sequence[str], position: str, columns
     This is ``lag`` as a join on group and position, which is spread evenly however large a group is.
     """
     earlier = numbered.select(
-        group_key(by).alias(_GROUP),
-        (F.col(position) + 1).alias(position),
-        *(F.col(source).alias(name) for name, source in columns.items()),
+        *by, (F.col(position) + 1).alias(position), *(F.col(source).alias(name) for name, source in columns.items())
     )
-    return numbered.withColumn(_GROUP, group_key(by)).join(earlier, [_GROUP, position], "left").drop(_GROUP)
+    return attach(numbered, earlier, [*by, position], "left")
 
 
 def carry_forward(frame: DataFrame, by: Sequence[str], block: str, order: str, column: str) -> DataFrame:

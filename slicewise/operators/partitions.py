@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from slicewise.functions.numbers import or_zero
 
 
+def has_at_most(frame: DataFrame, n_rows: int) -> bool:
+    """Check a size bound, reading no further than it takes to exceed it."""
+    return not frame.select().offset(n_rows).take(1)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few files over all cores before costly per-row work; a large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

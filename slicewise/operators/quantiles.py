@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.columns import ColumnOrName, as_column
 from slicewise.functions.numbers import exact_fraction, share_rounded_down
+from slicewise.operators.joins import attach
 from slicewise.operators.ordering import with_running_totals
 from slicewise.operators.reshape import finite_values
 
 
-def distribution(frame: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
-    """One row per group and distinct non-null value, with its count ``n``, ``n_before`` and ``n_total``."""
-    counts = frame.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
-    return with_running_totals(counts, by, [value], ["n"])
+def distribution(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and distinct ``value``, with its count ``n``, ``n_before`` and ``n_total``.
+
+    Nulls have a row too, so that no group vanishes, but are counted in ``n_null`` instead of ``n``.
+    """
+    counts = frame.groupBy(*by, "value").agg(
+        F.count("value").alias("n"), F.count_if(F.col("value").isNull()).alias("n_null")
+    )
+    return with_running_totals(counts, by, ["value"], ["n"])
 
 
 def quantile(share: float | Fraction, value: ColumnOrName = "value") -> Column:
@@ -31,13 +37,18 @@ def quantile(share: float | Fraction, value: ColumnOrName = "value") -> Column:
     Positions are whole-number arithmetic, so a decile never slips to a neighbouring value. ``value`` may
     be any expression that keeps the order of the values, such as a clipped one.
     """
-    fraction = exact_fraction(share)
+    fraction, value, n_before = exact_fraction(share), as_column(value), F.col("n_before")
     last = F.col("n_total") - 1
     position = share_rounded_down(last, fraction)
     weight = F.max(last * fraction.numerator % fraction.denominator) / fraction.denominator
-    below = F.max(F.when(F.col("n_before") <= position, as_column(value)))
-    above = F.max(F.when(F.col("n_before") <= position + 1, as_column(value)))
-    return below + (above - below) * weight
+    below = F.max(F.when(n_before <= position, value))
+    above = F.max(F.when(n_before <= position + 1, value))
+    return F.when((weight == 0) | (below == above), below).otherwise(below + (above - below) * weight)
+
+
+def mean(value: ColumnOrName = "value") -> Column:
+    """Aggregate a :func:`distribution` to the mean of ``value``."""
+    return F.try_divide(F.sum(as_column(value) * F.col("n")), F.sum("n"))
 
 
 def column_quantiles(
@@ -46,7 +57,40 @@ def column_quantiles(
     """Return exact quantiles of each column's finite values; columns without any are left out."""
     found = (
         distribution(finite_values(frame, [], columns), ["feature"])
+        .where(F.col("n") > 0)
         .groupBy("feature")
-        .agg(F.array(*(quantile(share) for share in shares)))
+        .agg(F.array(*(quantile(share) for share in shares)).alias("quantiles"))
     )
     return dict(found.collect())
+
+
+def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Return each column's exact median, or 0 if it has no finite value, for filling gaps."""
+    medians = column_quantiles(frame, columns, [0.5])
+    return {column: medians.get(column, [0.0])[0] for column in columns}
+
+
+def describe(frame: DataFrame, columns: Sequence[str], percents: Sequence[int] = (25, 50, 75)) -> DataFrame:
+    """Summarize the finite values of each column, named in ``feature``, from one scan.
+
+    Gives ``n_values``, ``n_missing``, ``n_unique``, the most frequent value's share ``top_frac``,
+    ``mean_value``, the sample's ``std_value``, ``min_value``, ``max_value`` and ``p<percent>``.
+    """
+    counts = distribution(finite_values(frame, [], columns), ["feature"])
+    constant = F.min("value") == F.max("value")
+    means = counts.groupBy("feature").agg(F.when(constant, F.min("value")).otherwise(mean()).alias("mean_value"))
+    squares = F.sum(F.pow(F.col("value") - F.col("mean_value"), 2) * F.col("n"))
+    return (
+        attach(counts, means, ["feature"])
+        .groupBy("feature", "mean_value")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.sum("n_null").alias("n_missing"),
+            F.count("value").alias("n_unique"),
+            F.try_divide(F.max("n"), F.sum("n")).alias("top_frac"),
+            F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("std_value"),
+            F.min("value").alias("min_value"),
+            *(quantile(Fraction(percent, 100)).alias(f"p{percent}") for percent in percents),
+            F.max("value").alias("max_value"),
+        )
+    )

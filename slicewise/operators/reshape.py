@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,16 @@ def present(frame: DataFrame, columns: Iterable[str]) -> list[str]:
     return [name for name in columns if name in available]
 
 
+def numeric_columns(frame: DataFrame) -> list[str]:
+    """The names of the frame's numeric columns, in order."""
+    return [field.name for field in frame.schema if isinstance(field.dataType, T.NumericType)]
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """Put frames below each other by column name; a column that a frame lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], what: str = "columns") -> None:
     """Fail, naming them, if any of ``columns`` is absent."""
     available = set(frame.columns)
@@ -40,6 +51,24 @@ def finite_values(frame: DataFrame, ids: Sequence[str], columns: Sequence[str],
     return long_form(frame, ids, {column: finite(column) for column in columns}, name)
 
 
+def per_column(
+    frame: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    aggregates: Callable[[str], Sequence[Column]],
+    name: str = "column_name",
+) -> DataFrame:
+    """One row per group and column, holding ``aggregates(column)``; absent columns are skipped.
+
+    All columns are aggregated side by side, and only the result is turned into rows.
+    """
+    available = present(frame, columns)
+    padded = frame.withColumns({column: F.lit(None) for column in columns if column not in available})
+    summaries = F.array(*(F.struct(F.lit(column).alias(name), *aggregates(column)) for column in columns))
+    wide = padded.groupBy(*by).agg(summaries.alias("_summaries"))
+    return wide.select(*by, F.inline("_summaries")).where(F.col(name).isin(available))
+
+
 def without_nan(frame: DataFrame, column: str) -> Column:
     """A column of any type with NaN, where the type has it, turned into null."""
     floating = isinstance(frame.schema[column].dataType, (T.DoubleType, T.FloatType))

@@ -6,20 +6,25 @@ however the rows are ordered, partitioned or stored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import quotient, share_rounded_down, share_rounded_up
-from slicewise.functions.randomness import random_key
-from slicewise.operators.joins import broadcast_if_small
-from slicewise.operators.ordering import group_key, with_position
+from slicewise.functions.randomness import random_key, random_share
+from slicewise.operators.joins import broadcast_if_small, group_key
+from slicewise.operators.ordering import with_position
 
 # Lots are counted in 2**10 equal ranges to find out which of them can win.
 _LOT_RANGE_BITS = 10
 
 
+def is_held_out(key: str, share: float, seed: int = 0) -> Column:
+    """True for about ``share`` of the rows. Needs no shuffle, where the exact size does not matter."""
+    return random_share(key, seed=seed) < share
+
+
 def at_least_one(share: float) -> Callable[[Column], Column]:
     """The quota of ``share`` of a group's rows, rounded down, but at least one row."""
     return lambda n_rows: F.greatest(share_rounded_down(n_rows, share), F.lit(1))
@@ -54,6 +59,27 @@ def pick_exactly(
     return ranked.where(F.col("pick_no") <= quota(F.col("n_rows"))).drop("_lot")
 
 
+def flag_exact_shares(
+    frame: DataFrame, key: str, shares: Mapping[str, float], by: Sequence[str] = (), seed: int = 0
+) -> DataFrame:
+    """Add a flag per entry of ``shares``, each true in its own draw of that share of a group, at least one row.
+
+    Only keys take part in the draws. A row then compares its lot with the last winning one, without moving.
+    """
+    grouped = frame.withColumn("_group", group_key(by))
+    entries = grouped.select("_group", key, F.explode(F.lit(list(shares)).cast("array<string>")).alias("_flag"))
+
+    def quota(n_rows: Column) -> Column:
+        by_flag = [F.when(F.col("_flag") == flag, at_least_one(share)(n_rows)) for flag, share in shares.items()]
+        return F.coalesce(*by_flag, F.lit(0))
+
+    lots = {flag: lot(key, ["_group", F.lit(flag)], seed) for flag in shares}
+    last_lots = F.struct(*(F.max(F.when(F.col("_flag") == flag, lots[flag])).alias(flag) for flag in shares))
+    limits = pick_exactly(entries, key, quota, ["_group", "_flag"], seed).groupBy("_group").agg(last_lots.alias("_last"))
+    flags = {flag: lots[flag] <= F.col("_last")[flag] for flag in shares}
+    return grouped.join(broadcast_if_small(limits), "_group", "left").withColumns(flags).drop("_group", "_last")
+
+
 def shuffled(frame: DataFrame, key: str, by: Sequence[str] = (), seed: int = 0) -> DataFrame:
     """Put each group in its own random order; adds ``place``, from 0, and the group's ``n_rows``."""
     numbered = with_position(frame.withColumn("_lot", lot(key, by, seed)), by, ["_lot", key], "place", "n_rows")

@@ -1,0 +1 @@
+"""Synchronous data-parallel training of small image networks."""

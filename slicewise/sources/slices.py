@@ -7,12 +7,12 @@ import posixpath
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicewise.operators.reshape import stack
 from slicewise.sources import storage
 from slicewise.sources.schemas import DROPOFF, MONTH, PICKUP, TRIP_ID, TRIP_TYPES
 from slicewise.sources.tables import lower_case_names, read_csv, read_table, table_path
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 FILE_FORMATS = ("parquet", "csv")
 SLICE_TYPES = {TRIP_ID: "bigint", **TRIP_TYPES}
 
+# The month of the trip table that models learn from and that other months are compared with.
+REFERENCE_MONTH = "2020-01"
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -98,8 +101,7 @@ def combine_slices(slices: Iterable[Slice]) -> DataFrame:
             }
         )
 
-    frames = [conformed(piece.rows) for piece in slices]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    return stack(conformed(piece.rows) for piece in slices)
 
 
 def table_slices(spark: SparkSession, data_dir: str, months: Iterable[str] | None = None) -> list[Slice]:
@@ -109,3 +111,9 @@ def table_slices(spark: SparkSession, data_dir: str, months: Iterable[str] | Non
         months = sorted(row[MONTH] for row in trips.select(MONTH).distinct().collect())
     path = table_path(data_dir, "taxi_trips")
     return [Slice(f"trips_{month}", month, path, trips.where(F.col(MONTH) == month)) for month in months]
+
+
+def reference_and_others(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Split the loaded trip table into the reference month and all other months."""
+    trips = read_table(spark, data_dir, "taxi_trips")
+    return trips.where(F.col(MONTH) == REFERENCE_MONTH), trips.where(F.col(MONTH) != REFERENCE_MONTH)

@@ -10,6 +10,7 @@ import json
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Spark's text writers trim blanks and cut timestamps to milliseconds unless told otherwise.
-_WRITE_OPTIONS = {
+_TEXT_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
@@ -95,7 +96,7 @@ def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> No
     if exists(spark, path):
         raise FileExistsError(path)
     staged = staging_path(path)
-    frame.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(staged)
+    frame.write.format(file_format).options(**_TEXT_OPTIONS.get(file_format, {})).save(staged)
     publish(spark, staged, path)
 
 
@@ -105,10 +106,10 @@ def write_once(frame: DataFrame, path: str, file_format: str = "parquet") -> Non
         write_table(frame, path, file_format)
 
 
-def write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    """Store ``frame`` once as Parquet and continue from the stored rows."""
-    write_once(frame, path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def write_and_read(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Store ``frame`` once, as Parquet or JSON, and continue from the stored rows."""
+    write_once(frame, path, file_format)
+    return frame.sparkSession.read.load(path, file_format, frame.schema, **_TEXT_OPTIONS.get(file_format, {}))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -123,9 +124,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     publish(spark, staged, path)
 
 
+def _to_json(record: Any) -> str:
+    """Serialize a record; arrays become lists, and other foreign values, such as times, their text."""
+    return json.dumps(record, ensure_ascii=False, default=lambda value: getattr(value, "tolist", value.__str__)())
+
+
 def write_json(spark: SparkSession, path: str, record: Any) -> None:
     """Write one small record, such as a configuration or a summary, as a new JSON file."""
-    write_bytes(spark, path, json.dumps(record, indent=2, ensure_ascii=False, default=str).encode())
+    write_bytes(spark, path, _to_json(record).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -140,10 +146,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def remembered(spark: SparkSession, path: str, step: Callable[[], Any]) -> Any:
+    """Return the record that ``step`` produced, running it only if no earlier attempt left one at ``path``."""
+    if not exists(spark, path):
+        write_json(spark, path, step())
+    return read_json(spark, path)
+
+
 def claim_folder(spark: SparkSession, folder: str, config: dict[str, Any]) -> None:
     """Record the configuration that fills ``folder``, so a rerun cannot mix in results of another one."""
-    path = f"{folder}/run_config.json"
-    if not exists(spark, path):
-        write_json(spark, path, config)
-    elif read_json(spark, path) != json.loads(json.dumps(config, default=str)):
+    if remembered(spark, f"{folder}/run_config.json", lambda: config) != json.loads(_to_json(config)):
         raise ValueError(f"{folder} holds the results of another configuration; choose a new folder.")

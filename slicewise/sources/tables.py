@@ -37,8 +37,13 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     return texts.withColumns({name: F.col(name).try_cast(types[name]) for name in texts.columns if name in types})
 
 
+def records_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """Build a frame from a handful of records, such as a job's decisions; a field that one lacks is null."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Build a frame from a handful of rows, such as a policy or the coefficients of a model."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    names = StructType.fromDDL(schema).names
+    return records_frame(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)

@@ -1 +1 @@
-"""Run records, model versions and resumable steps, kept as files in shared storage."""
+"""Run records and model versions, kept as files in shared storage."""
