@@ -16,3 +16,8 @@ def as_column(column: ColumnOrName) -> Column:
 def is_true(condition: Column) -> Column:
     """Read an unknown outcome as false, for flags that must never be null."""
     return F.coalesce(condition, F.lit(False))
+
+
+def evaluated_once(costly: Column) -> Column:
+    """Select a value through a one-row generator, so that Spark cannot copy its expression into later filters."""
+    return F.explode(F.array(costly))

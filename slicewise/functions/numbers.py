@@ -80,14 +80,19 @@ def share_rounded_up(count: ColumnOrName, share: float | Fraction) -> Column:
     return as_column(count) - share_rounded_down(count, 1 - exact_fraction(share))
 
 
-def quotient(dividend: ColumnOrName, divisor: int) -> Column:
+def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division that stays exact beyond the precision of a double."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def spells_number(text: ColumnOrName) -> Column:
+    """True if a text is a decimal number in plain or exponent notation, and nothing else."""
+    return as_column(text).rlike(rf"\A{DECIMAL_PATTERN}\z")
+
+
 def parse_decimal(text: ColumnOrName) -> Column:
-    """The finite number that a text spells in plain or exponent notation, else null."""
-    return F.when(as_column(text).rlike(rf"\A{DECIMAL_PATTERN}\z"), finite(text))
+    """The finite number that a text spells, else null."""
+    return F.when(spells_number(text), finite(text))
 
 
 def parse_whole(text: ColumnOrName) -> Column:

@@ -1,0 +1,69 @@
+"""The layers and losses of the small image networks. Images have the axes image, row, column and channel.
+
+A layer returns its output and a function from the output's gradient to those of its input and weights.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from slicewise.models.descent import Weights
+
+_FILTERS = 8
+
+
+def initial_weights(image_shape: Sequence[int], outputs: int, seed: int) -> Weights:
+    """Random weights for :func:`convolution` followed by :func:`head`, scaled to keep the signal's variance."""
+    height, width, channels = image_shape
+    draws, head_inputs = np.random.default_rng(seed), height * width * _FILTERS
+    return {
+        "filters": draws.normal(0, np.sqrt(2 / (9 * channels)), (9 * channels, _FILTERS)),
+        "filter_bias": np.zeros(_FILTERS),
+        "head": draws.normal(0, np.sqrt(1 / head_inputs), (head_inputs, outputs)),
+        "head_bias": np.zeros(outputs),
+    }
+
+
+def convolution(images: np.ndarray, weights: Weights) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+    """Rectified 3 by 3 filters, flattened to a row per image. As the first layer, it passes no gradient on."""
+    padded = np.pad(images, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    patches = sliding_window_view(padded, (3, 3), axis=(1, 2)).reshape(-1, len(weights["filters"]))
+    responses = patches @ weights["filters"] + weights["filter_bias"]
+
+    def backward(gradient: np.ndarray) -> Weights:
+        active = gradient.reshape(responses.shape) * (responses > 0)
+        return {"filters": patches.T @ active, "filter_bias": active.sum(axis=0)}
+
+    return np.maximum(responses, 0).reshape(-1, len(weights["head"])), backward
+
+
+def head(inputs: np.ndarray, weights: Weights) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, Weights]]]:
+    """A fully connected layer."""
+
+    def backward(gradient: np.ndarray) -> tuple[np.ndarray, Weights]:
+        return gradient @ weights["head"].T, {"head": inputs.T @ gradient, "head_bias": gradient.sum(axis=0)}
+
+    return inputs @ weights["head"] + weights["head_bias"], backward
+
+
+def cross_entropy(logits: np.ndarray, classes: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed loss of choosing each row's class by softmax, and its gradient."""
+    shifted, rows = logits - logits.max(axis=1, keepdims=True), np.arange(len(classes))
+    log_chances = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    gradient = np.exp(log_chances)
+    gradient[rows, classes] -= 1
+    return -log_chances[rows, classes].sum(), gradient
+
+
+def contrastive_loss(embeddings: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed loss of finding each view's mate by cosine similarity, and its gradient. Mates are neighbours."""
+    lengths = np.maximum(np.linalg.norm(embeddings, axis=1, keepdims=True), 1e-12)
+    directions = embeddings / lengths
+    similarities = directions @ directions.T
+    np.fill_diagonal(similarities, -np.inf)
+    loss, gradient = cross_entropy(similarities, np.arange(len(embeddings)) ^ 1)
+    pull = (gradient + gradient.T) @ directions
+    return loss, (pull - directions * (pull * directions).sum(axis=1, keepdims=True)) / lengths

@@ -126,6 +126,11 @@ class KernelMap:
         kept = strengths > 1e-9 * strengths[-1]
         return cls(mean, factor, gamma, landmarks, directions[:, kept] / np.sqrt(strengths[kept]))
 
+    @property
+    def width(self) -> int:
+        """The number of columns of a design."""
+        return 1 + (len(self.mean) if self.gamma is None else self.projection.shape[1])
+
     def design(self, features: np.ndarray) -> np.ndarray:
         """The mapped features, followed by a constant for the intercept."""
         mapped = (features - self.mean) * self.factor

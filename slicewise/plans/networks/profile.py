@@ -1,0 +1,67 @@
+"""Timing the workers of a training job, in the log and trace formats that the profiling reports read."""
+
+from __future__ import annotations
+
+import time
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+from slicewise.plans.profiling.files import LOG_SUFFIX
+from slicewise.plans.profiling.traces import STEP_SPAN
+from slicewise.sources import storage
+
+# What each worker, by rank, did in one step: its images, their summed loss, and microseconds by phase.
+StepProfile = Mapping[int, Mapping[str, Any]]
+
+
+class Stopwatch:
+    """Times the phases of a step inside a task."""
+
+    def __init__(self) -> None:
+        self._microseconds: dict[str, int] = {}
+
+    @contextmanager
+    def phase(self, name: str) -> Iterator[None]:
+        """Time the enclosed work."""
+        start = time.perf_counter_ns()
+        yield
+        self._microseconds[name] = (time.perf_counter_ns() - start) // 1_000
+
+    def profile(self, n_images: int, loss: float) -> StepProfile:
+        """This task's part of the step's profile; its partition is its rank."""
+        return {TaskContext.get().partitionId(): {"images": n_images, "loss": loss, "phases": self._microseconds}}
+
+
+def _trace(steps: Sequence[Mapping[str, Any]]) -> list[dict[str, Any]]:
+    """Lay a worker's phases end to end, so the trace shows its own work and not its waits between steps."""
+    spans, clock = [], 0
+    for step in steps:
+        spans.append((STEP_SPAN, clock, sum(step["phases"].values())))
+        for name, duration in step["phases"].items():
+            spans.append((name, clock, duration))
+            clock += duration
+    return [{"ph": "X", "cat": "user_annotation", "name": name, "ts": at, "dur": length} for name, at, length in spans]
+
+
+def write_profile(spark: SparkSession, prefix: str, settings: Mapping[str, Any], steps: Sequence[StepProfile]) -> None:
+    """Write a job's log and one trace per worker, as files whose paths start with ``prefix``."""
+    by_rank = defaultdict(list)
+    for step in steps:
+        for rank, work in step.items():
+            by_rank[rank].append(work)
+    lines = ["config", *(f"  {name}={value}" for name, value in {"world_size": len(by_rank), **settings}.items())]
+    lines.append("profiled step summary")
+    for rank, work in sorted(by_rank.items()):
+        images = sum(step["images"] for step in work)
+        seconds = sum(sum(step["phases"].values()) for step in work) / len(work) / 1e6
+        lines.append(
+            f"  rank {rank}: profiled_steps={len(work)}, profiled_images={images}, "
+            f"avg_profiled_step_time={seconds:.6f}s, loss={sum(step['loss'] for step in work) / max(images, 1):.4f}"
+        )
+        storage.write_json(spark, f"{prefix}_rank{rank}.json", {"traceEvents": _trace(work)})
+    storage.write_bytes(spark, prefix + LOG_SUFFIX, "".join(f"{line}\n" for line in lines).encode())

@@ -1,0 +1,164 @@
+"""Training on a frame of images: a unique ``image_id``, flat ``pixels`` and, for a classifier, a ``label``.
+
+Every partition is a worker. An epoch deals all images to a fixed number of steps, so more images make
+the steps larger and not more numerous, and only gradients ever leave a worker.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slicewise.functions.randomness import random_key
+from slicewise.models import layers
+from slicewise.models.descent import MomentumDescent, Weights
+from slicewise.operators.blocks import Block, StoredBlocks, matrix_function
+from slicewise.operators.sampling import is_held_out
+from slicewise.plans.networks.profile import Stopwatch, write_profile
+from slicewise.plans.profiling.files import read_profiler_files
+from slicewise.plans.profiling.throughput import job_throughput
+from slicewise.sources import storage
+from slicewise.sources.tables import small_frame
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """``image_shape`` is rows, columns and channels. Without ``workers`` there is one per core of the cluster."""
+
+    image_shape: tuple[int, int, int]
+    epochs: int = 3
+    steps_per_epoch: int = 5
+    learning_rate: float = 0.05
+    workers: int | None = None
+    seed: int = 0
+
+
+def _shards(images: DataFrame, settings: TrainingSettings) -> StoredBlocks:
+    workers = settings.workers or images.sparkSession.sparkContext.defaultParallelism
+    lots = images.withColumn("lot", random_key(F.lit("shard"), "image_id", seed=settings.seed))
+    return StoredBlocks(
+        lots.repartition(workers, "lot").sortWithinPartitions("lot"),
+        lambda block: block | {"pixels": block["pixels"].reshape(-1, *settings.image_shape)},
+    )
+
+
+def _step_rows(block: Block, settings: TrainingSettings, step_no: int) -> tuple[np.ndarray, np.random.Generator]:
+    """A step's rows of a block, shuffled anew in each epoch, and random numbers that a retry would repeat."""
+    epoch, place = divmod(step_no, settings.steps_per_epoch)
+    block_seed = abs(int(block["lot"][0]))
+    order = np.random.default_rng([block_seed, epoch]).permutation(len(block["lot"]))
+    return order[place :: settings.steps_per_epoch], np.random.default_rng([block_seed, epoch, place + 1])
+
+
+def _train(shards: StoredBlocks, settings: TrainingSettings, outputs: int, measure: Callable) -> tuple[Weights, list]:
+    """Return the trained weights and the sums of every step that had images."""
+    start = layers.initial_weights(settings.image_shape, outputs, settings.seed)
+    descent, n_steps = MomentumDescent(start, settings.learning_rate), settings.epochs * settings.steps_per_epoch
+    steps = [descent.step(shards, partial(measure, settings, step_no)) for step_no in range(n_steps)]
+    if not any(steps):
+        raise ValueError("There are no images to train on.")
+    return descent.weights, [step for step in steps if step]
+
+
+def _classifier_sums(settings: TrainingSettings, step_no: int, block: Block, weights: Weights) -> dict:
+    watch = Stopwatch()
+    with watch.phase("next_batch"):
+        rows, _ = _step_rows(block, settings, step_no)
+        images, labels = block["pixels"][rows], block["label"][rows]
+    with watch.phase("forward"):
+        features, convolution_backward = layers.convolution(images, weights)
+        logits, head_backward = layers.head(features, weights)
+    with watch.phase("loss"):
+        loss, gradient = layers.cross_entropy(logits, labels)
+    with watch.phase("backward"):
+        gradient, gradients = head_backward(gradient)
+        gradients |= convolution_backward(gradient)
+    return {"rows": len(rows), "loss": loss, "gradients": gradients, "profile": watch.profile(len(rows), loss)}
+
+
+def train_classifier(images: DataFrame, n_classes: int, output: str, settings: TrainingSettings) -> DataFrame:
+    """Train a convolutional classifier; return each step's mean loss, and in the last row the held-out accuracy.
+
+    ``output`` gets the weights, a log and one trace per worker.
+    """
+    spark, held_out = images.sparkSession, is_held_out("image_id", 0.2, settings.seed)
+    with _shards(images.where(~held_out).select("image_id", "pixels", "label"), settings) as shards:
+        weights, steps = _train(shards, settings, n_classes, _classifier_sums)
+    storage.write_json(spark, f"{output}/weights.json", weights)
+    write_profile(spark, f"{output}/classifier", {"model": "classifier"}, [step["profile"] for step in steps])
+
+    def classify(pixels: np.ndarray) -> np.ndarray:
+        features, _ = layers.convolution(pixels.reshape(-1, *settings.image_shape), weights)
+        return layers.head(features, weights)[0].argmax(axis=1).astype(float)
+
+    correct = matrix_function(classify, F.col("pixels")) == F.col("label")
+    (accuracy,) = images.where(held_out).agg(F.avg(correct.cast("double"))).first()
+    history = [
+        (step_no, step["rows"], float(step["loss"] / step["rows"]), accuracy if step is steps[-1] else None)
+        for step_no, step in enumerate(steps, start=1)
+    ]
+    return small_frame(spark, history, "step_no int, n_images bigint, loss double, test_accuracy double")
+
+
+def _augmented(images: np.ndarray, draws: np.random.Generator) -> np.ndarray:
+    """Crop with a random shift, flip, jitter contrast and brightness, and now and then drop the colour."""
+    n_images, height, width, _ = images.shape
+    padded = np.pad(images, ((0, 0), (1, 1), (1, 1), (0, 0)), mode="edge")
+    top, left = draws.integers(0, 3, (2, n_images, 1, 1))
+    views = padded[np.arange(n_images)[:, None, None], top + np.arange(height)[:, None], left + np.arange(width)]
+    flip, gray, contrast, brightness = draws.random((4, n_images, 1, 1, 1))
+    views = np.where(flip < 0.5, views[:, :, ::-1], views)
+    views = np.where(gray < 0.1, views.mean(axis=3, keepdims=True), views)
+    return views * (0.8 + 0.4 * contrast) + 0.4 * (brightness - 0.5)
+
+
+def _encoder_sums(batch_size: int, settings: TrainingSettings, step_no: int, block: Block, weights: Weights) -> dict:
+    watch = Stopwatch()
+    with watch.phase("prepare_views"):
+        rows, draws = _step_rows(block, settings, step_no)
+        views = _augmented(block["pixels"][rows.repeat(2)], draws)
+    with watch.phase("stage0_forward"):
+        boundary, stage0_backward = layers.convolution(views, weights)
+    with watch.phase("stage1_forward"):
+        embeddings, stage1_backward = layers.head(boundary, weights)
+    with watch.phase("loss_calculation"):
+        loss, gradient = 0.0, np.empty_like(embeddings)
+        for start in range(0, len(views), 2 * batch_size):
+            batch = slice(start, start + 2 * batch_size)
+            batch_loss, gradient[batch] = layers.contrastive_loss(embeddings[batch])
+            loss += batch_loss / 2
+    with watch.phase("stage1_backward"):
+        boundary_gradient, gradients = stage1_backward(gradient / 2)
+    with watch.phase("stage0_backward"):
+        gradients |= stage0_backward(boundary_gradient)
+    return {"rows": len(rows), "loss": loss, "gradients": gradients, "profile": watch.profile(len(rows), loss)}
+
+
+def sweep_contrastive_encoder(
+    images: DataFrame, batch_sizes: Sequence[int], output: str, settings: TrainingSettings, dimensions: int = 32
+) -> DataFrame:
+    """Train a two-stage encoder on pairs of augmented views once per batch size; return one row for each.
+
+    A batch is the images whose views are contrasted with each other. Both stages run in the task that holds
+    the batch, since a shuffle between them would cost more than they do; they are timed separately. The
+    rate is read back from the logs in ``output``, so it counts the workers' own time.
+    """
+    spark, outcomes = images.sparkSession, []
+    with _shards(images.select("image_id", "pixels"), settings) as shards:
+        for size in batch_sizes:
+            weights, steps = _train(shards, settings, dimensions, partial(_encoder_sums, size))
+            storage.write_json(spark, f"{output}/batch{size}_weights.json", weights)
+            job = {"model": "encoder", "batch_size": size}
+            write_profile(spark, f"{output}/batch{size}", job, [step["profile"] for step in steps])
+            first, last = (float(step["loss"] / step["rows"]) for step in (steps[0], steps[-1]))
+            outcomes.append((size, first, last))
+    rates = job_throughput(read_profiler_files(spark, output)).select("batch_size", "total_images", "images_per_second")
+    losses = small_frame(spark, outcomes, "batch_size int, first_loss double, last_loss double")
+    sweep = storage.write_and_read(losses.join(rates, "batch_size", "left"), f"{output}/sweep", "json")
+    fastest = sweep.agg(F.max_by("batch_size", "images_per_second")).scalar()
+    return sweep.withColumn("is_fastest", F.col("batch_size") == fastest)

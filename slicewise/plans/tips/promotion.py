@@ -117,7 +117,8 @@ class PromotionFlow:
             "promoted": False,
         }
         if decision["rejected"]:
-            return decision | {"action": REJECT, "reason": ", ".join(gate["reasons"])}
+            champion = self.registry.resolve(self._name, CHAMPION)
+            return decision | {"champion_version": champion, "action": REJECT, "reason": ", ".join(gate["reasons"])}
         decision |= self._step(batch.month, "evaluation", partial(self._evaluate_champion, batch))
         limit = (1 + self._criteria.max_decay) * decision["rmse_baseline"]
         if not decision["eval_rows"] or decision["rmse_champion"] <= limit:

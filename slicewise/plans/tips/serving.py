@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicewise.functions.columns import evaluated_once
 from slicewise.functions.json_values import is_json, parse_document
 from slicewise.functions.numbers import every_finite, parse_decimal
 from slicewise.models.support_vectors import LinearSupportVectorRegressor
@@ -18,7 +19,7 @@ from slicewise.operators.reshape import require_columns
 from slicewise.operators.sampling import is_held_out
 from slicewise.session import concurrently
 from slicewise.sources.schemas import TRIP_ID
-from slicewise.sources.storage import checkpoint
+from slicewise.sources.storage import checkpoint, write_table
 from slicewise.sources.tables import read_csv, records_frame
 from slicewise.tracking.registry import CANDIDATE, PRODUCTION, ModelRegistry
 from slicewise.tracking.runs import Run, RunStore
@@ -101,7 +102,7 @@ def request_rows(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 
     A cell counts if it is a number or spells one, and a row only if it has one cell per column.
     """
-    names, cells = F.col("table.columns"), F.col("cells")
+    names, cells = F.col("columns"), F.col("cells")
 
     def cell(feature: str) -> Column:
         return F.when(F.size(cells) == F.size(names), F.get(cells, F.array_position(names, feature).cast("int") - 1))
@@ -109,10 +110,9 @@ def request_rows(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     return (
         requests.select("request_id", "payload")
         .distinct()
-        # Producing the parsed table by a generator keeps Spark from parsing again for the filters it infers.
-        .select("request_id", F.explode(F.array(_request_table("payload"))).alias("table"))
+        .select("request_id", evaluated_once(_request_table("payload")).alias("table"))
+        .select("request_id", "table.columns", F.posexplode("table.data").alias("row_no", "entry"))
         .where(names.isNotNull())
-        .select("request_id", F.struct(names).alias("table"), F.posexplode("table.data").alias("row_no", "entry"))
         .withColumn("cells", F.try_variant_get("entry", "$", "array<string>"))
         .select("request_id", "row_no", *(cell(feature).alias(feature) for feature in features))
         .withColumns({feature: parse_decimal(feature) for feature in features})
@@ -138,7 +138,12 @@ class Scorer:
         model = _ALGORITHMS[record["tags"]["algo"]].load(registry.spark, record["model_uri"])
         return cls(version, list(record["signature"]), model)
 
-    def score(self, requests: DataFrame) -> DataFrame:
-        """Answer every data row of every distinct request; invalid rows get no ``prediction``."""
+    def score(self, requests: DataFrame, report: str | None = None) -> DataFrame:
+        """Answer every data row of every distinct request, and write the unreadable requests to ``report``.
+
+        Invalid rows get no ``prediction``.
+        """
+        if report:
+            write_table(unreadable_requests(requests), report, "json")
         scored = self.model.predict(request_rows(requests, self.features))
         return scored.withColumn("prediction", F.when(F.col("valid"), F.col("prediction")))
