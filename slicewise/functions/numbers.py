@@ -7,6 +7,7 @@ these expressions turn NaN into null before anything is compared or summed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from fractions import Fraction
 from functools import reduce
 from operator import and_
@@ -48,6 +49,11 @@ def all_finite(array: ColumnOrName) -> Column:
     return is_true(F.forall(array, is_finite))
 
 
+def number_list(values: Iterable[float]) -> Column:
+    """A literal array of finite numbers, built in one call however long it is."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})").cast("array<double>")
+
+
 def or_zero(column: ColumnOrName) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(column, F.lit(0))

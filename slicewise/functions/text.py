@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slicewise.functions.columns import ColumnOrName, as_column
 
 # Unicode white space and the separators U+001C to U+001F, as the body of a character class.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # The only capitals outside A to Z whose lower case is in a to z.
 _ODD_CAPITALS = {"\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i", "\N{KELVIN SIGN}": "k"}
@@ -16,7 +16,7 @@ _ODD_CAPITALS = {"\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i", "\N{KELVIN SI
 
 def words(text: ColumnOrName) -> Column:
     """The words of a text in reading order; null for a null text."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
 
 
 def has_words(text: ColumnOrName) -> Column:

@@ -13,10 +13,15 @@ def has_at_most(frame: DataFrame, n_rows: int) -> bool:
     return not frame.select().offset(n_rows).take(1)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of few files over all cores before costly per-row work; a large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def use_all_cores(scan: DataFrame, least_rows: int | None = None) -> DataFrame:
+    """Spread a scan of few files over all cores before costly per-row work; a large scan is left as it is.
+
+    Where every task has a fixed cost, ``least_rows`` keeps the tasks from becoming too small to be worth it.
+    """
+    now, wanted = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if least_rows and now < wanted:
+        wanted = min(wanted, scan.count() // least_rows)
+    return scan.repartition(wanted) if now < wanted else scan
 
 
 def partition_profile(frame: DataFrame) -> DataFrame:

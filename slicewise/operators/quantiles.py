@@ -7,14 +7,16 @@ two values that cover its position.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.columns import ColumnOrName, as_column
-from slicewise.functions.numbers import exact_fraction, share_rounded_down
+from slicewise.functions.numbers import exact_fraction, quotient
 from slicewise.operators.joins import attach
 from slicewise.operators.ordering import with_running_totals
 from slicewise.operators.reshape import finite_values
@@ -37,10 +39,12 @@ def quantile(share: float | Fraction, value: ColumnOrName = "value") -> Column:
     Positions are whole-number arithmetic, so a decile never slips to a neighbouring value. ``value`` may
     be any expression that keeps the order of the values, such as a clipped one.
     """
-    fraction, value, n_before = exact_fraction(share), as_column(value), F.col("n_before")
-    last = F.col("n_total") - 1
-    position = share_rounded_down(last, fraction)
-    weight = F.max(last * fraction.numerator % fraction.denominator) / fraction.denominator
+    return _interpolated(*exact_fraction(share).as_integer_ratio(), as_column(value))
+
+
+def _interpolated(numerator: Column | int, denominator: Column | int, value: Column) -> Column:
+    n_before, scaled = F.col("n_before"), (F.col("n_total") - 1) * numerator
+    position, weight = quotient(scaled, denominator), F.max(scaled % denominator / denominator)
     below = F.max(F.when(n_before <= position, value))
     above = F.max(F.when(n_before <= position + 1, value))
     return F.when((weight == 0) | (below == above), below).otherwise(below + (above - below) * weight)
@@ -55,13 +59,18 @@ def column_quantiles(
     frame: DataFrame, columns: Sequence[str], shares: Sequence[float | Fraction]
 ) -> dict[str, list[float]]:
     """Return exact quantiles of each column's finite values; columns without any are left out."""
+    fractions = [exact_fraction(share) for share in shares]
+    denominator = math.lcm(*(fraction.denominator for fraction in fractions))
+    numerators = F.lit([int(fraction * denominator) for fraction in fractions])
     found = (
         distribution(finite_values(frame, [], columns), ["feature"])
         .where(F.col("n") > 0)
-        .groupBy("feature")
-        .agg(F.array(*(quantile(share) for share in shares)).alias("quantiles"))
+        .select("*", F.posexplode(numerators).alias("place", "numerator"))
+        .groupBy("feature", "place")
+        .agg(_interpolated(F.col("numerator"), denominator, F.col("value")).alias("value"))
     )
-    return dict(found.collect())
+    by_column = groupby(sorted(found.collect()), key=lambda row: row.feature)
+    return {column: [row.value for row in rows] for column, rows in by_column}
 
 
 def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:

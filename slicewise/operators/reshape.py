@@ -48,7 +48,8 @@ def long_form(frame: DataFrame, ids: Sequence[str], values: dict[str, Column], n
 
 def finite_values(frame: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str = "feature") -> DataFrame:
     """Long form of numeric columns, with null for every value that is not finite."""
-    return long_form(frame, ids, {column: finite(column) for column in columns}, name)
+    values = long_form(frame, ids, {column: F.col(column).try_cast("double") for column in columns}, name)
+    return values.withColumn("value", finite("value"))
 
 
 def per_column(

@@ -16,8 +16,8 @@ from slicewise.functions.randomness import random_key, random_share
 from slicewise.operators.joins import broadcast_if_small, group_key
 from slicewise.operators.ordering import with_position
 
-# Lots are counted in 2**10 equal ranges to find out which of them can win.
-_LOT_RANGE_BITS = 10
+# Lots are counted in 2**8 equal ranges to find out which of them can win.
+_LOT_RANGE_BITS = 8
 
 
 def is_held_out(key: str, share: float, seed: int = 0) -> Column:

@@ -6,6 +6,7 @@ sides then shrink to bin counts before anything is shuffled, all columns in one
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.columns import is_true
-from slicewise.functions.numbers import finite, or_zero
+from slicewise.functions.numbers import finite, number_list
 from slicewise.operators.quantiles import column_quantiles
 from slicewise.sources.schemas import MONTH
 
@@ -36,42 +37,50 @@ def exact_edges(reference: DataFrame, columns: Sequence[str], bins: int = BINS)
     return {column: found.get(column, []) for column in columns}
 
 
-def approximate_edges(reference: DataFrame, columns: Sequence[str], bins: int = BINS, accuracy: int = 10_000) -> Edges:
+def approximate_edges(reference: DataFrame, columns: Sequence[str], bins: int = BINS, accuracy: int = 4_000) -> Edges:
     """Cut at values from a quantile sketch, whose ranks are off by at most ``1 / accuracy``; sorts nothing."""
     shares = [step / bins for step in range(bins)]
     sketches = [F.percentile_approx(finite(column), shares, accuracy).alias(column) for column in columns]
     return {column: edges or [] for column, edges in reference.agg(*sketches).first().asDict().items()}
 
 
-def bin_number(column: str, edges: Sequence[float]) -> Column:
-    """The bin of a value, from 0, lower edges included; null unless the value is finite."""
-    _, *inner = accumulate(edges or [0.0], lambda last, edge: edge if edge > last else last + _EDGE_LIFT)
-    value = F.col(column).try_cast("double")
-    found = F.when(finite(column).isNull(), None)
-    for number, edge in enumerate(inner):
-        found = found.when(value < edge, number)
-    return found.otherwise(len(inner))
+def _n_bins(edges: Edges) -> int:
+    return max(1, *map(len, edges.values()))
 
 
 def bin_counts(frame: DataFrame, edges: Edges, by: Sequence[str] = ()) -> DataFrame:
-    """Count, as ``n``, and sum, as ``total``, the finite values per group, ``feature`` and ``bin_no``."""
-    cells = [F.struct(finite(name).alias("value"), bin_number(name, edges[name]).alias("bin_no")) for name in edges]
+    """Count rows per group, ``feature`` and ``bin_no``, in a table or a stream; a bin includes its lower edge.
+
+    ``n`` counts and ``total`` sums the finite values. The others have no bin and count only in ``n_rows``.
+    """
+    bins, table = _n_bins(edges), []
+    for cuts in edges.values():
+        lifted = list(accumulate(cuts, lambda last, edge: edge if edge > last else last + _EDGE_LIFT))
+        table += lifted + [sys.float_info.max] * (bins - len(cuts))
+    # One expression that looks the edges up serves all columns; one per column grows too large to be compiled.
+    all_edges, value, first = number_list(table), F.col("value"), F.col("feature") * bins
+    bin_no = sum(((value >= all_edges[first + edge]).cast("int") for edge in range(1, bins)), F.lit(0))
+    cells = F.array(*(F.col(name).try_cast("double") for name in edges))
     return (
-        frame.select(*by, F.posexplode(F.array(*cells)).alias("feature", "cell"))
-        .groupBy(*by, "feature", "cell.bin_no")
-        .agg(F.count("cell.value").alias("n"), F.sum("cell.value").alias("total"))
+        frame.select(*by, F.posexplode(cells).alias("feature", "value"))
+        .withColumn("value", finite(value))
+        .groupBy(*by, "feature", bin_no.alias("bin_no"))
+        .agg(F.count("*").alias("n_rows"), F.count(value).alias("n"), F.sum(value).alias("total"))
         .withColumn("feature", F.get(F.lit(list(edges)), "feature"))
     )
 
 
 def _histograms(counts: DataFrame, by: Sequence[str], side: str, bins: int) -> DataFrame:
     n_values = F.sum("n")
-    in_bin = [or_zero(F.sum(F.when(F.col("bin_no") == number, F.col("n")))) for number in range(bins)]
-    shares = [F.greatest(F.try_divide(count, n_values), F.lit(_SHARE_FLOOR)) for count in in_bin]
+    by_bin = F.map_from_entries(F.collect_list(F.when(F.col("bin_no").isNotNull(), F.struct("bin_no", "n"))))
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(bins - 1)),
+        lambda bin_no: F.greatest(F.try_divide(by_bin[bin_no], n_values), F.lit(_SHARE_FLOOR)),
+    )
     return counts.groupBy(*by, "feature").agg(
         n_values.alias(f"{side}_values"),
         F.try_divide(F.sum("total"), n_values).alias(f"{side}_mean"),
-        F.array(*shares).alias(f"{side}_shares"),
+        shares.alias(f"{side}_shares"),
     )
 
 
@@ -100,12 +109,11 @@ def population_stability(reference: DataFrame, current: DataFrame, edges: Edges)
 
     The index is null where either side has too few values to fill the bins.
     """
-    bins = max(1, *(len(column_edges) for column_edges in edges.values()))
-    return psi_from_counts(bin_counts(reference, edges), bin_counts(current, edges, [MONTH]), bins)
+    return psi_from_counts(bin_counts(reference, edges), bin_counts(current, edges, [MONTH]), _n_bins(edges))
 
 
 def with_edges(stability: DataFrame, edges: Edges) -> DataFrame:
     """Add the inner ``edges`` behind every index, so that an approximate result can be reproduced."""
-    entries = [part for name, cuts in edges.items() for part in (F.lit(name), F.lit(list(cuts[1:])))]
-    by_feature = F.create_map(*entries).cast("map<string, array<double>>")
+    entries = [part for name, cuts in edges.items() for part in (F.lit(name), number_list(cuts[1:]))]
+    by_feature = F.create_map(*entries)
     return stability.withColumn("edges", F.when(F.col("psi").isNotNull(), by_feature[F.col("feature")]))

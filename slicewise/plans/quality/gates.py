@@ -54,11 +54,11 @@ def missing_spikes(
 
     def missing(trips: DataFrame, by: Sequence[str], side: str) -> DataFrame:
         def counts(name: str) -> list[Column]:
-            gaps, rows = F.count_if(without_nan(trips, name).isNull()), F.count("*")
-            exact = F.struct(gaps.cast("decimal(16)").alias("gaps"), rows.cast("decimal(16)").alias("rows"))
-            return [exact.alias(side), F.try_divide(gaps, rows).alias(f"{side}_missing_frac")]
+            return [F.count_if(without_nan(trips, name).isNull()).alias("gaps"), F.count("*").alias("rows")]
 
-        return per_column(trips, by, present(trips, columns), counts).where(F.col(f"{side}.rows") > 0)
+        exact = F.struct("gaps", "rows").cast("struct<gaps: decimal(16), rows: decimal(16)>")
+        counted = per_column(trips, by, present(trips, columns), counts).where(F.col("rows") > 0)
+        return counted.select(*by, "column_name", exact.alias(side), F.try_divide("gaps", "rows").alias(f"{side}_missing_frac"))
 
     ref, cur, limit = F.col("ref"), F.col("cur"), exact_fraction(tolerance)
     rise = cur["gaps"] * ref["rows"] - ref["gaps"] * cur["rows"]

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.functions.columns import is_true
-from slicewise.functions.numbers import every_finite
+from slicewise.functions.numbers import every_finite, number_list
+from slicewise.functions.vectors import dot
 from slicewise.operators.moments import moments
 from slicewise.operators.quantiles import describe
 from slicewise.operators.reshape import finite_values
@@ -96,10 +97,7 @@ class PrincipalComponents:
 
     def with_scores(self, frame: DataFrame, leading: int = 2) -> DataFrame:
         """Keep the complete rows and add their coordinates ``pc1`` and up."""
-
-        def score(direction: np.ndarray) -> Column:
-            terms = zip(self.columns, self.mean.tolist(), (self.factor * direction).tolist())
-            return sum((F.col(name) - mean) * weight for name, mean, weight in terms)
-
-        scores = {f"pc{place + 1}": score(self.directions[place]) for place in range(leading)}
+        centred = F.zip_with(F.array(*self.columns), number_list(self.mean), lambda value, mean: value - mean)
+        weights = (number_list(self.factor * direction) for direction in self.directions[:leading])
+        scores = {f"pc{place}": dot(centred, weight) for place, weight in enumerate(weights, start=1)}
         return frame.where(every_finite(*self.columns)).withColumns(scores)

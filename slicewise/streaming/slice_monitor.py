@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.plans.drift.report import MONITORED_COLUMNS
-from slicewise.plans.drift.stability import Edges, bin_counts, bin_number, exact_edges, psi_from_counts
+from slicewise.plans.drift.stability import Edges, bin_counts, exact_edges, psi_from_counts
 from slicewise.plans.quality.gates import ACCEPT, hard_rules, with_verdict
 from slicewise.sources.keyed_table import KeyedTable
 from slicewise.sources.schemas import MONTH
@@ -20,25 +20,18 @@ _DECISION = f"{MONTH} string, n_rows bigint, verdict string, psi_max double, dri
 
 def _tallies(trips: DataFrame, edges: Edges) -> DataFrame:
     """Count each month's rows per feature and bin. A hard rule is tallied as a feature whose bin 1 breaks it."""
-    bins: dict[str, Column] = {name: bin_number(name, cuts) for name, cuts in edges.items()}
-    bins |= {rule: broken.cast("int") for rule, broken in hard_rules().items()}
-    return (
-        trips.select(MONTH, F.posexplode(F.array(*bins.values())).alias("feature", "bin_no"))
-        .groupBy(MONTH, "feature", "bin_no")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("feature", F.get(F.lit(list(bins)), "feature"))
-    )
+    rules = hard_rules()
+    flagged = trips.withColumns({rule: broken.cast("int") for rule, broken in rules.items()})
+    return bin_counts(flagged, {**edges, **dict.fromkeys(rules, (0, 1))}, [MONTH])
 
 
 def _decisions(tallies: DataFrame, reference_counts: DataFrame) -> DataFrame:
-    rules, feature, rows = list(hard_rules()), F.col("feature"), F.col("rows")
+    rules, feature, rows = list(hard_rules()), F.col("feature"), F.col("n_rows")
     broken = [F.sum(F.when((feature == rule) & (F.col("bin_no") == 1), rows)).alias(rule) for rule in rules]
-    verdicts = with_verdict(tallies.groupBy(MONTH).agg(F.sum(F.when(feature == rules[0], rows)).alias("n_rows"), *broken))
-    binned = tallies.where(~feature.isin(rules)).withColumns(
-        {"n": F.when(F.col("bin_no").isNotNull(), rows).otherwise(0), "total": F.lit(None).cast("double")}
-    )
+    n_rows = F.sum(F.when(feature == rules[0], rows))
+    verdicts = with_verdict(tallies.groupBy(MONTH).agg(n_rows.alias("n_rows"), *broken))
     drift = (
-        psi_from_counts(reference_counts, binned)
+        psi_from_counts(reference_counts, tallies.where(~feature.isin(rules)))
         .groupBy(MONTH, F.lit(ACCEPT).alias("verdict"))
         .agg(F.max("psi").alias("psi_max"), F.count_if("drifted").cast("int").alias("drifted_features"))
     )
