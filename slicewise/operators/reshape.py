@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicewise.functions.numbers import finite, number
+from slicewise.sources.schemas import ddl
 
 VALUE_SLOTS = {"whole": "bigint", "real": "double", "moment": "timestamp_ntz", "text": "string"}
 
@@ -90,15 +91,12 @@ def value_counts(frame: DataFrame, by: Sequence[str], columns: Sequence[str], na
     Returns ``by``, the column's ``name``, the count ``n`` and ``value``: a struct with the value in the slot
     of its type, so that nothing is formatted or rounded, or null for the missing values.
     """
+    slots_type = T.StructType.fromDDL(ddl(VALUE_SLOTS))
 
     def slotted(column: str) -> Column:
         used = _slot_of(frame.schema[column].dataType)
-        return F.struct(
-            *(
-                (without_nan(frame, column) if slot == used else F.lit(None)).cast(kind).alias(slot)
-                for slot, kind in VALUE_SLOTS.items()
-            )
-        )
+        slots = (without_nan(frame, column) if slot == used else F.lit(None) for slot in VALUE_SLOTS)
+        return F.struct(*slots).cast(slots_type)
 
     if not columns:
         nothing = frame.select(*by, F.lit(None).cast("string").alias("_none")).where(F.lit(False))

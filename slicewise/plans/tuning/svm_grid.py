@@ -75,7 +75,7 @@ def _sides(kernels: Kernels, block: Block, weights: Weights, held_out: bool) ->
             yield from ((name, design, sign) for name in fits)
 
 
-def _training_sums(kernels: Kernels, block: Block, weights: Weights) -> dict:
+def _training_sums(kernels: Kernels, weights: Weights, block: Block) -> dict:
     sides = _sides(kernels, block, weights, held_out=False)
     return {name: hinge_sums(design, sign, 1.0, weights[name]) for name, design, sign in sides}
 

@@ -1,17 +1,22 @@
-"""Comparing results with expected rows and with DuckDB."""
+"""Building small inputs, and comparing results with expected rows and with DuckDB."""
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slicewise.sources.schemas import DROPOFF, PICKUP, TRIP_TYPES
+from slicewise.sources.slices import Slice
 
 
 def _sort_key(value: Any) -> tuple:
@@ -62,6 +67,31 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(found, _rows(expected))
 
 
+def for_each_report(*cases: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test for each pair of a ``report`` and the ``statement`` of its result."""
+    return pytest.mark.parametrize(("report", "statement"), cases, ids=[report.__name__ for report, _ in cases])
+
+
+def sound_trips(spark: SparkSession, n_rows: int, month: str = "2020-01", tip: str = "fare_amount / 5") -> DataFrame:
+    """Faultless card trips of one month, whose tip is the SQL expression ``tip``."""
+    pickup = f"TIMESTAMP_NTZ '{month}-01' + make_dt_interval(0, id % 600)"
+    values = {
+        PICKUP: pickup,
+        DROPOFF: f"{pickup} + INTERVAL 10 MINUTES",
+        "store_and_fwd_flag": "'N'",
+        "trip_distance": "1 + id % 7",
+        "fare_amount": "5 + id % 4 * 10",
+    }
+    columns = [F.expr(values.get(name, "1")).cast(kind).alias(name) for name, kind in TRIP_TYPES.items()]
+    trips = spark.range(n_rows, numPartitions=2).select(F.col("id").alias("trip_id"), *columns)
+    return trips.withColumns({"file_month": F.lit(month), "tip_amount": F.expr(tip).cast("double")})
+
+
+def sound_slice(spark: SparkSession, n_rows: int, month: str = "2020-01", tip: str = "fare_amount / 5") -> Slice:
+    """:func:`sound_trips` as a slice."""
+    return Slice(f"trips_{month}", month, f"trips_{month}.parquet", sound_trips(spark, n_rows, month, tip))
+
+
 def stored_table(data_dir: str, name: str) -> pa.Table:
     """Read a table of a data folder without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet")

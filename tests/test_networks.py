@@ -1,0 +1,42 @@
+"""Data-parallel training on images of stripes."""
+
+import numpy as np
+import pytest
+
+from slicewise.plans.networks.training import TrainingSettings, sweep_contrastive_encoder, train_classifier
+from slicewise.plans.profiling import throughput, traces
+from slicewise.plans.profiling.files import read_profiler_files
+from slicewise.sources.tables import small_frame
+
+SHAPE = (4, 4, 3)
+
+
+@pytest.fixture(scope="module")
+def images(spark):
+    draws, stripes = np.random.default_rng(0), np.indices(SHAPE)[:2] % 2
+    rows = [(key, (stripes[key % 2] + draws.normal(0, 0.5, SHAPE)).ravel().tolist(), key % 2) for key in range(400)]
+    return small_frame(spark, rows, "image_id bigint, pixels array<double>, label int")
+
+
+def test_classifier_learns_and_leaves_a_readable_log_and_traces(spark, images, tmp_path):
+    steps = train_classifier(images, 2, str(tmp_path), TrainingSettings(SHAPE, workers=3)).toPandas()
+    assert steps.test_accuracy.iloc[-1] > 0.95 and steps.loss.iloc[-1] < steps.loss[0] / 4
+    assert steps.n_images[:5].sum() == steps.n_images[5:10].sum() > 300
+    files = read_profiler_files(spark, str(tmp_path))
+    job = throughput.job_throughput(files).first()
+    assert (job.n_ranks, job.total_images) == (3, steps.n_images.sum())
+    shares = traces.span_shares(files).toPandas().groupby("rank_no").step_share.sum()
+    assert shares.to_dict() == pytest.approx({0: 2, 1: 2, 2: 2})
+
+
+def test_encoder_learns_at_every_batch_size_and_one_is_fastest(spark, images, tmp_path):
+    settings = TrainingSettings(SHAPE, epochs=3, steps_per_epoch=2, learning_rate=0.5, workers=2)
+    sweep = sweep_contrastive_encoder(images, (4, 50), str(tmp_path), settings).toPandas()
+    assert (sweep.last_loss < sweep.first_loss).all() and set(sweep.total_images) == {1_200}
+    assert sweep.images_per_second[sweep.is_fastest].tolist() == [sweep.images_per_second.max()]
+    assert traces.stage_balance(read_profiler_files(spark, str(tmp_path))).where("imbalance > 0").count() == 2
+
+
+def test_more_workers_and_steps_than_images_do_no_harm(images, tmp_path):
+    settings = TrainingSettings(SHAPE, epochs=1, workers=4)
+    assert sweep_contrastive_encoder(images.limit(3), [2], str(tmp_path), settings).first().total_images == 3
