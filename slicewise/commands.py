@@ -12,6 +12,7 @@ from slicewise.plans.quality import gates
 from slicewise.plans.quality.integrity import run_integrity_checks
 from slicewise.plans.replay import closing, demand
 from slicewise.plans.replay.runs import run_replay
+from slicewise.plans.replay.stress import Stress
 from slicewise.plans.samples import cleaning
 from slicewise.plans.tips import lifecycle, serving
 from slicewise.plans.tips.promotion import PromotionCriteria, PromotionFlow
@@ -60,7 +61,9 @@ def check(
     return storage.write_and_read(gates.hard_gate(trips), f"{output}/decision", "json")
 
 
-def watch(spark: SparkSession, inbox: str, reference: str, output: str, *, poll_seconds: float | None = None) -> DataFrame:
+def watch(
+    spark: SparkSession, inbox: str, reference: str, output: str, *, poll_seconds: float | None = None
+) -> DataFrame:
     """Gate the trip files that have arrived in a folder and measure their drift, once or continuously."""
     known = combine_slices([read_slice(spark, reference)])
     return monitor_slices(arriving_files(spark, inbox, schemas.TRIPS), known, output, poll_seconds=poll_seconds).read()
@@ -147,7 +150,9 @@ def flip(spark: SparkSession, registry: str, skipped_report: str, *, name: str |
     return ModelRegistry(spark, registry).flip(skipped_report, name)
 
 
-def answer(spark: SparkSession, registry: str, requests: str, output: str, *, name: str = serving.MODEL_NAME) -> DataFrame:
+def answer(
+    spark: SparkSession, registry: str, requests: str, output: str, *, name: str = serving.MODEL_NAME
+) -> DataFrame:
     """Score a Parquet table of JSON requests with the production version of a registered model."""
     scorer = serving.Scorer.load(ModelRegistry(spark, registry), name)
     return _written(scorer.score(spark.read.parquet(requests), f"{output}/unreadable"), f"{output}/predictions")
@@ -181,10 +186,12 @@ def close_ticks(
     completion_fraction: float = closing.ClosePolicy.completion_fraction,
     timeout_ms: int = closing.ClosePolicy.timeout_ms,
     fallback: str = closing.ClosePolicy.fallback,
+    stress: bool = False,
 ) -> DataFrame:
-    """Close the ticks of a Parquet table of zone reports, early or by waiting for all zones."""
+    """Close the ticks of a Parquet table of zone reports, early or by waiting for all, optionally under stress."""
     policy = closing.BLOCKING if blocking else closing.ClosePolicy(completion_fraction, timeout_ms, fallback)
-    return run_replay(spark.read.parquet(reports), output, policy)
+    received = spark.read.parquet(reports)
+    return run_replay(Stress().apply(received) if stress else received, output, policy)
 
 
 def count_words(spark: SparkSession, output: str, files: list[str], *, repeat: int = 1) -> DataFrame:
@@ -231,7 +238,11 @@ def profile(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 def generate(spark: SparkSession, kind: str, n_rows: int, output: str, *, seed: int = 0) -> DataFrame:
     """Write a made-up Parquet table to try the jobs on: telemetry, clusters or regression."""
-    kinds = {"telemetry": synthetic.game_events, "clusters": synthetic.two_clusters, "regression": synthetic.linear_regression}
+    kinds = {
+        "telemetry": synthetic.game_events,
+        "clusters": synthetic.two_clusters,
+        "regression": synthetic.linear_regression,
+    }
     if kind not in kinds:
         raise ValueError(f"The kind must be one of {', '.join(kinds)}, not {kind!r}.")
     return _written(kinds[kind](spark, n_rows, seed), output)

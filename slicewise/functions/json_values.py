@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slicewise.functions.columns import ColumnOrName
-from slicewise.functions.numbers import parse_whole
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -31,7 +30,8 @@ def text_at(variant: ColumnOrName, path: str) -> Column:
 
 def whole_number_at(variant: ColumnOrName, path: str) -> Column:
     """The value at ``path`` if it is a JSON number without a fraction, else null."""
-    return parse_whole(F.to_json(F.try_variant_get(variant, path, "variant")))
+    value, whole, real = (F.try_variant_get(variant, path, kind) for kind in ("variant", "bigint", "double"))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN") & (whole == real), whole)
 
 
 def is_text(variant: ColumnOrName) -> Column:

@@ -139,6 +139,13 @@ def top_per_key(
     return ranked.where(F.col(rank) <= count)
 
 
+def top_overall(frame: DataFrame, ascending: Sequence[ColumnOrName], count: int, rank: str = "rank") -> DataFrame:
+    """Keep the first ``count`` rows, ranked from 1. Every task hands on only its own first ``count``."""
+    entries = F.collect_list(F.struct(F.struct(*ascending).alias("order"), F.struct("*").alias("row")))
+    ranked = frame.orderBy(*ascending).limit(count).select(F.posexplode(F.sort_array(entries)))
+    return ranked.select((F.col("pos") + 1).alias(rank), "col.row.*")
+
+
 def first_per_key(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep one row per key: first write wins under an ascending order, last write under a descending one."""
     return top_per_key(frame, by, order, 1, "_rank").drop("_rank")

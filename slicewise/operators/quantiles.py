@@ -19,7 +19,7 @@ from slicewise.functions.columns import ColumnOrName, as_column
 from slicewise.functions.numbers import exact_fraction, quotient
 from slicewise.operators.joins import attach
 from slicewise.operators.ordering import with_running_totals
-from slicewise.operators.reshape import finite_values
+from slicewise.operators.reshape import finite_values, for_every
 
 
 def distribution(frame: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -89,7 +89,7 @@ def describe(frame: DataFrame, columns: Sequence[str], percents: Sequence[int] =
     constant = F.min("value") == F.max("value")
     means = counts.groupBy("feature").agg(F.when(constant, F.min("value")).otherwise(mean()).alias("mean_value"))
     squares = F.sum(F.pow(F.col("value") - F.col("mean_value"), 2) * F.col("n"))
-    return (
+    described = (
         attach(counts, means, ["feature"])
         .groupBy("feature", "mean_value")
         .agg(
@@ -103,3 +103,4 @@ def describe(frame: DataFrame, columns: Sequence[str], percents: Sequence[int] =
             F.max("value").alias("max_value"),
         )
     )
+    return for_every(described, "feature", columns, ["n_values", "n_missing", "n_unique"])

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from slicewise.functions.numbers import finite, number
 from slicewise.sources.schemas import ddl
+from slicewise.sources.tables import small_frame
 
 VALUE_SLOTS = {"whole": "bigint", "real": "double", "moment": "timestamp_ntz", "text": "string"}
 
@@ -71,6 +72,12 @@ def per_column(
     return wide.select(*by, F.inline("_summaries")).where(F.col(name).isin(available))
 
 
+def for_every(result: DataFrame, name: str, labels: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Give a result keyed by ``name`` a row for each of ``labels``; in an added row, ``counts`` are 0."""
+    wanted = small_frame(result.sparkSession, [(label,) for label in labels], f"{name} string")
+    return wanted.join(result, name, "left").fillna(0, counts)
+
+
 def without_nan(frame: DataFrame, column: str) -> Column:
     """A column of any type with NaN, where the type has it, turned into null."""
     floating = isinstance(frame.schema[column].dataType, (T.DoubleType, T.FloatType))

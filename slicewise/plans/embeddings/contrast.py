@@ -40,33 +40,36 @@ def unusable_views(views: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     return views.select(*_VIEW, _defect(dimensions).alias("defect")).where(F.col("defect").isNotNull())
 
 
-def _sums_against(anchors: pa.Table, candidates: pa.Table) -> pa.Table:
-    def directions(tile: pa.Table) -> np.ndarray:
-        vectors = to_numpy(tile["embedding"].combine_chunks()).astype(float)
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-    def same(column: str) -> np.ndarray:
-        return anchors[column].to_numpy()[:, None] == candidates[column].to_numpy()
-
-    similarity = np.clip(directions(anchors) @ directions(candidates).T, -1, 1)
-    others, same_image = ~same("view_id"), same("pair_no")
-    sums = {
-        "n_candidates": others.sum(axis=1),
-        "exp_sum": np.exp(similarity).sum(axis=1, where=others),
-        "n_mates": (others & same_image).sum(axis=1),
-        "mate_similarity": similarity.sum(axis=1, where=others & same_image),
-        "negative_similarity": similarity.max(axis=1, where=~same_image, initial=-np.inf),
-    }
-    return pa.table({name: anchors[name] for name in _VIEW} | sums)
+def _directions(tile: pa.Table) -> np.ndarray:
+    vectors = to_numpy(tile["embedding"].combine_chunks()).astype(float)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _compare_tiles(rows: pa.Table) -> pa.Table:
+    """Sum up, for the views of two tiles, their similarities to the other tile; or for one tile, within it."""
     numbers = rows["tile"].to_numpy()
-    tiles = [rows.filter(numbers == number) for number in np.unique(numbers)]
-    if len(tiles) == 1 and rows["tile"][0] != rows["other_tile"][0]:
-        # The other tile happens to be empty, so these views have no candidates here.
-        return _sums_against(rows[:1], rows[:1])[:0]
-    return pa.concat_tables(map(_sums_against, tiles, reversed(tiles)))
+    tiles = [rows.filter(numbers == number) for number in {numbers[0], rows["other_tile"][0].as_py()}]
+    if not all(tile.num_rows for tile in tiles):
+        return pa.table({})
+    similarity = _directions(tiles[0]) @ _directions(tiles[-1]).T
+    is_mate = tiles[0]["pair_no"].to_numpy()[:, None] == tiles[-1]["pair_no"].to_numpy()
+    if len(tiles) == 1:
+        np.fill_diagonal(similarity, -np.inf)
+        np.fill_diagonal(is_mate, False)
+    mates, weights = np.divmod(np.flatnonzero(is_mate), is_mate.shape[1]), np.exp(similarity)
+    of_mates, similarity[mates] = similarity[mates], -np.inf
+
+    def sums(side: int, tile: pa.Table) -> pa.Table:
+        found = {
+            "n_candidates": np.full(len(tile), similarity.shape[1 - side] - (len(tiles) == 1)),
+            "exp_sum": weights.sum(axis=1 - side),
+            "n_mates": np.bincount(mates[side], minlength=len(tile)),
+            "mate_similarity": np.bincount(mates[side], of_mates, len(tile)).astype(float),
+            "negative_similarity": similarity.max(axis=1 - side),
+        }
+        return pa.table({name: tile[name] for name in _VIEW} | found)
+
+    return pa.concat_tables(sums(side, tile) for side, tile in enumerate(tiles))
 
 
 def view_scores(views: DataFrame, dimensions: int = DIMENSIONS, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -82,7 +85,8 @@ def view_scores(views: DataFrame, dimensions: int = DIMENSIONS, tile_size: int =
     return (
         attach(views.where(_defect(dimensions).isNull()), sizes.where(F.col("n_tiles") > 1), ["batch_id"], "left")
         .withColumn("tile", F.pmod(F.xxhash64("view_id"), n_tiles))
-        .select(*_VIEW, "pair_no", "embedding", "tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("other_tile"))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        .select(*_VIEW, "pair_no", "embedding", "tile", "other_tile")
         .groupBy(meeting)
         .applyInArrow(_compare_tiles, _PARTIAL_SUMS)
         .groupBy(*_VIEW)

@@ -1,9 +1,10 @@
-"""Validation curves of cross-validation folds."""
+"""Validation curves of cross-validation folds. A fold's last received curve with only finite values counts."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ _SERIES = ["study_id", "fold_id"]
 _VERDICTS = "study_id bigint, trial_id int, fold_id int, valid_auc array<double>, pruned_at int"
 
 
-def counted_curves(curves: DataFrame) -> DataFrame:
-    """Keep each fold's last received curve among those that have values, all finite."""
-    usable = curves.where((F.size("valid_auc") > 0) & all_finite("valid_auc"))
-    return first_per_key(usable, FOLD, [F.desc("curve_id")]).select(*FOLD, "valid_auc")
+def _usable(curves: DataFrame) -> DataFrame:
+    return curves.where((F.size("valid_auc") > 0) & all_finite("valid_auc"))
+
+
+def _last_attempts(curves: DataFrame) -> DataFrame:
+    return first_per_key(curves, FOLD, [F.desc("curve_id")]).drop("curve_id")
 
 
 def best_iterations(curves: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def best_iterations(curves: DataFrame) -> DataFrame:
     A curve shrinks to these numbers before retries are weeded out, so no curve is shuffled.
     """
     curve = F.col("valid_auc")
-    summaries = curves.where((F.size(curve) > 0) & all_finite(curve)).select(
+    summaries = _usable(curves).select(
         *FOLD,
         "curve_id",
         F.size(curve).alias("n_steps"),
@@ -42,7 +45,7 @@ def best_iterations(curves: DataFrame) -> DataFrame:
         (F.array_position(curve, F.array_max(curve)) - 1).cast("int").alias("best_iteration"),
         F.element_at(curve, -1).alias("last_auc"),
     )
-    return first_per_key(summaries, FOLD, [F.desc("curve_id")]).drop("curve_id")
+    return _last_attempts(summaries)
 
 
 def cross_validation_summary(folds: DataFrame) -> DataFrame:
@@ -55,11 +58,11 @@ def cross_validation_summary(folds: DataFrame) -> DataFrame:
 
 
 def _judge_wave(curves: pa.Table, earlier: pa.Table) -> pa.Table:
-    curves, values = curves.sort_by("position"), defaultdict(list)
-    for row in earlier.sort_by("value").to_pylist():
-        values[row["step"]].append(row["value"])
+    curves, earlier, values = curves.sort_by("position"), earlier.sort_by("value"), defaultdict(list)
+    for step, value in zip(earlier["step"].to_pylist(), earlier["value"].to_pylist()):
+        values[step].append(value)
     rule, pruned_at = MedianRule(min(curves["position"][0].as_py() - 1, STARTUP_TRIALS), values), []
-    for curve in curves["valid_auc"].to_pylist():
+    for curve in map(np.ndarray.tolist, curves["valid_auc"].to_numpy()):
         pruned_at.append(rule.pruning_step(curve))
         if pruned_at[-1] is None:
             rule.complete(curve)
@@ -67,7 +70,8 @@ def _judge_wave(curves: pa.Table, earlier: pa.Table) -> pa.Table:
 
 
 def _steps(curves: DataFrame) -> DataFrame:
-    return curves.select(*_SERIES, F.posexplode("valid_auc").alias("step", "value")).where(F.col("step") >= WARMUP_STEPS)
+    steps = curves.select(*_SERIES, F.posexplode("valid_auc").alias("step", "value"))
+    return steps.where(F.col("step") >= WARMUP_STEPS)
 
 
 def _middle_values(completed: DataFrame, reach: int) -> DataFrame:
@@ -83,7 +87,8 @@ def median_stopping(curves: DataFrame, wave_size: int = WAVE_SIZE) -> DataFrame:
     earlier waves, a task needs only the values near each step's median, which Spark finds for it.
     """
     spark, folder = curves.sparkSession, storage.new_workspace(curves.sparkSession, "median-stopping")
-    numbered = with_position(counted_curves(curves), _SERIES, ["trial_id"])
+    counted = _last_attempts(_usable(curves).select(*FOLD, "curve_id", "valid_auc"))
+    numbered = with_position(counted, _SERIES, ["trial_id"])
     numbered = storage.checkpoint(numbered.withColumn("wave", quotient(F.col("position") - 1, wave_size)))
     judged, paths = None, []
     for number in range(numbered.agg(or_zero(F.max("wave"))).first()[0] + 1):

@@ -37,9 +37,8 @@ def promotion_decisions(runs: DataFrame, min_improvement: float = 0.01) -> DataF
     """Approve a retrained candidate if its batch was sound and it won, as its predecessor did on another batch."""
     evaluated = every_finite("rmse", "champion_rmse") & F.col("eval_batch").isNotNull()
     wins = evaluated & exceeds((1 - min_improvement) * F.col("champion_rmse"), F.col("rmse"))
-    candidates = _finished(runs, "retrain").select(
-        "run_id", "experiment_id", "start_time", "eval_batch", "rmse", "champion_rmse", "hard_failure", wins.alias("wins")
-    )
+    facts = ("run_id", "experiment_id", "start_time", "eval_batch", "rmse", "champion_rmse", "hard_failure")
+    candidates = _finished(runs, "retrain").select(*facts, wins.alias("wins"))
     numbered = with_position(candidates, ["experiment_id"], ["start_time", "run_id"])
     reason = (
         F.when(~F.col("hard_failure").eqNullSafe(False), "integrity")

@@ -109,7 +109,8 @@ TIMED_EVENTS = f"{_TRACES} SELECT * FROM events"
 
 SPAN_SHARES = f"""
 {_TRACES}
-SELECT *, total_us / nullif(max(total_us) FILTER (span_name = 'train_step') OVER (PARTITION BY file_id), 0) AS step_share
+SELECT *,
+       total_us / nullif(max(total_us) FILTER (span_name = 'train_step') OVER (PARTITION BY file_id), 0) AS step_share
 FROM (SELECT file_id, event_name AS span_name, rank_no, count(*) AS n_spans, sum(duration_us)::BIGINT AS total_us
       FROM spans GROUP BY ALL)
 """

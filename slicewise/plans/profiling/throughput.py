@@ -74,6 +74,7 @@ def log_throughput(files: DataFrame) -> DataFrame:
 
     The rate is null unless every rank reported and the time is positive.
     """
+    has_rate = F.col("is_complete") & (F.col("window_seconds") > 0)
     return (
         _ranks(files)
         .groupBy(*_FILE, *SETTINGS)
@@ -84,10 +85,7 @@ def log_throughput(files: DataFrame) -> DataFrame:
             F.max(F.col("summary.profiled_steps") * F.col("summary.step_seconds")).alias("window_seconds"),
         )
         .withColumn("is_complete", F.col("n_ranks").eqNullSafe(F.col("world_size")))
-        .withColumn(
-            "images_per_second",
-            F.when(F.col("is_complete") & (F.col("window_seconds") > 0), F.try_divide("total_images", "window_seconds")),
-        )
+        .withColumn("images_per_second", F.when(has_rate, F.try_divide("total_images", "window_seconds")))
     )
 
 

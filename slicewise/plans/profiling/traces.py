@@ -191,12 +191,14 @@ def memory_by_phase(files: DataFrame) -> DataFrame:
         return F.when(complete, F.struct(time.alias("time"), size.alias("size"), held.alias("held")))
 
     def preference(span: Column) -> Column:
-        end = span.start_us + span.duration_us
-        return F.struct(span.duration_us, -span.start_us, span.event_name.alias("name"), span.start_us.alias("start"), end.alias("end"))
+        start, end = span.start_us.alias("start"), (span.start_us + span.duration_us).alias("end")
+        return F.struct(span.duration_us, -span.start_us, span.event_name.alias("name"), start, end)
+
+    def with_phase(event: Column, holder: Column) -> Column:
+        return event.withField("phase", F.coalesce(F.get("spans", holder)["name"], F.lit("outside")))
 
     memory = F.filter("entries", lambda entry: text_at(entry, "$.name") == "[memory]")
     holders = F.pandas_udf(_holding_spans, "array<int>")("events.time", "spans.start", "spans.end")
-    phases = F.transform(holders, lambda index: F.coalesce(F.get("spans", index)["name"], F.lit("outside")))
     size = F.col("size")
     return (
         traces(files)
@@ -208,8 +210,8 @@ def memory_by_phase(files: DataFrame) -> DataFrame:
             F.sort_array(F.array_compact(F.transform(memory, allocation))).alias("events"),
             F.sort_array(F.transform(_timed("entries", "user_annotation"), preference)).alias("spans"),
         )
-        .withColumn("phases", phases)
-        .select("file_id", F.inline(F.zip_with("events", "phases", lambda event, phase: event.withField("phase", phase))))
+        .withColumn("holders", holders)
+        .select("file_id", F.inline(F.zip_with("events", "holders", with_phase)))
         .groupBy("file_id", "phase")
         .agg(
             F.count("*").alias("n_events"),

@@ -70,7 +70,11 @@ def missingness_profile(trips: DataFrame, columns: Sequence[str] = TRIP_COLUMNS)
     return (
         value_counts(trips, [MONTH], profiled)
         .groupBy(MONTH, "column_name")
-        .agg(missing.alias("missing_count"), (missing / F.sum("n")).alias("missing_frac"), F.count("*").alias("n_unique"))
+        .agg(
+            missing.alias("missing_count"),
+            (missing / F.sum("n")).alias("missing_frac"),
+            F.count("*").alias("n_unique"),
+        )
         .withColumn("missing_rank", F.row_number().over(worst_first))
     )
 

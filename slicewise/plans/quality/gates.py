@@ -58,7 +58,8 @@ def missing_spikes(
 
         exact = F.struct("gaps", "rows").cast("struct<gaps: decimal(16), rows: decimal(16)>")
         counted = per_column(trips, by, present(trips, columns), counts).where(F.col("rows") > 0)
-        return counted.select(*by, "column_name", exact.alias(side), F.try_divide("gaps", "rows").alias(f"{side}_missing_frac"))
+        share = F.try_divide("gaps", "rows").alias(f"{side}_missing_frac")
+        return counted.select(*by, "column_name", exact.alias(side), share)
 
     ref, cur, limit = F.col("ref"), F.col("cur"), exact_fraction(tolerance)
     rise = cur["gaps"] * ref["rows"] - ref["gaps"] * cur["rows"]

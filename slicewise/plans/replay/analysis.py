@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slicewise.functions.numbers import finite, or_zero
 from slicewise.operators.ordering import carry_forward
 from slicewise.operators.reshape import stack
-from slicewise.plans.replay.closing import BLOCK, TICK, ZONE
+from slicewise.plans.replay.closing import BLOCK, CELL, TICK, ZONE
 
 
 def tick_metrics(closed: DataFrame, ignored: DataFrame) -> DataFrame:
@@ -57,6 +57,13 @@ def mode_comparison(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def changed_decisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """List the cells in which the stored decisions of two runs differ, or which only one of them decided."""
+    one, other = (run.select(*CELL, "decision") for run in (before, after))
+    both = one.toDF(*CELL, "decision_before").join(other.toDF(*CELL, "decision_after"), CELL, "full")
+    return both.where(~F.col("decision_before").eqNullSafe(F.col("decision_after")))
+
+
 def repeat_stragglers(closed: DataFrame, flag_after: int = 3) -> DataFrame:
     """Give each zone its missed closes, its longest run of them, and the tick that first made ``flag_after``.
 

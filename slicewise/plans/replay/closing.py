@@ -55,15 +55,13 @@ def is_late() -> Column:
     return is_true(F.col("arrival_ms") > F.col("close_ms"))
 
 
-def report_cells(reports: DataFrame, zones: DataFrame | None = None) -> DataFrame:
-    """One row per cell with its ``block`` and its first report, whose columns are null if there was none.
-
-    A replay's ticks are those with any report. So are its zones, unless ``zones`` lists them.
-    """
+def _cells(reports: DataFrame, zones: DataFrame | None) -> DataFrame:
+    """One row per cell with its ``block`` and its first report, whose columns are null if there was none."""
     first = first_per_key(reports.select(*CELL, *_REPORT), CELL, ["arrival_ms", "report_id"])
     first = checkpoint(first.withColumn("block", F.floor(F.col("tick_id") / TICKS_PER_BLOCK)))
     members = (first if zones is None else zones).select(ZONE).distinct()
-    expected = first.select(*BLOCK, "tick_id").distinct().join(attach(first.select(BLOCK).distinct(), members, ["replay_id"]), BLOCK)
+    members_by_block = attach(first.select(BLOCK).distinct(), members, ["replay_id"])
+    expected = first.select(*BLOCK, "tick_id").distinct().join(members_by_block, BLOCK)
     return (
         stack([expected, first])
         .repartition(*BLOCK)
@@ -72,19 +70,24 @@ def report_cells(reports: DataFrame, zones: DataFrame | None = None) -> DataFram
     )
 
 
-def with_close(cells: DataFrame, policy: ClosePolicy) -> DataFrame:
-    """Add the tick's ``close_ms``, null if it never closes, and whether the cell's report was ``accepted``."""
+def close_ticks(reports: DataFrame, policy: ClosePolicy = ClosePolicy(), zones: DataFrame | None = None) -> DataFrame:
+    """Compute every cell with its first report, whether that was ``accepted``, and its tick's ``close_ms``.
+
+    The close is null for a tick that never closes. A replay's ticks are those with any report. So are its
+    zones, unless ``zones`` lists them.
+    """
     tick = Window.partitionBy(*BLOCK, "tick_id")
     needed = share_rounded_up(F.count("*").over(tick), policy.completion_fraction)
     completes = F.row_number().over(tick.orderBy(F.asc_nulls_last("arrival_ms"))) == needed
-    return (
-        cells.withColumn("close_ms", F.when(completes, F.col("arrival_ms")))
+    return checkpoint(
+        _cells(reports, zones)
+        .withColumn("close_ms", F.when(completes, F.col("arrival_ms")))
         .withColumn("close_ms", F.least(F.max("close_ms").over(tick), F.lit(policy.timeout_ms)))
         .withColumn("accepted", F.col("arrival_ms").isNotNull() & ~is_late())
     )
 
 
-def with_outcome(closed: DataFrame, policy: ClosePolicy, initial: Column | str = OK) -> DataFrame:
+def with_outcome(closed: DataFrame, policy: ClosePolicy = ClosePolicy(), initial: Column | str = OK) -> DataFrame:
     """Add ``outcome``: the accepted decision, else the fallback. ``initial`` precedes a zone's first tick."""
     decided = closed.withColumn("outcome", F.when(F.col("accepted"), F.col("decision")))
     if policy.fallback == "always_previous":

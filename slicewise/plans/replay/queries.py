@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.plans.replay import analysis, closing, demand
 from slicewise.plans.replay.runs import run_replay
+from slicewise.plans.replay.stress import Stress
 from slicewise.sources.slices import REFERENCE_MONTH, table_slices
-from slicewise.sources.storage import checkpoint, new_workspace, write_and_read
+from slicewise.sources.storage import new_workspace, write_and_read
 from slicewise.sources.tables import read_table
 
 REPLAY_MONTHS = (REFERENCE_MONTH, "2020-02")
 
 
-def _closed_early(reports: DataFrame) -> DataFrame:
-    return checkpoint(closing.with_close(closing.report_cells(reports), closing.ClosePolicy()))
-
-
 def replay_prepare_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and check the assets of a replay, and return its demand per active zone and tick."""
     assets = demand.prepare_assets(*table_slices(spark, data_dir, REPLAY_MONTHS), new_workspace(spark, "assets"))
@@ -54,16 +51,28 @@ def replay_async_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_tick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every early-closed tick its latencies, fallbacks and ignored reports."""
     reports = read_table(spark, data_dir, "zone_reports")
-    closed = _closed_early(reports)
+    closed = closing.close_ticks(reports)
     return analysis.tick_metrics(closed, closing.ignored_reports(closing.deliveries(reports), closed))
 
 
 def replay_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare waiting for all zones with closing early, replay by replay."""
-    closed = _closed_early(read_table(spark, data_dir, "zone_reports"))
-    return analysis.mode_comparison(closing.with_outcome(closed, closing.ClosePolicy()))
+    closed = closing.close_ticks(read_table(spark, data_dir, "zone_reports"))
+    return analysis.mode_comparison(closing.with_outcome(closed))
+
+
+def replay_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare both modes again, with a quarter of the zones three seconds slower and some reports repeated."""
+    closed = closing.close_ticks(Stress().apply(read_table(spark, data_dir, "zone_reports")))
+    return analysis.mode_comparison(closing.with_outcome(closed))
+
+
+def replay_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the zones and ticks whose decision changes from waiting for all zones to closing early."""
+    closed = closing.close_ticks(read_table(spark, data_dir, "zone_reports"))
+    return analysis.changed_decisions(closed, closing.decision_rows(closing.with_outcome(closed)))
 
 
 def replay_repeat_stragglers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the zones that miss the close again and again."""
-    return analysis.repeat_stragglers(_closed_early(read_table(spark, data_dir, "zone_reports")))
+    return analysis.repeat_stragglers(closing.close_ticks(read_table(spark, data_dir, "zone_reports")))

@@ -19,7 +19,8 @@ def run_replay(reports: DataFrame, output: str, policy: closing.ClosePolicy = cl
     as CSV and as a JSON summary. A rerun writes only what is still missing, so it never adds a row.
     """
     storage.claim_folder(reports.sparkSession, output, asdict(policy))
-    closed = storage.checkpoint(closing.with_close(closing.report_cells(reports), policy))
+    closed = closing.close_ticks(reports, policy)
+    decided = closing.decision_rows(closing.with_outcome(closed, policy))
     latencies = closed.dropna(subset="arrival_ms").select(*closing.CELL, "task_latency_s", "arrival_ms", "accepted")
 
     def write_metrics() -> None:
@@ -30,7 +31,7 @@ def run_replay(reports: DataFrame, output: str, policy: closing.ClosePolicy = cl
 
     decisions, *_ = concurrently(
         reports.sparkSession,
-        lambda: storage.write_and_read(closing.decision_rows(closing.with_outcome(closed, policy)), f"{output}/decisions"),
+        lambda: storage.write_and_read(decided, f"{output}/decisions"),
         lambda: storage.write_once(latencies, f"{output}/latency_log.json", "json"),
         write_metrics,
     )

@@ -106,6 +106,12 @@ SELECT replay_id, count(DISTINCT zone_id) AS n_zones, count(DISTINCT tick_id) AS
 FROM outcomes GROUP BY replay_id
 """
 
+DECISION_CHANGES = f"""
+{CLOSED_CELLS}
+SELECT replay_id, tick_id, zone_id, decision AS decision_before, outcome AS decision_after
+FROM outcomes WHERE decision IS DISTINCT FROM outcome
+"""
+
 REPEAT_STRAGGLERS = f"""
 {CLOSED_CELLS},
 runs AS (

@@ -61,7 +61,8 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         (columns[a], columns[b], int(found.n[a, b]), None if np.isnan(value) else float(value))
         for (a, b), value in np.ndenumerate(found.correlation())
     ]
-    return small_frame(frame.sparkSession, cells, "feature_a string, feature_b string, n_pairs bigint, correlation double")
+    schema = "feature_a string, feature_b string, n_pairs bigint, correlation double"
+    return small_frame(frame.sparkSession, cells, schema)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.operators import sampling
 from slicewise.operators.metrics import exact_auc
-from slicewise.operators.reshape import finite_values
+from slicewise.operators.reshape import finite_values, for_every
 from slicewise.plans.samples import cleaning, exploration
 from slicewise.sources.schemas import MEASUREMENTS, MONTH, TRIP_ID
 from slicewise.sources.storage import new_workspace
@@ -54,7 +54,7 @@ def sample_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each measurement alone separates the labels."""
     values = finite_values(read_table(spark, data_dir, "lab_samples"), ["y"], MEASUREMENTS)
-    return exact_auc(values, ["feature"], "value", "y")
+    return for_every(exact_auc(values, ["feature"], "value", "y"), "feature", MEASUREMENTS, ["n_pos", "n_neg"])
 
 
 def stratified_split_folds(spark: SparkSession, data_dir: str) -> DataFrame:

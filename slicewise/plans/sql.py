@@ -19,7 +19,9 @@ TIME_FEATURES = {
     for part, rule in _CALENDAR.items()
 } | {"duration_min": "(epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) / 1e6 / 60"}
 
-MODEL_FEATURES = [name for name in (*NUMERIC_TRIP_COLUMNS, *TIME_FEATURES) if name not in ("tip_amount", "total_amount")]
+MODEL_FEATURES = [
+    name for name in (*NUMERIC_TRIP_COLUMNS, *TIME_FEATURES) if name not in ("tip_amount", "total_amount")
+]
 
 CARD_TRIPS = "(SELECT *, {} FROM {} WHERE payment_type = 1)".format(
     ", ".join(f"{rule} AS {name}" for name, rule in TIME_FEATURES.items()), TRIPS_WITHOUT_NAN

@@ -54,7 +54,8 @@ def tip_feature_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each card trip's pickup zone by position and by the reference month's mean tip."""
-    encoded = with_zone_encodings(card_trips(read_table(spark, data_dir, "taxi_trips")), F.col(MONTH) == REFERENCE_MONTH)
+    trips = card_trips(read_table(spark, data_dir, "taxi_trips"))
+    encoded = with_zone_encodings(trips, F.col(MONTH) == REFERENCE_MONTH)
     return encoded.select(TRIP_ID, "pulocationid", "zone_index", "zone_mean_tip")
 
 

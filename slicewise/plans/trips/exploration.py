@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import TOLERANCE, finite, is_finite, number, or_zero
+from slicewise.operators.ordering import top_overall
 from slicewise.operators.quantiles import column_quantiles, distribution, mean, quantile
-from slicewise.operators.reshape import long_form
+from slicewise.operators.reshape import for_every, long_form
 from slicewise.sources import storage
 from slicewise.sources.schemas import CARD, CASH, MONTH, PICKUP
-from slicewise.sources.tables import small_frame
 
 MIN_TRIPS_PER_MONTH = 1_000
 
@@ -142,9 +142,6 @@ def correlations_with(frame: DataFrame, features: Sequence[str], target: str) ->
         .groupBy("feature")
         .agg(F.count("*").alias("n_pairs"), F.when(varies, correlation).alias("correlation"))
     )
-    named = small_frame(frame.sparkSession, [(name,) for name in features], "feature string")
-    # One row per feature is left, so they can be ranked as a single sorted list.
-    weakness = F.coalesce(-F.round(F.abs("correlation"), 9), F.lit(1.0)).alias("weakness")
-    entry = F.struct(weakness, "feature", or_zero("n_pairs").alias("n_pairs"), "correlation")
-    ranked = named.join(measured, "feature", "left").select(F.posexplode(F.sort_array(F.collect_list(entry))))
-    return ranked.select("col.feature", "col.n_pairs", "col.correlation", (F.col("pos") + 1).alias("abs_rank"))
+    weakness = F.coalesce(-F.round(F.abs("correlation"), 9), F.lit(1.0))
+    complete = for_every(measured, "feature", features, ["n_pairs"])
+    return top_overall(complete, [weakness, "feature"], len(features), "abs_rank").select(*complete.columns, "abs_rank")

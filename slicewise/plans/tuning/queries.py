@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.models.boosting import BoostingSettings
 from slicewise.plans.samples.cleaning import clean_points, usable_samples
-from slicewise.plans.tuning import baselines, studies
+from slicewise.plans.tuning import baselines, cross_validation, studies
 from slicewise.plans.tuning.svm_grid import grid_search
 from slicewise.sources.schemas import MEASUREMENTS
 from slicewise.sources.storage import new_workspace
@@ -45,7 +45,8 @@ def boosted_tuning_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score six settings of boosted trees by three-fold cross-validation, three at a time."""
-    return studies.cross_validated_search(_samples(spark, data_dir), MEASUREMENTS, new_workspace(spark, "search"))
+    output = new_workspace(spark, "search")
+    return cross_validation.cross_validated_search(_samples(spark, data_dir), MEASUREMENTS, output)
 
 
 def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ def _training_sums(kernels: Kernels, weights: Weights, block: Block) -> dict:
 
 def _held_out_hits(kernels: Kernels, weights: Weights, block: Block) -> dict:
     sides = _sides(kernels, block, weights, held_out=True)
-    return {name: np.array([((design @ weights[name] > 0) == (sign > 0)).sum(), len(sign)]) for name, design, sign in sides}
+    hits = {name: (design @ weights[name] > 0) == (sign > 0) for name, design, sign in sides}
+    return {name: np.array([is_hit.sum(), len(is_hit)]) for name, is_hit in hits.items()}
 
 
 def _search(known: DataFrame, grid: Grid) -> tuple[list[dict], SupportVectorClassifier]:
@@ -111,7 +112,9 @@ def grid_search(csv_path: str, runs: RunStore, grid: Grid = Grid()) -> DataFrame
     """
     points = usable_samples(read_csv(runs.spark, csv_path, POINT_TYPES), AXES)
     labelled = points.select("sample_id", F.array(*AXES).alias("features"), F.col("y").alias("label"))
-    split = storage.checkpoint(stratified_split(labelled, "sample_id", "label", grid.test_share, 0, grid.folds, grid.seed))
+    split = storage.checkpoint(
+        stratified_split(labelled, "sample_id", "label", grid.test_share, 0, folds=grid.folds, seed=grid.seed)
+    )
     class_rows = [row["count"] for row in split.groupBy("label").count().collect()]
     with runs.start("tune", asdict(grid)) as run:
         run.inputs = [{"path": csv_path, "context": "training", "rows": sum(class_rows), "columns": POINT_TYPES}]

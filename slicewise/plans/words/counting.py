@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import quotient
 from slicewise.functions.text import alphabet_bucket, has_words, words
-from slicewise.operators.ordering import top_per_key, with_position
+from slicewise.operators.ordering import top_overall, top_per_key, with_position
 from slicewise.operators.partitions import use_all_cores
 from slicewise.session import concurrently
 from slicewise.sources import storage
@@ -33,15 +33,15 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 def most_frequent(counts: DataFrame, how_many: int = TOP_WORDS) -> DataFrame:
     """Rank the most frequent words from 1, ties in code point order."""
-    top = counts.orderBy(F.desc("occurrences"), "word").limit(how_many)
-    ranked = top.select(F.posexplode(F.sort_array(F.collect_list(F.struct(-F.col("occurrences"), *counts.columns)))))
-    return ranked.select((F.col("pos") + 1).alias("word_rank"), "col.word", "col.occurrences")
+    return top_overall(counts, [-F.col("occurrences"), "word"], how_many, "word_rank")
 
 
 def bucket_summary(counts: DataFrame, how_many: int = TOP_WORDS) -> DataFrame:
     """Give each alphabetical range its distinct words, their occurrences and its most frequent words."""
     bucketed = storage.checkpoint(counts).withColumn("bucket_no", alphabet_bucket("word"))
-    sizes = bucketed.groupBy("bucket_no").agg(F.count("*").alias("unique_words"), F.sum("occurrences").alias("occurrences"))
+    sizes = bucketed.groupBy("bucket_no").agg(
+        F.count("*").alias("unique_words"), F.sum("occurrences").alias("occurrences")
+    )
     leaders = (
         top_per_key(bucketed, ["bucket_no"], [F.desc("occurrences"), "word"], how_many)
         .groupBy("bucket_no")

@@ -2,7 +2,9 @@
 
 _WORDS = r"regexp_extract_all(text, '[^\pZ\t-\r\x1c-\x1f\x85]+')"
 
-WORD_COUNTS = f"SELECT word, count(*) AS occurrences FROM (SELECT unnest({_WORDS}) AS word FROM documents) GROUP BY word"
+WORD_COUNTS = f"""
+SELECT word, count(*) AS occurrences FROM (SELECT unnest({_WORDS}) AS word FROM documents) GROUP BY word
+"""
 
 TOP_WORDS = f"""
 SELECT (row_number() OVER (ORDER BY occurrences DESC, word))::INT AS word_rank, word, occurrences

@@ -33,8 +33,8 @@ def game_events(
         return low + (high - low) * random_share(F.lit(purpose), "id", seed=seed)
 
     def one_of(purpose: str, shares: Mapping[str, float]) -> Column:
-        limits = zip(shares, accumulate(shares.values()))
-        return F.coalesce(*(F.when(between(purpose, 0, 1) < limit, name) for name, limit in limits), F.lit([*shares][-1]))
+        draw, limits = between(purpose, 0, 1), zip(shares, accumulate(shares.values()))
+        return F.coalesce(*(F.when(draw < limit, name) for name, limit in limits), F.lit([*shares][-1]))
 
     event_type = one_of("type", EVENT_TYPES)
     latency = between("base", 5, 25) + F.exp(4.17 + 0.59 * random_normal("id", seed=seed))

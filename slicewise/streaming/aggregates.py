@@ -51,10 +51,11 @@ def first_decisions(reports: DataFrame) -> DataFrame:
     Streaming deduplication shuffles every row, so a storm of redeliveries is first thinned where it is read.
     """
     narrow = reports.select(*CELL, "report_id", "decision", "arrival_ms")
+    first = F.min(F.struct("arrival_ms", "report_id", "decision"))
     return (
         narrow.mapInArrow(_without_nearby_copies, narrow.schema)
         .dropDuplicates(["report_id"])
         .groupBy(*CELL)
-        .agg(F.min(F.struct("arrival_ms", "report_id", "decision")).alias("first"), (F.count("*") - 1).alias("ignored_retries"))
+        .agg(first.alias("first"), (F.count("*") - 1).alias("ignored_retries"))
         .select(*CELL, "first.report_id", "first.decision", "first.arrival_ms", "ignored_retries")
     )

@@ -73,7 +73,8 @@ def recommend(pickups: DataFrame, assets: ReplayAssets, folder: str, poll_second
 def _prepare_periods(trips: DataFrame, ticks: Ticks, folder: str, n_periods: int) -> None:
     """Write the pickups as consecutive periods. The last ends with a row of no zone that passes the last tick."""
     spark, staged = trips.sparkSession, storage.staging_path(folder)
-    pickups = ticks.pickups(trips).select("zone_id", "tick_id").union(small_frame(spark, [(None, ticks.count)], PICKUPS))
+    end = small_frame(spark, [(None, ticks.count)], PICKUPS)
+    pickups = ticks.pickups(trips).select(end.columns).union(end)
     period = F.format_string("%05d", quotient(F.col("tick_id") * n_periods, ticks.count + 1))
     pickups.withColumn("period", period).write.partitionBy("period").parquet(staged)
     storage.publish(spark, staged, folder)

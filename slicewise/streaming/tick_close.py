@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicewise.functions.columns import is_true
 from slicewise.functions.numbers import or_zero
-from slicewise.operators.joins import attach
+from slicewise.operators.joins import attach, broadcast_if_small
 from slicewise.operators.reshape import stack
 from slicewise.plans.replay import closing
 from slicewise.plans.replay.closing import ZONE, ClosePolicy
@@ -35,7 +36,7 @@ _END = 2**62
 
 
 def _moment(tick_id: Column | str, milliseconds: Column | str) -> Column:
-    return F.struct(tick_id, milliseconds).cast("struct<tick_id: bigint, ms: bigint>")
+    return F.struct(tick_id, milliseconds).cast("struct<tick: bigint, ms: bigint>")
 
 
 class TickCloser:
@@ -65,31 +66,25 @@ class TickCloser:
         """Read the decisions of all closed ticks."""
         folder = f"{self._folder}/decisions"
         steps = [f"{folder}/{step}" for step in storage.list_names(self._spark, folder)]
-        return self._spark.read.schema(_DECISIONS).parquet(*steps) if steps else small_frame(self._spark, [], _DECISIONS)
+        if not steps:
+            return small_frame(self._spark, [], _DECISIONS)
+        return self._spark.read.schema(_DECISIONS).parquet(*steps)
 
     def _advance(self, batch: DataFrame | None, step: int) -> None:
         """Derive a step's outputs from those of the step before, so that repeating it gives the same ones."""
-        parts = self._pending_before(step)
-        if batch is not None:
-            known = attach(closing.deliveries(batch), self._zones, ZONE, "semi")
-            parts.append(known.withColumn("is_new", F.lit(True)))
-        if not parts:
+        reports = self._pending_and_new(batch, step)
+        if reports is None:
             return
-        reports = storage.checkpoint(stack(parts))
-        received = _moment("tick_id", "arrival_ms")
-        clocks = reports.groupBy("replay_id").agg(
-            F.max(F.when(~F.col("is_new"), received)).alias("before"),
-            (_moment(F.lit(_END), F.lit(0)) if batch is None else F.max(received)).alias("now"),
-        )
+        clocks = _clocks(reports, at_end=batch is None)
         counters = attach(self.counters.read(step - 1), clocks, ["replay_id"], "semi")
-        zones = attach(self._zones, clocks, ["replay_id"]).join(counters.select(*ZONE, "last_decision"), ZONE, "left")
-        cells = closing.with_close(closing.report_cells(reports, self._zones), self._policy)
-        closed = storage.checkpoint(attach(cells, zones, ZONE))
-        outcomes = closing.with_outcome(closed, self._policy, F.coalesce("last_decision", F.lit(OK)))
-        closes = _moment("tick_id", F.coalesce("close_ms", F.lit(_END)))
-        just_closed = outcomes.where((closes < F.col("now")) & ~(closes < F.col("before")).eqNullSafe(True))
-        is_over = F.col("tick_id") < F.col("now.tick_id")
-        ignored = closing.ignored_reports(closing.merged_deliveries(reports), closed.where(is_over))
+        cells = attach(closing.close_ticks(reports, self._policy, self._zones), clocks, ["replay_id"])
+        continued = attach(cells, counters.select(*ZONE, "last_decision"), ZONE, "left")
+        outcomes = closing.with_outcome(continued, self._policy, F.coalesce("last_decision", F.lit(OK)))
+        outcomes = storage.checkpoint(outcomes)
+
+        close, is_over = _moment("tick_id", F.coalesce("close_ms", F.lit(_END))), F.col("tick_id") < F.col("now.tick")
+        just_closed = outcomes.where((close < F.col("now")) & ~is_true(close < F.col("before")))
+        ignored = closing.ignored_reports(closing.merged_deliveries(reports), outcomes.where(is_over))
         pending = attach(reports, clocks, ["replay_id"]).where(~is_over)
         concurrently(
             self._spark,
@@ -98,11 +93,23 @@ class TickCloser:
             lambda: self.counters.upsert(_added_up(counters, outcomes.where(is_over), ignored), step),
         )
 
-    def _pending_before(self, step: int) -> list[DataFrame]:
-        earlier = [int(name) for name in storage.list_names(self._spark, f"{self._folder}/pending") if int(name) < step]
-        if not earlier:
-            return []
-        return [self._spark.read.parquet(f"{self._folder}/pending/{max(earlier)}").withColumn("is_new", F.lit(False))]
+    def _pending_and_new(self, batch: DataFrame | None, step: int) -> DataFrame | None:
+        """The reports that the step before left over and the batch's reports from known zones, told by ``is_new``."""
+        folder, parts = f"{self._folder}/pending", []
+        earlier = [int(name) for name in storage.list_names(self._spark, folder) if int(name) < step]
+        if earlier:
+            parts.append(self._spark.read.parquet(f"{folder}/{max(earlier)}").withColumn("is_new", F.lit(False)))
+        if batch is not None:
+            parts.append(attach(closing.deliveries(batch), self._zones, ZONE, "semi").withColumn("is_new", F.lit(True)))
+        return storage.checkpoint(stack(parts)) if parts else None
+
+
+def _clocks(reports: DataFrame, at_end: bool) -> DataFrame:
+    """How far each replay had got ``before`` the new reports, and how far it is ``now``."""
+    received = _moment("tick_id", "arrival_ms")
+    now = _moment(F.lit(_END), F.lit(0)) if at_end else F.max(received)
+    before = F.max(F.when(~F.col("is_new"), received))
+    return broadcast_if_small(reports.groupBy("replay_id").agg(before.alias("before"), now.alias("now")))
 
 
 def _added_up(counters: DataFrame, outcomes: DataFrame, ignored: DataFrame) -> DataFrame:
@@ -114,8 +121,9 @@ def _added_up(counters: DataFrame, outcomes: DataFrame, ignored: DataFrame) -> D
         (~F.col("accepted")).cast("bigint").alias("fallback_ticks"),
         (F.col("outcome") == NEED).cast("bigint").alias("need_ticks"),
     )
+    totals = [or_zero(F.sum(count)).alias(count) for count in _COUNTS]
     return (
         stack([counters.withColumn("as_of", F.lit(-_END)), ticks, ignored])
         .groupBy(*ZONE)
-        .agg(*(or_zero(F.sum(count)).alias(count) for count in _COUNTS), F.max_by("last_decision", "as_of").alias("last_decision"))
+        .agg(*totals, F.max_by("last_decision", "as_of").alias("last_decision"))
     )

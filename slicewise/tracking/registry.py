@@ -107,7 +107,8 @@ class ModelRegistry:
         current = self.aliases.read()
         after = storage.checkpoint(flipped_aliases(current.where(F.col("model_name") == name) if name else current))
         storage.write_table(after.where(~F.col("flipped")).select("model_name").distinct(), report, "json")
-        self.aliases.upsert(after.where(~F.col("model_version").eqNullSafe(F.col("old_version"))).select(current.columns))
+        moved = after.where(~F.col("model_version").eqNullSafe(F.col("old_version")))
+        self.aliases.upsert(moved.select(current.columns))
         return after
 
     def _tag_changes(self, name: str, version: int) -> str:

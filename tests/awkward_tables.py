@@ -38,6 +38,9 @@ def _taxi_trips(draw: Random) -> Iterator[dict]:
     def amount(*usual: float) -> float | None:
         return draw.choice([*usual * 4, None, nan, -0.0, -2.5, 200.0, 200.5, 1e6])
 
+    def distance() -> float | None:
+        return draw.choice([amount(0.0, round(draw.expovariate(0.3), 2))] * 20 + [inf, -inf])
+
     sizes = {"2020-01": 1400, "2020-02": 300, "2020-03": 200, "2020-04": 40, "2020-05": 1, "2020-08": 100}
     for trip_no, month in enumerate(month for month, size in sizes.items() for _ in range(size)):
         start, sound = datetime.strptime(month, "%Y-%m"), month == "2020-03"
@@ -55,7 +58,7 @@ def _taxi_trips(draw: Random) -> Iterator[dict]:
             "pulocationid": draw.choice([5, 5, None, 999, draw.randrange(40), draw.randrange(2_000)]),
             "dolocationid": None if month == "2020-04" else draw.choice([1, 2, 3, None, -4]),
             "passenger_count": amount(1.0, 1.0, 10.0),
-            "trip_distance": 2.0 if sound else draw.choice([amount(0.0, round(draw.expovariate(0.3), 2))] * 20 + [inf, -inf]),
+            "trip_distance": 2.0 if sound else distance(),
             "fare_amount": amount(5.0, draw.randrange(60) / 2),
             "extra": amount(0.0, 0.5),
             "mta_tax": 0.1,
@@ -138,7 +141,8 @@ def _trial_reports(draw: Random) -> Iterator[dict]:
 
 def _fold_curves(draw: Random) -> Iterator[dict]:
     for curve_id in draw.sample(range(1_000), 400):
-        curve = [draw.randrange(2, 6) / 8 + draw.choice([0, 0, step / 64]) for step in range(draw.choice([1, 10, 11, 25, 25]))]
+        steps = range(draw.choice([1, 10, 11, 25, 25]))
+        curve = [draw.randrange(2, 6) / 8 + draw.choice([0, 0, step / 64]) for step in steps]
         curve = [value * (1 + curve_id % 4) / 4 for value in curve]
         yield {
             "curve_id": curve_id,
@@ -186,9 +190,10 @@ def _tracked_runs(draw: Random) -> Iterator[dict]:
 
 
 def _lab_samples(draw: Random) -> Iterator[dict]:
+    scales = {name: 10 ** (place % 5 - 2) for place, name in enumerate(MEASUREMENTS)}
     for sample_id in draw.sample(range(-100, 10_000), 300):
         label = draw.randrange(2)
-        values = {name: round(draw.gauss(label, 1), 1) * 10 ** (place % 5 - 2) for place, name in enumerate(MEASUREMENTS)}
+        values = {name: round(draw.gauss(label, 1), 1) * scale for name, scale in scales.items()}
         values |= {
             "x1": draw.choice([draw.gauss(4 * label, 1)] * 12 + [10.0, -10.0, inf, nan, None]),
             "x2": draw.choice([0.0, -0.0, 1.0, 9.999]),
@@ -209,11 +214,13 @@ def _view_embeddings(draw: Random) -> Iterator[dict]:
         vector = [draw.gauss(0, scale) for _ in range(32)]
         odd = [None, [], [0.0] * 32, vector[1:], [nan, *vector[1:]], [inf, *vector[1:]], [None, *vector[1:]]]
         embedding = vector if batch == 2 else draw.choice([vector] * 25 + odd)
-        yield {"view_id": view_id, "batch_id": batch, "rank_no": draw.randrange(3), "pair_no": pair, "embedding": embedding}
+        rank = draw.randrange(3)
+        yield {"view_id": view_id, "batch_id": batch, "rank_no": rank, "pair_no": pair, "embedding": embedding}
 
 
 def _log(draw: Random) -> str:
-    lines = ["batch_size=999", "  base_model=other", f"  world_size={draw.choice([2] * 8 + [0, 3, 'two'])}", "  world_size=2"]
+    world_size = draw.choice([2] * 8 + [0, 3, "two"])
+    lines = ["batch_size=999", "  base_model=other", f"  world_size={world_size}", "  world_size=2"]
     lines += [f"  model={draw.choice(['a', 'a', 'b=c (d)'])}", "  batch_size=8", "  num_workers=0"]
     for rank in (0, 1, 1):
         lines.append(f"  rank {rank}: local_rank=0 device=cuda:0 ({draw.choice(['Q (rev B)', 'R', ''])})")
@@ -241,16 +248,18 @@ def _trace(draw: Random) -> str:
         }
         sizes = {"Bytes": draw.choice([-64, 0, 2**40]), "Total Allocated": draw.choice([0, 5, 9, 9, None])}
         memory = {"ph": "i", "name": "[memory]", "ts": moment, "args": sizes}
-        return draw.choice([{key: value for key, value in timed.items() if value is not None}] * 12 + [memory] * 5 + [None, 4])
+        timed = {key: value for key, value in timed.items() if value is not None}
+        return draw.choice([timed] * 12 + [memory] * 5 + [None, 4])
 
     text = json.dumps({"traceEvents": [event() for _ in range(draw.choice([0, 3, 60, 60]))]})
     return draw.choice([text] * 10 + [text[:-2], text + "}", "{}", "", '{"traceEvents": 3}'])
 
 
 def _profiler_files(draw: Random) -> Iterator[dict]:
+    trace_names = [f"a_rank{rank}.json" for rank in (0, 0, 1, 1, 12)]
     for file_id in range(330):
         job = draw.randrange(60)
-        name = draw.choice(["a_stdout.log"] * 6 + ["astdout.log", "a_rank.json", *(f"a_rank{rank}.json" for rank in (0, 0, 1, 1, 12))])
+        name = draw.choice(["a_stdout.log"] * 6 + ["astdout.log", "a_rank.json", *trace_names])
         yield {
             "file_id": file_id,
             "sweep_id": min(job % 7, 4),

@@ -23,7 +23,8 @@ def _scores_by_brute_force(data_dir):
         mates = [view["direction"] @ other["direction"] for other in others if other["pair_no"] == view["pair_no"]]
         negatives = [view["direction"] @ other["direction"] for other in others if other["pair_no"] != view["pair_no"]]
         if len(mates) == 1:
-            closest, loss = all(mates[0] > value for value in negatives), np.log(np.exp(mates + negatives).sum()) - mates[0]
+            closest = all(mates[0] > value for value in negatives)
+            loss = np.log(np.exp(mates + negatives).sum()) - mates[0]
             place = view["batch_id"], view["rank_no"], view["view_id"]
             yield *place, len(others), mates[0], max(negatives, default=None), closest, loss
 

@@ -54,10 +54,10 @@ def test_alphabet_bucket_follows_the_lower_cased_code_point(apply):
 
 
 def test_times_ignore_daylight_saving(apply):
-    skipped_hour = datetime(2020, 3, 8, 2, 29, 59, 999_999)
-    midnight = times.wall_clock(datetime(2020, 3, 8))
-    assert apply(lambda x: times.floor_to_minutes(x, 15), "timestamp_ntz", [skipped_hour]) == [datetime(2020, 3, 8, 2, 15)]
-    assert apply(lambda x: times.minutes_between(midnight, x), "timestamp_ntz", [datetime(2020, 3, 8, 4, 0, 30)]) == [240.5]
+    midnight, skipped_quarter = times.wall_clock(datetime(2020, 3, 8)), datetime(2020, 3, 8, 2, 15)
+    its_end, later = datetime(2020, 3, 8, 2, 29, 59, 999_999), datetime(2020, 3, 8, 4, 0, 30)
+    assert apply(lambda x: times.floor_to_minutes(x, 15), "timestamp_ntz", [its_end]) == [skipped_quarter]
+    assert apply(lambda x: times.minutes_between(midnight, x), "timestamp_ntz", [later]) == [240.5]
 
 
 def test_json_must_be_valid_as_a_whole(apply):

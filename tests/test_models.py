@@ -1,5 +1,7 @@
 """The estimators against brute force, optimality conditions and round trips."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -46,13 +48,15 @@ def test_curves_describe_the_saved_model_whatever_runs_beside_it(spark, points,
         rows.boost([early, stump], successors=lambda ended: [late] if ended is stump else [])
         rows.model(late).save(spark, str(tmp_path))
     assert [len(tree.values) for tree in stump.trees] == [1] * 4
-    assert late.valid_logloss == pytest.approx(early.valid_logloss) and (np.diff(late.train_logloss) < 0).all()
+    assert late.valid_logloss == pytest.approx(early.valid_logloss)
+    assert (np.diff(late.train_logloss) < 0).all()
     for n_trees in (2, 6):
         scored = BoostedTrees.load(spark, str(tmp_path)).predict(points.where("part = 2"), n_trees)
         table = scored.toPandas()
         loss = np.log1p(np.exp(-(2 * table.label - 1) * table.margin)).mean()
         assert late.valid_logloss[n_trees - 1] == pytest.approx(loss)
-        assert late.valid_auc[n_trees - 1] == pytest.approx(exact_auc(scored, [], "margin", "label").first().auc, abs=1e-3)
+        auc = exact_auc(scored, [], "margin", "label").first().auc
+        assert late.valid_auc[n_trees - 1] == pytest.approx(auc, abs=1e-3)
     assert (table.prediction == table.label).mean() > 0.85
 
 
@@ -66,7 +70,7 @@ def test_support_vector_regression_reaches_the_optimum_despite_outliers(spark):
     def objective(slope, intercept):
         return (slope**2 + intercept**2) / 2 + np.maximum(np.abs(y - slope * x - intercept) - 0.2, 0).sum()
 
-    grid = [objective(slope, intercept) for slope in np.linspace(1.9, 2.1, 81) for intercept in np.linspace(0.5, 1.5, 81)]
+    grid = [objective(*point) for point in product(np.linspace(1.9, 2.1, 81), np.linspace(0.5, 1.5, 81))]
     assert objective(model.coefficients["x"], model.intercept) <= min(grid) * 1.001
 
 
@@ -81,7 +85,8 @@ def test_search_stays_in_range_and_learns_from_scores():
     search, scores = ParzenSearch({"depth": Range(2, 8), "rate": Range(0.001, 1.0, log=True)}, seed=0), []
     for trial_id in range(60):
         proposal = search.propose(trial_id)
-        assert proposal["depth"] in range(2, 9) and 0.001 <= proposal["rate"] <= 1
+        assert proposal["depth"] in range(2, 9)
+        assert 0.001 <= proposal["rate"] <= 1
         scores.append(-abs(proposal["depth"] - 3) - abs(np.log10(proposal["rate"]) + 1))
         search.report(trial_id, scores[-1])
     assert np.mean(scores[-20:]) > np.mean(scores[:5]) + 1
@@ -95,7 +100,7 @@ def test_median_rule_waits_for_five_trials_and_ten_steps():
     assert [rule.pruning_step(curve) for curve in ([0.1] * 20, [0.1] * 10, [0.8] + [0.1] * 19)] == [10, None, None]
 
 
-@pytest.mark.parametrize("loss_of", [layers.contrastive_loss, lambda logits: layers.cross_entropy(logits, np.arange(4))])
+@pytest.mark.parametrize("loss_of", [layers.contrastive_loss, lambda out: layers.cross_entropy(out, np.arange(4))])
 def test_network_gradients_equal_finite_differences(loss_of):
     draws = np.random.default_rng(3)
     images, weights = draws.normal(size=(4, 3, 5, 2)), layers.initial_weights((3, 5, 2), outputs=6, seed=0)

@@ -20,7 +20,8 @@ def images(spark):
 
 def test_classifier_learns_and_leaves_a_readable_log_and_traces(spark, images, tmp_path):
     steps = train_classifier(images, 2, str(tmp_path), TrainingSettings(SHAPE, workers=3)).toPandas()
-    assert steps.test_accuracy.iloc[-1] > 0.95 and steps.loss.iloc[-1] < steps.loss[0] / 4
+    assert steps.test_accuracy.iloc[-1] > 0.95
+    assert steps.loss.iloc[-1] < steps.loss[0] / 4
     assert steps.n_images[:5].sum() == steps.n_images[5:10].sum() > 300
     files = read_profiler_files(spark, str(tmp_path))
     job = throughput.job_throughput(files).first()
@@ -32,7 +33,8 @@ def test_classifier_learns_and_leaves_a_readable_log_and_traces(spark, images, t
 def test_encoder_learns_at_every_batch_size_and_one_is_fastest(spark, images, tmp_path):
     settings = TrainingSettings(SHAPE, epochs=3, steps_per_epoch=2, learning_rate=0.5, workers=2)
     sweep = sweep_contrastive_encoder(images, (4, 50), str(tmp_path), settings).toPandas()
-    assert (sweep.last_loss < sweep.first_loss).all() and set(sweep.total_images) == {1_200}
+    assert (sweep.last_loss < sweep.first_loss).all()
+    assert set(sweep.total_images) == {1_200}
     assert sweep.images_per_second[sweep.is_fastest].tolist() == [sweep.images_per_second.max()]
     assert traces.stage_balance(read_profiler_files(spark, str(tmp_path))).where("imbalance > 0").count() == 2
 

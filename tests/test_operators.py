@@ -26,7 +26,8 @@ def test_positions_and_running_totals_equal_plain_windows(skewed, either_orderin
     order, group = [F.desc("amount"), "id"], Window.partitionBy(*by)
     numbered = skewed.select("*", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
     assert_rows(ordering.with_position(skewed, by, order, group_size="size"), numbered.collect())
-    totals = skewed.select("*", F.sum("amount").over(group.orderBy(*order)) - F.col("amount"), F.sum("amount").over(group))
+    total = F.sum("amount")
+    totals = skewed.select("*", total.over(group.orderBy(*order)) - F.col("amount"), total.over(group))
     assert_rows(ordering.with_running_totals(skewed, by, order, ["amount"]), totals.collect())
 
 
@@ -49,7 +50,8 @@ def test_previous_row_is_found_in_null_groups_too(skewed):
 
 def test_carry_forward_crosses_empty_blocks(spark):
     values = [None, "a", None, None, None, None, None, "b", None]
-    frame = small_frame(spark, [(1, at // 2, at, value) for at, value in enumerate(values)], "k int, b int, t int, v string")
+    rows = [(1, at // 2, at, value) for at, value in enumerate(values)]
+    frame = small_frame(spark, rows, "k int, b int, t int, v string")
     filled = ordering.carry_forward(frame, ["k"], "b", "t", "v").orderBy("t")
     assert [row.v for row in filled.collect()] == [None, *"aaaaaabb"]
 
@@ -71,7 +73,8 @@ def test_auc_equals_counting_pairs(spark, either_ordering):
     labels = draws.integers(0, 2, 300)
     scores = (draws.normal(size=300) + labels).round(1)
     gaps = scores[labels == 1][:, None] - scores[labels == 0]
-    rows = [("a", *row) for row in zip(scores.tolist(), labels.tolist())] + [("a", None, 1), ("a", 1.0, 2), ("b", 1.0, 1)]
+    rows = [("a", *row) for row in zip(scores.tolist(), labels.tolist())]
+    rows += [("a", None, 1), ("a", 1.0, 2), ("b", 1.0, 1)]
     found = metrics.exact_auc(small_frame(spark, rows, "g string, s double, y int"), ["g"], "s", "y")
     assert_rows(found, [("a", *gaps.shape, (np.sign(gaps).mean() + 1) / 2), ("b", 1, 0, None)])
 

@@ -26,7 +26,8 @@ def test_report_matches_its_statement(spark, any_dir, report, statement):
 def test_a_folder_of_files_is_analysed_and_its_broken_files_are_named(spark, tmp_path):
     # The logs and traces, whole and cut off, are made up for the test.
     summary = "  rank {}: profiled_steps=2, profiled_images=100, avg_profiled_step_time={}s, loss=nan\r\n"
-    trace = json.dumps({"traceEvents": [{"ph": "X", "cat": "user_annotation", "name": "train_step", "ts": 0, "dur": 9}]})
+    step = {"ph": "X", "cat": "user_annotation", "name": "train_step", "ts": 0, "dur": 9}
+    trace = json.dumps({"traceEvents": [step]})
     files = {
         "good_stdout.log": "config\n  world_size=2\n" + summary.format(0, 0.1) + summary.format(1, 0.25),
         "crashed_stdout.log": "config\n  world_size=2\n" + summary.format(0, 0.1)[:40],
@@ -46,4 +47,5 @@ def test_a_folder_of_files_is_analysed_and_its_broken_files_are_named(spark, tmp
 
 def test_overlap_parses_each_trace_once_and_shuffles_nothing(spark, data_dir):
     plan = plan_of(traces.gpu_overlap(spark.read.parquet(f"{data_dir}/profiler_files.parquet")))
-    assert plan.count("from_json") == 1 and "Exchange" not in plan
+    assert plan.count("from_json") == 1
+    assert "Exchange" not in plan

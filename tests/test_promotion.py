@@ -49,7 +49,8 @@ def test_flow_resumes_at_the_failed_step_and_promotes_a_real_gain(months, tmp_pa
             ("2020-05", False, 1_000, True, True, 3),
         ],
     )
-    old, loser, new = (flow.registry.describe("tip_model", version)["tags"] for version in flow.registry.versions("tip_model"))
+    versions = flow.registry.versions("tip_model")
+    old, loser, new = (flow.registry.describe("tip_model", version)["tags"] for version in versions)
     assert (old["role"], loser["decision_reason"], new["role"]) == ("previous_champion", "no_gain", CHAMPION)
     assert new["trained_on_batches"] == ["2020-01", "2020-02", "2020-04"]
     assert flow.registry.resolve("tip_model", CHAMPION) == 3

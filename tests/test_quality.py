@@ -42,8 +42,10 @@ def test_schema_check_takes_any_expected_schema(spark):
 def test_checks_skip_absent_columns_and_write_their_tables(spark, tmp_path):
     trips = sound_trips(spark, 10).drop("fare_amount", "payment_type", DROPOFF)
     metrics = {row.metric: row.metric_value for row in run_integrity_checks(trips, str(tmp_path)).collect()}
-    assert metrics["schema_missing_cols"] == 3 and metrics["range_any_bad_cols"] == 0
-    assert "duration_neg_frac" not in metrics and "pulocationid_unknown_frac" not in metrics
+    assert metrics["schema_missing_cols"] == 3
+    assert metrics["range_any_bad_cols"] == 0
+    assert "duration_neg_frac" not in metrics
+    assert "pulocationid_unknown_frac" not in metrics
     assert (len(json_lines(tmp_path / "ranges")), len(json_lines(tmp_path / "domains"))) == (5, 3)
 
 
@@ -74,8 +76,10 @@ def test_drill_finds_the_faults_and_so_do_the_checks(spark, tmp_path):
     trips = sound_trips(spark, 2_000).union(sound_trips(spark, 3, "2020-02"))
     drill = faults.corruption_drill(trips, str(tmp_path)).toPandas().set_index(["file_month", "fault"])
     large, tiny = drill.loc["2020-01"], drill.loc["2020-02"]
-    assert sorted(large.rows_picked) == [10, 20, 20, 40, 40, 40, 40] and set(tiny.rows_picked) == {1}
-    assert (drill.found_before == 0).all() and (drill.found_after <= drill.rows_picked).all()
+    assert sorted(large.rows_picked) == [10, 20, 20, 40, 40, 40, 40]
+    assert set(tiny.rows_picked) == {1}
+    assert (drill.found_before == 0).all()
+    assert (drill.found_after <= drill.rows_picked).all()
     never_hidden = large.drop(["null_trip_distance", "null_payment_type"])
     assert (never_hidden.found_after == never_hidden.rows_picked).all()
     bad = {(row["file_month"], row["column_name"]): row["bad_count"] for row in json_lines(tmp_path / "domains")}

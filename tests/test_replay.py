@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slicewise.plans.replay import closing, demand, queries, sql
 from slicewise.plans.replay.runs import run_replay
+from slicewise.plans.replay.stress import Stress
 from slicewise.sources.schemas import ZONE_REPORTS
 from slicewise.sources.slices import table_slices
 from slicewise.sources.tables import small_frame
@@ -22,6 +23,7 @@ from tests.helpers import assert_matches_sql, assert_rows, for_each_report, json
     (queries.replay_async_run, sql.EARLY_CLOSE_DECISIONS),
     (queries.replay_tick_metrics, sql.TICK_METRICS),
     (queries.replay_mode_comparison, sql.MODE_COMPARISON),
+    (queries.replay_decision_changes, sql.DECISION_CHANGES),
     (queries.replay_repeat_stragglers, sql.REPEAT_STRAGGLERS),
 )
 def test_report_matches_its_statement(spark, any_dir, report, statement):
@@ -61,11 +63,26 @@ def reports(spark):
     ],
 )
 def test_the_policy_decides_what_a_slow_zone_gets(reports, policy, expected):
-    outcomes = closing.with_outcome(closing.with_close(closing.report_cells(reports), policy), policy)
+    outcomes = closing.with_outcome(closing.close_ticks(reports, policy), policy)
     slow = closing.decision_rows(outcomes).where("tick_id = 1 AND zone_id = 2")
     assert_rows(slow.select("decision", "used_fallback", "close_ms"), [expected])
 
 
+def test_stress_slows_waiting_for_all_zones_far_more_than_closing_early(spark, data_dir):
+    calm = queries.replay_mode_comparison(spark, data_dir).toPandas().mean()
+    stressed = queries.replay_stress_test(spark, data_dir).toPandas().mean()
+    rise = stressed - calm
+    assert rise.blocking_mean_ms > 2 * rise.async_mean_ms > 0
+    assert rise.fallbacks > 0
+    assert stressed.async_max_ms <= 2_000
+
+
+def test_repeating_every_report_changes_no_cell(reports):
+    doubled = Stress(slow_zone_share=0, repeat_share=1).apply(reports)
+    assert doubled.count() == 2 * reports.count()
+    assert_rows(closing.close_ticks(doubled), closing.close_ticks(reports).collect())
+
+
 def test_a_run_leaves_its_records_and_a_rerun_adds_nothing(reports, tmp_path):
     policy = closing.ClosePolicy(completion_fraction=0.5)
     first = run_replay(reports, str(tmp_path), policy).collect()
@@ -73,6 +90,7 @@ def test_a_run_leaves_its_records_and_a_rerun_adds_nothing(reports, tmp_path):
     assert len(first) == len(json_lines(tmp_path / "latency_log.json")) == 4
     assert read_json(tmp_path / "run_config.json")["fallback"] == "always_previous"
     ticks = {tick["tick_id"]: tick for tick in json_lines(tmp_path / "tick_summary.json")}
-    assert (ticks[1]["late_reports"], ticks[1]["duplicate_reports"]) == (1, 1) and (tmp_path / "metrics.csv").exists()
+    assert (ticks[1]["late_reports"], ticks[1]["duplicate_reports"]) == (1, 1)
+    assert (tmp_path / "metrics.csv").exists()
     with pytest.raises(ValueError, match="another configuration"):
         run_replay(reports, str(tmp_path), closing.BLOCKING)

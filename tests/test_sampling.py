@@ -47,8 +47,10 @@ def test_flags_have_exact_and_independent_shares(rows):
 
 
 def test_every_month_gives_a_hundredth_of_its_trips(spark, any_dir):
-    picked, trips = queries.pick_exact_fraction(spark, any_dir).toPandas(), stored_table(any_dir, "taxi_trips").to_pandas()
-    assert picked.trip_id.is_unique and len(picked.merge(trips)) == len(picked)
+    picked = queries.pick_exact_fraction(spark, any_dir).toPandas()
+    trips = stored_table(any_dir, "taxi_trips").to_pandas()
+    assert picked.trip_id.is_unique
+    assert len(picked.merge(trips)) == len(picked)
     for month, n_rows in trips.file_month.value_counts().items():
         assert sorted(picked[picked.file_month == month].pick_no) == list(range(1, max(1, n_rows // 100) + 1))
 
@@ -59,19 +61,23 @@ def test_split_keeps_the_balance_of_every_class(spark, any_dir, either_ordering)
     assert (split.fold_id.isna() == (split.subset == "test")).all()
     for _, members in split.groupby("y"):
         sizes, folds = members.subset.value_counts(), members.fold_id.value_counts()
-        assert abs(sizes["test"] - len(members) / 5) < 1 and abs(sizes["validation"] - len(members) / 5) < 1
-        assert sorted(folds.index) == [0, 1, 2] and folds.max() - folds.min() <= 1
+        assert abs(sizes["test"] - len(members) / 5) < 1
+        assert abs(sizes["validation"] - len(members) / 5) < 1
+        assert sorted(folds.index) == [0, 1, 2]
+        assert folds.max() - folds.min() <= 1
 
 
 def test_replicas_get_equal_full_batches_in_a_new_order_each_epoch(spark, awkward_dir):
     dealt = queries.shard_to_replicas(spark, awkward_dir).toPandas().sort_values(["rank_no", "batch_no", "slot"])
     assert dealt.groupby(["epoch_no", "rank_no", "batch_no"]).slot.apply(list).tolist() == [list(range(64))] * 8
     first, second = (epoch.sample_id.tolist() for _, epoch in dealt.groupby("epoch_no"))
-    assert len(set(first)) == len(set(second)) == 256 and first != second
+    assert len(set(first)) == len(set(second)) == 256
+    assert first != second
 
 
 def test_draws_with_replacement_ignore_gaps_in_the_key(spark, rows, awkward_dir):
     counts = Counter(row.key for row in sampling.draw_with_replacement(rows.limit(4), "key", 5, 2, 200).collect())
-    assert sorted(counts) == [0, 1, 4, 9] and all(420 < count < 580 for count in counts.values())
+    assert sorted(counts) == [0, 1, 4, 9]
+    assert all(420 < count < 580 for count in counts.values())
     assert sampling.draw_with_replacement(rows.limit(0), "key", 5, 2, 200).count() == 0
     assert queries.draw_batches_with_replacement(spark, awkward_dir).drop("sample_id", "y").distinct().count() == 1_280

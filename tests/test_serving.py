@@ -22,7 +22,8 @@ def _requests(spark, payloads):
 
 
 def test_cells_are_matched_by_name_and_read_strictly(spark):
-    data = [[1, "x", "2.5e0", 9], ["n/a", 0, None, 9], [True, 0, [1], 9], [1, 2], "[1, 2, 3, 4]", None, [-0.1, 0, 1e300, 9]]
+    data = [[1, "x", "2.5e0", 9], ["n/a", 0, None, 9], [True, 0, [1], 9], [1, 2], "[1, 2, 3, 4]", None]
+    data.append([-0.1, 0, 1e300, 9])
     payloads = [_payload(["b", "other", "a", "b"], data), _payload(["A", "b"], [[1, 2]]), _payload(["a", "b"], [])]
     assert_rows(
         serving.request_rows(_requests(spark, payloads), ["a", "b"]),
@@ -38,7 +39,8 @@ def test_cells_are_matched_by_name_and_read_strictly(spark):
 def test_unreadable_requests_give_a_reason_and_no_rows(spark):
     # These broken request bodies are made up for the test.
     whole = _payload(["a"], [[1]])
-    requests = _requests(spark, [None, whole[:-1], whole + "}", '{"inputs": [[1]]}', _payload("a", [[1]]), _payload(["a"], 1)])
+    other_forms = ['{"inputs": [[1]]}', _payload("a", [[1]]), _payload(["a"], 1)]
+    requests = _requests(spark, [None, whole[:-1], whole + "}", *other_forms])
     reasons = ["no_payload", "invalid_json", "invalid_json", "no_column_list", "no_column_list", "no_data_list"]
     assert_rows(serving.unreadable_requests(requests), enumerate(reasons))
     assert serving.request_rows(requests, ["a"]).count() == 0
@@ -52,12 +54,14 @@ def test_a_flip_takes_effect_when_the_scorer_is_loaded_again(spark, tmp_path):
     with pytest.raises(LookupError, match="no alias"):
         serving.Scorer.load(registry, "toy")
 
-    tree, linear = serving.train_and_register(f"{tmp_path}/rows.csv", registry, runs, "toy", ["x0", "x1"], "y").collect()
+    registered = serving.train_and_register(f"{tmp_path}/rows.csv", registry, runs, "toy", ["x0", "x1"], "y")
+    tree, linear = registered.collect()
     assert [row[:5] for row in (tree, linear)] == [
         ("decision_tree", 1, "production", "x0,x1", 2_000),
         ("linear_svr", 2, "candidate", "x0,x1", 2_000),
     ]
-    assert 400 < tree.test_rows == linear.test_rows < 600 and 0.9 < tree.r2 < linear.r2
+    assert 400 < tree.test_rows == linear.test_rows < 600
+    assert 0.9 < tree.r2 < linear.r2
     assert tree.rmse**2 / (1 - tree.r2) == pytest.approx(linear.rmse**2 / (1 - linear.r2))
     assert registry.describe("toy", 2)["tags"]["rmse"] == f"{linear.rmse:.6f}"
 
@@ -70,5 +74,6 @@ def test_a_flip_takes_effect_when_the_scorer_is_loaded_again(spark, tmp_path):
         report = tmp_path / f"unreadable{scorer.version}"
         answers = scorer.score(_requests(spark, payloads), str(report)).orderBy("request_id", "row_no")
         first, reordered, invalid = (row.prediction for row in answers.collect())
-        assert first == reordered > 0 and invalid is None
+        assert first == reordered > 0
+        assert invalid is None
         assert json_lines(report) == [{"request_id": 2, "reason": "invalid_json"}]

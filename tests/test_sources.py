@@ -1,5 +1,6 @@
 """Readers and writers: exact round trips, clear refusals, and safe reruns."""
 
+import json
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -55,7 +56,8 @@ def test_unknown_suffixes_and_absent_slices_are_refused(spark, tmp_path):
 
 
 def test_zones_come_from_maps_unless_a_lookup_is_given(spark, tmp_path):
-    whole = '{"features": [{"properties": {"locationid": "4", "zone": "Caf\\u00e9"}},\n {"properties": {"locationid": 4.5}}]}'
+    features = [{"properties": {"locationid": "4", "zone": "Café"}}, {"properties": {"locationid": 4.5}}]
+    whole = json.dumps({"features": features}, indent=1)
     (tmp_path / "maps").mkdir()
     (tmp_path / "maps/whole.geojson").write_text(whole)
     (tmp_path / "maps/cut.geojson").write_text(whole.replace("4", "5")[:-2])
@@ -66,7 +68,7 @@ def test_zones_come_from_maps_unless_a_lookup_is_given(spark, tmp_path):
     assert_rows(zones.read_zones(spark, f"{tmp_path}/lookup.csv", f"{tmp_path}/maps"), [(1, "Docks, Lower", "Marsh")])
 
 
-@pytest.mark.parametrize("keys", [[], [5], [1, 2, 3], [7] * 9, [1, 2, 2, 2, 2, 2, 2, 3, 4, 4, 9, 9, 9], list(range(16))])
+@pytest.mark.parametrize("keys", [[], [5], [1, 2, 3], [7] * 9, [1, 2, 2, 2, 2, 2, 2, 3, 4, 4, 9, 9, 9], range(16)])
 def test_shards_are_contiguous_whatever_the_copies(spark, keys):
     size = -(-len(keys) // 4)
     frame = small_frame(spark, [(key,) for key in reversed(keys)], "key bigint")
@@ -86,7 +88,8 @@ def test_a_rerun_writes_only_the_missing_shards(spark, tmp_path, monkeypatch):
         shards.write_shards(frame, "id", str(tmp_path), 3)
     written = {path: path.stat().st_mtime_ns for path in tmp_path.glob("shard_id=*/*")}
     shards.write_shards(frame, "id", str(tmp_path), 3)
-    assert written and all(path.stat().st_mtime_ns == moment for path, moment in written.items())
+    assert written
+    assert all(path.stat().st_mtime_ns == moment for path, moment in written.items())
     assert_rows(shards.read_shards(spark, str(tmp_path), "id bigint"), [(key, key // 4) for key in range(10)])
 
 
@@ -122,7 +125,8 @@ def test_generated_tables_have_the_promised_shape(spark):
     assert events.schema.simpleString() == StructType.fromDDL(GAME_EVENTS).simpleString()
     rows = events.toPandas()
     assert rows.region.value_counts(normalize=True).to_dict() == pytest.approx(synthetic.REGIONS, abs=0.03)
-    assert ((rows.spend_usd > 0) == (rows.event_type == "purchase")).all() and set(rows.payload_blob.str.len()) == {50}
+    assert ((rows.spend_usd > 0) == (rows.event_type == "purchase")).all()
+    assert set(rows.payload_blob.str.len()) == {50}
     centres = synthetic.two_clusters(spark, 2_000).toPandas().groupby("y").x1.mean()
     assert centres.tolist() == pytest.approx([-2.5, 2.5], abs=0.3)
     linear = synthetic.linear_regression(spark, 2_000).toPandas().to_numpy()

@@ -27,4 +27,6 @@ def test_partial_results_of_separate_inputs_merge_to_the_whole(spark, awkward_di
 @pytest.mark.parametrize("report", [queries.telemetry_region_summary, queries.telemetry_paid_event_rate])
 def test_summaries_skip_the_payload_and_aggregate_before_the_shuffle(spark, data_dir, report):
     plan = plan_of(report(spark, data_dir))
-    assert "payload_blob" not in plan and "Python" not in plan and "partial_count" in plan
+    assert "payload_blob" not in plan
+    assert "Python" not in plan
+    assert "partial_count" in plan

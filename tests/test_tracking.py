@@ -19,7 +19,8 @@ def test_the_latest_model_skips_failed_runs_and_those_without_one(spark, tmp_pat
         raise OSError("stopped for the test")
     latest = runs.latest_training_run()
     assert (latest.run_id, latest.params, latest.model_uri) == (wanted.run_id, {"depth": 3}, wanted.path("model"))
-    assert runs.get(failed.run_id).run_status == "FAILED" and runs.run_of_model("unknown") is None
+    assert runs.get(failed.run_id).run_status == "FAILED"
+    assert runs.run_of_model("unknown") is None
 
 
 def test_versions_count_up_and_a_retried_registration_adds_none(spark, tmp_path):
@@ -36,8 +37,6 @@ def test_a_flip_is_one_change_and_reports_the_models_it_skips(spark, tmp_path):
     registry.set_aliases("lonely", {"candidate": 5})
     registry.flip(f"{tmp_path}/skipped")
     assert registry.aliases.latest_version() == 2
-    assert_rows(
-        registry.aliases.read(),
-        [("ready", "previous_production", 1), ("ready", "production", 2), ("ready", "candidate", 2), ("lonely", "candidate", 5)],
-    )
+    flipped = [("ready", "previous_production", 1), ("ready", "production", 2), ("ready", "candidate", 2)]
+    assert_rows(registry.aliases.read(), [*flipped, ("lonely", "candidate", 5)])
     assert json_lines(tmp_path / "skipped") == [{"model_name": "lonely"}]

@@ -9,6 +9,7 @@ from slicewise.models.support_vectors import SupportVectorClassifier
 from slicewise.operators.sampling import stratified_split
 from slicewise.plans.samples.cleaning import usable_samples
 from slicewise.plans.tuning import baselines, queries, studies, svm_grid
+from slicewise.plans.tuning.cross_validation import SearchSettings, cross_validated_search
 from slicewise.sources import storage, synthetic
 from slicewise.sources.schemas import MEASUREMENTS
 from slicewise.sources.tables import read_table
@@ -38,22 +39,26 @@ def test_gradient_descent_equals_one_machine(spark, any_dir):
 
 def test_gradient_descent_ignores_uneven_shards_and_needs_rows(samples):
     uneven = samples.where("sample_id < 7").union(samples.where("sample_id >= 7").repartition(3))
-    assert_rows(baselines.logistic_descent(uneven, MEASUREMENTS), baselines.logistic_descent(samples, MEASUREMENTS).collect())
+    expected = baselines.logistic_descent(samples, MEASUREMENTS).collect()
+    assert_rows(baselines.logistic_descent(uneven, MEASUREMENTS), expected)
     assert baselines.logistic_descent(samples.limit(0), MEASUREMENTS).count() == 0
 
 
 def test_both_losses_fall_along_the_learning_curve(spark, data_dir):
     curve = queries.boosted_learning_curve(spark, data_dir).toPandas()
-    assert curve.n_trees.tolist() == list(range(1, 51)) and curve.train_logloss.is_monotonic_decreasing
+    assert curve.n_trees.tolist() == list(range(1, 51))
+    assert curve.train_logloss.is_monotonic_decreasing
     assert curve.test_logloss.iloc[-1] < 0.6 * curve.test_logloss[0]
     assert curve[curve.is_best].index.tolist() == [curve.test_logloss.idxmin()]
 
 
 def test_classifier_report_is_consistent_and_beats_the_majority(samples):
-    report = baselines.classifier_report(samples, MEASUREMENTS, BoostingSettings(n_trees=8, max_depth=3), cut=2).toPandas()
+    settings = BoostingSettings(n_trees=8, max_depth=3)
+    report = baselines.classifier_report(samples, MEASUREMENTS, settings, cut=2).toPandas()
     assert sorted(zip(report.n_trees, report.label)) == [(2, 0), (2, 1), (8, 0), (8, 1)]
     for _, classes in report.groupby("n_trees"):
-        assert classes.class_rows.sum() == samples.count() and classes.false_pos.tolist() == classes.false_neg.tolist()[::-1]
+        assert classes.class_rows.sum() == samples.count()
+        assert classes.false_pos.tolist() == classes.false_neg.tolist()[::-1]
         assert classes.accuracy.tolist() == pytest.approx([classes.true_pos.sum() / classes.support.sum()] * 2)
         assert classes.true_pos.sum() > classes.support.max()
 
@@ -62,8 +67,12 @@ def test_study_prunes_records_and_never_looks_at_test_rows(spark, samples, tmp_p
     settings, runs = studies.StudySettings(n_trials=14, n_trees=13), RunStore(spark, f"{tmp_path}/real")
     trials = studies.tuning_study(samples, MEASUREMENTS, runs, settings).toPandas()
     (best,) = trials[trials.is_best].itertuples()
-    assert trials.trial_id.tolist() == list(range(14)) and trials.pruned.any() and not trials.pruned[:5].any()
-    assert best.best_auc == trials.best_auc[~trials.pruned].max() and best.test_auc > 0.8 and trials.test_auc.count() == 1
+    assert trials.trial_id.tolist() == list(range(14))
+    assert trials.pruned.any()
+    assert not trials.pruned[:5].any()
+    assert best.best_auc == trials.best_auc[~trials.pruned].max()
+    assert best.test_auc > 0.8
+    assert trials.test_auc.count() == 1
     study = runs.get(runs.table().where("run_step = 'tune'").first().run_id)
     children = [runs.get(row.run_id) for row in runs.table().where(F.col("source_run_id") == study.run_id).collect()]
     curves = {child.tags["trial_id"]: read_json(child.path("curve.json"))["valid_auc"] for child in children}
@@ -75,11 +84,12 @@ def test_study_prunes_records_and_never_looks_at_test_rows(spark, samples, tmp_p
     hurried = studies.StudySettings(n_trials=14, n_trees=13, time_limit_s=0)
     blind = split.withColumns(blanked).select(samples.columns)
     again = studies.tuning_study(blind, MEASUREMENTS, RunStore(spark, f"{tmp_path}/blind"), hurried).toPandas()
-    assert again.best_auc.tolist() == pytest.approx(trials.best_auc[:5].tolist()) and again.test_auc.max() == 0.5
+    assert again.best_auc.tolist() == pytest.approx(trials.best_auc[:5].tolist())
+    assert again.test_auc.max() == 0.5
 
 
 def test_search_retries_folds_and_records_each_trial_once(samples, tmp_path, monkeypatch):
-    settings, boost, sizes = studies.CrossValidationSettings(n_trials=3, n_trees=2, folds=2, at_once=2), BinnedRows.boost, []
+    settings, boost, sizes = SearchSettings(n_trials=3, n_trees=2, folds=2, at_once=2), BinnedRows.boost, []
 
     def flaky(rows, boosters):
         """Fail the first two trials together once, and the third trial's first fold every time."""
@@ -90,12 +100,15 @@ def test_search_retries_folds_and_records_each_trial_once(samples, tmp_path, mon
 
     with monkeypatch.context() as patch:
         patch.setattr(BinnedRows, "boost", flaky)
-        troubled = studies.cross_validated_search(samples, MEASUREMENTS, str(tmp_path), settings).toPandas()
-    assert max(sizes) == 4 and troubled.score.isna().tolist() == [False] * 4 + [True] * 2
-    resumed = studies.cross_validated_search(samples, MEASUREMENTS, str(tmp_path), settings).toPandas()
-    assert resumed.best_auc[:4].tolist() == troubled.best_auc[:4].tolist() and len(list(tmp_path.glob("trials/?.json"))) == 3
+        troubled = cross_validated_search(samples, MEASUREMENTS, str(tmp_path), settings).toPandas()
+    assert max(sizes) == 4
+    assert troubled.score.isna().tolist() == [False] * 4 + [True] * 2
+    resumed = cross_validated_search(samples, MEASUREMENTS, str(tmp_path), settings).toPandas()
+    assert resumed.best_auc[:4].tolist() == troubled.best_auc[:4].tolist()
+    assert len(list(tmp_path.glob("trials/?.json"))) == 3
     np.testing.assert_allclose(resumed.score, resumed.groupby("trial_id").best_auc.transform("mean"))
-    assert resumed.score[resumed.is_best].tolist() == [resumed.score.max()] * 2 and resumed.score.max() > 0.8
+    assert resumed.score[resumed.is_best].tolist() == [resumed.score.max()] * 2
+    assert resumed.score.max() > 0.8
     assert resumed.valid_rows[:2].sum() == pytest.approx(0.8 * resumed.n_rows[0], abs=2)
 
 
@@ -106,10 +119,16 @@ def test_grid_search_picks_the_radial_kernel_for_a_ring(spark, tmp_path):
     grid = svm_grid.grid_search(f"{tmp_path}/clean.csv", runs).toPandas()
     (best,) = grid[grid.is_best].itertuples()
     linear = grid[grid.kernel == "linear"]
-    assert len(grid) == 32 and linear.cv_accuracy.max() < 0.7 and set(linear.groupby("penalty_c").cv_accuracy.nunique()) == {1}
-    assert best.kernel == "rbf" and best.cv_accuracy == grid.cv_accuracy.max() and best.test_accuracy > 0.95
+    assert len(grid) == 32
+    assert linear.cv_accuracy.max() < 0.7
+    assert set(linear.groupby("penalty_c").cv_accuracy.nunique()) == {1}
+    assert best.kernel == "rbf"
+    assert best.cv_accuracy == grid.cv_accuracy.max()
+    assert best.test_accuracy > 0.95
     run = runs.get(runs.table().first().run_id)
-    assert run.artifacts == ["class_report", "confusion_matrix", "grid.csv", "model"] and run.inputs[0]["rows"] == 600
+    assert run.artifacts == ["class_report", "confusion_matrix", "grid.csv", "model"]
+    assert run.inputs[0]["rows"] == 600
     assert sum(cell["n"] for cell in json_lines(run.path("confusion_matrix"))) in (150, 151)
     probes = spark.sql("SELECT explode(array(array(0D, 0D), array(0D, 350D))) AS features")
-    assert [row.prediction for row in SupportVectorClassifier.load(spark, run.model_uri).predict(probes).collect()] == [1, 0]
+    winner = SupportVectorClassifier.load(spark, run.model_uri)
+    assert [row.prediction for row in winner.predict(probes).collect()] == [1, 0]

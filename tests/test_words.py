@@ -29,7 +29,8 @@ def test_text_files_are_counted_checked_and_summarized(spark, tmp_path):
     counts = counting.count_text_files(spark, [f"{tmp_path}/{name}" for name in texts], f"{tmp_path}/out", repeat=3)
     assert_rows(counts, Counter(" ".join(texts.values()).split() * 3).items())
     summary = read_json(tmp_path / "out/summary.json")
-    assert summary["matches_direct_count"] and summary["top_words"][:3] == [["to", 9], ["be", 6], ["not", 3]]
+    assert summary["matches_direct_count"]
+    assert summary["top_words"][:3] == [["to", 9], ["be", 6], ["not", 3]]
 
 
 def test_the_check_notices_wrong_counts(spark, tmp_path, monkeypatch):
