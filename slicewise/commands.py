@@ -24,8 +24,7 @@ from slicewise.reports import available_reports
 from slicewise.sources import schemas, storage, synthetic
 from slicewise.sources.slices import combine_slices, read_slice
 from slicewise.sources.zones import read_zones
-from slicewise.streaming.files import arriving_files
-from slicewise.streaming.slice_monitor import monitor_slices
+from slicewise.streaming.slice_monitor import arriving_slices, monitor_slices
 from slicewise.tracking.registry import ModelRegistry
 from slicewise.tracking.runs import RunStore
 
@@ -66,7 +65,7 @@ def watch(
 ) -> DataFrame:
     """Gate the trip files that have arrived in a folder and measure their drift, once or continuously."""
     known = combine_slices([read_slice(spark, reference)])
-    return monitor_slices(arriving_files(spark, inbox, schemas.TRIPS), known, output, poll_seconds=poll_seconds).read()
+    return monitor_slices(arriving_slices(spark, inbox), known, output, poll_seconds=poll_seconds).read()
 
 
 def train(

@@ -1,4 +1,4 @@
-"""The layers and losses of the small image networks. Images have the axes image, row, column and channel.
+"""The layers of the small image networks. Images have the axes image, row, column and channel.
 
 A layer returns its output and a function from the output's gradient to those of its input and weights.
 """
@@ -47,23 +47,3 @@ def head(inputs: np.ndarray, weights: Weights) -> tuple[np.ndarray, Callable[[np
         return gradient @ weights["head"].T, {"head": inputs.T @ gradient, "head_bias": gradient.sum(axis=0)}
 
     return inputs @ weights["head"] + weights["head_bias"], backward
-
-
-def cross_entropy(logits: np.ndarray, classes: np.ndarray) -> tuple[float, np.ndarray]:
-    """The summed loss of choosing each row's class by softmax, and its gradient."""
-    shifted, rows = logits - logits.max(axis=1, keepdims=True), np.arange(len(classes))
-    log_chances = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
-    gradient = np.exp(log_chances)
-    gradient[rows, classes] -= 1
-    return -log_chances[rows, classes].sum(), gradient
-
-
-def contrastive_loss(embeddings: np.ndarray) -> tuple[float, np.ndarray]:
-    """The summed loss of finding each view's mate by cosine similarity, and its gradient. Mates are neighbours."""
-    lengths = np.maximum(np.linalg.norm(embeddings, axis=1, keepdims=True), 1e-12)
-    directions = embeddings / lengths
-    similarities = directions @ directions.T
-    np.fill_diagonal(similarities, -np.inf)
-    loss, gradient = cross_entropy(similarities, np.arange(len(embeddings)) ^ 1)
-    pull = (gradient + gradient.T) @ directions
-    return loss, (pull - directions * (pull * directions).sum(axis=1, keepdims=True)) / lengths

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.randomness import random_key
-from slicewise.models import layers
+from slicewise.models import layers, losses
 from slicewise.models.descent import MomentumDescent, Weights
 from slicewise.operators.blocks import Block, StoredBlocks, matrix_function
 from slicewise.operators.sampling import is_held_out
@@ -74,7 +74,7 @@ def _classifier_sums(settings: TrainingSettings, step_no: int, block: Block, wei
         features, convolution_backward = layers.convolution(images, weights)
         logits, head_backward = layers.head(features, weights)
     with watch.phase("loss"):
-        loss, gradient = layers.cross_entropy(logits, labels)
+        loss, gradient = losses.cross_entropy(logits, labels)
     with watch.phase("backward"):
         gradient, gradients = head_backward(gradient)
         gradients |= convolution_backward(gradient)
@@ -130,7 +130,7 @@ def _encoder_sums(batch_size: int, settings: TrainingSettings, step_no: int, blo
         loss, gradient = 0.0, np.empty_like(embeddings)
         for start in range(0, len(views), 2 * batch_size):
             batch = slice(start, start + 2 * batch_size)
-            batch_loss, gradient[batch] = layers.contrastive_loss(embeddings[batch])
+            batch_loss, gradient[batch] = losses.contrastive_loss(embeddings[batch])
             loss += batch_loss / 2
     with watch.phase("stage1_backward"):
         boundary_gradient, gradients = stage1_backward(gradient / 2)

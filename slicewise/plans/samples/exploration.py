@@ -51,6 +51,7 @@ def zscores(frame: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> Dat
     per_column = values.groupBy("feature").agg(F.avg("value").alias("mean"), factor.alias("factor"))
     # Adding 0 turns the -0.0 of a constant feature into 0.0.
     z = (F.col("value") - F.col("mean")) * F.col("factor") + 0.0
+    # The broadcast has one row per column, however many rows the frame has.
     return values.join(F.broadcast(per_column), "feature").select(*ids, "feature", z.alias("z"))
 
 

@@ -31,9 +31,12 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     """Read CSV with a header, giving declared columns their type by name, in whatever order they come.
 
     An unreadable value becomes null and an undeclared column stays text. An empty field is null, while a
-    quoted empty text stays empty: naming a null marker that never occurs keeps the two apart.
+    quoted empty text stays empty: naming a null marker that never occurs keeps the two apart. A file is
+    split among tasks unless a line ends inside quotes.
     """
-    texts = lower_case_names(spark.read.csv(path, header=True, escape='"', nullValue="\0"))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    multi_line = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    texts = lower_case_names(spark.read.csv(path, header=True, escape='"', nullValue="\0", multiLine=multi_line))
     return texts.withColumns({name: F.col(name).try_cast(types[name]) for name in texts.columns if name in types})
 
 

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.plans.drift.report import MONITORED_COLUMNS
 from slicewise.plans.drift.stability import Edges, bin_counts, exact_edges, psi_from_counts
 from slicewise.plans.quality.gates import ACCEPT, hard_rules, with_verdict
 from slicewise.sources.keyed_table import KeyedTable
-from slicewise.sources.schemas import MONTH
+from slicewise.sources.schemas import MONTH, TRIPS
 from slicewise.sources.storage import checkpoint, claim_folder
-from slicewise.streaming.files import run_stream, upserting
+from slicewise.streaming.files import arriving_files, run_stream, upserting
 
 _DECISION = f"{MONTH} string, n_rows bigint, verdict string, psi_max double, drifted_features int"
 
 
+def arriving_slices(spark: SparkSession, inbox: str) -> DataFrame:
+    """Stream a folder's trip files. Rows without a month take it from the name ``<anything>_<month>.parquet``."""
+    named = F.regexp_extract("_metadata.file_name", r"([^_]*)\.parquet\z", 1)
+    return arriving_files(spark, inbox, TRIPS).withColumn(MONTH, F.coalesce(MONTH, named))
+
+
 def _tallies(trips: DataFrame, edges: Edges) -> DataFrame:
     """Count each month's rows per feature and bin. A hard rule is tallied as a feature whose bin 1 breaks it."""
     rules = hard_rules()

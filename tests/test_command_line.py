@@ -1,5 +1,6 @@
 """The command line reaches the jobs."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from slicewise import __main__ as command_line
@@ -35,6 +36,14 @@ def test_generated_points_can_be_cleaned(run, tmp_path):
     assert 0.1 < read_json(tmp_path / "clean/summary.json")["kept_fraction"] < 0.6
 
 
+def test_a_watched_file_takes_its_month_from_its_name(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for path, tip in {"trips_2020-01.parquet": "1", "inbox/green_trips_2020-07.parquet": "NULL"}.items():
+        pq.write_table(sound_trips(spark, 60, tip=tip).drop("file_month", "trip_id").toArrow(), tmp_path / path)
+    shown = run("watch", tmp_path / "inbox", tmp_path / "trips_2020-01.parquet", tmp_path / "out")
+    assert "|2020-07|60|reject_batch|" in shown.replace(" ", "")
+
+
 def test_slices_are_checked_and_replayed(spark, run, tmp_path):
     january, february = (f"{tmp_path}/trips_{month}.csv" for month in ("2020-01", "2020-02"))
     storage.write_table(sound_trips(spark, 50).drop("file_month", "trip_id"), january, "csv")

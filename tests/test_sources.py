@@ -24,8 +24,9 @@ def test_a_slice_round_trips_exactly(spark, awkward_dir, tmp_path, file_format):
     assert_rows(slices.read_slice(spark, path).rows.select(month.rows.columns), month.rows.collect())
 
 
-def test_csv_keeps_awkward_texts(spark, tmp_path):
-    rows = list(enumerate(["", None, " a ", 'say "hi", \\', "NA"]))
+@pytest.mark.parametrize("text", ["NA", "two\nlines"])
+def test_csv_keeps_awkward_texts(spark, tmp_path, text):
+    rows = list(enumerate(["", None, " a ", 'say "hi", \\', text]))
     storage.write_table(small_frame(spark, rows, "id int, text string"), f"{tmp_path}/t.csv", "csv")
     assert_rows(read_csv(spark, f"{tmp_path}/t.csv", {"id": "int"}), rows)
 
