@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.columns import ColumnOrName
 from slicewise.functions.numbers import or_zero
-from slicewise.operators.joins import attach, broadcast_if_small
+from slicewise.operators.joins import attach, broadcast_if_small, group_key
 from slicewise.operators.partitions import has_at_most
 from slicewise.sources.storage import checkpoint
 
 PLAIN_WINDOW_ROW_LIMIT = 100_000
 
-_BLOCK, _SERIAL = "_block", "_serial"
+_GROUP, _BLOCK, _SERIAL = "_group", "_block", "_serial"
 
 
 def _sorted_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -34,7 +34,8 @@ def _sorted_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOr
         .repartitionByRange(*by, *order, _BLOCK)
         .sortWithinPartitions(*by, *order)
     )
-    return checkpoint(in_order.withColumns({_BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}))
+    places = {_GROUP: group_key(by), _BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
+    return checkpoint(in_order.withColumns(places))
 
 
 def _sum_before(amount: str, by: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
@@ -52,26 +53,29 @@ def with_position(
     by: Sequence[str],
     order: Sequence[ColumnOrName],
     name: str = "position",
-    group_size: str = "_size",
+    group_size: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``; ``group_size``, if given, names the group's row count."""
+
+    def named(position: Column, size: Column) -> dict[str, Column]:
+        return {name: position.cast("bigint")} | ({group_size: size} if group_size else {})
+
     if by:
         frame = checkpoint(frame)
         if has_at_most(frame, PLAIN_WINDOW_ROW_LIMIT):
             group = Window.partitionBy(*by)
-            position = F.row_number().over(group.orderBy(*order)).cast("bigint")
-            return frame.withColumns({name: position, group_size: F.count("*").over(group)}).drop("_size")
+            return frame.withColumns(named(F.row_number().over(group.orderBy(*order)), F.count("*").over(group)))
     blocks = _sorted_blocks(frame, by, order)
     offsets = (
-        blocks.groupBy(*by, _BLOCK)
+        blocks.groupBy(_GROUP, _BLOCK)
         .agg(F.count("*").alias("_rows"), F.min(_SERIAL).alias("_first"))
-        .withColumns(_window_totals(["_rows"], by, [_BLOCK]))
-        .select(*by, _BLOCK, (F.col("_rows_before") - F.col("_first") + 1).alias("_shift"), "_rows_total")
+        .withColumns(_window_totals(["_rows"], [_GROUP], [_BLOCK]))
+        .select(_GROUP, _BLOCK, (F.col("_rows_before") - F.col("_first") + 1).alias("_shift"), "_rows_total")
     )
     return (
-        attach(blocks, broadcast_if_small(offsets), [*by, _BLOCK])
-        .withColumns({name: F.col(_SERIAL) + F.col("_shift"), group_size: F.col("_rows_total")})
-        .drop(_BLOCK, _SERIAL, "_shift", "_rows_total", "_size")
+        blocks.join(broadcast_if_small(offsets), [_GROUP, _BLOCK])
+        .withColumns(named(F.col(_SERIAL) + F.col("_shift"), F.col("_rows_total")))
+        .drop(_GROUP, _BLOCK, _SERIAL, "_shift", "_rows_total")
     )
 
 
@@ -84,17 +88,16 @@ def with_running_totals(
         return frame.withColumns(_window_totals(amounts, by, order))
     blocks = _sorted_blocks(frame, by, order)
     offsets = (
-        blocks.groupBy(*by, _BLOCK)
+        blocks.groupBy(_GROUP, _BLOCK)
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .withColumns(_window_totals(amounts, by, [_BLOCK]))
-        .withColumn("_piece", F.struct(*by, _BLOCK))
-        .drop(*by, _BLOCK, *amounts)
+        .withColumns(_window_totals(amounts, [_GROUP], [_BLOCK]))
+        .drop(*amounts)
     )
     running = {
-        f"{amount}_before": F.col(f"{amount}_before") + _sum_before(amount, ["_piece"], [_SERIAL]) for amount in amounts
+        f"{amount}_before": F.col(f"{amount}_before") + _sum_before(amount, [_GROUP, _BLOCK], [_SERIAL])
+        for amount in amounts
     }
-    pieces = blocks.withColumn("_piece", F.struct(*by, _BLOCK)).join(offsets, "_piece")
-    return pieces.withColumns(running).drop("_piece", _BLOCK, _SERIAL)
+    return blocks.join(offsets, [_GROUP, _BLOCK]).withColumns(running).drop(_GROUP, _BLOCK, _SERIAL)
 
 
 def with_previous(numbered: DataFrame, by: Sequence[str], position: str, columns: Mapping[str, str]) -> DataFrame:

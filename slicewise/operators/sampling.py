@@ -76,9 +76,10 @@ def flag_exact_shares(
     lots = {flag: lot(key, ["_group", F.lit(flag)], seed) for flag in shares}
     last_lots = F.struct(*(F.max(F.when(F.col("_flag") == flag, lots[flag])).alias(flag) for flag in shares))
     winners = pick_exactly(entries, key, quota, ["_group", "_flag"], seed)
-    limits = winners.groupBy("_group").agg(last_lots.alias("_last"))
+    limits = broadcast_if_small(winners.groupBy("_group").agg(last_lots.alias("_last")))
     flags = {flag: lots[flag] <= F.col("_last")[flag] for flag in shares}
-    return grouped.join(broadcast_if_small(limits), "_group", "left").withColumns(flags).drop("_group", "_last")
+    limited = grouped.join(limits, "_group") if by else grouped.withColumn("_last", limits.select("_last").scalar())
+    return limited.withColumns(flags).drop("_group", "_last")
 
 
 def shuffled(frame: DataFrame, key: str, by: Sequence[str] = (), seed: int = 0) -> DataFrame:

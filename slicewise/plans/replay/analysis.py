@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import finite, or_zero
+from slicewise.operators.joins import attach
 from slicewise.operators.ordering import carry_forward
 from slicewise.operators.reshape import stack
 from slicewise.plans.replay.closing import BLOCK, CELL, TICK, ZONE
@@ -75,9 +76,10 @@ def repeat_stragglers(closed: DataFrame, flag_after: int = 3) -> DataFrame:
         .agg(F.count_distinct("tick_id").alias("ticks"))
         .select(*BLOCK, or_zero(F.sum("ticks").over(earlier)).alias("offset"))
     )
+    in_block = Window.partitionBy(*ZONE, "block").orderBy("tick_id")
     numbered = (
-        closed.join(offsets, BLOCK)
-        .withColumn("tick_no", F.col("offset") + F.dense_rank().over(Window.partitionBy(*BLOCK).orderBy("tick_id")))
+        attach(closed, offsets, BLOCK)
+        .withColumn("tick_no", F.col("offset") + F.row_number().over(in_block))
         .withColumn("last_accepted", F.when(F.col("accepted"), F.col("tick_no")))
     )
     streak = F.col("tick_no") - or_zero("last_accepted")

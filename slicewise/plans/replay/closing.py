@@ -1,7 +1,8 @@
 """Closing the ticks of replays whose zone reports come late, twice or never.
 
-A cell is one zone at one tick of one replay. A replay may be of any length, so its ticks are handled in
-blocks: a task sees one block of one replay, and blocks pass on nothing but each zone's last value.
+A cell is one zone at one tick of one replay. A replay may have any number of ticks and of zones, so no step
+gathers either: a tick's close follows from counts per arrival time, and a zone's ticks are handled in
+blocks that pass on nothing but their last value.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from slicewise.functions.columns import is_true
 from slicewise.functions.numbers import share_rounded_up
 from slicewise.operators.joins import attach
 from slicewise.operators.ordering import carry_forward, first_per_key
-from slicewise.operators.reshape import stack
 from slicewise.plans.replay.demand import OK
 from slicewise.sources.storage import checkpoint
 
@@ -55,36 +55,34 @@ def is_late() -> Column:
     return is_true(F.col("arrival_ms") > F.col("close_ms"))
 
 
-def _cells(reports: DataFrame, zones: DataFrame | None) -> DataFrame:
-    """One row per cell with its ``block`` and its first report, whose columns are null if there was none."""
-    first = first_per_key(reports.select(*CELL, *_REPORT), CELL, ["arrival_ms", "report_id"])
-    first = checkpoint(first.withColumn("block", F.floor(F.col("tick_id") / TICKS_PER_BLOCK)))
-    members = (first if zones is None else zones).select(ZONE).distinct()
-    members_by_block = attach(first.select(BLOCK).distinct(), members, ["replay_id"])
-    expected = first.select(*BLOCK, "tick_id").distinct().join(members_by_block, BLOCK)
+def _close_times(first: DataFrame, members: DataFrame, policy: ClosePolicy) -> DataFrame:
+    """One row per block of a replay with its ``ticks``, a list of ``tick_id`` and ``close_ms``."""
+    needed = share_rounded_up(F.count("*"), policy.completion_fraction).alias("needed")
+    timeout = F.lit(policy.timeout_ms)
+    arrivals = first.groupBy(*BLOCK, "tick_id", F.least("arrival_ms", timeout).alias("moment")).count()
     return (
-        stack([expected, first])
-        .repartition(*BLOCK)
-        .groupBy(*BLOCK, "tick_id", "zone_id")
-        .agg(*(F.max(name).alias(name) for name in _REPORT))
+        attach(arrivals, members.groupBy("replay_id").agg(needed), ["replay_id"])
+        .withColumn("is_complete", F.sum("count").over(Window.partitionBy(*TICK).orderBy("moment")) >= F.col("needed"))
+        .groupBy(*BLOCK, "tick_id")
+        .agg(F.coalesce(F.min(F.when(F.col("is_complete"), F.col("moment"))), timeout).alias("close_ms"))
+        .groupBy(*BLOCK)
+        .agg(F.collect_list(F.struct("tick_id", "close_ms")).alias("ticks"))
     )
 
 
 def close_ticks(reports: DataFrame, policy: ClosePolicy = ClosePolicy(), zones: DataFrame | None = None) -> DataFrame:
-    """Compute every cell with its first report, whether that was ``accepted``, and its tick's ``close_ms``.
+    """Compute every cell with its ``block``, its tick's ``close_ms``, and whether its first report was ``accepted``.
 
-    The close is null for a tick that never closes. A replay's ticks are those with any report. So are its
-    zones, unless ``zones`` lists them.
+    The report's columns are null if there was none, and the close is null for a tick that never closes. A
+    replay's ticks are those with any report. So are its zones, unless ``zones`` lists them.
     """
-    tick = Window.partitionBy(*BLOCK, "tick_id")
-    needed = share_rounded_up(F.count("*").over(tick), policy.completion_fraction)
-    completes = F.row_number().over(tick.orderBy(F.asc_nulls_last("arrival_ms"))) == needed
-    return checkpoint(
-        _cells(reports, zones)
-        .withColumn("close_ms", F.when(completes, F.col("arrival_ms")))
-        .withColumn("close_ms", F.least(F.max("close_ms").over(tick), F.lit(policy.timeout_ms)))
-        .withColumn("accepted", F.col("arrival_ms").isNotNull() & ~is_late())
-    )
+    first = checkpoint(first_per_key(reports.select(*CELL, *_REPORT), CELL, ["arrival_ms", "report_id"]))
+    members = (first if zones is None else zones).select(ZONE).distinct()
+    blocks = _close_times(first.withColumn("block", F.floor(F.col("tick_id") / TICKS_PER_BLOCK)), members, policy)
+    zone_blocks = attach(blocks, members, ["replay_id"]).repartition(*BLOCK, "zone_id")
+    cells = zone_blocks.select(*BLOCK, "zone_id", F.inline("ticks"))
+    accepted = F.col("arrival_ms").isNotNull() & ~is_late()
+    return checkpoint(cells.join(first, CELL, "left").withColumn("accepted", accepted))
 
 
 def with_outcome(closed: DataFrame, policy: ClosePolicy = ClosePolicy(), initial: Column | str = OK) -> DataFrame:

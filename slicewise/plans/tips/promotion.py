@@ -137,7 +137,7 @@ class PromotionFlow:
         }
 
     def _challenge(self, batch: Slice, evaluation: Record) -> Record:
-        """Train and judge a candidate, register it whatever the verdict, and promote it if it is approved."""
+        """Train and test a candidate, register it whatever the verdict, and promote it if it is approved."""
         candidate = self._step(batch.month, "candidate", lambda: self._train("retrain", self._accepted_before(batch)))
         model, features = self._model(candidate["model_uri"]), tip_features(batch.rows)
         on_batch, on_reference = evaluate(model, features)["rmse"], candidate["rmse_reference"]
