@@ -193,9 +193,9 @@ def close_ticks(
     return run_replay(Stress().apply(received) if stress else received, output, policy)
 
 
-def count_words(spark: SparkSession, output: str, files: list[str], *, repeat: int = 1) -> DataFrame:
+def count_words(spark: SparkSession, output: str, files: list[str], *, repeat: int = 1, top: int = 12) -> DataFrame:
     """Count the words of text files, and write the counts with a checked summary."""
-    return count_text_files(spark, files, output, repeat)
+    return count_text_files(spark, files, output, repeat, top)
 
 
 def clean(spark: SparkSession, samples: str, output: str, *, cutoff: float = cleaning.CUTOFF) -> DataFrame:

@@ -25,8 +25,7 @@ DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 def number(column: ColumnOrName) -> Column:
     """The value as a double; null if it is NaN or unreadable. Infinities stay."""
-    value = as_column(column).try_cast("double")
-    return F.when(~F.isnan(value), value)
+    return F.nanvl(as_column(column).try_cast("double"), F.lit(None))
 
 
 def is_finite(column: ColumnOrName) -> Column:
@@ -36,7 +35,8 @@ def is_finite(column: ColumnOrName) -> Column:
 
 def finite(column: ColumnOrName) -> Column:
     """The value as a double; null unless it is finite."""
-    return F.when(is_finite(column), as_column(column).try_cast("double"))
+    value = as_column(column).try_cast("double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def every_finite(*columns: ColumnOrName) -> Column:

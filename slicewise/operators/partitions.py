@@ -7,21 +7,27 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import or_zero
 
+_LARGE_SCAN_TASKS_PER_CORE = 8
+
 
 def has_at_most(frame: DataFrame, n_rows: int) -> bool:
     """Check a size bound, reading no further than it takes to exceed it."""
     return not frame.select().offset(n_rows).take(1)
 
 
-def use_all_cores(scan: DataFrame, least_rows: int | None = None) -> DataFrame:
-    """Spread a scan of few files over all cores before costly per-row work; a large scan is left as it is.
+def use_all_cores(scan: DataFrame, least_rows: int = 1) -> DataFrame:
+    """Spread a small scan evenly before costly work, if its rows lie in few of its partitions.
 
-    Where every task has a fixed cost, ``least_rows`` keeps the tasks from becoming too small to be worth it.
+    That happens with one large row group, or after a filter. A large scan keeps all cores busy anyway and is
+    left as it is. Where a task has a fixed cost, ``least_rows`` keeps tasks from becoming too small for it.
     """
-    now, wanted = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    if least_rows and now < wanted:
-        wanted = min(wanted, scan.count() // least_rows)
-    return scan.repartition(wanted) if now < wanted else scan
+    n_partitions, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if n_partitions > _LARGE_SCAN_TASKS_PER_CORE * cores:
+        return scan
+    sizes = [n_rows for _, n_rows in scan.groupBy(F.spark_partition_id()).count().collect()]
+    n_tasks = max(1, min(cores, sum(sizes) // least_rows))
+    is_even = 2 * len(sizes) >= n_partitions and max(sizes, default=0) * n_tasks <= 2 * sum(sizes)
+    return scan if is_even else scan.repartition(n_tasks)
 
 
 def partition_profile(frame: DataFrame) -> DataFrame:

@@ -98,11 +98,11 @@ def value_counts(frame: DataFrame, by: Sequence[str], columns: Sequence[str], na
     Returns ``by``, the column's ``name``, the count ``n`` and ``value``: a struct with the value in the slot
     of its type, so that nothing is formatted or rounded, or null for the missing values.
     """
-    slots_type = T.StructType.fromDDL(ddl(VALUE_SLOTS))
+    slots_type, unused = f"struct<{ddl(VALUE_SLOTS)}>", F.lit(None)
 
     def slotted(column: str) -> Column:
         used = _slot_of(frame.schema[column].dataType)
-        slots = (without_nan(frame, column) if slot == used else F.lit(None) for slot in VALUE_SLOTS)
+        slots = (without_nan(frame, column) if slot == used else unused for slot in VALUE_SLOTS)
         return F.struct(*slots).cast(slots_type)
 
     if not columns:

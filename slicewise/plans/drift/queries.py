@@ -52,7 +52,7 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe tips, fares and distances of each month's card trips, with the upper tail clipped."""
     trips = card_trips(read_table(spark, data_dir, "taxi_trips"))
-    return shapes.positive_shapes(trips, ("tip_amount", "fare_amount", "trip_distance"))
+    return shapes.positive_shapes(trips, shapes.SHAPE_COLUMNS)
 
 
 def trip_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:

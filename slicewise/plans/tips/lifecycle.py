@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from slicewise.models.tree import RegressionTree, TreeSettings
 from slicewise.operators.metrics import rmse
+from slicewise.operators.reshape import present, stack
 from slicewise.operators.sampling import is_held_out
 from slicewise.plans.drift.report import drift_report, summarize_drift
+from slicewise.plans.drift.shapes import SHAPE_COLUMNS, positive_shapes
 from slicewise.plans.drift.stability import BINS
 from slicewise.plans.quality.faults import corrupt
 from slicewise.plans.quality.integrity import run_integrity_checks
-from slicewise.plans.tips.features import TARGET, align_features, tip_features
+from slicewise.plans.tips.features import TARGET, align_features, card_trips, tip_features
 from slicewise.plans.tips.model import evaluate, fit_tip_model, load_tip_model, predict_tips, save_tip_model
 from slicewise.session import concurrently
 from slicewise.sources import storage
@@ -78,6 +80,11 @@ def _drift(reference: DataFrame, trips: DataFrame, bins: int, path: str) -> dict
     return summary.asDict() if summary else {"psi_gt_0_25": 0}
 
 
+def _write_shapes(reference: DataFrame, trips: DataFrame, path: str) -> None:
+    both = stack(card_trips(side).select(MONTH, *present(side, SHAPE_COLUMNS)) for side in (reference, trips))
+    storage.write_table(positive_shapes(both, present(both, SHAPE_COLUMNS)), path, "json")
+
+
 def monitor(
     reference: Slice,
     current: Slice,
@@ -97,12 +104,13 @@ def monitor(
     trips = corrupt(current.rows, damage) if damage else current.rows
     params = {"model_uri": model_uri, "bins": bins, "damage": damage}
     with runs.start("monitor", params, source and source.run_id) as run:
-        decay, drift, integrity, run.inputs = concurrently(
+        decay, drift, integrity, run.inputs, _ = concurrently(
             spark,
             lambda: _decay(load_tip_model(spark, model_uri), trips, source and source.metrics.get("rmse")),
             lambda: _drift(reference.rows, trips, bins, run.path("drift")),
             lambda: dict(run_integrity_checks(trips, run.path("integrity")).drop(MONTH).collect()),
             lambda: [reference.lineage("reference"), current.lineage("current")],
+            lambda: _write_shapes(reference.rows, trips, run.path("shapes")),
         )
         counts = {"cur_rows": run.inputs[1]["rows"], "schema_missing_cols": len({*TRIP_COLUMNS} - {*trips.columns})}
         run.metrics = integrity | drift | decay | counts

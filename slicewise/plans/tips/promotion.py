@@ -39,8 +39,10 @@ _OUTCOME = (
 
 @dataclass(frozen=True)
 class PromotionCriteria:
-    """Shares of RMSE: the rise over the reference that starts retraining, the gain on the batch that a candidate
-    must show, and the loss on the reference that it may show. With ``scan``, any finding blocks it too.
+    """When to retrain and when to promote, as shares of the champion's RMSE.
+
+    A rise of more than ``max_decay`` over the reference starts retraining. The candidate must gain
+    ``min_improvement`` on the batch, lose at most ``max_reference_loss`` on the reference, and pass any ``scan``.
     """
 
     max_decay: float = 0.1
@@ -178,7 +180,13 @@ class PromotionFlow:
         months = [month for month in storage.list_names(self._spark, f"{self._folder}/batches") if month < batch.month]
         gates = [storage.read_json(self._spark, self.record_path(month, "gate")) for month in months]
         accepted = [gate for gate in gates if gate["verdict"] != REJECT]
-        return [self._slices.get(gate[MONTH]) or read_slice(self._spark, gate["path"]) for gate in accepted]
+        return [self._slices.get(gate[MONTH]) or self._reopen(gate) for gate in accepted]
+
+    def _reopen(self, gate: Record) -> Slice:
+        batch = read_slice(self._spark, gate["path"])
+        if batch.month != gate[MONTH]:
+            raise ValueError(f"The batch of {gate[MONTH]} has no file of its own; pass it along with the new ones.")
+        return batch
 
     def _train(self, step: str, batches: Sequence[Slice]) -> Record:
         slices = [self._reference, *batches]

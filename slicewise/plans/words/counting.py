@@ -88,14 +88,17 @@ def _fingerprint(counts: DataFrame) -> tuple[int, int]:
     return tuple(counts.agg(F.sum("occurrences"), F.sum(hashed)).first())
 
 
-def count_text_files(spark: SparkSession, paths: Sequence[str], output: str, repeat: int = 1) -> DataFrame:
+def count_text_files(
+    spark: SparkSession, paths: Sequence[str], output: str, repeat: int = 1, how_many: int = TOP_WORDS
+) -> DataFrame:
     """Count the words of text files, taken ``repeat`` times; write the counts and a JSON summary to ``output``.
 
-    The summary says whether the merged counts agree with a direct tally of the words, which groups nothing.
+    The summary lists the top words, and says whether the merged counts agree with a direct tally of the
+    words, which groups nothing.
     """
     if repeat < 1:
         raise ValueError("The repeat count must be at least 1.")
-    storage.claim_folder(spark, output, {"paths": list(paths), "repeat": repeat})
+    storage.claim_folder(spark, output, {"paths": list(paths), "repeat": repeat, "how_many": how_many})
     lines = read_lines(spark, paths).select("text", F.explode(F.sequence(F.lit(1), F.lit(repeat))))
     counts, direct = concurrently(
         spark,
@@ -104,7 +107,7 @@ def count_text_files(spark: SparkSession, paths: Sequence[str], output: str, rep
     )
 
     def summary() -> dict:
-        top = [(row.word, row.occurrences) for row in most_frequent(counts).collect()]
+        top = [(row.word, row.occurrences) for row in most_frequent(counts, how_many).collect()]
         return {"total_words": direct[0], "top_words": top, "matches_direct_count": _fingerprint(counts) == direct}
 
     storage.remembered(spark, f"{output}/summary.json", summary)

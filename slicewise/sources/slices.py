@@ -94,11 +94,10 @@ def combine_slices(slices: Iterable[Slice]) -> DataFrame:
     """Stack slices by column name under the declared types; a column that a slice lacks is null there."""
 
     def conformed(rows: DataFrame) -> DataFrame:
+        stored = dict(rows.dtypes)
+        differing = {name: kind for name, kind in SLICE_TYPES.items() if stored.get(name) != kind}
         return rows.withColumns(
-            {
-                name: (F.col(name) if name in rows.columns else F.lit(None)).try_cast(kind)
-                for name, kind in SLICE_TYPES.items()
-            }
+            {name: (F.col(name) if name in stored else F.lit(None)).try_cast(kind) for name, kind in differing.items()}
         )
 
     return stack(conformed(piece.rows) for piece in slices)

@@ -114,6 +114,14 @@ def test_broadcast_depends_on_the_checked_size(spark):
     assert not is_hinted(joins.broadcast_if_small(spark.range(11), row_limit=10))
 
 
+def test_only_an_uneven_scan_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    scan = spark.range(4_000 * cores, numPartitions=4 * cores)
+    assert partitions.use_all_cores(scan) is scan
+    assert partitions.partition_profile(partitions.use_all_cores(scan.where("id < 1000"))).count() == cores
+    assert partitions.use_all_cores(scan.where("id < 1000"), least_rows=600).rdd.getNumPartitions() == 1
+
+
 def test_differing_rows_counts_copies(spark):
     left, right = (small_frame(spark, rows, "x int") for rows in ([(1,), (1,), (None,)], [(1,), (None,), (2,)]))
     assert_rows(joins.differing_rows(left, right), [(1, 1), (2, -1)])
