@@ -66,20 +66,20 @@ def flag_exact_shares(
 
     Only keys take part in the draws. A row then compares its lot with the last winning one, without moving.
     """
-    grouped = frame.withColumn("_group", group_key(by))
-    entries = grouped.select("_group", key, F.explode(F.lit(list(shares)).cast("array<string>")).alias("_flag"))
+    grouped = frame.withColumn("_pool", group_key(by))
+    entries = grouped.select("_pool", key, F.explode(F.lit(list(shares)).cast("array<string>")).alias("_flag"))
 
     def quota(n_rows: Column) -> Column:
         by_flag = [F.when(F.col("_flag") == flag, at_least_one(share)(n_rows)) for flag, share in shares.items()]
         return F.coalesce(*by_flag, F.lit(0))
 
-    lots = {flag: lot(key, ["_group", F.lit(flag)], seed) for flag in shares}
+    lots = {flag: lot(key, ["_pool", F.lit(flag)], seed) for flag in shares}
     last_lots = F.struct(*(F.max(F.when(F.col("_flag") == flag, lots[flag])).alias(flag) for flag in shares))
-    winners = pick_exactly(entries, key, quota, ["_group", "_flag"], seed)
-    limits = broadcast_if_small(winners.groupBy("_group").agg(last_lots.alias("_last")))
+    winners = pick_exactly(entries, key, quota, ["_pool", "_flag"], seed)
+    limits = broadcast_if_small(winners.groupBy("_pool").agg(last_lots.alias("_last")))
     flags = {flag: lots[flag] <= F.col("_last")[flag] for flag in shares}
-    limited = grouped.join(limits, "_group") if by else grouped.withColumn("_last", limits.select("_last").scalar())
-    return limited.withColumns(flags).drop("_group", "_last")
+    limited = grouped.join(limits, "_pool") if by else grouped.withColumn("_last", limits.select("_last").scalar())
+    return limited.withColumns(flags).drop("_pool", "_last")
 
 
 def shuffled(frame: DataFrame, key: str, by: Sequence[str] = (), seed: int = 0) -> DataFrame:

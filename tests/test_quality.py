@@ -86,7 +86,7 @@ def test_drill_finds_the_faults_and_so_do_the_checks(spark, tmp_path):
     assert bad["2020-01", "payment_type"] == 20
 
 
-def test_drill_counts_what_was_wrong_before(spark, awkward_dir):
+def test_drill_counts_what_was_wrong_before(spark, awkward_dir, either_ordering):
     drill = queries.trip_corruption_drill(spark, awkward_dir).toPandas()
     gate = queries.batch_hard_gate(spark, awkward_dir).toPandas().set_index("file_month")
     before = drill.pivot(index="file_month", columns="fault", values="found_before")

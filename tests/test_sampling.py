@@ -40,7 +40,7 @@ def test_picks_are_the_smallest_lots_of_each_group(rows, either_ordering):
     assert_rows(sampling.pick_exactly(rows, "key", sampling.at_least_one(0.1), ["label"]), expected)
 
 
-def test_flags_have_exact_and_independent_shares(rows):
+def test_flags_have_exact_and_independent_shares(rows, either_ordering):
     flagged = sampling.flag_exact_shares(rows, "key", {"a": 0.5, "b": 0.5, "c": 0.0001}).toPandas()
     assert (len(flagged), *flagged[["a", "b", "c"]].sum()) == (1_000, 500, 500, 1)
     assert 200 < (flagged.a & flagged.b).sum() < 300
@@ -67,7 +67,7 @@ def test_split_keeps_the_balance_of_every_class(spark, any_dir, either_ordering)
         assert folds.max() - folds.min() <= 1
 
 
-def test_replicas_get_equal_full_batches_in_a_new_order_each_epoch(spark, awkward_dir):
+def test_replicas_get_equal_full_batches_in_a_new_order_each_epoch(spark, awkward_dir, either_ordering):
     dealt = queries.shard_to_replicas(spark, awkward_dir).toPandas().sort_values(["rank_no", "batch_no", "slot"])
     assert dealt.groupby(["epoch_no", "rank_no", "batch_no"]).slot.apply(list).tolist() == [list(range(64))] * 8
     first, second = (epoch.sample_id.tolist() for _, epoch in dealt.groupby("epoch_no"))
