@@ -62,9 +62,15 @@ def column_quantiles(
     fractions = [exact_fraction(share) for share in shares]
     denominator = math.lcm(*(fraction.denominator for fraction in fractions))
     numerators = F.lit([int(fraction * denominator) for fraction in fractions])
+
+    def cuts_passed(rank: Column) -> Column:
+        return F.floor(F.try_divide(rank, "n_total") * denominator)
+
+    # Only a value within two ranks of a multiple of 1 / denominator can enter a quantile.
+    is_near_a_cut = cuts_passed(F.col("n_before") + F.col("n") + 2) > cuts_passed(F.col("n_before") - 2)
     found = (
         distribution(finite_values(frame, [], columns), ["feature"])
-        .where(F.col("n") > 0)
+        .where(is_near_a_cut)
         .select("*", F.posexplode(numerators).alias("place", "numerator"))
         .groupBy("feature", "place")
         .agg(_interpolated(F.col("numerator"), denominator, F.col("value")).alias("value"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import quotient
@@ -12,26 +12,33 @@ from slicewise.sources import storage
 SHARD = "shard_id"
 
 
+def _opening_keys(frame: DataFrame, key: str, n_shards: int) -> list[Row]:
+    """The keys in whose rows a further shard begins, in order; there are fewer of them than shards.
+
+    Each has its ``value``, the numbers of its ``first_row`` and ``last_row``, and the shards' ``size``.
+    """
+    keys = with_running_totals(frame.groupBy(key).agg(F.count("*").alias("n")), [], [key], ["n"]).select(
+        F.col(key).alias("value"),
+        F.col("n_before").alias("first_row"),
+        (F.col("n_before") + F.col("n") - 1).alias("last_row"),
+        quotient(F.col("n_total") + n_shards - 1, n_shards).alias("size"),
+    )
+    row_before = F.greatest(F.col("first_row") - 1, F.lit(0))
+    opening = keys.where(quotient("last_row", F.col("size")) > quotient(row_before, F.col("size")))
+    return sorted(opening.collect(), key=lambda opener: opener.first_row)
+
+
 def with_shard(frame: DataFrame, key: str, n_shards: int) -> DataFrame:
     """Cut the rows, in the order of a non-null ``key``, into shards of ``1 / n_shards`` of them, rounded up.
 
     Only the key column is sorted, to find the key at which each shard starts. The wide rows then compare
     themselves with those keys and stay where they are. Only rows of a key that a cut divides are numbered.
     """
-    keys = with_running_totals(frame.groupBy(key).agg(F.count("*").alias("n")), [], [key], ["n"])
-    size = quotient(F.col("n_total") + n_shards - 1, n_shards)
-    first_row = F.col("n_before")
-    starts = (
-        keys.where(quotient(first_row + F.col("n") - 1, size) > quotient(F.greatest(first_row - 1, F.lit(0)), size))
-        .select(F.col(key).alias("key"), "n_before", "n", size.alias("size"))
-        .collect()
-    )
     shard, divided = F.lit(0), {}
-    for start in sorted(starts, key=lambda row: row.n_before):
-        last_shard = (start.n_before + start.n - 1) // start.size
-        shard = F.when(F.col(key) >= start.key, last_shard).otherwise(shard)
-        if start.n_before // start.size < last_shard:
-            divided[start.key] = quotient(F.col("_copy") + start.n_before - 1, start.size)
+    for opener in _opening_keys(frame, key, n_shards):
+        shard = F.when(F.col(key) >= opener.value, opener.last_row // opener.size).otherwise(shard)
+        if opener.first_row // opener.size < opener.last_row // opener.size:
+            divided[opener.value] = quotient(opener.first_row + F.col("_copy") - 1, opener.size)
     if not divided:
         return frame.withColumn(SHARD, shard)
     is_divided = F.col(key).isin(*divided)

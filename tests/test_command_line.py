@@ -52,3 +52,16 @@ def test_slices_are_checked_and_replayed(spark, run, tmp_path):
     assert len(json_lines(tmp_path / "checks/warnings")) == 19
     run("prepare-replay", january, february, tmp_path / "assets", "--tick-minutes", 60)
     assert "NEED" in run("recommend", tmp_path / "assets")
+
+
+def test_options_reach_the_closing_policy(run, awkward_dir, tmp_path):
+    run("close-ticks", f"{awkward_dir}/zone_reports.parquet", tmp_path, "--timeout-ms", 5, "--fallback", "none")
+    assert read_json(tmp_path / "run_config.json") == {"completion_fraction": 0.75, "timeout_ms": 5, "fallback": "none"}
+
+
+def test_ingested_slices_and_a_lookup_make_a_data_folder(spark, run, tmp_path):
+    pq.write_table(sound_trips(spark, 9).drop("file_month").toArrow(), tmp_path / "trips_2020-01.parquet")
+    (tmp_path / "lookup.csv").write_text("LocationID,Borough,Zone\n2,Marsh,Docks\n")
+    run("ingest", tmp_path / "data", tmp_path / "trips_2020-01.parquet")
+    run("zones", tmp_path / "data/taxi_zones.parquet", "--lookup-csv", tmp_path / "lookup.csv")
+    assert "|2020-01|pulocationid|9|9|1.0|" in run("report", "trip_unknown_zones", tmp_path / "data").replace(" ", "")

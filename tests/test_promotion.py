@@ -4,12 +4,13 @@ from dataclasses import replace
 
 import pytest
 
-from slicewise.plans.tips import promotion
+from slicewise.plans.quality.sql import HARD_GATE
+from slicewise.plans.tips import promotion, queries
 from slicewise.plans.tips.promotion import CHAMPION, PromotionCriteria, PromotionFlow
 from slicewise.plans.tips.vulnerabilities import ScanSettings
 from slicewise.sources import storage
 from slicewise.sources.slices import read_slice
-from tests.helpers import assert_rows, read_json, sound_trips
+from tests.helpers import assert_rows, read_json, run_sql, sound_trips
 
 USUAL = "fare_amount / 5 + hash(trip_id) % 2"
 
@@ -25,6 +26,21 @@ def months(spark, tmp_path_factory):
     return slices
 
 
+def test_every_decision_on_real_months_follows_the_criteria(spark, data_dir):
+    verdicts = dict(run_sql(data_dir, HARD_GATE).to_pandas()[["file_month", "verdict"]].values)
+    champion = newest = 1
+    for month in queries.champion_promotion_flow(spark, data_dir).collect():
+        assert month.rejected == (verdicts.pop(month.file_month) != "accept")
+        assert month.retrained == (not month.rejected and month.rmse_champion > 1.1 * month.rmse_baseline)
+        gains = month.retrained and month.rmse_candidate < 0.99 * month.rmse_champion
+        assert month.promoted == (gains and month.rmse_candidate_ref <= 1.05 * month.rmse_baseline)
+        newest += month.retrained
+        champion = newest if month.promoted else champion
+        assert month.champion_version == champion
+    assert list(verdicts) == ["2020-01"]
+    assert champion > 1
+
+
 def test_flow_resumes_at_the_failed_step_and_promotes_a_real_gain(months, tmp_path, monkeypatch):
     reference, *batches = months
     PromotionFlow(reference, str(tmp_path)).run(batches[:2])
