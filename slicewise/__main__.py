@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -49,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("slicewise").setLevel(logging.INFO)
     arguments.pop("command")(build_session(), **arguments).show(50, truncate=False)
 
 

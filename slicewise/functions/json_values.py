@@ -30,8 +30,9 @@ def text_at(variant: ColumnOrName, path: str) -> Column:
 
 def whole_number_at(variant: ColumnOrName, path: str) -> Column:
     """The value at ``path`` if it is a JSON number without a fraction, else null."""
-    value, whole, real = (F.try_variant_get(variant, path, kind) for kind in ("variant", "bigint", "double"))
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN") & (whole == real), whole)
+    spelled = F.to_json(F.try_variant_get(variant, path, "variant"))
+    real = spelled.try_cast("double")
+    return F.coalesce(spelled.try_cast("bigint"), F.when(real % 1 == 0, real.try_cast("bigint")))
 
 
 def is_text(variant: ColumnOrName) -> Column:

@@ -23,8 +23,8 @@ from slicewise.sources import storage
 # Fitting ends when a pass lowers the objective by less than this share, or after this many passes.
 _TOLERANCE = 1e-4
 _MAX_PASSES = 50
-# Keeps the parabola of a row that lies on the hinge's corner from becoming infinitely steep.
-_MIN_DISTANCE = 1e-4
+# Keeps the parabola of a row that lies on the hinge's corner from getting so steep that it magnifies rounding.
+_MIN_DISTANCE = 0.01
 
 Weights = Mapping[Hashable, np.ndarray]
 

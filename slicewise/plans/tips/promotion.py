@@ -157,7 +157,8 @@ class PromotionFlow:
         if promoted:
             self.registry.set_aliases(self._name, {CHAMPION: version})
             self.registry.tag(self._name, champion, {"role": "previous_champion", "demoted_at": batch.month})
-            self.registry.tag(self._name, version, {"role": CHAMPION, "promoted_at": batch.month})
+            crowned = {"role": CHAMPION, "promoted_at": batch.month, "promotion_reason": f"beat version {champion}"}
+            self.registry.tag(self._name, version, crowned)
         return {
             "retrained": True,
             "rmse_candidate": on_batch,

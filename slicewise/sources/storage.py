@@ -7,6 +7,7 @@ path that exists is complete, and a job that was stopped can simply be run again
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -46,7 +49,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """Name a fresh folder in shared storage for the outputs of one run."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -65,6 +65,13 @@ def test_json_must_be_valid_as_a_whole(apply):
     assert apply(lambda x: json_values.parse_document(x, "a int")["a"], "string", texts) == [1] + [None] * 7
 
 
+def test_whole_numbers_may_be_spelled_in_any_notation_but_not_as_text(apply):
+    values = ["9007199254740993", "100.0", "1e3", "2.5", '"3"', "true", "null", "[1]", "1e30"]
+    documents = [f'{{"n": {value}}}' for value in values]
+    found = apply(lambda x: json_values.whole_number_at(F.parse_json(x), "$.n"), "string", documents)
+    assert found == [2**53 + 1, 100, 1_000] + [None] * 6
+
+
 def test_cosine_ignores_length(apply):
     found = apply(lambda x: vectors.cosine(x, F.lit([3.0, 4.0])), "array<float>", [[30, 40], [-4, 3], [0, 0], [1]])
     assert found == [1.0, 0.0, None, None]
