@@ -29,9 +29,11 @@ def _sorted_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOr
     The input partition is the last sort key, so that even identical rows spread over several blocks. The
     range bounds come from a sample, so the result is checkpointed before it is read twice.
     """
+    # A given number of blocks keeps Spark from merging those of identical rows, which look small compressed.
+    n_blocks = max(frame.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism)
     in_order = (
         frame.withColumn(_BLOCK, F.spark_partition_id())
-        .repartitionByRange(*by, *order, _BLOCK)
+        .repartitionByRange(n_blocks, *by, *order, _BLOCK)
         .sortWithinPartitions(*by, *order)
     )
     places = {_GROUP: group_key(by), _BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}

@@ -32,14 +32,27 @@ def test_positions_and_running_totals_equal_plain_windows(skewed, either_orderin
 
 
 def test_identical_rows_are_numbered_in_several_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        copies = spark.range(4_000, numPartitions=8).select((F.col("id") * 0).alias("x"))
-        numbered = ordering.with_position(copies, [], ["x"])
-        assert max(row.n_rows for row in partitions.partition_profile(numbered).collect()) <= 1_000
-        assert_rows(numbered, [(0, position) for position in range(1, 4_001)])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    copies = spark.range(4_000, numPartitions=8).select((F.col("id") * 0).alias("x"))
+    numbered = ordering.with_position(copies, [], ["x"])
+    assert max(row.n_rows for row in partitions.partition_profile(numbered).collect()) <= 1_000
+    assert_rows(numbered, [(0, position) for position in range(1, 4_001)])
+
+
+def test_a_hot_join_key_is_split_even_before_a_grouping_on_it(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    rows = session.range(20_000, numPartitions=4).withColumn("key", F.when(F.col("id") < 50, F.col("id")).otherwise(0))
+    lookup = session.range(50).select(F.col("id").alias("key"), F.hash("id").alias("weight"))
+    totals = joins.attach(rows, lookup, ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("weight")))
+    assert len(totals.collect()) == 50
+    assert "skew=true" in plan_of(totals)
 
 
 def test_previous_row_is_found_in_null_groups_too(skewed):
