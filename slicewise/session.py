@@ -26,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark removes a checkpoint of this session once no plan refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
