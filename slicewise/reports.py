@@ -10,7 +10,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import slicewise
+from slicewise import plans, streaming
 
 
 def public_functions(module: ModuleType) -> dict[str, Callable]:
@@ -25,7 +25,8 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
 def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every report by name. Each takes a session and a data folder."""
     reports = {}
-    for module in pkgutil.walk_packages(slicewise.__path__, "slicewise."):
-        if module.name.endswith(".queries"):
-            reports |= public_functions(importlib.import_module(module.name))
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if module.name.endswith(".queries"):
+                reports |= public_functions(importlib.import_module(module.name))
     return reports

@@ -65,6 +65,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -117,6 +123,11 @@ def write_and_read(frame: DataFrame, path: str, file_format: str = "parquet") ->
     return frame.sparkSession.read.load(path, file_format, frame.schema, **_TEXT_OPTIONS.get(file_format, {}))
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a scratch table. Unlike a checkpoint, it has a known size and is read by column."""
+    return write_and_read(frame, f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small new file; fail if ``path`` is taken."""
     staged = staging_path(path)
