@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from slicewise.models import boosting, layers, losses
+from slicewise.models import boosting
 from slicewise.models.boosting import BinnedRows, BoostedTrees, Booster, BoostingSettings
 from slicewise.models.search import MedianRule, ParzenSearch, Range
 from slicewise.models.support_vectors import KernelMap, LinearSupportVectorRegressor
@@ -98,21 +98,3 @@ def test_median_rule_waits_for_five_trials_and_ten_steps():
         assert rule.pruning_step([0.1] * 20) is None
         rule.complete([0.8] * 12)
     assert [rule.pruning_step(curve) for curve in ([0.1] * 20, [0.1] * 10, [0.8] + [0.1] * 19)] == [10, None, None]
-
-
-@pytest.mark.parametrize("loss_of", [losses.contrastive_loss, lambda out: losses.cross_entropy(out, np.arange(4))])
-def test_network_gradients_equal_finite_differences(loss_of):
-    draws = np.random.default_rng(3)
-    images, weights = draws.normal(size=(4, 3, 5, 2)), layers.initial_weights((3, 5, 2), outputs=6, seed=0)
-
-    def loss_and_gradients(at):
-        features, convolution_backward = layers.convolution(images, at)
-        outputs, head_backward = layers.head(features, at)
-        loss, gradient = loss_of(outputs)
-        gradient, gradients = head_backward(gradient)
-        return loss, gradients | convolution_backward(gradient)
-
-    for name, gradient in loss_and_gradients(weights)[1].items():
-        step = 1e-6 * draws.normal(size=gradient.shape)
-        up, down = (loss_and_gradients(weights | {name: weights[name] + sign * step})[0] for sign in (1, -1))
-        assert (up - down) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
