@@ -16,6 +16,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ from slicewise.sources.storage import read_json
 # How byte-level tokenizers cut a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that are newer than Unicode 16. The tokenizers library does not know them, and splits them as symbols.
+_NEWER_CODE_POINTS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6
+187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = f"[{''.join(regex.sub('[0-9A-F]+', lambda code: chr(int(code[0], 16)), _NEWER_CODE_POINTS).split())}]"
+_WORD_PATTERN_WITHOUT_NEWER = "(?V1)" + regex.sub(r"\\p\{.\}", rf"[\g<0>--{_NEWER}]", WORD_PATTERN)
+
 _N_BYTES = 256
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -168,11 +180,11 @@ class Tokenizer:
         return lists(self._ids[in_order], bounds_of(np.bincount(word, minlength=len(words))))
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        split_at_added, find_words = regex.compile(self._added).split, regex.compile(WORD_PATTERN).findall
+        added, usual, exact = map(regex.compile, (self._added, WORD_PATTERN, _WORD_PATTERN_WITHOUT_NEWER))
         words, bounds = [], [0]
-        for text in texts.to_pylist():
-            for number, stretch in enumerate(split_at_added(text)):
-                words += [stretch] if number % 2 else find_words(stretch)
+        for text, has_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER).to_pylist()):
+            for number, stretch in enumerate(added.split(text)):
+                words += [stretch] if number % 2 else (exact if has_newer else usual).findall(stretch)
             bounds.append(len(words))
         distinct = pa.array(words, pa.string()).dictionary_encode()
         encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
