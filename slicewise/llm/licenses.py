@@ -37,7 +37,7 @@ def _nearest(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Template:
-    """A notice as word numbers and their weights. Each key phrase lists its positions, the rarest word first."""
+    """A notice as word numbers and their weights. Key phrases, and the positions in each, go rarest word first."""
 
     label: str
     words: np.ndarray
@@ -47,8 +47,7 @@ class Template:
     @property
     def postings(self) -> list[int]:
         """The indexed positions, the rarest word first."""
-        positions = (position for phrase in self.phrases for position in phrase[:_POSTINGS_PER_PHRASE])
-        return sorted(positions, key=lambda position: -self.weights[position])
+        return [position for phrase in self.phrases for position in phrase[:_POSTINGS_PER_PHRASE]]
 
     def intersect(self, places: Mapping[int, np.ndarray], slack: int) -> np.ndarray:
         """Where the template would have to begin for all its indexed words to stand about where they belong."""
@@ -59,7 +58,10 @@ class Template:
         return origins
 
     def verify(self, text: np.ndarray, places: Mapping[int, np.ndarray], origins: np.ndarray, slack: int) -> np.ndarray:
-        """Keep the origins near which every key phrase stands word for word; add the first and last of those words."""
+        """Keep the origins at which the first key phrase stands word for word, and the others do within ``slack``.
+
+        Returns them above the places of their first and last mandatory words.
+        """
         shifts = []
         for phrase in self.phrases:
             exact = places[self.words[phrase[0]]] - phrase[0]
@@ -67,7 +69,8 @@ class Template:
             shifts.append(_nearest(exact, origins))
         first = np.min([shift + phrase.min() for shift, phrase in zip(shifts, self.phrases)], axis=0)
         last = np.max([shift + phrase.max() for shift, phrase in zip(shifts, self.phrases)], axis=0)
-        return np.stack([origins, first, last])[:, (abs(np.array(shifts) - origins) <= slack).all(axis=0)]
+        drift = abs(np.array(shifts) - origins)
+        return np.stack([origins, first, last])[:, (drift.max(axis=0) <= slack) & (drift[0] == 0)]
 
     def score(self, text: np.ndarray, origins: np.ndarray, slack: int) -> np.ndarray:
         """The share of the template's weight whose words stand about where they belong."""
@@ -115,7 +118,7 @@ class LicenseIndex:
             raise ValueError(f"The wording of {label} needs a key phrase in brackets.")
         words = np.array([numbers[word] for stretch in stretches for word in stretch])
         rarest_first = [phrase[np.argsort(-idf[words[phrase]], kind="stable")] for phrase in phrases]
-        return Template(label, words, idf[words], rarest_first)
+        return Template(label, words, idf[words], sorted(rarest_first, key=lambda phrase: -idf[words[phrase[0]]]))
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """Count the words of each text and list its matches, by first word."""
