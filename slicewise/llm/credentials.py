@@ -121,9 +121,16 @@ def _scan(reach: int, texts: pa.Array) -> pa.Array:
     breaks = [found.end() for text in np.unique(row) for found in _SCOPE_BREAK.finditer(data, *bounds[text : text + 2])]
     shift = (row + np.searchsorted(breaks, bounds[row] + start_byte)) * (len(data) + reach + 1)
     role = np.array([each.role for each in DETECTORS])[detector]
-    linked = np.stack([_has_partner(start + shift, end + shift, role == other, reach) for other in ROLES], axis=1)
-    linked &= role[:, None] != ROLES
     needs = np.array([[other in each.needs for other in ROLES] for each in DETECTORS])[detector]
+    strong, reported = ~needs.any(axis=1), np.ones(len(row), bool)
+    # A part that is dropped for want of a partner cannot be one itself.
+    while True:
+        partners = (_has_partner(start + shift, end + shift, reported & (role == other), reach) for other in ROLES)
+        linked = np.column_stack(list(partners)) & (role[:, None] != ROLES)
+        supported = strong | (needs & linked).any(axis=1)
+        if np.array_equal(supported, reported):
+            break
+        reported = supported
 
     part, linked_role = np.nonzero(linked)
     parts = structs(
@@ -133,10 +140,9 @@ def _scan(reach: int, texts: pa.Array) -> pa.Array:
         end=end,
         start_byte=start_byte,
         end_byte=end_byte,
-        strong=~needs.any(axis=1),
+        strong=strong,
         linked_roles=lists_by_row(pa.array(ROLES).take(linked_role), part, len(row)),
     )
-    reported = ~needs.any(axis=1) | (needs & linked).any(axis=1)
     return lists_by_row(parts.filter(reported), row[reported], len(texts))
 
 
@@ -152,4 +158,4 @@ def find_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataF
 def redact_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataFrame:
     """Replace every reported part with ``[SECRET]``. All rows and columns stay, and other texts are untouched."""
     found = find_secrets(docs.select(F.col(text).alias("text"), F.struct("*").alias("row")), reach=reach)
-    return found.select(F.inline(F.array(F.col("row").withField(text, redacted("text", "secrets", "SECRET")))))
+    return found.withColumn("row", F.col("row").withField(text, redacted("text", "secrets", "SECRET"))).select("row.*")

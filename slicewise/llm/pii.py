@@ -100,4 +100,4 @@ def find_personal_data(docs: DataFrame, model: PiiModel, text: str = "text") ->
 def redact_personal_data(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     """Replace every selected span with its kind, as in ``[EMAIL]``. All rows and columns stay, and so do other texts."""
     found = find_personal_data(docs.select(F.col(text).alias("text"), F.struct("*").alias("row")), model)
-    return found.select(F.inline(F.array(F.col("row").withField(text, redacted("text", "personal_data")))))
+    return found.withColumn("row", F.col("row").withField(text, redacted("text", "personal_data"))).select("row.*")
