@@ -7,6 +7,7 @@ file systems, which cover shared mounts, HDFS, S3 and Google Cloud Storage.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import re
@@ -141,13 +142,10 @@ def write_archives(
 
 def _records_of(archive: str) -> Iterator[dict[str, Any]]:
     store, path = _open_store(archive)
-    with io.BufferedReader(store.open_input_stream(path)) as stream:
+    with store.open_input_stream(path, compression=None) as raw:
         try:
-            yield from parse_records(stream)
-        except (ValueError, OSError) as error:
-            # A fault of the storage must fail the task, which is then tried again; one of the content would only recur.
-            if isinstance(error, OSError) and not re.search("zlib|compressed stream", str(error)):
-                raise
+            yield from parse_records(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw))
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
             yield {"record_type": DAMAGED, "fields": {"problem": str(error)}, "payload_bytes": 0}
 
 
