@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     rows = docs.select("text", F.struct("*").alias("row"))
     n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
     masked = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return redact_secrets(rows).select(F.inline(F.array(masked)))
+    return redact_secrets(rows).withColumn("row", masked).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
