@@ -3,35 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from slicewise.operators.blocks import Block, StoredBlocks
-
-Weights = dict[str, np.ndarray]
+from slicewise.operators.blocks import Block, Sums, sum_blocks
 
 
 class MomentumDescent:
     """Gradient descent with momentum. Gradients are averaged over rows, so uneven shards change nothing."""
 
-    def __init__(self, weights: Weights, learning_rate: float = 0.05, momentum: float = 0.9) -> None:
-        self.weights = weights
+    def __init__(self, weights: np.ndarray, learning_rate: float = 0.05, momentum: float = 0.9) -> None:
+        self.weights, self._velocity = weights, np.zeros_like(weights)
         self._learning_rate, self._momentum = learning_rate, momentum
-        self._velocities = {name: np.zeros_like(values) for name, values in weights.items()}
 
-    def step(self, blocks: StoredBlocks, measure: Callable[[Block, Weights], dict[str, Any]]) -> dict[str, Any] | None:
-        """Take one step and return the sums behind it, or None if there was nothing to learn from.
+    def step(self, rows: DataFrame, measure: Callable[[Block, np.ndarray], tuple[np.ndarray, ...]]) -> float | None:
+        """Take one step and return the mean loss before it, or None if there was nothing to learn from.
 
-        ``measure`` gives a block's ``rows``, summed ``loss`` and summed ``gradients``, and may add other sums.
+        ``measure`` gives the loss of each row of a block, and the gradient of their sum.
         """
         weights = self.weights
-        sums = blocks.sum(lambda block: measure(block, weights))
-        if not sums or not sums["rows"]:
+
+        def summarize(block: Block) -> Sums:
+            losses, gradient = measure(block, weights)
+            return {"loss": np.array([losses.sum(), len(losses)]), "gradient": gradient}
+
+        sums = sum_blocks(rows, ["loss", "gradient"], summarize)
+        if not sums:
             return None
-        if not all(np.isfinite(values).all() for values in (sums["loss"], *sums["gradients"].values())):
+        if not all(np.isfinite(values).all() for values in sums.values()):
             raise FloatingPointError("The loss or a gradient is not finite; lower the learning rate.")
-        for name, gradient in sums["gradients"].items():
-            self._velocities[name] = self._momentum * self._velocities[name] + gradient / sums["rows"]
-        self.weights = {name: values - self._learning_rate * self._velocities[name] for name, values in weights.items()}
-        return sums
+        loss, n_rows = sums["loss"].tolist()
+        self._velocity = self._momentum * self._velocity + sums["gradient"] / n_rows
+        self.weights = weights - self._learning_rate * self._velocity
+        return loss / n_rows

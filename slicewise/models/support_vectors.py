@@ -16,29 +16,26 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewise.operators.blocks import Block, StoredBlocks, add, matrix_function
+from slicewise.operators.blocks import Block, Sums, matrix_function, sum_blocks
 from slicewise.operators.reshape import require_columns
 from slicewise.sources import storage
 
-# Fitting ends when a pass lowers the objective by less than this share, or after this many passes.
+# A fit has converged when a pass lowers the objective by less than this share. One that has not after so many fails.
 _TOLERANCE = 1e-4
-_MAX_PASSES = 50
+MAX_PASSES = 1_000
 # Keeps the parabola of a row that lies on the hinge's corner from getting so steep that it magnifies rounding.
 _MIN_DISTANCE = 0.01
 
 Weights = Mapping[Hashable, np.ndarray]
 
 
-def hinge_sums(design: np.ndarray, sign: Any, offset: Any, weights: np.ndarray) -> dict[str, Any]:
-    """Sum the loss ``max(0, offset - sign * design @ weights)`` and the normal equations of its parabolas."""
+def hinge_sums(design: np.ndarray, sign: Any, offset: Any, weights: np.ndarray) -> np.ndarray:
+    """Sum the loss ``max(0, offset - sign * design @ weights)``, then both sides of its parabolas' normal equations."""
     slack = offset - sign * (design @ weights)
     distance = np.maximum(np.abs(slack), _MIN_DISTANCE)
     weighted = design / np.sqrt(2 * distance)[:, None]
-    return {
-        "loss": np.maximum(slack, 0).sum(),
-        "gram": weighted.T @ weighted,
-        "pull": design.T @ (sign * (offset + distance) / (2 * distance)),
-    }
+    pull = design.T @ (sign * (offset + distance) / (2 * distance))
+    return np.concatenate([[np.maximum(slack, 0).sum()], pull, (weighted.T @ weighted).ravel()])
 
 
 @dataclass
@@ -52,33 +49,34 @@ class _Fit:
     streak: int = 0
     finished: bool = False
 
-    def advance(self, sums: dict[str, Any]) -> None:
-        objective = self.probe @ self.probe / 2 + self.penalty * sums["loss"]
+    def advance(self, sums: np.ndarray) -> None:
+        pull, *gram = self.penalty * sums[1:].reshape(-1, len(self.probe))
+        objective = self.probe @ self.probe / 2 + self.penalty * sums[0]
         if objective > self.objective and self.streak > 1:
             # The momentum overshot, so it starts again from rest.
             self.probe, self.streak = self.weights, 0
             return
-        solved = np.linalg.solve(np.eye(len(self.probe)) + self.penalty * sums["gram"], self.penalty * sums["pull"])
+        solved = np.linalg.solve(np.eye(len(self.probe)) + gram, pull)
         self.finished = self.objective - objective <= _TOLERANCE * objective
         self.probe = solved + self.streak / (self.streak + 3) * (solved - self.weights)
         self.weights, self.objective, self.streak = solved, objective, self.streak + 1
 
 
 def minimize_hinges(
-    blocks: StoredBlocks, start: Weights, penalties: Mapping[Hashable, float], measure: Callable[[Weights, Block], dict]
+    rows: DataFrame, start: Weights, penalties: Mapping[Hashable, float], measure: Callable[[Weights, Block], Sums]
 ) -> Weights:
-    """Fit several models at once; ``measure`` gives a block's :func:`hinge_sums` for each unfinished one."""
+    """Fit several models to convergence; ``measure`` gives a block's :func:`hinge_sums` for each unfinished one."""
     fits = {name: _Fit(penalties[name], weights, weights) for name, weights in start.items()}
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         probes = {name: fit.probe for name, fit in fits.items() if not fit.finished}
-        if not probes:
-            break
-        sums = blocks.sum(partial(measure, probes))
-        if sums is None:
+        sums = sum_blocks(rows, list(probes), partial(measure, probes))
+        if not sums:
             raise ValueError("There are no rows to train on.")
         for name, found in sums.items():
             fits[name].advance(found)
-    return {name: fit.weights for name, fit in fits.items()}
+        if all(fit.finished for fit in fits.values()):
+            return {name: fit.weights for name, fit in fits.items()}
+    raise RuntimeError(f"The fit has not converged in {MAX_PASSES} passes; scale the features or lower the penalty.")
 
 
 @dataclass(frozen=True)
@@ -94,14 +92,14 @@ class LinearSupportVectorRegressor:
     ) -> LinearSupportVectorRegressor:
         """Learn from rows whose features and target are all finite."""
 
-        def measure(weights: Weights, block: Block) -> dict:
+        def measure(weights: Weights, block: Block) -> Sums:
             design, goal = block["design"], block["target"]
             too_low, too_high = (hinge_sums(design, side, side * goal - epsilon, weights[target]) for side in (1, -1))
-            return {target: add(too_low, too_high)}
+            return {target: too_low + too_high}
 
         packed = rows.select(F.array(*features, F.lit(1.0)).alias("design"), F.col(target).alias("target"))
-        with StoredBlocks(packed) as blocks:
-            fitted = minimize_hinges(blocks, {target: np.zeros(len(features) + 1)}, {target: penalty}, measure)
+        with storage.cached(packed):
+            fitted = minimize_hinges(packed, {target: np.zeros(len(features) + 1)}, {target: penalty}, measure)
         *coefficients, intercept = fitted[target].tolist()
         return cls(dict(zip(features, coefficients)), intercept)
 

@@ -1,19 +1,22 @@
 """Means, variances and covariances of many columns in one pass.
 
 As column aggregates, k columns would need k squared accumulators updated row by row. A few matrix
-products per block do the same work, and blocks merge by the pairwise update of Chan, Golub and LeVeque.
+products per block do the same work, and a task's blocks merge by the pairwise update of Chan, Golub and
+LeVeque. Spark then pools the tasks' results for each pair of columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Any, NamedTuple
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicewise.operators.blocks import Block, sum_blocks
+from slicewise.operators.blocks import row_blocks
 
 
 class Moments(NamedTuple):
@@ -80,22 +83,54 @@ def _block_moments(values: np.ndarray) -> Moments:
     )
 
 
-def moments_by_part(frame: DataFrame, values: Column, part: Column) -> dict[Any, Moments]:
-    """The moments of an array column for each of a few parts of the rows, such as folds."""
-
-    def summarize(block: Block) -> dict[Any, tuple]:
-        parts = np.unique(block["part"]).tolist()
-        return {name: tuple(_block_moments(block["values"][block["part"] == name])) for name in parts}
-
-    def merge(left: dict[Any, tuple], right: dict[Any, tuple]) -> dict[Any, tuple]:
-        shared = {name: tuple(Moments(*left[name]).merged(Moments(*right[name]))) for name in left if name in right}
-        return left | right | shared
-
-    rows = frame.select(values.cast("array<double>").alias("values"), part.alias("part"))
-    return {name: Moments(*found) for name, found in (sum_blocks(rows, summarize, merge) or {}).items()}
+def _no_moments(width: int) -> Moments:
+    return _block_moments(np.full((1, width), np.nan))
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part and pair of columns that have values together."""
+    parts = {}
+    for block in row_blocks(batches):
+        for part in np.unique(block["part"]).tolist():
+            found = _block_moments(block["values"][block["part"] == part])
+            parts[part] = parts[part].merged(found) if part in parts else found
+    for part, found in parts.items():
+        a, b = np.nonzero(found.n)
+        cells = {name: matrix[a, b] for name, matrix in found._asdict().items()}
+        yield pa.record_batch({"part": np.full(len(a), part), "a": a, "b": b, "other_mean": found.mean[b, a], **cells})
+
+
+def moments_by_part(frame: DataFrame, values: Sequence[Column | str], part: Column) -> dict[int, Moments]:
+    """The moments of ``values`` for each of a few numbered parts of the rows, such as folds."""
+    rows = frame.select(F.array(*values).cast("array<double>").alias("values"), part.cast("bigint").alias("part"))
+    measures = ", ".join(f"{name} double" for name in ("other_mean", *Moments._fields))
+    cell, n, gap = Window.partitionBy("part", "a", "b"), F.col("n"), F.col("mean") - F.col("centre")
+
+    def pooled(mean: str) -> Column:
+        # Held within the tasks' own means, that of a constant stays exact.
+        weighted = F.sum(n * F.col(mean)).over(cell) / F.sum(n).over(cell)
+        return F.least(F.greatest(weighted, F.min(mean).over(cell)), F.max(mean).over(cell))
+
+    totals = (
+        rows.mapInArrow(_task_moments, f"part bigint, a bigint, b bigint, {measures}")
+        .withColumns({"centre": pooled("mean"), "other_gap": F.col("other_mean") - pooled("other_mean")})
+        .groupBy("part", "a", "b")
+        .agg(
+            F.sum(n),
+            F.max("centre"),
+            F.sum(F.col("squares") + n * gap * gap),
+            F.sum(F.col("products") + n * (gap * F.col("other_gap"))),
+            F.min("lowest"),
+            F.max("highest"),
+        )
+    )
+    parts = defaultdict(lambda: _no_moments(len(values)))
+    for number, a, b, *entries in sorted(totals.collect()):
+        for matrix, entry in zip(parts[number], entries):
+            matrix[a, b] = entry
+    return dict(parts)
 
 
 def moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of ``columns`` over all rows."""
-    found = moments_by_part(frame, F.array(*columns), F.lit(0))
-    return found.get(0) or _block_moments(np.full((1, len(columns)), np.nan))
+    return moments_by_part(frame, columns, F.lit(0)).get(0) or _no_moments(len(columns))

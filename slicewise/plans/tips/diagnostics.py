@@ -62,7 +62,7 @@ def leakage_coefficients(trips: DataFrame, report: str, penalty: float = 1.0, se
     features = candidate_features(trips, without=["tip_amount"])
     rows = card_trips(trips).where(is_finite("tip_amount")).withColumns(features)
     filled = [F.coalesce(finite(name), F.lit(median)) for name, median in column_medians(rows, list(features)).items()]
-    parts = moments_by_part(rows, F.array(*filled, "tip_amount"), is_held_out(TRIP_ID, 0.2, seed))
+    parts = moments_by_part(rows, [*filled, "tip_amount"], is_held_out(TRIP_ID, 0.2, seed))
     scores = Ridge.fit(parts[False], penalty).evaluate(parts[True]) if len(parts) == 2 else {"rmse": None, "r2": None}
     storage.write_json(trips.sparkSession, report, scores)
     terms = []

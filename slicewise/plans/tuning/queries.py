@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.models.boosting import BoostingSettings
+from slicewise.models.boosted_trees import BoostingSettings
 from slicewise.plans.samples.cleaning import clean_points, usable_samples
 from slicewise.plans.tuning import baselines, cross_validation, studies
 from slicewise.plans.tuning.svm_grid import grid_search

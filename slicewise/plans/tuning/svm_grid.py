@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.models.support_vectors import KernelMap, SupportVectorClassifier, Weights, hinge_sums, minimize_hinges
-from slicewise.operators.blocks import Block, StoredBlocks
+from slicewise.operators.blocks import Block, sum_blocks
 from slicewise.operators.metrics import classification_report, confusion_matrix
 from slicewise.operators.moments import Moments, moments_by_part
 from slicewise.operators.partitions import use_all_cores
@@ -55,7 +55,7 @@ def _gamma_value(kernel: str, gamma: str) -> float | None:
 
 def _kernel_maps(known: DataFrame, grid: Grid) -> Kernels:
     """Every kernel for every training side, standardized on that side alone."""
-    by_fold = moments_by_part(known, F.col("features"), F.col("fold_id"))
+    by_fold = moments_by_part(known, [F.col("features")[axis] for axis in range(len(AXES))], F.col("fold_id"))
     if len(by_fold) < grid.folds:
         raise ValueError(f"There are too few points for {grid.folds} folds.")
     gammas = dict.fromkeys(_gamma_value(*setting) for setting in product(grid.kernels, grid.gammas))
@@ -92,9 +92,9 @@ def _search(known: DataFrame, grid: Grid) -> tuple[list[dict], SupportVectorClas
     start = {
         (*side, penalty): np.zeros(kernel.width) for side, kernel in kernels.items() for penalty in grid.penalties
     }
-    with StoredBlocks(use_all_cores(known.select("features", "label", "fold_id"))) as blocks:
-        weights = minimize_hinges(blocks, start, {name: name[2] for name in start}, partial(_training_sums, kernels))
-        hits = blocks.sum(partial(_held_out_hits, kernels, weights))
+    with storage.cached(use_all_cores(known.select("features", "label", "fold_id"))) as rows:
+        weights = minimize_hinges(rows, start, {name: name[2] for name in start}, partial(_training_sums, kernels))
+        hits = sum_blocks(rows, list(weights), partial(_held_out_hits, kernels, weights))
     results = []
     for kernel, penalty, gamma in product(grid.kernels, grid.penalties, grid.gammas):
         accuracy = fmean(np.divide(*hits[fold, _gamma_value(kernel, gamma), penalty]) for fold in range(grid.folds))

@@ -5,8 +5,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from slicewise.models import boosting
-from slicewise.models.boosting import BinnedRows, BoostedTrees, Booster, BoostingSettings
+from slicewise.models import boosting, support_vectors
+from slicewise.models.boosted_trees import BoostedTrees, BoostingSettings
+from slicewise.models.boosting import BinnedRows, Booster
 from slicewise.models.search import MedianRule, ParzenSearch, Range
 from slicewise.models.support_vectors import KernelMap, LinearSupportVectorRegressor
 from slicewise.operators.metrics import exact_auc
@@ -26,9 +27,9 @@ def points(spark):
 def test_the_first_split_is_the_best_regularized_one(points):
     settings = BoostingSettings(n_trees=1, max_depth=1, eta=0.5, reg_lambda=7.0, reg_alpha=2.0)
     booster, table = Booster(settings, [0, 1, 2]), points.toPandas()
-    with BinnedRows(points, "key", "abc", [0, 1, 2]) as rows:
-        rows.boost([booster])
-        margins = rows.model(booster).predict(points).toPandas().margin
+    rows = BinnedRows(points, "key", "abc", [0, 1, 2])
+    rows.boost([booster])
+    margins = rows.model(booster).predict(points).toPandas().margin
 
     def leaf(labels):
         pull = np.sign((labels - 0.5).sum()) * max(abs((labels - 0.5).sum()) - 2, 0)
@@ -39,14 +40,42 @@ def test_the_first_split_is_the_best_regularized_one(points):
     np.testing.assert_allclose(margins, np.where(left, leaf(table.label[left])[0], leaf(table.label[~left])[0]) / 2)
 
 
-def test_curves_describe_the_saved_model_whatever_runs_beside_it(spark, points, tmp_path, monkeypatch):
-    monkeypatch.setattr(boosting, "_PASSES_PER_STORE", 4)
-    settings = BoostingSettings(n_trees=6, max_depth=3, subsample=0.7, colsample_bytree=0.7)
+def test_three_trees_equal_boosting_by_brute_force(points):
+    booster, table = Booster(BoostingSettings(n_trees=3, max_depth=3, eta=0.8), [0, 1, 2]), points.toPandas()
+    rows = BinnedRows(points, "key", "abc", [0, 1, 2], n_bins=64)
+    rows.boost([booster])
+
+    def grown(inside, gradient, curvature, depth):
+        def saved(side):
+            return gradient[side].sum() ** 2 / (curvature[side].sum() + 1)
+
+        cuts = [(inside & (table[x] <= cut), inside & (table[x] > cut)) for x in "ab" for cut in range(9 * (depth > 0))]
+        allowed = [sides for sides in cuts if min(curvature[side].sum() for side in sides) >= 1]
+        best = max(allowed, key=lambda sides: sum(map(saved, sides)), default=())
+        if sum(map(saved, best)) > saved(inside) + 1e-6:
+            return sum(grown(side, gradient, curvature, depth - 1) for side in best)
+        return inside * -gradient[inside].sum() / (curvature[inside].sum() + 1)
+
+    margin = 0.0 * table.label
+    for _ in range(3):
+        chance = 1 / (1 + np.exp(-margin))
+        margin += 0.8 * grown(table.c == 1, chance - table.label, chance * (1 - chance), 3)
+    np.testing.assert_allclose(rows.model(booster).predict(points).toPandas().margin, margin, atol=1e-5)
+
+
+def test_both_plans_give_one_model_whose_curves_are_exact(spark, points, tmp_path, monkeypatch):
+    points = points.withColumn("c", points.key * 0.618 % 1)
+    settings = BoostingSettings(n_trees=9, max_depth=3, subsample=0.7, colsample_bytree=0.7)
     early, late = (Booster(settings, [0, 1], [2]) for _ in range(2))
     stump = Booster(BoostingSettings(n_trees=4, max_depth=2, gamma=1e9), [0])
-    with BinnedRows(points, "key", "abc", [0, 1]) as rows:
-        rows.boost([early, stump], successors=lambda ended: [late] if ended is stump else [])
-        rows.model(late).save(spark, str(tmp_path))
+    BinnedRows(points, "key", "abc", [0, 1]).boost([early], lambda curve: len(curve) == 6)
+    monkeypatch.setattr(boosting, "BROADCAST_CELL_LIMIT", 0)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_LEG", 4)
+    rows = BinnedRows(points.repartition(3), "key", "abc", [0, 1])
+    rows.boost([stump, late], lambda curve: len(curve) == 6)
+    rows.model(late).save(spark, str(tmp_path))
+    assert [tree.record() for tree in late.trees] == [tree.record() for tree in early.trees]
+    assert late.valid_auc == early.valid_auc
     assert [len(tree.values) for tree in stump.trees] == [1] * 4
     assert late.valid_logloss == pytest.approx(early.valid_logloss)
     assert (np.diff(late.train_logloss) < 0).all()
@@ -56,7 +85,7 @@ def test_curves_describe_the_saved_model_whatever_runs_beside_it(spark, points,
         loss = np.log1p(np.exp(-(2 * table.label - 1) * table.margin)).mean()
         assert late.valid_logloss[n_trees - 1] == pytest.approx(loss)
         auc = exact_auc(scored, [], "margin", "label").first().auc
-        assert late.valid_auc[n_trees - 1] == pytest.approx(auc, abs=1e-3)
+        assert late.valid_auc[n_trees - 1] == pytest.approx(auc, abs=1e-12)
     assert (table.prediction == table.label).mean() > 0.85
 
 
@@ -74,6 +103,12 @@ def test_support_vector_regression_reaches_the_optimum_despite_outliers(spark):
     assert objective(model.coefficients["x"], model.intercept) <= min(grid) * 1.001
 
 
+def test_a_fit_that_has_not_converged_fails(spark, monkeypatch):
+    monkeypatch.setattr(support_vectors, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        LinearSupportVectorRegressor.fit(spark.range(50).selectExpr("double(id) AS x", "double(id * id) AS y"), ["x"], "y")
+
+
 def test_the_kernel_map_approximates_the_radial_kernel():
     points = np.random.default_rng(2).uniform(-1.5, 1.5, (50, 2))
     mapped = KernelMap.radial(np.zeros(2), np.ones(2), gamma=0.5, seed=0).design(points)[:, :-1]

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slicewise.models.boosting import BinnedRows, BoostedTrees, BoostingSettings
+from slicewise.models.boosted_trees import BoostedTrees
+from slicewise.models.boosting import BinnedRows
 from slicewise.models.support_vectors import SupportVectorClassifier
 from slicewise.operators.sampling import stratified_split
 from slicewise.plans.samples.cleaning import usable_samples
@@ -52,10 +53,9 @@ def test_both_losses_fall_along_the_learning_curve(spark, data_dir):
     assert curve[curve.is_best].index.tolist() == [curve.test_logloss.idxmin()]
 
 
-def test_classifier_report_is_consistent_and_beats_the_majority(samples):
-    settings = BoostingSettings(n_trees=8, max_depth=3)
-    report = baselines.classifier_report(samples, MEASUREMENTS, settings, cut=2).toPandas()
-    assert sorted(zip(report.n_trees, report.label)) == [(2, 0), (2, 1), (8, 0), (8, 1)]
+def test_classifier_report_is_consistent_and_beats_the_majority(spark, data_dir, samples):
+    report = queries.boosted_classifier_report(spark, data_dir).toPandas()
+    assert sorted(zip(report.n_trees, report.label)) == [(12, 0), (12, 1), (50, 0), (50, 1)]
     for _, classes in report.groupby("n_trees"):
         assert classes.class_rows.sum() == samples.count()
         assert classes.false_pos.tolist() == classes.false_neg.tolist()[::-1]
@@ -64,10 +64,10 @@ def test_classifier_report_is_consistent_and_beats_the_majority(samples):
 
 
 def test_study_prunes_records_and_never_looks_at_test_rows(spark, samples, tmp_path):
-    settings, runs = studies.StudySettings(n_trials=14, n_trees=13), RunStore(spark, f"{tmp_path}/real")
+    settings, runs = studies.StudySettings(), RunStore(spark, f"{tmp_path}/real")
     trials = studies.tuning_study(samples, MEASUREMENTS, runs, settings).toPandas()
     (best,) = trials[trials.is_best].itertuples()
-    assert trials.trial_id.tolist() == list(range(14))
+    assert trials.trial_id.tolist() == list(range(40))
     assert trials.pruned.any()
     assert not trials.pruned[:5].any()
     assert best.best_auc == trials.best_auc[~trials.pruned].max()
@@ -77,17 +77,29 @@ def test_study_prunes_records_and_never_looks_at_test_rows(spark, samples, tmp_p
     children = [runs.get(row.run_id) for row in runs.table().where(F.col("source_run_id") == study.run_id).collect()]
     curves = {child.tags["trial_id"]: read_json(child.path("curve.json"))["valid_auc"] for child in children}
     assert [max(curves[trial_id]) for trial_id in trials.trial_id] == trials.best_auc.tolist()
+    assert [np.argmax(curves[trial_id]) for trial_id in trials.trial_id] == trials.best_iteration.tolist()
+    assert {len(curves[trial_id]) for trial_id in trials.trial_id[~trials.pruned]} == {400}
+    assert min(len(curves[trial_id]) for trial_id in trials.trial_id[trials.pruned]) >= 11
     assert len(BoostedTrees.load(spark, study.model_uri).trees) == best.best_iteration + 1
 
     split = stratified_split(samples, "sample_id", "y")
     blanked = {name: F.when(F.col("subset") == "test", 0.0).otherwise(F.col(name)) for name in MEASUREMENTS}
-    hurried = studies.StudySettings(n_trials=14, n_trees=13, time_limit_s=0)
+    hurried = studies.StudySettings(time_limit_s=0)
     blind = split.withColumns(blanked).select(samples.columns)
     again = studies.tuning_study(blind, MEASUREMENTS, RunStore(spark, f"{tmp_path}/blind"), hurried).toPandas()
     assert again.best_auc.tolist() == pytest.approx(trials.best_auc[:5].tolist())
     assert again.test_auc.max() == 0.5
 
 
+def test_six_trials_are_scored_on_three_folds(spark, data_dir):
+    folds = queries.cross_validated_search(spark, data_dir).toPandas()
+    assert folds.groupby("trial_id").fold_id.apply(list).tolist() == [[0, 1, 2]] * 6
+    assert (folds.last_auc <= folds.best_auc).all()
+    assert folds.best_iteration.between(0, 59).all()
+    assert folds.score[folds.is_best].tolist() == [folds.score.max()] * 3
+    assert folds.score.max() > 0.8
+
+
 def test_search_retries_folds_and_records_each_trial_once(samples, tmp_path, monkeypatch):
     settings, boost, sizes = SearchSettings(n_trials=3, n_trees=2, folds=2, at_once=2), BinnedRows.boost, []
 
