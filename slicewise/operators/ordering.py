@@ -2,7 +2,7 @@
 
 A window partitioned by a key sorts each key's rows in one task. Here a group is cut into consecutive
 blocks instead. Rows are handled block by block, and only one summary row per block meets the other
-blocks of its group. An input that is checked to be small takes a plain window.
+blocks of its group.
 """
 
 from __future__ import annotations
@@ -15,11 +15,8 @@ from pyspark.sql import functions as F
 from slicewise.functions.columns import ColumnOrName
 from slicewise.functions.numbers import or_zero
 from slicewise.operators.joins import attach, broadcast_if_small, group_key
-from slicewise.operators.partitions import has_at_most
 from slicewise.sources.storage import checkpoint
 
-PLAIN_WINDOW_ROW_LIMIT = 100_000
-
 _GROUP, _BLOCK, _SERIAL = "_group", "_block", "_serial"
 
 
@@ -30,7 +27,8 @@ def _sorted_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOr
     range bounds come from a sample, so the result is checkpointed before it is read twice.
     """
     # A given number of blocks keeps Spark from merging those of identical rows, which look small compressed.
-    n_blocks = max(frame.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism)
+    spark = frame.sparkSession
+    n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     in_order = (
         frame.withColumn(_BLOCK, F.spark_partition_id())
         .repartitionByRange(n_blocks, *by, *order, _BLOCK)
@@ -58,15 +56,6 @@ def with_position(
     group_size: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``; ``group_size``, if given, names the group's row count."""
-
-    def named(position: Column, size: Column) -> dict[str, Column]:
-        return {name: position.cast("bigint")} | ({group_size: size} if group_size else {})
-
-    if by:
-        frame = checkpoint(frame)
-        if has_at_most(frame, PLAIN_WINDOW_ROW_LIMIT):
-            group = Window.partitionBy(*by)
-            return frame.withColumns(named(F.row_number().over(group.orderBy(*order)), F.count("*").over(group)))
     blocks = _sorted_blocks(frame, by, order)
     offsets = (
         blocks.groupBy(_GROUP, _BLOCK)
@@ -74,9 +63,10 @@ def with_position(
         .withColumns(_window_totals(["_rows"], [_GROUP], [_BLOCK]))
         .select(_GROUP, _BLOCK, (F.col("_rows_before") - F.col("_first") + 1).alias("_shift"), "_rows_total")
     )
+    size = {group_size: F.col("_rows_total")} if group_size else {}
     return (
         blocks.join(broadcast_if_small(offsets), [_GROUP, _BLOCK])
-        .withColumns(named(F.col(_SERIAL) + F.col("_shift"), F.col("_rows_total")))
+        .withColumns({name: F.col(_SERIAL) + F.col("_shift"), **size})
         .drop(_GROUP, _BLOCK, _SERIAL, "_shift", "_rows_total")
     )
 
@@ -85,9 +75,6 @@ def with_running_totals(
     frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``, over all."""
-    frame = checkpoint(frame)
-    if by and has_at_most(frame, PLAIN_WINDOW_ROW_LIMIT):
-        return frame.withColumns(_window_totals(amounts, by, order))
     blocks = _sorted_blocks(frame, by, order)
     offsets = (
         blocks.groupBy(_GROUP, _BLOCK)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from slicewise.functions.numbers import quotient, share_rounded_down, share_rounded_up
 from slicewise.functions.randomness import random_key, random_share
 from slicewise.operators.joins import broadcast_if_small, group_key
-from slicewise.operators.ordering import with_position
+from slicewise.operators.ordering import with_position, with_running_totals
 
 # Lots are counted in 2**8 equal ranges to find out which of them can win.
 _LOT_RANGE_BITS = 8
+# With at least 2**6 ranges for each draw with replacement, few rows share a range with a drawn one.
+_RANGES_PER_DRAW_BITS = 6
 
 
 def is_held_out(key: str, share: float, seed: int = 0) -> Column:
@@ -133,13 +135,29 @@ def draw_with_replacement(
 ) -> DataFrame:
     """Draw a global batch per step, every row equally likely each time, and cut it into one part per worker.
 
-    Adds ``step_no``, ``rank_no`` and ``slot``. An empty frame gives no draws.
+    Adds ``step_no``, ``rank_no`` and ``slot``. An empty frame gives no draws. A draw is a place in the order of
+    the lots. Counting the lots per range shows which range it falls into, and only those ranges' rows are ranked.
     """
-    numbered = with_position(frame, [], [key], "_place")
-    draws = frame.sparkSession.range(steps * workers * batch_size).select(
-        quotient("id", workers * batch_size).cast("int").alias("step_no"),
-        (quotient("id", batch_size) % workers).cast("int").alias("rank_no"),
-        (F.col("id") % batch_size).cast("int").alias("slot"),
-        (F.pmod(random_key("id", seed=seed), F.lit(max(frame.count(), 1))) + 1).alias("_place"),
+    n_draws, n_rows = steps * workers * batch_size, max(frame.count(), 1)
+    range_bits = n_draws.bit_length() + _RANGES_PER_DRAW_BITS
+    lots = frame.withColumn("_lot", lot(key, (), seed)).withColumn("_range", F.shiftright("_lot", 64 - range_bits))
+    ranges = with_running_totals(lots.groupBy("_range").count(), [], ["_range"], ["count"])
+
+    # Draws meet ranges by equality on stretches of places, which are about as long as a range.
+    first, place, stretch = F.col("count_before"), F.col("_place"), (n_rows >> range_bits) + 1
+    last = first + F.col("count") - 1
+    covered = ranges.withColumn("_stretch", F.explode(F.sequence(quotient(first, stretch), quotient(last, stretch))))
+    draws = broadcast_if_small(
+        frame.sparkSession.range(n_draws)
+        .withColumn("_place", F.pmod(random_key("id", seed=seed), F.lit(n_rows)))
+        .join(covered, (quotient(place, stretch) == F.col("_stretch")) & place.between(first, last))
+        .select(
+            quotient("id", workers * batch_size).cast("int").alias("step_no"),
+            (quotient("id", batch_size) % workers).cast("int").alias("rank_no"),
+            (F.col("id") % batch_size).cast("int").alias("slot"),
+            "_range",
+            (place - first + 1).alias("_place"),
+        )
     )
-    return draws.join(numbered, "_place").drop("_place")
+    ranked = with_position(lots.join(draws, "_range", "left_semi"), ["_range"], ["_lot", key], "_place")
+    return draws.join(ranked, ["_range", "_place"]).drop("_range", "_place", "_lot")

@@ -74,9 +74,9 @@ def _steps(curves: DataFrame) -> DataFrame:
     return steps.where(F.col("step") >= WARMUP_STEPS)
 
 
-def _middle_values(completed: DataFrame, reach: int) -> DataFrame:
+def _middle_values(values: DataFrame, reach: int) -> DataFrame:
     """Trim each step's values equally at both ends, leaving all that ``reach`` more values could make a median."""
-    ranked = with_position(_steps(completed), [*_SERIES, "step"], ["value"], "rank", "n")
+    ranked = with_position(values, [*_SERIES, "step"], ["value"], "rank", "n")
     return ranked.where(F.abs(2 * F.col("rank") - F.col("n") - 1) <= reach + 1).drop("rank", "n")
 
 
@@ -84,22 +84,33 @@ def median_stopping(curves: DataFrame, wave_size: int = WAVE_SIZE) -> DataFrame:
     """Replay median pruning within each study and fold: which curves would have stopped, where, saving what.
 
     Each verdict depends on all earlier ones, so trials are judged in order, in waves of bounded size. Of the
-    earlier waves, a task needs only the values near each step's median, which Spark finds for it.
+    earlier waves, a task needs only the values near each step's median, which Spark finds for it. The waves are
+    halved again and again, and each half gets just the values that can matter to it, so the work stays near linear.
     """
     spark, folder = curves.sparkSession, storage.new_workspace(curves.sparkSession, "median-stopping")
     counted = _last_attempts(_usable(curves).select(*FOLD, "curve_id", "valid_auc"))
     numbered = with_position(counted, _SERIES, ["trial_id"])
-    numbered = storage.checkpoint(numbered.withColumn("wave", quotient(F.col("position") - 1, wave_size)))
-    judged, paths = None, []
-    for number in range(numbered.agg(or_zero(F.max("wave"))).first()[0] + 1):
-        wave = numbered.where(F.col("wave") == number)
-        if judged is None:
-            earlier = _steps(curves.limit(0))
+    numbered = numbered.withColumn("wave", quotient(F.col("position") - 1, wave_size))
+    numbered.write.partitionBy("wave").parquet(f"{folder}/waves")
+    waiting = spark.read.schema(numbered.schema).parquet(f"{folder}/waves")
+
+    def verdicts(waves: range) -> DataFrame:
+        return spark.read.schema(_VERDICTS).parquet(*(f"{folder}/{wave}" for wave in waves))
+
+    def judge(waves: range, earlier: DataFrame) -> None:
+        first = waiting.where(F.col("wave") == waves.start)
+        if waves.start:
+            earlier = storage.stored(_middle_values(earlier.join(first, _SERIES, "semi"), len(waves) * wave_size))
+        if len(waves) == 1:
+            together = first.groupBy(_SERIES).cogroup(earlier.groupBy(_SERIES))
+            storage.write_table(together.applyInArrow(_judge_wave, _VERDICTS), f"{folder}/{waves.start}")
         else:
-            earlier = _middle_values(judged.where(F.col("pruned_at").isNull()).join(wave, _SERIES, "semi"), wave_size)
-        verdicts = wave.groupBy(_SERIES).cogroup(earlier.groupBy(_SERIES)).applyInArrow(_judge_wave, _VERDICTS)
-        paths.append(f"{folder}/{number}")
-        storage.write_table(verdicts, paths[-1])
-        judged = spark.read.schema(_VERDICTS).parquet(*paths)
+            before, after = waves[: len(waves) // 2], waves[len(waves) // 2 :]
+            judge(before, earlier)
+            judge(after, earlier.unionByName(_steps(verdicts(before).where(F.col("pruned_at").isNull()))))
+
+    all_waves = range(waiting.agg(or_zero(F.max("wave"))).first()[0] + 1)
+    judge(all_waves, _steps(curves.limit(0)))
+    judged = verdicts(all_waves)
     saved = or_zero(F.size("valid_auc") - 1 - F.col("pruned_at")).alias("steps_saved")
     return judged.select(*FOLD, F.col("pruned_at").isNotNull().alias("pruned"), "pruned_at", saved)

@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from slicewise.operators import ordering
 from slicewise.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -48,10 +47,3 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def any_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two data folders in turn."""
     return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(params=["plain window", "blocks"])
-def either_ordering(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Run a test once as for small inputs, and once as if every input were too large for a plain window."""
-    if request.param == "blocks":
-        monkeypatch.setattr(ordering, "PLAIN_WINDOW_ROW_LIMIT", 0)

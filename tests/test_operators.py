@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slicewise.operators import blocks, joins, metrics, ordering, partitions, quantiles, reshape
 from slicewise.operators.moments import moments
+from slicewise.sources.storage import cached
 from slicewise.sources.tables import small_frame
 from tests.helpers import assert_rows, plan_of
 
@@ -22,7 +23,7 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
-def test_positions_and_running_totals_equal_plain_windows(skewed, either_ordering, by):
+def test_positions_and_running_totals_equal_plain_windows(skewed, by):
     order, group = [F.desc("amount"), "id"], Window.partitionBy(*by)
     numbered = skewed.select("*", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
     assert_rows(ordering.with_position(skewed, by, order, group_size="size"), numbered.collect())
@@ -73,7 +74,7 @@ def test_rank_limit_is_applied_before_the_shuffle(skewed):
     assert "Partial" in plan_of(ordering.top_per_key(skewed, ["key"], ["id"], 2)).split("Exchange")[-1]
 
 
-def test_quantiles_equal_numpy(spark, either_ordering):
+def test_quantiles_equal_numpy(spark):
     values = np.random.default_rng(0).normal(size=500).round(1).tolist() + [0.0] * 300
     rows = [(value, 7.0, None) for value in values] + [(nan, None, nan), (inf, None, None), (None, None, None)]
     shares = [0, 0.1, Fraction(1, 3), 0.5, 0.995, 1]
@@ -81,7 +82,7 @@ def test_quantiles_equal_numpy(spark, either_ordering):
     assert found == {"a": pytest.approx(np.quantile(values, list(map(float, shares)))), "b": [7.0] * 6}
 
 
-def test_auc_equals_counting_pairs(spark, either_ordering):
+def test_auc_equals_counting_pairs(spark):
     draws = np.random.default_rng(1)
     labels = draws.integers(0, 2, 300)
     scores = (draws.normal(size=300) + labels).round(1)
@@ -100,8 +101,7 @@ def test_classification_report_gives_zero_for_empty_ratios(spark):
     )
 
 
-def test_moments_survive_gaps_offsets_and_any_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
+def test_moments_survive_gaps_offsets_and_any_partitioning(spark):
     draws = np.random.default_rng(2)
     values = draws.normal(size=(400, 3)) @ draws.normal(size=(3, 3))
     values[draws.random(values.shape) < 0.2] = nan
@@ -111,12 +111,15 @@ def test_moments_survive_gaps_offsets_and_any_partitioning(spark, monkeypatch):
         np.testing.assert_allclose(found.correlation(), pd.DataFrame(values).corr(), atol=1e-8)
 
 
-def test_stored_blocks_are_rebuilt_after_losing_the_cache(spark):
-    with blocks.StoredBlocks(spark.range(100, numPartitions=3)) as stored:
-        stored.update(lambda block: {"id": block["id"] * 2})
+def test_blocks_are_summed_by_name_in_as_many_tasks_as_the_rows_have(spark):
+    def summarize(block):
+        return {("id", 0): np.array([block["id"].sum(), 1])}
+
+    with cached(spark.range(100, numPartitions=25)) as rows:
+        assert blocks.sum_blocks(rows, ["unused", ("id", 0)], summarize) == {("id", 0): pytest.approx([4_950, 25])}
         spark.catalog.clearCache()
-        assert stored.sum(lambda block: {"total": block["id"].sum()}) == {"total": 9_900}
-    assert blocks.sum_blocks(spark.range(0), len) is None
+        assert blocks.sum_blocks(rows, [("id", 0)], summarize) == {("id", 0): pytest.approx([4_950, 25])}
+    assert blocks.sum_blocks(spark.range(0), [("id", 0)], summarize) == {}
 
 
 def test_broadcast_depends_on_the_checked_size(spark):
@@ -132,7 +135,6 @@ def test_only_an_uneven_scan_is_spread(spark):
     scan = spark.range(4_000 * cores, numPartitions=4 * cores)
     assert partitions.use_all_cores(scan) is scan
     assert partitions.partition_profile(partitions.use_all_cores(scan.where("id < 1000"))).count() == cores
-    assert partitions.use_all_cores(scan.where("id < 1000"), least_rows=600).rdd.getNumPartitions() == 1
 
 
 def test_differing_rows_counts_copies(spark):

@@ -31,7 +31,7 @@ def test_draws_depend_on_the_seed_and_not_on_the_layout(rows, draw):
     assert set(draw(rows, 1).collect()) != set(first)
 
 
-def test_picks_are_the_smallest_lots_of_each_group(rows, either_ordering):
+def test_picks_are_the_smallest_lots_of_each_group(rows):
     lots = rows.select("label", sampling.lot("key", ["label"], 0), "key").collect()
     expected = []
     for label, n_rows in Counter(row.label for row in lots).items():
@@ -40,7 +40,7 @@ def test_picks_are_the_smallest_lots_of_each_group(rows, either_ordering):
     assert_rows(sampling.pick_exactly(rows, "key", sampling.at_least_one(0.1), ["label"]), expected)
 
 
-def test_flags_have_exact_and_independent_shares(rows, either_ordering):
+def test_flags_have_exact_and_independent_shares(rows):
     flagged = sampling.flag_exact_shares(rows, "key", {"a": 0.5, "b": 0.5, "c": 0.0001}).toPandas()
     assert (len(flagged), *flagged[["a", "b", "c"]].sum()) == (1_000, 500, 500, 1)
     assert 200 < (flagged.a & flagged.b).sum() < 300
@@ -55,7 +55,7 @@ def test_every_month_gives_a_hundredth_of_its_trips(spark, any_dir):
         assert sorted(picked[picked.file_month == month].pick_no) == list(range(1, max(1, n_rows // 100) + 1))
 
 
-def test_split_keeps_the_balance_of_every_class(spark, any_dir, either_ordering):
+def test_split_keeps_the_balance_of_every_class(spark, any_dir):
     split = queries.stratified_split_folds(spark, any_dir).toPandas()
     assert split.sample_id.nunique() == len(split) == len(stored_table(any_dir, "lab_samples")["y"].drop_null())
     assert (split.fold_id.isna() == (split.subset == "test")).all()
@@ -67,7 +67,7 @@ def test_split_keeps_the_balance_of_every_class(spark, any_dir, either_ordering)
         assert folds.max() - folds.min() <= 1
 
 
-def test_replicas_get_equal_full_batches_in_a_new_order_each_epoch(spark, awkward_dir, either_ordering):
+def test_replicas_get_equal_full_batches_in_a_new_order_each_epoch(spark, awkward_dir):
     dealt = queries.shard_to_replicas(spark, awkward_dir).toPandas().sort_values(["rank_no", "batch_no", "slot"])
     assert dealt.groupby(["epoch_no", "rank_no", "batch_no"]).slot.apply(list).tolist() == [list(range(64))] * 8
     first, second = (epoch.sample_id.tolist() for _, epoch in dealt.groupby("epoch_no"))
