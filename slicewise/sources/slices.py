@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import posixpath
 import re
+import zlib
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from slicewise.operators.reshape import stack
 from slicewise.sources import storage
+from slicewise.sources.numbering import with_file_order
 from slicewise.sources.schemas import DROPOFF, MONTH, PICKUP, TRIP_ID, TRIP_TYPES
 from slicewise.sources.tables import lower_case_names, read_csv, read_table, table_path
 
@@ -25,15 +27,22 @@ SLICE_TYPES = {TRIP_ID: "bigint", **TRIP_TYPES}
 # The month of the trip table that models learn from and that other months are compared with.
 REFERENCE_MONTH = "2020-01"
 
+# A generated id has the record's place in its slice in the lower bits, below a hash of the slice's name.
+_PLACE_BITS = 36
+
 
 @dataclass(frozen=True)
 class Slice:
-    """One month of trips. ``rows`` has the delivered columns plus ``trip_id`` and ``file_month``."""
+    """One month of trips. ``rows`` has the delivered columns plus ``trip_id`` and ``file_month``.
+
+    A slice that is a month of a loaded table knows that ``table``, so that several of them can share a scan.
+    """
 
     name: str
     month: str
     path: str
     rows: DataFrame
+    table: DataFrame | None = None
 
     @property
     def file_format(self) -> str:
@@ -57,40 +66,57 @@ def _name_and_format(path: str) -> tuple[str, str]:
     return name, suffix.lower()
 
 
-def read_slice(spark: SparkSession, path: str) -> Slice:
-    """Read ``<anything>_<month>.parquet`` or ``.csv``; unreadable datetimes become null.
+def scan_slice(spark: SparkSession, path: str, **csv_options: bool) -> Slice:
+    """Open ``<anything>_<month>.parquet`` or ``.csv`` with just its delivered columns; unreadable datetimes are null.
 
     Absent columns stay absent and Parquet keeps its stored types, so that integrity checks see the slice
-    as it was delivered. Records without a ``trip_id`` are numbered by their place in the files.
+    as it was delivered.
     """
     name, file_format = _name_and_format(path)
     if not storage.exists(spark, path):
         raise FileNotFoundError(path)
-    rows = read_csv(spark, path, SLICE_TYPES) if file_format == "csv" else lower_case_names(spark.read.parquet(path))
+    is_csv = file_format == "csv"
+    rows = read_csv(spark, path, SLICE_TYPES, **csv_options) if is_csv else lower_case_names(spark.read.parquet(path))
     rows = rows.withColumns(
         {column: F.col(column).try_cast("timestamp_ntz") for column in (PICKUP, DROPOFF) if column in rows.columns}
     )
+    return Slice(name, re.sub(r"^.*_", "", name), path, rows)
+
+
+def _first_id(slice_name: str) -> int:
+    return zlib.crc32(slice_name.encode()) % (1 << 63 - _PLACE_BITS) << _PLACE_BITS
+
+
+def read_slice(spark: SparkSession, path: str, **csv_options: bool) -> Slice:
+    """Open a slice as :func:`scan_slice` does, and add ``file_month`` and, if it has none, ``trip_id``.
+
+    A generated id follows from the slice's name and the record's place in it, and from nothing else.
+    """
+    piece = scan_slice(spark, path, **csv_options)
+    rows = piece.rows
     if TRIP_ID not in rows.columns:
-        rows = rows.withColumn(TRIP_ID, F.monotonically_increasing_id())
-    month = re.sub(r"^.*_", "", name)
-    return Slice(name, month, path, rows.withColumn(MONTH, F.lit(month)))
+        rows, _ = with_file_order(rows, TRIP_ID, piece.file_format)
+        rows = rows.withColumn(TRIP_ID, F.col(TRIP_ID) + _first_id(piece.name))
+    return replace(piece, rows=rows.withColumn(MONTH, F.lit(piece.month)))
 
 
-def read_slices(spark: SparkSession, paths: Sequence[str]) -> tuple[list[Slice], list[str]]:
-    """Return the slices that exist and the paths of those that do not; fail if none is left."""
+def read_slices(spark: SparkSession, paths: Sequence[str], **csv_options: bool) -> tuple[list[Slice], list[str]]:
+    """Return the slices that exist and the paths of those that do not; fail if none is left or two would share ids."""
     found, missing = [], []
     for path in paths:
         try:
-            found.append(read_slice(spark, path))
+            found.append(read_slice(spark, path, **csv_options))
         except FileNotFoundError:
             log.warning("Skipping the missing slice %s", path)
             missing.append(path)
     if not found:
         raise FileNotFoundError(f"None of these slices exists: {', '.join(paths)}")
+    if len({_first_id(piece.name) for piece in found}) < len(found):
+        raise ValueError(f"Two of these slices cannot be told apart by name; rename one: {', '.join(paths)}")
     return found, missing
 
 
-def combine_slices(slices: Iterable[Slice]) -> DataFrame:
+def combine_slices(slices: Sequence[Slice]) -> DataFrame:
     """Stack slices by column name under the declared types; a column that a slice lacks is null there."""
 
     def conformed(rows: DataFrame) -> DataFrame:
@@ -100,7 +126,10 @@ def combine_slices(slices: Iterable[Slice]) -> DataFrame:
             {name: (F.col(name) if name in stored else F.lit(None)).try_cast(kind) for name, kind in differing.items()}
         )
 
-    return stack(conformed(piece.rows) for piece in slices)
+    scans = [piece.rows for piece in slices if piece.table is None]
+    for table in dict.fromkeys(piece.table for piece in slices if piece.table is not None):
+        scans.append(table.where(F.col(MONTH).isin([piece.month for piece in slices if piece.table is table])))
+    return stack(map(conformed, scans))
 
 
 def table_slices(spark: SparkSession, data_dir: str, months: Iterable[str] | None = None) -> list[Slice]:
@@ -109,7 +138,15 @@ def table_slices(spark: SparkSession, data_dir: str, months: Iterable[str] | Non
     if months is None:
         months = sorted(row[MONTH] for row in trips.select(MONTH).distinct().collect())
     path = table_path(data_dir, "taxi_trips")
-    return [Slice(f"trips_{month}", month, path, trips.where(F.col(MONTH) == month)) for month in months]
+    return [Slice(f"trips_{month}", month, path, trips.where(F.col(MONTH) == month), trips) for month in months]
+
+
+def reference_and_later_slices(spark: SparkSession, data_dir: str) -> tuple[Slice, list[Slice]]:
+    """View the loaded trip table as the reference slice and the slices after it; fail if it has no reference."""
+    slices = [piece for piece in table_slices(spark, data_dir) if piece.month >= REFERENCE_MONTH]
+    if not slices or slices[0].month != REFERENCE_MONTH:
+        raise ValueError(f"There are no trips of the reference month {REFERENCE_MONTH}.")
+    return slices[0], slices[1:]
 
 
 def reference_and_others(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

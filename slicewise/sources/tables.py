@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MALFORMED = "malformed_record"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Locate a table, which may be one Parquet file or a folder of them."""
@@ -27,16 +29,24 @@ def lower_case_names(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(name.lower() for name in frame.columns))
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], multi_line: bool = False, keep_malformed: bool = False
+) -> DataFrame:
     """Read CSV with a header, giving declared columns their type by name, in whatever order they come.
 
     An unreadable value becomes null and an undeclared column stays text. An empty field is null, while a
-    quoted empty text stays empty: naming a null marker that never occurs keeps the two apart. A file is
-    split among tasks unless a line ends inside quotes.
+    quoted empty text stays empty: naming a null marker that never occurs keeps the two apart.
+
+    Every line is one row, so files are split among tasks and a stray quote spoils only its own line. With
+    ``keep_malformed``, a line with the wrong number of fields also keeps its text in :data:`MALFORMED`. Values
+    that span lines need ``multi_line``. A stray quote could then swallow rows, so a malformed record is an error.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    multi_line = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    texts = lower_case_names(spark.read.csv(path, header=True, escape='"', nullValue="\0", multiLine=multi_line))
+    options = {"header": True, "escape": '"', "nullValue": "\0", "multiLine": multi_line}
+    texts = spark.read.csv(path, mode="FAILFAST" if multi_line else "PERMISSIVE", **options)
+    if keep_malformed and not multi_line:
+        schema = StructType(list(texts.schema)).add(MALFORMED, "string")
+        texts = spark.read.csv(path, schema, columnNameOfCorruptRecord=MALFORMED, **options)
+    texts = lower_case_names(texts)
     return texts.withColumns({name: F.col(name).try_cast(types[name]) for name in texts.columns if name in types})
 
 
