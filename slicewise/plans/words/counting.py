@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import quotient
 from slicewise.functions.text import alphabet_bucket, has_words, words
+from slicewise.operators.joins import differing_rows
 from slicewise.operators.ordering import top_overall, top_per_key, with_position
 from slicewise.operators.partitions import use_all_cores
-from slicewise.session import concurrently
 from slicewise.sources import storage
 from slicewise.sources.text_files import read_lines
 
@@ -82,33 +82,30 @@ def chunk_statistics(documents: DataFrame, chunk_size: int = 3, how_many: int =
     )
 
 
-def _fingerprint(counts: DataFrame) -> tuple[int, int]:
-    """The number of words and the sum of their hashes, which a lost, doubled or misplaced word changes."""
-    hashed = F.hash("word").cast("decimal(10)") * F.col("occurrences")
-    return tuple(counts.agg(F.sum("occurrences"), F.sum(hashed)).first())
-
-
 def count_text_files(
     spark: SparkSession, paths: Sequence[str], output: str, repeat: int = 1, how_many: int = TOP_WORDS
 ) -> DataFrame:
     """Count the words of text files, taken ``repeat`` times; write the counts and a JSON summary to ``output``.
 
-    The summary lists the top words, and says whether the merged counts agree with a direct tally of the
-    words, which groups nothing.
+    The summary lists the top words. It also says whether every stored count agrees with a direct count of that
+    word in the files, and names the first words for which it does not.
     """
     if repeat < 1:
         raise ValueError("The repeat count must be at least 1.")
     storage.claim_folder(spark, output, {"paths": list(paths), "repeat": repeat, "how_many": how_many})
-    lines = read_lines(spark, paths).select("text", F.explode(F.sequence(F.lit(1), F.lit(repeat))))
-    counts, direct = concurrently(
-        spark,
-        lambda: storage.write_and_read(word_counts(lines), f"{output}/counts"),
-        lambda: _fingerprint(_each_word(lines).withColumn("occurrences", F.lit(1))),
-    )
+    lines = read_lines(spark, paths)
+    repeated = lines.select("text", F.explode(F.sequence(F.lit(1), F.lit(repeat))))
+    counts = storage.write_and_read(word_counts(repeated), f"{output}/counts")
 
     def summary() -> dict:
-        top = [(row.word, row.occurrences) for row in most_frequent(counts, how_many).collect()]
-        return {"total_words": direct[0], "top_words": top, "matches_direct_count": _fingerprint(counts) == direct}
+        direct = _each_word(lines).groupBy("word").agg((F.count("*") * repeat).alias("occurrences"))
+        wrong = differing_rows(counts, direct).select("word").distinct().orderBy("word").limit(how_many).collect()
+        return {
+            "total_words": counts.agg(F.sum("occurrences")).first()[0],
+            "top_words": [(row.word, row.occurrences) for row in most_frequent(counts, how_many).collect()],
+            "matches_direct_count": not wrong,
+            "wrong_words": [row.word for row in wrong],
+        }
 
     storage.remembered(spark, f"{output}/summary.json", summary)
     return counts

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from slicewise.plans.words import counting, queries, sql
-from slicewise.sources.tables import read_table
+from slicewise.sources.tables import read_table, small_frame
 from tests.helpers import assert_matches_sql, assert_rows, for_each_report, read_json
 
 
@@ -34,14 +34,21 @@ def test_text_files_are_counted_checked_and_summarized(spark, tmp_path):
 
 
 def test_the_check_notices_wrong_counts(spark, tmp_path, monkeypatch):
-    (tmp_path / "a.txt").write_text("a a b")
+    (tmp_path / "a.txt").write_text("a a b c")
     right_counts = counting.word_counts
     monkeypatch.setattr(counting, "word_counts", lambda lines: right_counts(lines).replace({"a": "b", "b": "a"}))
     counting.count_text_files(spark, [f"{tmp_path}/a.txt"], f"{tmp_path}/out")
     assert read_json(tmp_path / "out/summary.json")["matches_direct_count"] is False
+    assert read_json(tmp_path / "out/summary.json")["wrong_words"] == ["a", "b"]
 
 
 def test_blank_files_are_refused(spark, tmp_path):
     (tmp_path / "a.txt").write_text(" \n\t\n")
     with pytest.raises(ValueError, match="no text"):
         counting.count_text_files(spark, [f"{tmp_path}/a.txt"], f"{tmp_path}/out")
+
+
+def test_chunks_by_hand(spark):
+    texts = {9: "z", 2: "b a", 3: " ", 4: None, 5: "a c b", 7: "d d d"}
+    chunks = counting.chunk_statistics(small_frame(spark, texts.items(), "doc_id bigint, text string"))
+    assert_rows(chunks, [(0, 2, 3, 8, ["d", "b", "a"]), (1, 9, 1, 1, ["z"])])
