@@ -11,8 +11,14 @@ _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "
 
 
 def is_json(text: ColumnOrName) -> Column:
-    """True if a text is one JSON value and nothing else, which is when it can stand as a list's element."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+    """True if a text is one value of standard JSON and nothing else.
+
+    Spark's parser stops after the first value. So the text is put in a list before a seal, which must then be the
+    list's second and last element. The seal is the text's own hash, which the text cannot hold.
+    """
+    seal = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STANDARD_JSON_ONLY)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
 
 def parse_document(text: ColumnOrName, fields: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.operators.partitions import use_all_cores
-from slicewise.plans.profiling import throughput, traces
+from slicewise.plans.profiling import bottlenecks, throughput, traces
 from slicewise.sources.storage import new_workspace, write_and_read, write_table
 from slicewise.sources.tables import read_table
 
@@ -70,3 +70,12 @@ def trace_stage_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_memory_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute memory allocations to the phase in which they happened."""
     return traces.memory_by_phase(use_all_cores(_files(spark, data_dir)))
+
+
+def training_bottleneck_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each traced job's bottleneck and slowest rank, and write a summary and a list of the unreadable traces."""
+    files, folder = _files(spark, data_dir), new_workspace(spark, "bottlenecks")
+    write_table(traces.unreadable_traces(files), f"{folder}/unreadable_traces", "json")
+    diagnoses = write_and_read(bottlenecks.diagnose(use_all_cores(files)), f"{folder}/diagnoses")
+    write_table(bottlenecks.summaries(diagnoses), f"{folder}/summaries", "json")
+    return diagnoses

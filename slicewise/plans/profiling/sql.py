@@ -4,7 +4,7 @@ _LOGS = r"""
 WITH logs AS (SELECT * FROM profiler_files WHERE ends_with(file_name, '_stdout.log')),
 lines AS (
     SELECT file_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
-    FROM (SELECT file_id, regexp_split_to_array(content, '\r?\n') AS parts FROM logs)
+    FROM (SELECT file_id, regexp_split_to_array(content, '\r?\n')[:-2] AS parts FROM logs)
 ),
 settings AS (
     SELECT file_id,

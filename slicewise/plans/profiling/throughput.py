@@ -15,8 +15,9 @@ SETTINGS = {"world_size": "int", "model": "string", "batch_size": "int", "num_wo
 
 _FILE = ("file_id", "sweep_id", "job_id", "written_at")
 
-# What counts in a log is indented by two spaces; warnings at the margin can look the same.
-_LINE = r"(?md)^  {}\r?$"
+# What counts in a log is indented by two spaces; warnings at the margin can look the same. A last line
+# without its line end was cut off.
+_LINE = r"(?md)^  {}\r?\n"
 _SUMMARY = (
     r"\Arank [0-9]+: profiled_steps=([0-9]+), profiled_images=([0-9]+), "
     rf"avg_profiled_step_time=({DECIMAL_PATTERN})s, loss=({DECIMAL_PATTERN}|nan|-?inf)\z"

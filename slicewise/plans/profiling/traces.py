@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
@@ -60,7 +61,8 @@ def timed_events(files: DataFrame) -> DataFrame:
     )
 
 
-def _time_where(condition: Column) -> Column:
+def time_where(condition: Column) -> Column:
+    """Aggregate: the total duration of the spans that meet a condition."""
     return or_zero(F.sum(F.when(condition, F.col("duration_us"))))
 
 
@@ -76,6 +78,18 @@ def span_shares(files: DataFrame) -> DataFrame:
     )
 
 
+def rank_totals(files: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Aggregate the spans of each job and rank's last readable upload to ``totals``."""
+    per_trace = (
+        traces(files)
+        .where(is_json("content"))
+        .select("file_id", "job_id", "rank_no", F.inline_outer(_timed(_entries(), "user_annotation")))
+        .groupBy("file_id", "job_id", "rank_no")
+        .agg(*(total.alias(label) for label, total in totals.items()))
+    )
+    return first_per_key(per_trace, ["job_id", "rank_no"], [F.desc("file_id")])
+
+
 def stage_balance(files: DataFrame) -> DataFrame:
     """Compare the time per step of a two-stage job's stages, and give its shares of communication.
 
@@ -84,25 +98,18 @@ def stage_balance(files: DataFrame) -> DataFrame:
     name, even = F.col("event_name"), F.col("rank_no") % 2 == 0
     totals = {
         "staged_spans": F.count_if(name.isin("stage0_forward", "stage1_forward")),
-        "stage0_time": _time_where(even & (name == "stage0_forward")),
+        "stage0_time": time_where(even & (name == "stage0_forward")),
         "stage0_steps": F.count_if(even & (name == STEP_SPAN)),
-        "stage1_time": _time_where(~even & name.isin("stage1_forward", "loss_calculation")),
+        "stage1_time": time_where(~even & name.isin("stage1_forward", "loss_calculation")),
         "stage1_steps": F.count_if(~even & (name == STEP_SPAN)),
-        "step_time": _time_where(name == STEP_SPAN),
-        "transfer": _time_where(name.startswith("send_") | name.startswith("recv_")),
-        "gather": _time_where(name == "gather_embeddings"),
-        "sync": _time_where(name.startswith("grad_sync")),
+        "step_time": time_where(name == STEP_SPAN),
+        "transfer": time_where(name.startswith("send_") | name.startswith("recv_")),
+        "gather": time_where(name == "gather_embeddings"),
+        "sync": time_where(name.startswith("grad_sync")),
     }
-    per_trace = (
-        traces(files)
-        .where(is_json("content"))
-        .select("file_id", "job_id", "rank_no", F.inline_outer(_timed(_entries(), "user_annotation")))
-        .groupBy("file_id", "job_id", "rank_no")
-        .agg(*(total.alias(label) for label, total in totals.items()))
-    )
     stage0, stage1 = F.try_divide("stage0_time", "stage0_steps"), F.try_divide("stage1_time", "stage1_steps")
     return (
-        first_per_key(per_trace, ["job_id", "rank_no"], [F.desc("file_id")])
+        rank_totals(files, totals)
         .groupBy("job_id")
         .agg(*(F.sum(label).alias(label) for label in totals))
         .where(F.col("staged_spans") > 0)

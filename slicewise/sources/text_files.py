@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.functions.text import has_words
+from slicewise.sources.tables import small_frame
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -22,12 +23,17 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     """Read every file below ``folder`` whose name matches the glob ``pattern`` as one row.
 
     Columns: ``file_path``, ``file_name``, ``written_at`` and ``content``. Spark does not scan files of
-    zero bytes, so those give no row.
+    zero bytes, so those are taken from its listing, and have no time.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    files = spark.read.text(folder, wholetext=True, **options).select(
         "_metadata.file_path",
         "_metadata.file_name",
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
         F.col("value").alias("content"),
     )
+    listed = small_frame(spark, [(path.replace(":///", ":/", 1),) for path in files.inputFiles()], "file_path string")
+    scanned = spark.read.load(folder, "binaryFile", **options).select("_metadata.file_path")
+    empty = listed.join(scanned, "file_path", "left_anti")
+    blank = {"file_name": F.substring_index("file_path", "/", -1), "content": F.lit("")}
+    return files.unionByName(empty.withColumns(blank), allowMissingColumns=True)

@@ -2,8 +2,11 @@
 
 import json
 
-from slicewise.plans.profiling import queries, sql, throughput, traces
+import pytest
+
+from slicewise.plans.profiling import bottlenecks, queries, sql, throughput, traces
 from slicewise.plans.profiling.files import read_profiler_files
+from slicewise.sources.tables import small_frame
 from tests.helpers import assert_matches_sql, assert_rows, for_each_report, plan_of
 
 
@@ -31,21 +34,90 @@ def test_a_folder_of_files_is_analysed_and_its_broken_files_are_named(spark, tmp
     files = {
         "good_stdout.log": "config\n  world_size=2\n" + summary.format(0, 0.1) + summary.format(1, 0.25),
         "crashed_stdout.log": "config\n  world_size=2\n" + summary.format(0, 0.1)[:40],
+        "cut in the loss_stdout.log": summary.format(0, 0.1).replace("nan\r\n", "6."),
+        "empty_stdout.log": "",
         "good_rank0.json": trace,
         "good_rank1.json": trace[:-1],
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
     found = read_profiler_files(spark, str(tmp_path))
-    assert found.select("job_id").distinct().count() == 2
-    assert_rows(throughput.log_throughput(found).select("n_ranks", "images_per_second"), [(2, 400.0), (0, None)])
+    assert found.select("job_id").distinct().count() == 4
+    rates = throughput.log_throughput(found)
+    assert_rows(rates.select("n_ranks", "images_per_second"), [(2, 400.0), *[(0, None)] * 3])
     silent = throughput.logs_without_summary(found, throughput.rank_summaries(found))
-    assert_rows(silent.select("file_name"), [("crashed_stdout.log",)])
+    assert sorted(row.file_name[:3] for row in silent.collect()) == ["cra", "cut", "emp"]
     assert_rows(traces.unreadable_traces(found).select("file_name"), [("good_rank1.json",)])
     assert_rows(traces.span_shares(found).drop("file_id"), [("train_step", 0, 1, 9, 1.0)])
 
 
 def test_overlap_parses_each_trace_once_and_shuffles_nothing(spark, data_dir):
     plan = plan_of(traces.gpu_overlap(spark.read.parquet(f"{data_dir}/profiler_files.parquet")))
-    assert plan.count("from_json") == 1
+    validations, parses = plan.count("from_json(ArrayType"), plan.count("from_json(StructField")
+    assert (validations, parses) == (1, 1)
     assert "Exchange" not in plan
+
+
+def _event(name, duration, start=0, category="user_annotation"):
+    return {"ph": "X", "cat": category, "name": name, "ts": start, "dur": duration}
+
+
+def _trace(*events, **spans):
+    return json.dumps({"traceEvents": [*events, *(_event(*span) for span in spans.items())]})
+
+
+def _uploads(spark, *uploads):
+    """Traces as job, rank and content, in the order of their upload."""
+    rows = [(number, job, f"job_rank{rank}.json", content) for number, (job, rank, content) in enumerate(uploads)]
+    return small_frame(spark, rows, "file_id bigint, job_id bigint, file_name string, content string")
+
+
+# These ways of breaking a trace are made up for the test.
+@pytest.mark.parametrize(("old", "new"), [('"', "'"), ("train_", "train\n"), ("]}", "]},0] junk"), ("]}", "]},1")])
+def test_an_invalid_upload_is_reported_and_displaces_no_valid_one(spark, old, new):
+    even = _trace(train_step=100, stage0_forward=20, send_features=10)
+    odd = _trace(train_step=100, stage1_forward=30, loss_calculation=10, gather_embeddings=4, grad_sync_head=50)
+    files = _uploads(spark, (1, 0, even), (1, 1, odd), (1, 0, even.replace(old, new)))
+    assert_rows(traces.unreadable_traces(files).select("file_id"), [(2,)])
+    assert traces.timed_events(files).where("file_id = 2").count() == 0
+    assert_rows(traces.stage_balance(files), [(1, 20.0, 40.0, 2.0, 0.05, 0.02, 0.25)])
+
+
+def test_overlap_by_hand(spark):
+    kernels = [("mul", 30, 0), ("add", 20, 20), ("comm_all", 40, 30), ("mul", 10, 90), ("idle", 0, 500)]
+    files = _uploads(spark, (1, 0, _trace(*(_event(*kernel, "kernel") for kernel in kernels))))
+    assert_rows(traces.gpu_overlap(files), [(0, 100, 50, 40, 10, 0.5, 0.8, 0.25)])
+
+
+def test_memory_by_hand(spark):
+    changes = [(0, 5, 5), (10, 7, 12), (19, -2, 10), (20, -4, 6), (100, 1, 7)]
+    memory = ({"name": "[memory]", "ts": ts, "args": {"Bytes": n, "Total Allocated": held}} for ts, n, held in changes)
+    files = _uploads(spark, (1, 0, _trace(*memory, _event("forward", 10, start=10), train_step=100)))
+    expected = [(0, "train_step", 2, 5, 4, 6), (0, "forward", 2, 7, 2, 12), (0, "outside", 1, 1, 0, 7)]
+    assert_rows(traces.memory_by_phase(files), expected)
+
+
+def test_bottlenecks_by_hand(spark):
+    files = _uploads(
+        spark,
+        (1, 0, _trace(train_step=100, next_batch=2, forward=8, grad_sync=90)),
+        (1, 1, _trace(_event("train_step", 100), train_step=100, next_batch=140, backward=40, grad_sync=20)),
+        (1, 2, _trace(forward=999)),
+        (2, 0, _trace(train_step=50, stage0_forward=10, send_features=30)),
+        (2, 1, _trace(train_step=30, stage1_forward=10, recv_features=10)),
+        (2, 2, _trace(train_step=50, stage0_forward=10, send_features=36)),
+        (3, 5, _trace(train_step=20, prepare_views=7, loss=7, extra_sync=3)),
+        (4, 0, _trace(forward=1)),
+    )
+    expected = [
+        (1, 2, 36.0, 14.0, 10.0, 40.0, "waiting", 1),
+        (2, 3, 0.0, 10.0, 70 / 3, 2.0, "communication", 0),
+        (3, 1, 7.0, 7.0, 3.0, 0.0, "input", 5),
+    ]
+    assert_rows(bottlenecks.diagnose(files), expected)
+
+
+def test_every_traced_job_is_diagnosed_once(spark, data_dir):
+    jobs = queries.training_bottleneck_diagnosis(spark, data_dir).toPandas()
+    assert len(jobs) == jobs.job_id.nunique() > 0
+    assert (jobs.filter(like="_us").idxmax(axis=1) == jobs.bottleneck + "_us").all()
