@@ -1,8 +1,12 @@
-"""Single integrity checks. Each takes the trips of any number of slices and answers per ``file_month``."""
+"""Single integrity checks, which answer per ``file_month``.
+
+All but the schema check follow from two tallies of the trips: :func:`tally_values` and :func:`tally_records`.
+A job that runs many checks passes the tallies in, and so reads the trips only twice.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +16,7 @@ from pyspark.sql import types as T
 from slicewise.functions.columns import is_true
 from slicewise.functions.numbers import number, or_zero
 from slicewise.functions.times import minutes
-from slicewise.operators.reshape import long_form, per_column, present, value_counts, without_nan
+from slicewise.operators.reshape import present, value_counts, without_nan
 from slicewise.plans.quality import policy
 from slicewise.sources.schemas import DROPOFF, MONTH, PICKUP, TRIP_COLUMNS, TRIP_TYPES, ddl
 from slicewise.sources.tables import small_frame
@@ -61,14 +65,32 @@ def _rows_where(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("n"))))
 
 
-def missingness_profile(trips: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+def tally_values(trips: DataFrame, columns: Iterable[str], tally: DataFrame | None = None) -> DataFrame:
+    """Count each value of those ``columns`` that the trips have, or take the counts from a wider ``tally``."""
+    chosen = present(trips, columns)
+    return value_counts(trips, [MONTH], chosen) if tally is None else tally.where(F.col("column_name").isin(chosen))
+
+
+def tally_records(trips: DataFrame, columns: Iterable[str] = TRIP_COLUMNS) -> DataFrame:
+    """Count, as ``n``, how often each distinct record occurs in its slice."""
+    record = [without_nan(trips, name).alias(name) for name in present(trips, columns)]
+    return trips.groupBy(MONTH, *record).agg(F.count("*").alias("n"))
+
+
+def _as_number() -> Column:
+    return F.coalesce("value.real", "value.whole", number("value.text"))
+
+
+def missingness_profile(
+    trips: DataFrame, columns: Sequence[str] = TRIP_COLUMNS, tally: DataFrame | None = None
+) -> DataFrame:
     """Count each column's missing and distinct values, missing being one value, and rank columns by the former."""
     profiled = [name for name in trips.columns if name in columns]
     missing = _rows_where(F.col("value").isNull())
     table_order = F.array_position(F.lit(profiled).cast("array<string>"), F.col("column_name"))
     worst_first = Window.partitionBy(MONTH).orderBy(F.desc("missing_count"), table_order)
     return (
-        value_counts(trips, [MONTH], profiled)
+        tally_values(trips, profiled, tally)
         .groupBy(MONTH, "column_name")
         .agg(
             missing.alias("missing_count"),
@@ -79,42 +101,48 @@ def missingness_profile(trips: DataFrame, columns: Sequence[str] = TRIP_COLUMNS)
     )
 
 
+def duplicate_measures() -> list[Column]:
+    """Aggregates of :func:`tally_records`: the rows that repeat another one, and their share."""
+    surplus = F.sum("n") - F.count("*")
+    return [surplus.alias("duplicate_rows"), (surplus / F.sum("n")).alias("duplicate_frac")]
+
+
 def duplicate_rows(trips: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
     """Count the records that repeat another one of their slice in all ``columns``."""
-    record = [without_nan(trips, name).alias(name) for name in present(trips, columns)]
-    surplus = F.sum("copies") - F.count("*")
-    return (
-        trips.groupBy(MONTH, *record)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(MONTH)
-        .agg(F.sum("copies").alias("n_rows"), surplus.alias("duplicate_rows"))
-        .withColumn("duplicate_frac", F.col("duplicate_rows") / F.col("n_rows"))
-    )
+    return tally_records(trips, columns).groupBy(MONTH).agg(F.sum("n").alias("n_rows"), *duplicate_measures())
 
 
 def range_checks(
-    trips: DataFrame, ranges: Mapping[str, tuple[float | None, float | None]] = policy.RANGES
+    trips: DataFrame,
+    ranges: Mapping[str, tuple[float | None, float | None]] = policy.RANGES,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Count values outside their range, as a share of the values present; a column without any is all bad."""
 
-    def summary(name: str) -> list[Column]:
-        value = number(name)
-        low, high = (F.lit(bound).cast("double") for bound in ranges[name])
-        bad = F.count_if((value < low) | (value > high))
-        return [
-            high.alias("hi"),
-            F.count(value).alias("n_values"),
+    def bound(side: int) -> Column:
+        own = (F.when(F.col("column_name") == name, bounds[side]) for name, bounds in ranges.items())
+        return F.coalesce(*own, F.lit(None)).cast("double")
+
+    value = _as_number()
+    n_values, bad = _rows_where(value.isNotNull()), _rows_where((value < bound(0)) | (value > bound(1)))
+    return (
+        tally_values(trips, ranges, tally)
+        .groupBy(MONTH, "column_name")
+        .agg(
+            bound(1).alias("hi"),
+            n_values.alias("n_values"),
             bad.alias("bad_count"),
-            F.count_if(value < 0).alias("neg_count"),
-            F.coalesce(F.try_divide(bad, F.count(value)), F.lit(1.0)).alias("bad_frac"),
+            _rows_where(value < 0).alias("neg_count"),
+            F.coalesce(F.try_divide(bad, n_values), F.lit(1.0)).alias("bad_frac"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-        ]
-
-    return per_column(trips, [MONTH], list(ranges), summary)
+        )
+    )
 
 
-def domain_checks(trips: DataFrame, domains: Mapping[str, Sequence[str | float]] = policy.DOMAINS) -> DataFrame:
+def domain_checks(
+    trips: DataFrame, domains: Mapping[str, Sequence[str | float]] = policy.DOMAINS, tally: DataFrame | None = None
+) -> DataFrame:
     """Count values that are not allowed, as a share of all rows; a missing value is never bad."""
     code, text = F.coalesce("value.real", "value.whole"), F.col("value.text")
     allowed = F.lit(False)
@@ -123,31 +151,35 @@ def domain_checks(trips: DataFrame, domains: Mapping[str, Sequence[str | float]]
         allowed |= (F.col("column_name") == name) & held.isin(*values)
     bad = _rows_where(F.col("value").isNotNull() & ~is_true(allowed))
     return (
-        value_counts(trips, [MONTH], present(trips, domains))
+        tally_values(trips, domains, tally)
         .groupBy(MONTH, "column_name")
         .agg(bad.alias("bad_count"), (bad / F.sum("n")).alias("bad_frac"), F.count("value").alias("n_unique"))
     )
 
 
+def duration_measures() -> list[Column]:
+    """Aggregates of trips that each count ``n`` times: the shares whose duration is negative, overlong or unknown."""
+    duration = F.col(DROPOFF) - F.col(PICKUP)
+    faults = {
+        "duration_neg_frac": duration < minutes(0),
+        "duration_over_6h_frac": duration > minutes(policy.LONGEST_TRIP_MINUTES),
+        "duration_nan_frac": duration.isNull(),
+    }
+    return [(_rows_where(fault) / F.sum("n")).alias(name) for name, fault in faults.items()]
+
+
 def datetime_checks(trips: DataFrame) -> DataFrame:
     """Give the shares of all trips whose duration is negative, overlong or unknown."""
-    duration, n_rows = F.col(DROPOFF) - F.col(PICKUP), F.count("*")
-    return trips.groupBy(MONTH).agg(
-        n_rows.alias("n_rows"),
-        (F.count_if(duration < minutes(0)) / n_rows).alias("duration_neg_frac"),
-        (F.count_if(duration > minutes(policy.LONGEST_TRIP_MINUTES)) / n_rows).alias("duration_over_6h_frac"),
-        (F.count_if(duration.isNull()) / n_rows).alias("duration_nan_frac"),
-    )
+    return trips.withColumn("n", F.lit(1)).groupBy(MONTH).agg(F.count("*").alias("n_rows"), *duration_measures())
 
 
-def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def unknown_zones(trips: DataFrame, zones: DataFrame, tally: DataFrame | None = None) -> DataFrame:
     """Count the zone ids that ``zones`` does not list. Only the count per id meets the lookup."""
-    ids = {name: number(name) for name in present(trips, policy.ZONE_COLUMNS)}
-    counts = long_form(trips, [MONTH], ids, "column_name").groupBy(MONTH, "column_name", "value")
     known = zones.select(number("locationid").alias("value"), F.lit(True).alias("known")).distinct()
     has_id = F.col("value").isNotNull()
     return (
-        counts.agg(F.count("*").alias("n"))
+        tally_values(trips, policy.ZONE_COLUMNS, tally)
+        .withColumn("value", _as_number())
         .join(known, "value", "left")
         .groupBy(MONTH, "column_name")
         .agg(_rows_where(has_id).alias("n_ids"), _rows_where(has_id & F.col("known").isNull()).alias("unknown_count"))

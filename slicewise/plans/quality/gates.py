@@ -38,12 +38,18 @@ def with_verdict(
 
 
 def hard_gate(
-    trips: DataFrame, required: Sequence[str] = TRIP_COLUMNS, tolerance: float = policy.HARD_RULE_TOLERANCE
+    trips: DataFrame,
+    required: Sequence[str] = TRIP_COLUMNS,
+    tolerance: float = policy.HARD_RULE_TOLERANCE,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Reject each batch that lacks a required column, or in which more than ``tolerance`` of rows break a rule."""
+    """Reject each batch that lacks a required column, or in which more than ``tolerance`` of rows break a rule.
+
+    The aggregates in ``also`` are computed in the same pass.
+    """
     absent = {name: F.lit(None).cast(kind) for name, kind in TRIP_TYPES.items() if name not in trips.columns}
     broken = [F.count_if(condition).alias(rule) for rule, condition in hard_rules().items()]
-    counts = trips.withColumns(absent).groupBy(MONTH).agg(F.count("*").alias("n_rows"), *broken)
+    counts = trips.withColumns(absent).groupBy(MONTH).agg(F.count("*").alias("n_rows"), *broken, *also)
     return with_verdict(counts, [name for name in required if name not in trips.columns], tolerance)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.operators.reshape import long_form, stack
-from slicewise.plans.quality import checks
+from slicewise.plans.quality import checks, policy
 from slicewise.session import concurrently
 from slicewise.sources import storage
 from slicewise.sources.schemas import DROPOFF, MONTH, PICKUP, TRIP_TYPES
@@ -20,19 +20,28 @@ def run_integrity_checks(
 ) -> DataFrame:
     """Write each check's table as JSON below ``output``; return ``metric`` and ``metric_value`` per slice.
 
-    A check whose input is absent, such as the zone lookup or a timestamp column, is left out.
+    A check whose input is absent, such as the zone lookup or a timestamp column, is left out. The trips are read
+    twice: once to count each column's values, and once to count whole records.
     """
+    columns = dict.fromkeys([*expected, *policy.RANGES, *policy.DOMAINS, *policy.ZONE_COLUMNS])
+    durations = checks.duration_measures() if {PICKUP, DROPOFF} <= set(trips.columns) & set(expected) else []
+    by_slice = checks.tally_records(trips, expected).groupBy(MONTH)
+    values, records = concurrently(
+        trips.sparkSession,
+        lambda: storage.checkpoint(checks.tally_values(trips, columns)),
+        lambda: storage.checkpoint(by_slice.agg(F.sum("n").alias("n_rows"), *checks.duplicate_measures(), *durations)),
+    )
     planned = {
         "schema": checks.schema_check(trips, expected),
-        "missingness": checks.missingness_profile(trips, list(expected)),
-        "duplicates": checks.duplicate_rows(trips, list(expected)),
-        "ranges": checks.range_checks(trips),
-        "domains": checks.domain_checks(trips),
+        "missingness": checks.missingness_profile(trips, list(expected), values),
+        "duplicates": records.select(MONTH, "n_rows", "duplicate_rows", "duplicate_frac"),
+        "ranges": checks.range_checks(trips, tally=values),
+        "domains": checks.domain_checks(trips, tally=values),
     }
-    if {PICKUP, DROPOFF} <= set(trips.columns):
-        planned["datetimes"] = checks.datetime_checks(trips)
+    if durations:
+        planned["datetimes"] = records.drop("duplicate_rows", "duplicate_frac")
     if zones is not None:
-        planned["zones"] = checks.unknown_zones(trips, zones)
+        planned["zones"] = checks.unknown_zones(trips, zones, values)
     writes = [partial(storage.write_and_read, table, f"{output}/{name}", "json") for name, table in planned.items()]
     tables = dict(zip(planned, concurrently(trips.sparkSession, *writes)))
     return _scoreboard(tables, checks.compare_schema(trips.schema, expected))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slicewise.plans.quality import checks, faults, gates, queries, sql
 from slicewise.plans.quality.integrity import run_integrity_checks
 from slicewise.sources.schemas import DROPOFF
-from tests.helpers import assert_matches_sql, assert_rows, for_each_report, json_lines, sound_trips
+from tests.helpers import assert_matches_sql, assert_rows, counting_reads, for_each_report, json_lines, sound_trips
 
 
 @for_each_report(
@@ -86,7 +86,7 @@ def test_drill_finds_the_faults_and_so_do_the_checks(spark, tmp_path):
     assert bad["2020-01", "payment_type"] == 20
 
 
-def test_drill_counts_what_was_wrong_before(spark, awkward_dir, either_ordering):
+def test_drill_counts_what_was_wrong_before(spark, awkward_dir):
     drill = queries.trip_corruption_drill(spark, awkward_dir).toPandas()
     gate = queries.batch_hard_gate(spark, awkward_dir).toPandas().set_index("file_month")
     before = drill.pivot(index="file_month", columns="fault", values="found_before")
@@ -101,3 +101,9 @@ def test_severities_differ_in_their_faults(spark):
     assert set(trips.columns) - set(faults.corrupt(trips, "high").columns) == {"fare_amount"}
     with pytest.raises(ValueError, match="severity"):
         faults.corrupt(trips, "extreme")
+
+
+def test_all_checks_together_read_the_trips_twice(spark, tmp_path):
+    trips, rows_read = counting_reads(sound_trips(spark, 50))
+    assert run_integrity_checks(trips, str(tmp_path), spark.range(3).toDF("locationid")).count() > 0
+    assert rows_read.value == 2 * 50
