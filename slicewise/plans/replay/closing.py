@@ -7,6 +7,7 @@ blocks that pass on nothing but their last value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,19 +71,25 @@ def _close_times(first: DataFrame, members: DataFrame, policy: ClosePolicy) -> D
     )
 
 
-def close_ticks(reports: DataFrame, policy: ClosePolicy = ClosePolicy(), zones: DataFrame | None = None) -> DataFrame:
+def close_ticks(
+    reports: DataFrame,
+    policy: ClosePolicy = ClosePolicy(),
+    zones: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Compute every cell with its ``block``, its tick's ``close_ms``, and whether its first report was ``accepted``.
 
     The report's columns are null if there was none, and the close is null for a tick that never closes. A
-    replay's ticks are those with any report. So are its zones, unless ``zones`` lists them.
+    replay's ticks are those with any report. So are its zones, unless ``zones`` lists them. Results that are read
+    more than once are held by ``keep``.
     """
-    first = checkpoint(first_per_key(reports.select(*CELL, *_REPORT), CELL, ["arrival_ms", "report_id"]))
+    first = keep(first_per_key(reports.select(*CELL, *_REPORT), CELL, ["arrival_ms", "report_id"]))
     members = (first if zones is None else zones).select(ZONE).distinct()
     blocks = _close_times(first.withColumn("block", F.floor(F.col("tick_id") / TICKS_PER_BLOCK)), members, policy)
     zone_blocks = attach(blocks, members, ["replay_id"]).repartition(*BLOCK, "zone_id")
     cells = zone_blocks.select(*BLOCK, "zone_id", F.inline("ticks"))
     accepted = F.col("arrival_ms").isNotNull() & ~is_late()
-    return checkpoint(cells.join(first, CELL, "left").withColumn("accepted", accepted))
+    return keep(cells.join(first, CELL, "left").withColumn("accepted", accepted))
 
 
 def with_outcome(closed: DataFrame, policy: ClosePolicy = ClosePolicy(), initial: Column | str = OK) -> DataFrame:

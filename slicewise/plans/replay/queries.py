@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.plans.replay import analysis, closing, demand
 from slicewise.plans.replay.runs import run_replay
-from slicewise.plans.replay.stress import Stress
+from slicewise.plans.replay.stress import stress_test
 from slicewise.sources.slices import REFERENCE_MONTH, table_slices
 from slicewise.sources.storage import new_workspace, write_and_read
 from slicewise.sources.tables import read_table
@@ -63,8 +63,7 @@ def replay_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both modes again, with a quarter of the zones three seconds slower and some reports repeated."""
-    closed = closing.close_ticks(Stress().apply(read_table(spark, data_dir, "zone_reports")))
-    return analysis.mode_comparison(closing.with_outcome(closed))
+    return stress_test(read_table(spark, data_dir, "zone_reports"))
 
 
 def replay_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.randomness import random_share
+from slicewise.plans.replay import analysis, closing
 from slicewise.plans.replay.closing import ZONE
 
 
@@ -30,3 +31,12 @@ class Stress:
             "received_at": F.col("received_at") + F.make_dt_interval(secs=delay / 1_000),
         }
         return reports.withColumns(slowed).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")
+
+
+def stress_test(reports: DataFrame, stress: Stress = Stress()) -> DataFrame:
+    """Compare waiting with closing early under ``stress``, and count each replay's late and duplicate reports."""
+    received = stress.apply(reports)
+    closed, counts = closing.close_ticks(received), ["late_reports", "duplicate_reports"]
+    ignored = closing.ignored_reports(closing.deliveries(received), closed)
+    totals = ignored.groupBy("replay_id").agg(*(F.sum(count).alias(count) for count in counts))
+    return analysis.mode_comparison(closing.with_outcome(closed)).join(totals, "replay_id", "left").fillna(0, counts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slicewise.plans.replay import closing, demand, queries, sql
 from slicewise.plans.replay.runs import run_replay
-from slicewise.plans.replay.stress import Stress
+from slicewise.plans.replay.stress import Stress, stress_test
 from slicewise.sources.schemas import ZONE_REPORTS
 from slicewise.sources.slices import table_slices
 from slicewise.sources.tables import small_frame
@@ -77,6 +77,12 @@ def test_stress_slows_waiting_for_all_zones_far_more_than_closing_early(spark, d
     assert stressed.async_max_ms <= 2_000
 
 
+@pytest.mark.parametrize(("slow", "repeated", "ignored"), [(0, 0, (0, 1)), (0, 1, (0, 6)), (1, 1, (10, 0))])
+def test_stress_counts_late_and_duplicate_reports(reports, slow, repeated, ignored):
+    stressed = stress_test(reports, Stress(slow_zone_share=slow, repeat_share=repeated))
+    assert_rows(stressed.select("late_reports", "duplicate_reports"), [ignored])
+
+
 def test_repeating_every_report_changes_no_cell(reports):
     doubled = Stress(slow_zone_share=0, repeat_share=1).apply(reports)
     assert doubled.count() == 2 * reports.count()
