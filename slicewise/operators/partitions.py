@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import or_zero
+from slicewise.operators.reshape import without_nan
 
 _LARGE_SCAN_TASKS_PER_CORE = 8
 
+_FIXED_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
+_FIXED_BYTES |= dict.fromkeys(("bigint", "double", "timestamp", "timestamp_ntz"), 8)
+
 
 def has_at_most(frame: DataFrame, n_rows: int) -> bool:
     """Check a size bound, reading no further than it takes to exceed it."""
     return not frame.select().offset(n_rows).take(1)
 
 
-def use_all_cores(scan: DataFrame, least_rows: int = 1) -> DataFrame:
+def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a small scan evenly before costly work, if its rows lie in few of its partitions.
 
     That happens with one large row group, or after a filter. A large scan keeps all cores busy anyway and is
-    left as it is. Where a task has a fixed cost, ``least_rows`` keeps tasks from becoming too small for it.
+    left as it is.
     """
     n_partitions, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
     if n_partitions > _LARGE_SCAN_TASKS_PER_CORE * cores:
         return scan
     sizes = [n_rows for _, n_rows in scan.groupBy(F.spark_partition_id()).count().collect()]
-    n_tasks = max(1, min(cores, sum(sizes) // least_rows))
+    n_tasks = max(1, min(cores, sum(sizes)))
     is_even = 2 * len(sizes) >= n_partitions and max(sizes, default=0) * n_tasks <= 2 * sum(sizes)
     return scan if is_even else scan.repartition(n_tasks)
 
 
-def partition_profile(frame: DataFrame) -> DataFrame:
-    """Count the rows and the bytes of text in each non-empty partition, to make skew visible."""
-    texts = [or_zero(F.octet_length(name)).cast("bigint") for name, kind in frame.dtypes if kind == "string"]
-    return frame.groupBy(F.spark_partition_id().alias("partition_id")).agg(
-        F.count("*").alias("n_rows"), F.sum(sum(texts, F.lit(0))).alias("text_bytes")
+def value_bytes(frame: DataFrame, name: str) -> Column:
+    """The size of a value: the width of its type, else that of its text in UTF-8. Null and NaN take nothing."""
+    value, width = without_nan(frame, name), _FIXED_BYTES.get(dict(frame.dtypes)[name])
+    return or_zero(F.when(value.isNotNull(), width) if width else F.octet_length(value.cast("string"))).cast("bigint")
+
+
+def partition_profile(frame: DataFrame, *more: Column) -> DataFrame:
+    """Give each non-empty partition's ``block_id``, rows, bytes and ``more`` aggregates, to make skew visible."""
+    size = sum(value_bytes(frame, name) for name in frame.columns)
+    return frame.groupBy(F.spark_partition_id().alias("block_id")).agg(
+        F.count("*").alias("n_rows"), F.sum(size).alias("size_bytes"), *more
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import number, or_zero
 from slicewise.operators.aggregates import MergeableAggregate
 from slicewise.operators.ordering import with_position
+from slicewise.operators.partitions import partition_profile, value_bytes
 from slicewise.sources.shards import SHARD
 
 # Each band with its highest latency in milliseconds; anything slower is spiky.
@@ -67,3 +68,12 @@ def shard_report(sharded: DataFrame) -> DataFrame:
         F.max("event_id").alias("last_event_id"),
         or_zero(F.sum(F.length("payload_blob"))).alias("payload_chars"),
     )
+
+
+def block_profile(blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Give each of ``n_blocks`` partitions, even an empty one, its rows, bytes and payload bytes next to the totals."""
+    totals = {"n_rows": "total_rows", "size_bytes": "total_bytes", "payload_bytes": "total_payload_bytes"}
+    measured = partition_profile(blocks, F.sum(value_bytes(blocks, "payload_blob")).alias("payload_bytes"))
+    every_block = blocks.sparkSession.range(n_blocks).select(F.col("id").cast("int").alias("block_id"))
+    profile = every_block.join(measured, "block_id", "left").fillna(0)
+    return profile.withColumns({total: F.sum(own).over(Window.partitionBy()) for own, total in totals.items()})

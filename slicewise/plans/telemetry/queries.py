@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.plans.telemetry import events
 from slicewise.sources.schemas import GAME_EVENTS
-from slicewise.sources.shards import read_shards, write_shards
+from slicewise.sources.shards import read_blocks, read_shards, write_shards
 from slicewise.sources.storage import new_workspace
-from slicewise.sources.tables import read_table
+from slicewise.sources.tables import read_table, table_path
 
 SHARDS = 8
 
@@ -39,3 +39,8 @@ def telemetry_write_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "shards")
     write_shards(read_table(spark, data_dir, "game_events"), "event_id", folder, SHARDS)
     return events.shard_report(read_shards(spark, folder, GAME_EVENTS))
+
+
+def telemetry_block_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the events as eight blocks, and show how evenly rows and bytes are spread over them."""
+    return events.block_profile(read_blocks(spark, table_path(data_dir, "game_events"), SHARDS), SHARDS)

@@ -63,3 +63,8 @@ def write_shards(frame: DataFrame, key: str, folder: str, n_shards: int) -> None
 def read_shards(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read all shards as one table of the declared columns and ``shard_id``."""
     return spark.read.schema(f"{schema}, {SHARD} int").parquet(folder)
+
+
+def read_blocks(spark: SparkSession, folder: str, n_blocks: int) -> DataFrame:
+    """Read a table as ``n_blocks`` even partitions, however many files hold it. Every later step gets the same ones."""
+    return storage.checkpoint(spark.read.parquet(folder).drop(SHARD).repartition(n_blocks))

@@ -3,8 +3,8 @@
 import pytest
 
 from slicewise.plans.telemetry import events, queries, sql
-from slicewise.sources.tables import read_table
-from tests.helpers import assert_matches_sql, for_each_report, plan_of
+from slicewise.sources.tables import read_table, small_frame
+from tests.helpers import assert_matches_sql, assert_rows, for_each_report, plan_of, stored_table
 
 
 @for_each_report(
@@ -30,3 +30,17 @@ def test_summaries_skip_the_payload_and_aggregate_before_the_shuffle(spark, data
     assert "payload_blob" not in plan
     assert "Python" not in plan
     assert "partial_count" in plan
+
+
+def test_blocks_are_even_and_hold_every_event(spark, data_dir):
+    blocks, table = queries.telemetry_block_profile(spark, data_dir).toPandas(), stored_table(data_dir, "game_events")
+    assert sorted(blocks.block_id) == list(range(8))
+    assert blocks.n_rows.between(len(table) / 9, len(table) / 7).all()
+    assert set(blocks.total_rows) == {len(table)}
+    assert set(blocks.total_payload_bytes) == {len("".join(table["payload_blob"].drop_null().to_pylist()).encode())}
+
+
+def test_block_sizes_by_hand(spark):
+    rows = [(1, 2, float("nan"), True, "é!"), (None, None, 1.5, None, None)]
+    table = small_frame(spark, rows, "id bigint, level smallint, spend float, is_test boolean, payload_blob string")
+    assert_rows(events.block_profile(table.coalesce(1), 2), [(0, 2, 18, 3, 2, 18, 3), (1, 0, 0, 0, 2, 18, 3)])
