@@ -22,6 +22,10 @@ TARGET = "target"
 # The total contains the tip, so a model that saw it would only learn to subtract.
 LEAKING_COLUMNS = ("tip_amount", "total_amount")
 
+# Heavy-tailed features, by the names of their log scales.
+LOG_SCALED = {"log_distance": "trip_distance", "log_fare": "fare_amount", "log_duration": "duration_min"}
+ENCODED_ZONE = "pulocationid"
+
 
 def card_trips(trips: DataFrame) -> DataFrame:
     """Keep the trips paid by card, since cash tips are not recorded; all, if the payment type is absent."""
@@ -75,38 +79,49 @@ def align_features(features: DataFrame, names: Sequence[str]) -> DataFrame:
     return features.select(TRIP_ID, MONTH, *names, TARGET)
 
 
-def with_log_scales(features: DataFrame, reference: DataFrame, columns: Mapping[str, str], tail: float) -> DataFrame:
-    """Add ``ln(1 + value)`` of heavy-tailed features; ``columns`` maps new names to existing ones.
+def learn_log_scales(reference: DataFrame, tail: float) -> dict[str, dict[str, float]]:
+    """Find the ``median`` and, as ``ceiling``, the ``tail`` quantile of each heavy-tailed feature that has values."""
+    learned = column_quantiles(reference, list(LOG_SCALED.values()), [0.5, tail])
+    return {source: {"median": median, "ceiling": ceiling} for source, (median, ceiling) in learned.items()}
 
-    Gaps take the reference's median, and values are held between 0 and its ``tail`` quantile.
-    """
-    learned = column_quantiles(reference, list(columns.values()), [0.5, tail])
+
+def with_log_scales(features: DataFrame, learned: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """Add ``ln(1 + value)`` of heavy-tailed features. Gaps take the median; values stay between 0 and the ceiling."""
 
     def scaled(source: str) -> Column:
         if source not in learned:
             return F.lit(None).cast("double")
-        median, ceiling = map(F.lit, learned[source])
+        median, ceiling = F.lit(learned[source]["median"]), F.lit(learned[source]["ceiling"])
         return F.log1p(F.greatest(F.least(F.coalesce(finite(source), median), ceiling), F.lit(0.0)))
 
-    return features.withColumns({name: scaled(source) for name, source in columns.items()})
+    return features.withColumns({name: scaled(source) for name, source in LOG_SCALED.items()})
+
 
+def learn_zone_tips(reference: DataFrame) -> DataFrame:
+    """Sum the tips and count the trips of each pickup zone, the null one included."""
+    tips = F.sum(or_zero(number("tip_amount")))
+    return reference.groupBy(ENCODED_ZONE).agg(tips.alias("zone_tips"), F.count("*").alias("zone_trips"))
 
-def with_zone_encodings(trips: DataFrame, in_reference: Column, zone: str = "pulocationid") -> DataFrame:
-    """Add the zone's one-hot position ``zone_index`` and ``zone_mean_tip``, learned where ``in_reference``.
 
-    A reference trip's own tip is left out of its mean. A zone without other trips takes the overall mean.
+def with_zone_mean_tip(trips: DataFrame, zone_tips: DataFrame, in_reference: Column) -> DataFrame:
+    """Add ``zone_mean_tip``, leaving out the own tip of trips that are ``in_reference``; others need not have one.
+
+    A null zone, and one without other trips, takes the overall mean.
     """
-    tip = or_zero(number("tip_amount"))
-    per_zone = storage.checkpoint(
-        trips.where(in_reference).groupBy(zone).agg(F.sum(tip).alias("_tips"), F.count("*").alias("_trips"))
-    )
-    all_tips, all_trips = per_zone.agg(or_zero(F.sum("_tips")), or_zero(F.sum("_trips"))).first()
-    lookup = with_position(per_zone.where(F.col(zone).isNotNull()), [], [zone], "zone_index")
+    tip = or_zero(number("tip_amount")) if "tip_amount" in trips.columns else F.lit(None)
+    all_tips, all_trips = zone_tips.agg(or_zero(F.sum("zone_tips")), or_zero(F.sum("zone_trips"))).first()
 
     def mean_of_others(tips: Column, count: Column) -> Column:
         return F.when(in_reference, F.try_divide(tips - tip, count - 1)).otherwise(F.try_divide(tips, count))
 
-    in_zone = mean_of_others(F.col("_tips"), F.col("_trips"))
-    overall = mean_of_others(F.lit(all_tips), F.lit(all_trips))
-    encodings = {"zone_index": (F.col("zone_index") - 1).cast("int"), "zone_mean_tip": F.coalesce(in_zone, overall)}
-    return trips.join(broadcast_if_small(lookup), zone, "left").withColumns(encodings).drop("_tips", "_trips")
+    in_zone = mean_of_others(F.col("zone_tips"), F.col("zone_trips"))
+    mean = F.coalesce(in_zone, mean_of_others(F.lit(all_tips), F.lit(all_trips)))
+    joined = trips.join(broadcast_if_small(zone_tips), ENCODED_ZONE, "left")
+    return joined.withColumn("zone_mean_tip", mean).drop("zone_tips", "zone_trips")
+
+
+def with_zone_encodings(trips: DataFrame, in_reference: Column) -> DataFrame:
+    """Add the zone's one-hot position ``zone_index`` and ``zone_mean_tip``, both learned where ``in_reference``."""
+    zones = with_position(learn_zone_tips(trips.where(in_reference)), [], [F.asc_nulls_last(ENCODED_ZONE)], "zone_index")
+    index = F.when(F.col(ENCODED_ZONE).isNotNull(), F.col("zone_index") - 1).cast("int")
+    return with_zone_mean_tip(trips, zones.withColumn("zone_index", index), in_reference)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.models.tree import RegressionTree, TreeSettings
+from slicewise.models.attribution import base_value, read_leaves, shapley_values
+from slicewise.models.tree import RegressionTree, TreeSettings, filled_features
+from slicewise.operators.blocks import matrix_function
 from slicewise.operators.metrics import rmse
 from slicewise.operators.reshape import present, stack
 from slicewise.operators.sampling import is_held_out
@@ -153,9 +156,30 @@ def retrain(
     return records_frame(spark, [comparison], _COMPARISON)
 
 
+def _unlabelled(trips: DataFrame) -> DataFrame:
+    return tip_features(trips.withColumn("tip_amount", F.lit(None).cast("double")))
+
+
 def score_batch(trips: DataFrame, model_uri: str, output: str) -> DataFrame:
     """Write a saved model's prediction for every card trip as Parquet; the trips need not have tips yet."""
-    unlabelled = tip_features(trips.withColumn("tip_amount", F.lit(None).cast("double")))
-    scored = predict_tips(load_tip_model(trips.sparkSession, model_uri), unlabelled)
+    scored = predict_tips(load_tip_model(trips.sparkSession, model_uri), _unlabelled(trips))
     storage.write_table(scored.select(TRIP_ID, MONTH, "prediction"), output)
     return trips.sparkSession.read.parquet(output)
+
+
+def explain_batch(trips: DataFrame, model_uri: str, output: str) -> DataFrame:
+    """Write each card trip's prediction as a ``base_value`` plus the ``contributions`` of the model's features.
+
+    Also writes each feature's mean absolute contribution per month, which shows what drives the model when.
+    """
+    model, leaves = load_tip_model(trips.sparkSession, model_uri), read_leaves(trips.sparkSession, model_uri)
+    contributions = matrix_function(partial(shapley_values, leaves), filled_features(model.medians), "array<double>")
+    explained = predict_tips(model, _unlabelled(trips)).select(
+        TRIP_ID, MONTH, "prediction", F.lit(base_value(leaves)).alias("base_value"), contributions.alias("contributions")
+    )
+    storage.write_table(explained, f"{output}/contributions")
+    explained = trips.sparkSession.read.parquet(f"{output}/contributions")
+    means = (F.avg(F.abs(F.col("contributions")[place])).alias(name) for place, name in enumerate(model.medians))
+    by_month = explained.groupBy(MONTH).agg(*means).unpivot(MONTH, None, "feature", "mean_abs_contribution")
+    storage.write_table(by_month, f"{output}/importance_by_month", "json")
+    return explained

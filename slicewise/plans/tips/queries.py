@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from slicewise.models.tree import RegressionTree
 from slicewise.operators.joins import broadcast_if_small
+from slicewise.operators.partitions import use_all_cores
 from slicewise.plans.drift.shapes import TAIL_QUANTILE
-from slicewise.plans.tips import diagnostics, lifecycle
+from slicewise.plans.tips import diagnostics, engineered, lifecycle
 from slicewise.plans.tips.features import (
+    LOG_SCALED,
     card_trips,
+    learn_log_scales,
     save_feature_spec,
     tip_features,
     with_log_scales,
@@ -20,9 +23,9 @@ from slicewise.plans.tips.model import FEATURE_SPEC, fit_tip_model, predict_tips
 from slicewise.plans.tips.promotion import PromotionFlow
 from slicewise.plans.tips.vulnerabilities import scan_model
 from slicewise.sources.schemas import MONTH, TRIP_ID
-from slicewise.sources.slices import REFERENCE_MONTH, table_slices
+from slicewise.sources.slices import REFERENCE_MONTH, reference_and_later_slices, reference_and_others, table_slices
 from slicewise.sources.storage import new_workspace
-from slicewise.sources.tables import read_table
+from slicewise.sources.tables import read_table, small_frame
 from slicewise.tracking.runs import RunStore
 
 MONITORED_MONTH = "2020-04"
@@ -47,9 +50,8 @@ def tip_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_feature_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, clip and log-scale distance, fare and duration with values learned on the reference month."""
     features = _features(spark, data_dir)
-    columns = {"log_distance": "trip_distance", "log_fare": "fare_amount", "log_duration": "duration_min"}
-    reference = features.where(F.col(MONTH) == REFERENCE_MONTH)
-    return with_log_scales(features, reference, columns, TAIL_QUANTILE).select(TRIP_ID, *columns)
+    learned = learn_log_scales(features.where(F.col(MONTH) == REFERENCE_MONTH), TAIL_QUANTILE)
+    return with_log_scales(features, learned).select(TRIP_ID, *LOG_SCALED)
 
 
 def zone_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +90,9 @@ def retrain_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_promotion_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every month after the reference through gate, evaluation, retraining and promotion."""
-    (reference,) = table_slices(spark, data_dir, [REFERENCE_MONTH])
-    later = [batch for batch in table_slices(spark, data_dir) if batch.month > REFERENCE_MONTH]
-    return PromotionFlow(reference, new_workspace(spark, "promotion")).run(later)
+    reference, later = reference_and_later_slices(spark, data_dir)
+    decisions = PromotionFlow(reference, new_workspace(spark, "promotion")).run(later)
+    return decisions.drop("n_rows", "window_months", "window_rows", "champion_months")
 
 
 def batch_score_tips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +103,23 @@ def batch_score_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.score_batch(trips, model_uri, f"{folder}/predictions")
 
 
+def tip_feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model of the whole reference month, then explain its prediction for every card trip by Shapley values."""
+    trips, folder = read_table(spark, data_dir, "taxi_trips"), new_workspace(spark, "attribution")
+    features = tip_features(trips)
+    model_uri = save_tip_model(_reference_model(features), features, f"{folder}/model")
+    return lifecycle.explain_batch(use_all_cores(card_trips(trips)), model_uri, folder)
+
+
+def engineered_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save engineered features with a model of the reference month, then score the other months from what was saved."""
+    (reference, others), folder = reference_and_others(spark, data_dir), new_workspace(spark, "engineered")
+    if card_trips(reference).isEmpty():
+        return small_frame(spark, [], engineered.PREDICTIONS)
+    engineered.train_engineered(reference, f"{folder}/model")
+    return engineered.score_engineered(others, f"{folder}/model", f"{folder}/predictions")
+
+
 def tip_model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the reference month's model on every month, to see how it ages."""
     features = _features(spark, data_dir)

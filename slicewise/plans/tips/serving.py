@@ -13,11 +13,12 @@ from slicewise.functions.columns import evaluated_once
 from slicewise.functions.json_values import is_json, parse_document
 from slicewise.functions.numbers import every_finite, parse_decimal
 from slicewise.models.support_vectors import LinearSupportVectorRegressor
-from slicewise.models.tree import RegressionTree, TreeSettings
+from slicewise.models.tree import GREATEST_DEPTH, RegressionTree, TreeSettings
 from slicewise.operators.metrics import regression_metrics
 from slicewise.operators.reshape import require_columns
 from slicewise.operators.sampling import is_held_out
 from slicewise.session import concurrently
+from slicewise.sources.numbering import with_file_order
 from slicewise.sources.schemas import TRIP_ID
 from slicewise.sources.storage import checkpoint, write_table
 from slicewise.sources.tables import read_csv, records_frame
@@ -43,6 +44,7 @@ def train_and_register(
     features: Sequence[str] = SERVED_FEATURES,
     target: str = "tip_amount",
     seed: int = 0,
+    max_depth: int = GREATEST_DEPTH,
 ) -> DataFrame:
     """Train a tree as production and a linear support vector regressor as candidate; one row for each.
 
@@ -52,11 +54,11 @@ def train_and_register(
     rows = read_csv(spark, csv_path, signature | {target: "double", TRIP_ID: "bigint"})
     require_columns(rows, [*features, target])
     if TRIP_ID not in rows.columns:
-        rows = rows.withColumn(TRIP_ID, F.monotonically_increasing_id())
+        rows, _ = with_file_order(rows, TRIP_ID, "csv")
     rows = checkpoint(rows.where(every_finite(*features, target)).select(TRIP_ID, *features, target))
     held_out = is_held_out(TRIP_ID, 0.25, seed)
     options = {
-        "decision_tree": {"settings": TreeSettings(min_leaf_rows=10, seed=seed)},
+        "decision_tree": {"settings": TreeSettings(max_depth, min_leaf_rows=10, seed=seed)},
         "linear_svr": {"penalty": 1.0, "epsilon": 0.2},
     }
 

@@ -69,6 +69,7 @@ def test_a_flip_takes_effect_when_the_scorer_is_loaded_again(spark, tmp_path):
     registry.flip(f"{tmp_path}/skipped")
     after = serving.Scorer.load(registry, "toy")
     assert (before.version, after.version) == (1, 2)
+    assert before.model.tree.depth > 8
     payloads = [_payload(["x0", "x1"], [[1, 0.5]]), _payload(["x1", "x0"], [[0.5, 1], [1, None]]), "{"]
     for scorer in (before, after):
         report = tmp_path / f"unreadable{scorer.version}"
