@@ -1,7 +1,8 @@
 """Taking each new batch through gate, evaluation, conditional retraining and promotion of a champion.
 
 Every step leaves a JSON record in the batch's folder, and a step that has one is not run again. After a
-stop, calling the flow again therefore resumes at the step that failed.
+stop, calling the flow again therefore resumes at the step that failed. Batches that are handled together
+share their scans: one per gate, and one for each model that is evaluated.
 """
 
 from __future__ import annotations
@@ -11,16 +12,18 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from slicewise.models.tree import RegressionTree, TreeSettings
+from slicewise.operators.metrics import regression_metrics
 from slicewise.plans.quality.gates import REJECT, hard_gate, soft_gate
 from slicewise.plans.tips.features import tip_features
-from slicewise.plans.tips.model import evaluate, fit_tip_model, load_tip_model, save_tip_model
+from slicewise.plans.tips.model import fit_tip_model, load_tip_model, predict_tips, save_tip_model
 from slicewise.plans.tips.vulnerabilities import ScanSettings, scan_model
 from slicewise.session import concurrently
 from slicewise.sources import storage
-from slicewise.sources.schemas import MONTH
+from slicewise.sources.schemas import CARD, MONTH, TRIP_COLUMNS
 from slicewise.sources.slices import Slice, combine_slices, read_slice
 from slicewise.sources.tables import records_frame
 from slicewise.tracking.registry import ModelRegistry
@@ -32,8 +35,9 @@ APPROVED = "approved"
 Record = dict[str, Any]
 
 _OUTCOME = (
-    "file_month string, rejected boolean, eval_rows bigint, rmse_baseline double, rmse_champion double, "
-    "retrained boolean, rmse_candidate double, rmse_candidate_ref double, promoted boolean, champion_version int"
+    "file_month string, n_rows bigint, rejected boolean, eval_rows bigint, window_months array<string>, "
+    "window_rows bigint, rmse_baseline double, rmse_champion double, retrained boolean, rmse_candidate double, "
+    "rmse_candidate_ref double, promoted boolean, champion_version int, champion_months array<string>"
 )
 
 
@@ -51,8 +55,20 @@ class PromotionCriteria:
     scan: ScanSettings | None = None
 
 
+def _origin(piece: Slice) -> Record:
+    return {MONTH: piece.month, "name": piece.name, "path": piece.path}
+
+
+def _card_rows() -> Column:
+    return F.count_if(F.col("payment_type") == CARD).alias("card_rows")
+
+
 class PromotionFlow:
-    """The history of one model name below ``folder``: batch records, runs and the registry."""
+    """The history of one model name below ``folder``: batch records, runs and the registry.
+
+    Candidates train on the latest ``rolling_months`` accepted months before their batch, the reference counting
+    as one, or by default on all of them.
+    """
 
     def __init__(
         self,
@@ -61,57 +77,93 @@ class PromotionFlow:
         model_name: str = "tip_model",
         criteria: PromotionCriteria = PromotionCriteria(),
         settings: TreeSettings = TreeSettings(),
+        rolling_months: int | None = None,
     ) -> None:
+        if rolling_months is not None and rolling_months < 1:
+            raise ValueError("A rolling window needs at least one month.")
         self._spark = reference.rows.sparkSession
-        self._reference, self._folder, self._name = reference, folder, model_name
-        self._criteria, self._settings = criteria, settings
-        self._slices: dict[str, Slice] = {}
+        self.reference, self.folder, self._name = reference, folder, model_name
+        self._criteria, self._settings, self._rolling_months = criteria, settings, rolling_months
+        self._slices = {reference.month: reference}
+        self._pending: list[Slice] = []
+        self._scores: dict[tuple[str, str], Record] = {}
         self._models: dict[str, RegressionTree] = {}
         self.registry = ModelRegistry(self._spark, f"{folder}/registry")
         self.runs = RunStore(self._spark, f"{folder}/experiments", model_name)
-        storage.claim_folder(self._spark, folder, {"reference": reference.name, "model_name": model_name})
+        config = {"reference": reference.name, "model_name": model_name, "rolling_months": rolling_months}
+        storage.claim_folder(self._spark, folder, config)
 
     def run(self, batches: Sequence[Slice]) -> DataFrame:
         """Handle the batches in the order of their months and return one row for each."""
         batches = sorted(batches, key=lambda batch: batch.month)
         self._slices |= {batch.month: batch for batch in batches}
         concurrently(self._spark, self._ensure_champion, lambda: self._gate(batches))
+        undecided = self._without("decision", batches)
+        self._pending = [batch for batch in undecided if self._read(batch.month, "gate")["verdict"] != REJECT]
         decisions = [self._step(batch.month, "decision", partial(self._decide, batch)) for batch in batches]
         return records_frame(self._spark, decisions, _OUTCOME)
 
+    def decisions(self) -> DataFrame:
+        """Return one row for every batch that has been decided, by this call or an earlier one."""
+        decided = [month for month in self._months() if storage.exists(self._spark, self.record_path(month, "decision"))]
+        return records_frame(self._spark, [self._read(month, "decision") for month in decided], _OUTCOME)
+
     def record_path(self, month: str, step: str) -> str:
         """Locate a batch's record of ``gate``, ``evaluation``, ``candidate`` or ``decision``."""
-        return f"{self._folder}/batches/{month}/{step}.json"
+        return f"{self.folder}/batches/{month}/{step}.json"
 
     def _step(self, month: str, step: str, work: Callable[[], Record]) -> Record:
         return storage.remembered(self._spark, self.record_path(month, step), work)
 
+    def _read(self, month: str, step: str) -> Record:
+        return storage.read_json(self._spark, self.record_path(month, step))
+
+    def _without(self, step: str, batches: Sequence[Slice]) -> list[Slice]:
+        return [batch for batch in batches if not storage.exists(self._spark, self.record_path(batch.month, step))]
+
+    def _months(self) -> list[str]:
+        return storage.list_names(self._spark, f"{self.folder}/batches")
+
+    def _reference_record(self) -> Record:
+        """What a gate record says about a batch's origin and size, for the reference."""
+
+        def describe() -> Record:
+            sizes = combine_slices([self.reference]).agg(F.count("*").alias("n_rows"), _card_rows()).first()
+            return _origin(self.reference) | sizes.asDict()
+
+        return storage.remembered(self._spark, f"{self.folder}/reference.json", describe)
+
     def _ensure_champion(self) -> None:
         if self.registry.resolve(self._name, CHAMPION) is None:
-            first = storage.remembered(self._spark, f"{self._folder}/bootstrap.json", partial(self._train, "train", []))
+            train = partial(self._train, "train", [self._reference_record()])
+            first = storage.remembered(self._spark, f"{self.folder}/bootstrap.json", train)
             version = self._register(first, {"role": CHAMPION, "promotion_reason": "bootstrap"})
             self.registry.set_aliases(self._name, {CHAMPION: version})
 
     def _gate(self, batches: Sequence[Slice]) -> None:
-        """Gate all new batches together, which reads the reference once."""
-        new = [batch for batch in batches if not storage.exists(self._spark, self.record_path(batch.month, "gate"))]
+        """Gate all new batches together. One that lacks a column is judged alone, since combining would add it."""
+        new = self._without("gate", batches)
         if not new:
             return
-        warnings, *verdicts = concurrently(
+        complete = [batch for batch in new if set(TRIP_COLUMNS) <= set(batch.rows.columns)]
+        gates = [hard_gate(batch.rows) for batch in new if batch not in complete]
+        gates += [hard_gate(combine_slices(complete), also=[_card_rows()])] if complete else []
+        warnings, *results = concurrently(
             self._spark,
-            lambda: soft_gate(self._reference.rows, combine_slices(new)).where("integrity_warn").collect(),
-            *(hard_gate(batch.rows).first for batch in new),
+            soft_gate(self.reference.rows, combine_slices(new)).where("integrity_warn").collect,
+            *(gate.collect for gate in gates),
         )
-        for batch, verdict in zip(new, verdicts):
-            record = verdict.asDict() if verdict else {MONTH: batch.month, "verdict": REJECT, "reasons": ["no_rows"]}
-            warned = [warning.asDict() for warning in warnings if warning[MONTH] == batch.month]
-            record |= {"path": batch.path, "warnings": warned}
-            storage.write_json(self._spark, self.record_path(batch.month, "gate"), record)
+        verdicts = {verdict[MONTH]: verdict.asDict() for result in results for verdict in result}
+        for batch in new:
+            record = verdicts.get(batch.month, {"n_rows": 0, "verdict": REJECT, "reasons": ["no_rows"]})
+            record["warnings"] = [warning.asDict() for warning in warnings if warning[MONTH] == batch.month]
+            storage.write_json(self._spark, self.record_path(batch.month, "gate"), record | _origin(batch))
 
     def _decide(self, batch: Slice) -> Record:
-        gate = storage.read_json(self._spark, self.record_path(batch.month, "gate"))
+        gate = self._read(batch.month, "gate")
         decision = {
             MONTH: batch.month,
+            "n_rows": gate["n_rows"],
             "criteria": asdict(self._criteria),
             "integrity_warn": bool(gate["warnings"]),
             "rejected": gate["verdict"] == REJECT,
@@ -120,29 +172,52 @@ class PromotionFlow:
         }
         if decision["rejected"]:
             champion = self.registry.resolve(self._name, CHAMPION)
-            return decision | {"champion_version": champion, "action": REJECT, "reason": ", ".join(gate["reasons"])}
-        decision |= self._step(batch.month, "evaluation", partial(self._evaluate_champion, batch))
-        limit = (1 + self._criteria.max_decay) * decision["rmse_baseline"]
-        if not decision["eval_rows"] or decision["rmse_champion"] <= limit:
-            return decision | {"action": "keep_champion", "reason": "stable"}
-        return decision | self._challenge(batch, decision)
-
-    def _evaluate_champion(self, batch: Slice) -> Record:
+            decision |= {"champion_version": champion, "action": REJECT, "reason": ", ".join(gate["reasons"])}
+            decision["inputs"] = self._lineage([], gate)
+        else:
+            decision |= self._evaluate_and_challenge(batch, gate)
+        champion = self.registry.describe(self._name, decision["champion_version"])
+        return decision | {"champion_months": champion["tags"]["trained_on_batches"]}
+
+    def _evaluate_and_challenge(self, batch: Slice, gate: Record) -> Record:
+        window = self._window_before(batch)
+        outcome = self._step(batch.month, "evaluation", partial(self._evaluate_champion, batch, gate)) | {
+            "window_months": [month[MONTH] for month in window],
+            "window_rows": sum(month["card_rows"] for month in window),
+        }
+        limit = (1 + self._criteria.max_decay) * outcome["rmse_baseline"]
+        if not outcome["eval_rows"] or outcome["rmse_champion"] <= limit:
+            return outcome | {"action": "keep_champion", "reason": "stable"}
+        if not outcome["window_rows"]:
+            return outcome | {"action": "keep_champion", "reason": "no_training_rows"}
+        candidate = self._step(batch.month, "candidate", partial(self._train, "retrain", window, gate))
+        return outcome | self._challenge(batch, candidate, outcome) | {"inputs": self._lineage(window, gate)}
+
+    def _evaluate_champion(self, batch: Slice, gate: Record) -> Record:
         version = self.registry.resolve(self._name, CHAMPION)
         champion = self.registry.describe(self._name, version)
-        measured = evaluate(self._model(champion["model_uri"]), tip_features(batch.rows))
         return {
             "champion_version": version,
-            "eval_rows": measured["rows"],
-            "rmse_champion": measured["rmse"],
+            "eval_rows": gate["card_rows"],
+            "rmse_champion": self._score(champion["model_uri"], batch, self._pending).get("rmse"),
             "rmse_baseline": champion["tags"]["rmse_reference"],
+            "inputs": self._lineage([], gate),
         }
 
-    def _challenge(self, batch: Slice, evaluation: Record) -> Record:
-        """Train and test a candidate, register it whatever the verdict, and promote it if it is approved."""
-        candidate = self._step(batch.month, "candidate", lambda: self._train("retrain", self._accepted_before(batch)))
+    def _score(self, model_uri: str, wanted: Slice, others: Sequence[Slice]) -> Record:
+        """A model's metrics on a slice. The same pass measures those ``others`` that come later, for their turn."""
+        if (model_uri, wanted.month) not in self._scores:
+            slices = [wanted, *(piece for piece in others if piece.month > wanted.month)]
+            scored = predict_tips(self._model(model_uri), tip_features(combine_slices(slices)))
+            self._scores |= {(model_uri, piece.month): {} for piece in slices}
+            for metrics in map(Row.asDict, scored.groupBy(MONTH).agg(*regression_metrics()).collect()):
+                self._scores[model_uri, metrics.pop(MONTH)] = metrics
+        return self._scores[model_uri, wanted.month]
+
+    def _challenge(self, batch: Slice, candidate: Record, evaluation: Record) -> Record:
+        """Judge a candidate, register it whatever the verdict, and promote it if it is approved."""
         model, features = self._model(candidate["model_uri"]), tip_features(batch.rows)
-        on_batch, on_reference = evaluate(model, features)["rmse"], candidate["rmse_reference"]
+        on_batch, on_reference = candidate["rmse_batch"], candidate["rmse_reference"]
         if not on_batch < (1 - self._criteria.min_improvement) * evaluation["rmse_champion"]:
             reason = "no_gain"
         elif on_reference > (1 + self._criteria.max_reference_loss) * evaluation["rmse_baseline"]:
@@ -176,12 +251,19 @@ class PromotionFlow:
 
         return bool(self._step(batch.month, "scan", scan)["findings"])
 
-    def _accepted_before(self, batch: Slice) -> list[Slice]:
-        """The earlier batches that passed the gate, those of earlier calls included."""
-        months = [month for month in storage.list_names(self._spark, f"{self._folder}/batches") if month < batch.month]
-        gates = [storage.read_json(self._spark, self.record_path(month, "gate")) for month in months]
-        accepted = [gate for gate in gates if gate["verdict"] != REJECT]
-        return [self._slices.get(gate[MONTH]) or self._reopen(gate) for gate in accepted]
+    def _window_before(self, batch: Slice) -> list[Record]:
+        """The records of the months that a candidate for ``batch`` trains on, those of earlier calls included."""
+        gates = [self._read(month, "gate") for month in self._months() if month < batch.month]
+        accepted = [self._reference_record(), *(gate for gate in gates if gate["verdict"] != REJECT)]
+        return accepted[-self._rolling_months :] if self._rolling_months else accepted
+
+    def _lineage(self, training: Sequence[Record], *evaluation: Record) -> list[Record]:
+        roles = {"reference": [self._reference_record()], "evaluation": evaluation, "training": training}
+        return [
+            {"name": month["name"], "path": month["path"], "context": role, "rows": month["n_rows"]}
+            for role, months in roles.items()
+            for month in months
+        ]
 
     def _reopen(self, gate: Record) -> Slice:
         batch = read_slice(self._spark, gate["path"])
@@ -189,17 +271,24 @@ class PromotionFlow:
             raise ValueError(f"The batch of {gate[MONTH]} has no file of its own; pass it along with the new ones.")
         return batch
 
-    def _train(self, step: str, batches: Sequence[Slice]) -> Record:
-        slices = [self._reference, *batches]
+    def _train(self, step: str, window: Sequence[Record], *evaluation: Record) -> Record:
+        """Record a run that fits a model to the ``window``, with its lineage and its RMSE on reference and batch."""
+        slices = [self._slices.get(month[MONTH]) or self._reopen(month) for month in window]
         months, features = [piece.month for piece in slices], tip_features(combine_slices(slices))
+        batches = [self._slices[month[MONTH]] for month in evaluation]
         with self.runs.start(step, asdict(self._settings) | {"months": months}) as run:
+            run.inputs = self._lineage(window, *evaluation)
             model = self._models[run.path("model")] = fit_tip_model(features, self._settings)
-            run.model_uri, run.metrics = concurrently(
+            run.model_uri, on_reference = concurrently(
                 self._spark,
                 lambda: save_tip_model(model, features, run.path("model")),
-                lambda: evaluate(model, tip_features(self._reference.rows)),
+                lambda: self._score(run.path("model"), self.reference, batches),
             )
-        return {"model_uri": run.model_uri, "trained_on_batches": months, "rmse_reference": run.metrics["rmse"]}
+            scores = {"rmse_reference": on_reference["rmse"]}
+            if batches:
+                scores["rmse_batch"] = self._score(run.model_uri, batches[0], ())["rmse"]
+            run.metrics = on_reference | scores
+        return {"model_uri": run.model_uri, "trained_on_batches": months, **scores}
 
     def _register(self, trained: Record, tags: Record) -> int:
         signature = dict.fromkeys(self._model(trained["model_uri"]).medians, "double")

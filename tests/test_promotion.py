@@ -1,16 +1,20 @@
 """The champion's way through good, shifted and broken batches."""
 
+import shutil
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from slicewise.plans.quality.sql import HARD_GATE
 from slicewise.plans.tips import promotion, queries
 from slicewise.plans.tips.promotion import CHAMPION, PromotionCriteria, PromotionFlow
 from slicewise.plans.tips.vulnerabilities import ScanSettings
 from slicewise.sources import storage
-from slicewise.sources.slices import read_slice
-from tests.helpers import assert_rows, read_json, run_sql, sound_trips
+from slicewise.sources.slices import Slice, read_slice
+from slicewise.streaming.promotion import promote_on_arrival
+from tests.helpers import assert_rows, counting_reads, read_json, run_sql, sound_trips
 
 USUAL = "fare_amount / 5 + hash(trip_id) % 2"
 
@@ -82,3 +86,48 @@ def test_scan_findings_and_missing_columns_stop_a_promotion(months, tmp_path):
     assert [outcome.champion_version for outcome in outcomes] == [1, 1, 1]
     reasons = [read_json(flow.record_path(outcome.file_month, "decision"))["reason"] for outcome in outcomes]
     assert reasons == ["missing_column:extra", "no_gain", "scan_findings"]
+
+
+def test_scans_of_a_table_do_not_grow_with_its_months(spark, tmp_path):
+    month = F.format_string("2020-%02d", F.col("trip_id") % 7 + 1)
+    trips, rows_read = counting_reads(sound_trips(spark, 70, tip="1").withColumn("file_month", month))
+    names = [f"2020-0{number}" for number in range(1, 8)]
+    reference, *batches = (Slice(name, name, "trips.parquet", trips.where(trips.file_month == name), trips) for name in names)
+    PromotionFlow(reference, f"{tmp_path}/one").run(batches[:1])
+    for_one = rows_read.value
+    assert PromotionFlow(reference, f"{tmp_path}/six").run(batches).where("eval_rows = 10").count() == 6
+    assert rows_read.value == 2 * for_one
+
+
+def test_each_arrival_starts_the_flow_once_with_a_rolling_window(spark, months, tmp_path, monkeypatch):
+    reference, *batches = months
+    flow = PromotionFlow(reference, f"{tmp_path}/flow", rolling_months=1)
+
+    def deliver(some, prefix=""):
+        for batch in some:
+            shutil.copytree(batch.path, tmp_path / f"inbox/{prefix}{batch.name}.parquet")
+        return promote_on_arrival(spark, f"{tmp_path}/inbox", PromotionFlow(reference, flow.folder, rolling_months=1))
+
+    def register_and_stop(*arguments, register=PromotionFlow._register):
+        register(*arguments)
+        raise OSError("stopped for the test")
+
+    assert deliver(batches[:2]).count() == 2
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(PromotionFlow, "_register", register_and_stop)
+        deliver(batches[2:3])
+    assert_rows(
+        deliver(batches[:3], "again_").select("file_month", "n_rows", "window_months", "window_rows", "champion_months"),
+        [
+            ("2020-02", 1_000, ["2020-01"], 1_000, ["2020-01"]),
+            ("2020-03", 1_000, None, None, ["2020-01"]),
+            ("2020-04", 1_000, ["2020-02"], 1_000, ["2020-01"]),
+        ],
+    )
+    assert flow.registry.versions("tip_model") == [1, 2]
+    retrained = flow.runs.get(flow.runs.table().where("run_step = 'retrain'").first().run_id)
+    assert [(used["context"], used["name"], used["rows"]) for used in retrained.inputs] == [
+        ("reference", "trips_2020-01", 1_000),
+        ("evaluation", "trips_2020-04", 1_000),
+        ("training", "trips_2020-02", 1_000),
+    ]
