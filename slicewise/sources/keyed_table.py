@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.operators.ordering import first_per_key
 from slicewise.sources import storage
 from slicewise.sources.tables import small_frame
 
-_VERSION = "_version"
+_VERSION, _BUCKET = "_version", "bucket"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, stored as numbered folders of changed rows.
 
-    An upsert writes only its changes, all or nothing, and a read keeps each key's newest row. Every
-    ``snapshot_every`` upserts the table is written whole, which bounds what a read has to merge.
+    An upsert writes only its changes, all or nothing, and a read keeps each key's newest row. After
+    ``snapshot_every`` upserts the changes are merged into the buckets that they touch, which bounds what a read
+    has to merge; other buckets stay as they are. Buckets follow from ``bucket_by``, by default from all keys.
     """
 
     spark: SparkSession
@@ -28,36 +29,60 @@ class KeyedTable:
     keys: Sequence[str]
     schema: str
     snapshot_every: int = 16
+    bucket_by: Sequence[str] = ()
+    n_buckets: int = 256
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply ``changes``, one row per key, as the next or the given version. A repeat changes nothing."""
         if version is None:
             version = self.latest_version() + 1
-        self._write("changes", version, changes)
-        if len(self._live_folders(version)) > self.snapshot_every:
-            self._write("snapshot", version, self.read(version))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """Return the table as it is now, or as it was after ``version``."""
-        folders = self._live_folders(self.latest_version() if version is None else version)
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint").parquet(*folders)
-        newest = rows if len(folders) == 1 else first_per_key(rows, self.keys, [F.desc(_VERSION)])
-        return newest.drop(_VERSION)
+        storage.write_once(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), f"{self.path}/changes/{version}")
+        snapshots, unmerged = self._live_parts(version)
+        if len(unmerged) > self.snapshot_every:
+            touched = self.buckets_of(self._scan(unmerged))
+            self._write_snapshot(version, touched)
+            manifest = snapshots | dict.fromkeys(touched, version)
+            storage.write_json(self.spark, f"{self.path}/manifests/{version}", list(manifest.items()))
+
+    def read(self, version: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """Return the table, or only some ``buckets`` of it, as it is now or as it was after ``version``."""
+        snapshots, unmerged = self._live_parts(self.latest_version() if version is None else version)
+        wanted = [bucket for bucket in snapshots if buckets is None or bucket in buckets]
+        rows = self._scan(unmerged + [f"{self.path}/snapshot/{snapshots[each]}/{_BUCKET}={each}" for each in wanted])
+        if buckets is not None:
+            rows = rows.where(self._bucket().isin(list(buckets)))
+        has_versions = len(unmerged) + bool(wanted) > 1
+        return (first_per_key(rows, self.keys, [F.desc(_VERSION)]) if has_versions else rows).drop(_VERSION)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """List the buckets into which rows with these keys would fall."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
     def latest_version(self) -> int:
         """Return the version of the last upsert, -1 before the first."""
         return max(self._versions("changes"), default=-1)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        storage.write_once(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), f"{self.path}/{kind}/{version}")
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(self.bucket_by or self.keys)), F.lit(self.n_buckets))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """Rows of a snapshot have no version, which ranks them behind all changes."""
+        schema = f"{self.schema}, {_VERSION} bigint"
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+
+    def _write_snapshot(self, version: int, buckets: Collection[int]) -> None:
+        folder = f"{self.path}/snapshot/{version}"
+        if not storage.exists(self.spark, folder):
+            rows, staged = self.read(version, buckets).withColumn(_BUCKET, self._bucket()), storage.staging_path(folder)
+            rows.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(staged)
+            storage.publish(self.spark, staged, folder)
 
     def _versions(self, kind: str) -> list[int]:
         return [int(name) for name in storage.list_names(self.spark, f"{self.path}/{kind}")]
 
-    def _live_folders(self, version: int) -> list[str]:
-        base = max((number for number in self._versions("snapshot") if number <= version), default=-1)
-        snapshot = [f"{self.path}/snapshot/{base}"] if base >= 0 else []
-        later = [number for number in self._versions("changes") if base < number <= version]
-        return snapshot + [f"{self.path}/changes/{number}" for number in later]
+    def _live_parts(self, version: int) -> tuple[dict[int, int], list[str]]:
+        """Each bucket's latest snapshot, and the folders of the changes since the last merge."""
+        merged = max((number for number in self._versions("manifests") if number <= version), default=-1)
+        snapshots = dict(storage.read_json(self.spark, f"{self.path}/manifests/{merged}")) if merged >= 0 else {}
+        later = [number for number in self._versions("changes") if merged < number <= version]
+        return snapshots, [f"{self.path}/changes/{number}" for number in later]

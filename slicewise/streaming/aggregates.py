@@ -6,15 +6,11 @@ function works on a table as well as on a stream.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.times import floor_to_minutes
 from slicewise.plans.experiments.trials import REPORT_ORDER, TRIAL, attempts
-from slicewise.plans.replay.closing import CELL
 from slicewise.plans.replay.demand import TICK_MINUTES
 from slicewise.sources.schemas import PICKUP
 
@@ -38,24 +34,3 @@ def latest_trial_results(reports: DataFrame) -> DataFrame:
     last = F.max(F.struct(*REPORT_ORDER, "score", "best_iteration")).alias("last")
     latest = attempts(reports).groupBy(*TRIAL).agg(last)
     return latest.select(*TRIAL, "last.report_id", "last.reported_at", "last.score", "last.best_iteration")
-
-
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-
-def first_decisions(reports: DataFrame) -> DataFrame:
-    """Keep the earliest report of each replay, tick and zone, and count its other reports as ``ignored_retries``.
-
-    Streaming deduplication shuffles every row, so a storm of redeliveries is first thinned where it is read.
-    """
-    narrow = reports.select(*CELL, "report_id", "decision", "arrival_ms")
-    first = F.min(F.struct("arrival_ms", "report_id", "decision"))
-    return (
-        narrow.mapInArrow(_without_nearby_copies, narrow.schema)
-        .dropDuplicates(["report_id"])
-        .groupBy(*CELL)
-        .agg(first.alias("first"), (F.count("*") - 1).alias("ignored_retries"))
-        .select(*CELL, "first.report_id", "first.decision", "first.arrival_ms", "ignored_retries")
-    )

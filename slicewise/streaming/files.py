@@ -11,8 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from slicewise.sources.keyed_table import KeyedTable
 from slicewise.sources.schemas import ddl
 
+# A backlog is worked off in micro-batches of this size, so that a failure repeats little of it.
+FILES_PER_BATCH = 1_000
 
-def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+
+def arriving_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the Parquet files of a folder or glob, oldest first, under a declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     folder, name = posixpath.split(path.rstrip("/"))

@@ -20,9 +20,9 @@ from slicewise.streaming.files import arriving_files, run_stream
 PICKUPS = "zone_id bigint, tick_id int"
 
 _COUNTS = f"{PICKUPS}, demand bigint"
-_CLOSED = f"{_COUNTS}, recent_demand array<bigint>"
-_DECISIONS = f"{_CLOSED}, decision string, previous_decision string"
-_STATE = "open_tick int, open_demand bigint, recent_demand array<bigint>"
+_CLOSED = f"{_COUNTS}, recent_demand array<bigint>, late_pickups bigint"
+_DECISIONS = f"{_COUNTS}, recent_demand array<bigint>, decision string, previous_decision string"
+_STATE = "open_tick int, open_demand bigint, recent_demand array<bigint>, late_pickups bigint"
 
 
 def _count_and_tell_time(zone_ids: Sequence[int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -35,22 +35,24 @@ def _count_and_tell_time(zone_ids: Sequence[int], batches: Iterator[pd.DataFrame
 
 def _advance_zone(key: tuple[int], counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Close all of a zone's ticks before the newest one, which may still get more pickups."""
-    open_tick, open_demand, recent = state.get if state.exists else (0, 0, [])
+    open_tick, open_demand, recent, late = state.get if state.exists else (0, 0, [], 0)
     demand = Counter({open_tick: open_demand})
     for part in counts:
         demand.update(part.groupby("tick_id").demand.sum().to_dict())
+    late += sum(count for tick, count in demand.items() if tick < open_tick)
     newest, closed = max(demand), []
     for tick in range(open_tick, newest):
-        closed.append((*key, tick, demand[tick], recent))
+        closed.append((*key, tick, demand[tick], recent, late))
         recent = [*recent, demand[tick]][-HISTORY_TICKS:]
-    state.update((newest, demand[newest], recent))
-    yield pd.DataFrame(closed, columns=["zone_id", "tick_id", "demand", "recent_demand"])
+    state.update((newest, demand[newest], recent, late))
+    yield pd.DataFrame(closed, columns=["zone_id", "tick_id", "demand", "recent_demand", "late_pickups"])
 
 
 def recommend(pickups: DataFrame, assets: ReplayAssets, folder: str, poll_seconds: float | None = None) -> DataFrame:
     """Write each active zone's decision for every tick that a time-ordered stream of pickups has passed.
 
-    Returns the decisions so far. Each is written exactly once, and a restart finds the histories intact.
+    Returns the decisions so far. Each is written exactly once, and a restart finds the histories intact. Pickups
+    for a tick that has passed change no decision; the written rows keep their running count as ``late_pickups``.
     """
     zone_ids = [zone.zone_id for zone in assets.zones.collect()]
     closed = (

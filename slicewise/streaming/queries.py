@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.plans.experiments.trials import TRIAL
-from slicewise.plans.replay.closing import CELL
 from slicewise.plans.replay.demand import prepare_assets
 from slicewise.plans.replay.queries import REPLAY_MONTHS
 from slicewise.plans.words.counting import word_counts
@@ -15,6 +14,7 @@ from slicewise.sources.slices import REFERENCE_MONTH, reference_and_others, tabl
 from slicewise.sources.storage import new_workspace
 from slicewise.sources.tables import read_table, table_path
 from slicewise.streaming import aggregates
+from slicewise.streaming.decisions import store_first_decisions
 from slicewise.streaming.files import arriving_files, maintain_table
 from slicewise.streaming.need import replay_month
 from slicewise.streaming.slice_monitor import monitor_slices
@@ -48,7 +48,7 @@ def stream_trial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_idempotent_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one decision per replay, tick and zone, despite retries and repeated deliveries."""
     reports = arriving_files(spark, table_path(data_dir, "zone_reports"), schemas.ZONE_REPORTS)
-    return maintain_table(aggregates.first_decisions(reports), new_workspace(spark, "decisions"), CELL).read()
+    return store_first_decisions(reports, new_workspace(spark, "decisions")).read()
 
 
 def stream_slice_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,7 @@ def stream_need_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tick_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close ticks on the stream of zone reports, and return each zone's final counters."""
     closer = TickCloser(read_table(spark, data_dir, "zone_reports"), new_workspace(spark, "tick-close"))
-    closer.consume(arriving_files(spark, table_path(data_dir, "zone_reports"), schemas.ZONE_REPORTS))
+    # The files of a table are in no order of ticks, so they have to arrive together.
+    closer.consume(arriving_files(spark, table_path(data_dir, "zone_reports"), schemas.ZONE_REPORTS, None))
     closer.finish()
     return closer.counters.read()

@@ -7,12 +7,15 @@ instead, and the state is two small tables: the zones' counters, and the reports
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.columns import is_true
 from slicewise.functions.numbers import or_zero
-from slicewise.operators.joins import attach, broadcast_if_small
+from slicewise.operators.joins import attach
 from slicewise.operators.reshape import stack
 from slicewise.plans.replay import closing
 from slicewise.plans.replay.closing import ZONE, ClosePolicy
@@ -70,22 +73,35 @@ class TickCloser:
             return small_frame(self._spark, [], _DECISIONS)
         return self._spark.read.schema(_DECISIONS).parquet(*steps)
 
+    def stray_reports(self) -> DataFrame:
+        """Count the reports that were left out because their zone is not one of their replay's."""
+        left_over = self._spark.read.parquet(f"{self._folder}/pending/*")
+        strays = attach(left_over, self._zones, ZONE, "anti")
+        return strays.groupBy(*ZONE).agg(F.sum("copies").alias("n_reports"))
+
     def _advance(self, batch: DataFrame | None, step: int) -> None:
-        """Derive a step's outputs from those of the step before, so that repeating it gives the same ones."""
-        reports = self._pending_and_new(batch, step)
-        if reports is None:
-            return
-        clocks = _clocks(reports, at_end=batch is None)
+        """Derive a step's outputs from those of the step before, so that repeating it gives the same ones.
+
+        Only these three outputs are written. Whatever else is read twice is cached for the length of the step.
+        """
+        received = self._pending_and_new(batch, step)
+        if received is not None:
+            with ExitStack() as held:
+                self._write_step(received, step, lambda frame: held.enter_context(storage.cached(frame)))
+
+    def _write_step(self, received: DataFrame, step: int, keep: Callable[[DataFrame], DataFrame]) -> None:
+        marked = keep(attach(received, self._zones.withColumn("is_known", F.lit(True)), ZONE, "left"))
+        reports, strays = marked.where("is_known"), marked.where("is_new AND is_known IS NULL")
+        clocks = _clocks(reports, at_end=step == _END)
         counters = attach(self.counters.read(step - 1), clocks, ["replay_id"], "semi")
-        cells = attach(closing.close_ticks(reports, self._policy, self._zones), clocks, ["replay_id"])
+        cells = attach(closing.close_ticks(reports, self._policy, self._zones, keep), clocks, ["replay_id"])
         continued = attach(cells, counters.select(*ZONE, "last_decision"), ZONE, "left")
-        outcomes = closing.with_outcome(continued, self._policy, F.coalesce("last_decision", F.lit(OK)))
-        outcomes = storage.checkpoint(outcomes)
+        outcomes = keep(closing.with_outcome(continued, self._policy, F.coalesce("last_decision", F.lit(OK))))
 
         close, is_over = _moment("tick_id", F.coalesce("close_ms", F.lit(_END))), F.col("tick_id") < F.col("now.tick")
         just_closed = outcomes.where((close < F.col("now")) & ~is_true(close < F.col("before")))
         ignored = closing.ignored_reports(closing.merged_deliveries(reports), outcomes.where(is_over))
-        pending = attach(reports, clocks, ["replay_id"]).where(~is_over)
+        pending = stack([attach(reports, clocks, ["replay_id"]).where(~is_over), strays])
         concurrently(
             self._spark,
             lambda: storage.write_once(closing.decision_rows(just_closed), f"{self._folder}/decisions/{step}"),
@@ -94,14 +110,14 @@ class TickCloser:
         )
 
     def _pending_and_new(self, batch: DataFrame | None, step: int) -> DataFrame | None:
-        """The reports that the step before left over and the batch's reports from known zones, told by ``is_new``."""
+        """The reports that the step before left over and those of the batch, told apart by ``is_new``."""
         folder, parts = f"{self._folder}/pending", []
         earlier = [int(name) for name in storage.list_names(self._spark, folder) if int(name) < step]
         if earlier:
             parts.append(self._spark.read.parquet(f"{folder}/{max(earlier)}").withColumn("is_new", F.lit(False)))
         if batch is not None:
-            parts.append(attach(closing.deliveries(batch), self._zones, ZONE, "semi").withColumn("is_new", F.lit(True)))
-        return storage.checkpoint(stack(parts)) if parts else None
+            parts.append(closing.deliveries(batch).withColumn("is_new", F.lit(True)))
+        return stack(parts) if parts else None
 
 
 def _clocks(reports: DataFrame, at_end: bool) -> DataFrame:
@@ -109,7 +125,7 @@ def _clocks(reports: DataFrame, at_end: bool) -> DataFrame:
     received = _moment("tick_id", "arrival_ms")
     now = _moment(F.lit(_END), F.lit(0)) if at_end else F.max(received)
     before = F.max(F.when(~F.col("is_new"), received))
-    return broadcast_if_small(reports.groupBy("replay_id").agg(before.alias("before"), now.alias("now")))
+    return reports.groupBy("replay_id").agg(before.alias("before"), now.alias("now"))
 
 
 def _added_up(counters: DataFrame, outcomes: DataFrame, ignored: DataFrame) -> DataFrame:

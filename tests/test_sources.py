@@ -5,10 +5,12 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from slicewise.plans.trips.ingest import ingest_slices
+from slicewise.plans.trips.ingest import ingest_slices, number_records
 from slicewise.sources import shards, slices, storage, synthetic, zones
 from slicewise.sources.keyed_table import KeyedTable
 from slicewise.sources.schemas import GAME_EVENTS, MONTH, PICKUP
@@ -28,7 +30,7 @@ def test_a_slice_round_trips_exactly(spark, awkward_dir, tmp_path, file_format):
 def test_csv_keeps_awkward_texts(spark, tmp_path, text):
     rows = list(enumerate(["", None, " a ", 'say "hi", \\', text]))
     storage.write_table(small_frame(spark, rows, "id int, text string"), f"{tmp_path}/t.csv", "csv")
-    assert_rows(read_csv(spark, f"{tmp_path}/t.csv", {"id": "int"}), rows)
+    assert_rows(read_csv(spark, f"{tmp_path}/t.csv", {"id": "int"}, multi_line="\n" in text), rows)
 
 
 def test_ingest_combines_by_name_and_reports_missing_slices(spark, tmp_path):
@@ -40,8 +42,8 @@ def test_ingest_combines_by_name_and_reports_missing_slices(spark, tmp_path):
     assert_rows(
         lineage.drop("path", "columns"),
         [
-            ("trips_2020-01", "2020-01", "csv", 2, 1, moment, moment, 2.5),
-            ("trips_2020-02", "2020-02", "csv", 0, 0, None, None, 0.0),
+            ("trips_2020-01", "2020-01", "csv", 2, 1, moment, moment, 2.5, 0),
+            ("trips_2020-02", "2020-02", "csv", 0, 0, None, None, 0.0, 0),
         ],
     )
     assert {record["path"] for record in json_lines(tmp_path / "data/lineage")} == set(paths[:2])
@@ -49,6 +51,35 @@ def test_ingest_combines_by_name_and_reports_missing_slices(spark, tmp_path):
     assert_rows(read_table(spark, f"{tmp_path}/data", "taxi_trips").select(MONTH, "vendorid"), [("2020-01", None)] * 2)
 
 
+def test_a_stray_quote_spoils_only_its_line_and_is_reported(spark, tmp_path):
+    # The broken line is made up for the test.
+    path = tmp_path / "trips_2020-01.csv"
+    path.write_text("store_and_fwd_flag,total_amount\n" + "N,1\n" * 10 + '"N,1\n' + "N,1\n" * 989)
+    lineage = ingest_slices(spark, [str(path)], f"{tmp_path}/data")
+    assert_rows(lineage.select("n_rows", "total_paid", "malformed_rows"), [(1_000, 999.0, 1)])
+    assert_rows(read_table(spark, f"{tmp_path}/data", "taxi_trips").select("malformed_record").dropna(), [('"N,1',)])
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        read_csv(spark, str(path), {}, multi_line=True).collect()
+
+
+def test_records_without_ids_are_numbered_alike_however_they_are_divided(spark, tmp_path):
+    (tmp_path / "trips_2020-01.parquet").mkdir()
+    for name, fares in {"b": range(60, 100), "a": range(60)}.items():
+        table = pa.table({"fare_amount": list(map(float, fares))})
+        pq.write_table(table, tmp_path / f"trips_2020-01.parquet/{name}.parquet", row_group_size=16)
+    (tmp_path / "trips_2020-02.csv").write_text("fare_amount\n" + "".join(f"{fare}\n" for fare in range(100, 200)))
+    paths, finely = [f"{tmp_path}/trips_2020-02.csv", f"{tmp_path}/trips_2020-01.parquet"], spark.newSession()
+    finely.conf.set("spark.sql.files.maxPartitionBytes", "200")
+
+    def ids(session):
+        return slices.combine_slices(slices.read_slices(session, paths)[0]).select("trip_id", "fare_amount")
+
+    assert len(dict(ids(spark).collect())) == 200
+    assert_rows(ids(finely), ids(spark).collect())
+    numbered = number_records(finely, paths).select("row_id", "slice_name", "slice_row", "fare_amount", "extra")
+    assert_rows(numbered, [(row, f"trips_2020-0{row // 100 + 1}", row % 100, float(row), None) for row in range(200)])
+
+
 def test_unknown_suffixes_and_absent_slices_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="suffix"):
         slices.read_slices(spark, [f"{tmp_path}/trips_2020-01.xlsx"])
@@ -106,6 +137,17 @@ def test_keyed_table_upserts_once_per_version_and_compacts(spark, tmp_path):
     assert (tmp_path / "snapshot/2").exists()
 
 
+def test_compaction_leaves_unchanged_buckets_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key int, value int", snapshot_every=1, n_buckets=4)
+    for changes in (dict.fromkeys(range(20), 0), {1: 1}, {7: 2}, {7: 3}, {7: 4}):
+        table.upsert(small_frame(spark, changes.items(), table.schema))
+    assert [len(list(tmp_path.glob(f"snapshot/{version}/bucket=*"))) for version in (1, 3)] == [4, 1]
+    assert_rows(table.read(), (dict.fromkeys(range(20), 0) | {1: 1, 7: 4}).items())
+    one_bucket = dict(table.read(3, table.buckets_of(small_frame(spark, [(7,)], "key int"))).collect())
+    assert one_bucket[7] == 3
+    assert len(one_bucket) < 20
+
+
 def test_nothing_is_overwritten(spark, tmp_path):
     storage.claim_folder(spark, str(tmp_path), {"seed": 1})
     with pytest.raises(ValueError, match="another configuration"):

@@ -3,13 +3,13 @@
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from slicewise.plans.experiments.trials import TRIAL
 from slicewise.plans.replay import demand
-from slicewise.plans.replay.closing import CELL
 from slicewise.plans.replay.sql import EARLY_CLOSE_DECISIONS
 from slicewise.plans.words.counting import word_counts
 from slicewise.plans.words.sql import WORD_COUNTS
@@ -17,11 +17,11 @@ from slicewise.sources import schemas
 from slicewise.sources.keyed_table import KeyedTable
 from slicewise.sources.slices import reference_and_others, table_slices
 from slicewise.sources.tables import read_table, small_frame
-from slicewise.streaming import aggregates, need, queries, sql
+from slicewise.streaming import aggregates, decisions, need, queries, sql
 from slicewise.streaming.files import arriving_files, maintain_table
 from slicewise.streaming.slice_monitor import monitor_slices
 from slicewise.streaming.tick_close import TickCloser
-from tests.helpers import assert_matches_sql, assert_rows, for_each_report, stored_table
+from tests.helpers import assert_matches_sql, assert_rows, for_each_report, plan_of, stored_table
 
 
 @for_each_report(
@@ -70,9 +70,8 @@ def crash_after_upsert(monkeypatch):
         ("game_events", schemas.GAME_EVENTS, aggregates.player_counters, ["player_id"], sql.PLAYER_COUNTERS),
         ("documents", schemas.DOCUMENTS, word_counts, ["word"], WORD_COUNTS),
         ("trial_reports", schemas.TRIAL_REPORTS, aggregates.latest_trial_results, TRIAL, sql.LATEST_TRIAL_RESULTS),
-        ("zone_reports", schemas.ZONE_REPORTS, aggregates.first_decisions, CELL, sql.FIRST_DECISIONS),
     ],
-    ids=["demand", "players", "words", "trials", "decisions"],
+    ids=["demand", "players", "words", "trials"],
 )
 def test_aggregates_survive_cuts_and_a_crash(
     spark, awkward_dir, tmp_path, crash_after_upsert, name, schema, aggregate, keys, statement
@@ -89,6 +88,23 @@ def test_aggregates_survive_cuts_and_a_crash(
     assert_matches_sql(table.read(), awkward_dir, statement)
 
 
+def test_first_decisions_survive_cuts_a_crash_and_a_second_delivery(spark, awkward_dir, tmp_path, crash_after_upsert):
+    def run():
+        arriving = arriving_files(spark, f"{tmp_path}/in", schemas.ZONE_REPORTS)
+        return decisions.store_first_decisions(arriving, f"{tmp_path}/out")
+
+    for number in _arrivals(pa.concat_tables([stored_table(awkward_dir, "zone_reports")] * 2), tmp_path / "in"):
+        if number == 1:
+            crash_after_upsert(run)
+        else:
+            table = run()
+    assert_matches_sql(table.read(), awkward_dir, sql.FIRST_DECISIONS)
+    reports = read_table(spark, awkward_dir, "zone_reports")
+    plan = plan_of(decisions.merged_decisions(table.read(), decisions.unseen_reports(reports, reports.limit(1))))
+    assert "Arrow" not in plan
+    assert "Python" not in plan
+
+
 def test_slice_monitor_judges_a_month_over_all_its_pieces(spark, awkward_dir, tmp_path, crash_after_upsert):
     reference, others = reference_and_others(spark, awkward_dir)
 
@@ -116,10 +132,20 @@ def test_a_tick_is_decided_once_it_has_passed_even_if_cut_in_two(spark, awkward_
     cuts = [3, len(pickups) // 2]
     assert pickups["tick_id"][2] == pickups["tick_id"][3]
     for number in _arrivals(pickups, tmp_path / "in", cuts):
-        decisions = need.recommend(arriving_files(spark, f"{tmp_path}/in", need.PICKUPS), assets, f"{tmp_path}/out")
+        decided = need.recommend(arriving_files(spark, f"{tmp_path}/in", need.PICKUPS), assets, f"{tmp_path}/out")
         newest_tick = pickups["tick_id"][[*cuts, len(pickups)][number] - 1].as_py()
-        assert decisions.count() == demand.ACTIVE_ZONES * newest_tick
-    assert_matches_sql(decisions, awkward_dir, sql.DECISIONS_WITH_HISTORY)
+        assert decided.count() == demand.ACTIVE_ZONES * newest_tick
+    assert_matches_sql(decided, awkward_dir, sql.DECISIONS_WITH_HISTORY)
+
+
+def test_pickups_for_a_passed_tick_are_counted(spark, month, tmp_path):
+    _, assets = month
+    zone = assets.zones.first().zone_id
+    pickups = small_frame(spark, [(zone, 1), (zone, 0), (zone, 0), (zone, 2)], need.PICKUPS)
+    for _ in _arrivals(pickups.toArrow(), tmp_path / "in", [1]):
+        need.recommend(arriving_files(spark, f"{tmp_path}/in", need.PICKUPS), assets, f"{tmp_path}/out")
+    written = spark.read.parquet(f"{tmp_path}/out/decisions").where(f"zone_id = {zone}")
+    assert_rows(written.select("tick_id", "demand", "late_pickups"), [(0, 0, 0), (1, 1, 2)])
 
 
 def test_a_stopped_replay_continues_with_the_next_period(awkward_dir, month, tmp_path, monkeypatch):
@@ -153,13 +179,14 @@ def test_ticks_close_alike_across_cuts_and_a_crash(spark, awkward_dir, tmp_path,
 
 
 def test_a_tick_waits_for_ties_and_is_written_once_when_time_moves_on(spark, tmp_path):
-    arrivals = [(1, 10), (2, 20), (3, 30), (4, 30), (4, 31), (1, 50)]
+    arrivals = [(1, 10), (2, 20), (3, 30), (4, 30), (4, 31), (1, 50), (9, 60)]
     rows = [(number, 1, 0, zone, "NEED", 0.1, arrival, None) for number, (zone, arrival) in enumerate(arrivals)]
     reports = small_frame(spark, rows, schemas.ZONE_REPORTS)
-    closer, written = TickCloser(reports, f"{tmp_path}/out"), []
+    closer, written = TickCloser(reports.where("zone_id < 9"), f"{tmp_path}/out"), []
     for _ in _arrivals(reports.toArrow(), tmp_path / "in", [3, 5]):
         closer.consume(arriving_files(spark, f"{tmp_path}/in", schemas.ZONE_REPORTS))
         written.append(closer.decisions().count())
     closer.finish()
     assert [*written, closer.decisions().where("NOT used_fallback").count()] == [0, 4, 4, 4]
     assert_rows(closer.counters.read().select("zone_id", "late_reports"), [(1, 1), (2, 0), (3, 0), (4, 1)])
+    assert_rows(closer.stray_reports(), [(1, 9, 1)])
