@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.models.tree import TreeSettings
+from slicewise.models.tree import GREATEST_DEPTH, TreeSettings
 from slicewise.plans.drift.stability import BINS
-from slicewise.plans.profiling import throughput, traces
+from slicewise.plans.profiling import bottlenecks, throughput, traces
 from slicewise.plans.profiling.files import read_profiler_files
 from slicewise.plans.quality import gates
 from slicewise.plans.quality.integrity import run_integrity_checks
@@ -14,16 +14,19 @@ from slicewise.plans.replay import closing, demand
 from slicewise.plans.replay.runs import run_replay
 from slicewise.plans.replay.stress import Stress
 from slicewise.plans.samples import cleaning
-from slicewise.plans.tips import lifecycle, serving
+from slicewise.plans.telemetry.events import block_profile
+from slicewise.plans.tips import engineered, lifecycle, serving
 from slicewise.plans.tips.promotion import PromotionCriteria, PromotionFlow
 from slicewise.plans.tips.vulnerabilities import ScanSettings
-from slicewise.plans.trips.ingest import ingest_slices
+from slicewise.plans.trips.ingest import ingest_slices, number_records
 from slicewise.plans.tuning import studies, svm_grid
 from slicewise.plans.words.counting import count_text_files
 from slicewise.reports import available_reports
 from slicewise.sources import schemas, storage, synthetic
+from slicewise.sources.shards import read_blocks
 from slicewise.sources.slices import combine_slices, read_slice
 from slicewise.sources.zones import read_zones
+from slicewise.streaming.promotion import promote_on_arrival
 from slicewise.streaming.slice_monitor import arriving_slices, monitor_slices
 from slicewise.tracking.registry import ModelRegistry
 from slicewise.tracking.runs import RunStore
@@ -38,9 +41,14 @@ def report(spark: SparkSession, name: str, data_dir: str, *, output: str | None
     return _written(result, output) if output else result
 
 
-def ingest(spark: SparkSession, data_dir: str, slices: list[str]) -> DataFrame:
+def ingest(spark: SparkSession, data_dir: str, slices: list[str], *, multi_line: bool = False) -> DataFrame:
     """Load monthly Parquet and CSV slices as the trip table of a new data folder."""
-    return ingest_slices(spark, slices, data_dir)
+    return ingest_slices(spark, slices, data_dir, multi_line)
+
+
+def number(spark: SparkSession, output: str, slices: list[str]) -> DataFrame:
+    """Combine slices into one table in which every record has a unique, repeatable number."""
+    return _written(number_records(spark, slices), output)
 
 
 def zones(spark: SparkSession, output: str, *, lookup_csv: str | None = None, maps: str | None = None) -> DataFrame:
@@ -112,18 +120,49 @@ def promote(
     *,
     min_improvement: float = PromotionCriteria.min_improvement,
     scan: bool = False,
+    rolling_months: int | None = None,
 ) -> DataFrame:
     """Take batches through gate, evaluation, retraining and promotion; run it again to resume after a stop."""
     criteria = PromotionCriteria(min_improvement=min_improvement, scan=ScanSettings() if scan else None)
-    flow = PromotionFlow(read_slice(spark, reference), folder, criteria=criteria)
+    flow = PromotionFlow(read_slice(spark, reference), folder, criteria=criteria, rolling_months=rolling_months)
     return flow.run([read_slice(spark, path) for path in batches])
 
 
+def watch_promote(
+    spark: SparkSession,
+    folder: str,
+    reference: str,
+    inbox: str,
+    *,
+    rolling_months: int | None = None,
+    poll_seconds: float | None = None,
+) -> DataFrame:
+    """Start the flow of promote for each slice that arrives in a folder, once or continuously."""
+    flow = PromotionFlow(read_slice(spark, reference), folder, rolling_months=rolling_months)
+    return promote_on_arrival(spark, inbox, flow, poll_seconds)
+
+
 def score(spark: SparkSession, model: str, batch: str, output: str) -> DataFrame:
     """Write a saved tip model's predictions for the card trips of a slice."""
     return lifecycle.score_batch(read_slice(spark, batch).rows, model, output)
 
 
+def explain(spark: SparkSession, model: str, batch: str, output: str) -> DataFrame:
+    """Write what each feature contributes to a saved tip model's predictions for a slice."""
+    return lifecycle.explain_batch(read_slice(spark, batch).rows, model, output)
+
+
+def train_engineered(spark: SparkSession, reference: str, model: str) -> DataFrame:
+    """Save a tip model together with its learned time, zone and log-scale features, and show the zones' tips."""
+    engineered.train_engineered(read_slice(spark, reference).rows, model)
+    return spark.read.parquet(f"{model}/zone_tips")
+
+
+def score_engineered(spark: SparkSession, model: str, batch: str, output: str) -> DataFrame:
+    """Write the features and predictions for a slice, from what train-engineered has saved."""
+    return engineered.score_engineered(read_slice(spark, batch).rows, model, output)
+
+
 def list_runs(spark: SparkSession, runs: str) -> DataFrame:
     """List the recorded runs, newest first."""
     return RunStore(spark, runs).table().orderBy("start_time", ascending=False)
@@ -138,10 +177,11 @@ def register(
     features: list[str] | None = None,
     target: str = "tip_amount",
     seed: int = 0,
+    max_depth: int = GREATEST_DEPTH,
 ) -> DataFrame:
     """Train a tree and a linear regressor from CSV, and register them as production and candidate."""
     stores = ModelRegistry(spark, registry), RunStore(spark, f"{registry}/experiments")
-    return serving.train_and_register(csv, *stores, name, features or serving.SERVED_FEATURES, target, seed)
+    return serving.train_and_register(csv, *stores, name, features or serving.SERVED_FEATURES, target, seed, max_depth)
 
 
 def flip(spark: SparkSession, registry: str, skipped_report: str, *, name: str | None = None) -> DataFrame:
@@ -215,12 +255,12 @@ def tune(
     *,
     trials: int = studies.StudySettings.n_trials,
     trees: int = studies.StudySettings.n_trees,
-    patience: int = studies.StudySettings.patience,
+    bins: int = studies.StudySettings.n_bins,
     time_limit_s: float | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Tune boosted trees on a Parquet table of labelled measurements, by adaptive search with pruning."""
-    settings = studies.StudySettings(trials, trees, patience, time_limit_s=time_limit_s, seed=seed)
+    settings = studies.StudySettings(trials, trees, bins, time_limit_s=time_limit_s, seed=seed)
     usable = cleaning.usable_samples(spark.read.parquet(samples))
     return studies.tuning_study(usable, schemas.MEASUREMENTS, RunStore(spark, runs), settings)
 
@@ -231,10 +271,17 @@ def profile(spark: SparkSession, folder: str, output: str) -> DataFrame:
     storage.write_table(files.drop("content"), f"{output}/files", "json")
     for analyse in (traces.span_shares, traces.gpu_overlap, traces.stage_balance, traces.memory_by_phase):
         storage.write_table(analyse(files), f"{output}/{analyse.__name__}", "json")
+    diagnoses = storage.write_and_read(bottlenecks.diagnose(files), f"{output}/bottlenecks", "json")
+    storage.write_table(bottlenecks.summaries(diagnoses), f"{output}/summaries", "json")
     storage.write_table(traces.unreadable_traces(files), f"{output}/unreadable_traces", "json")
     return storage.write_and_read(throughput.log_throughput(files), f"{output}/throughput", "json")
 
 
+def profile_blocks(spark: SparkSession, shards: str, n_blocks: int) -> DataFrame:
+    """Read a folder of telemetry shards as a chosen number of blocks, and show each block's rows and bytes."""
+    return block_profile(read_blocks(spark, shards, n_blocks), n_blocks)
+
+
 def generate(spark: SparkSession, kind: str, n_rows: int, output: str, *, seed: int = 0) -> DataFrame:
     """Write a made-up Parquet table to try the jobs on: telemetry, clusters or regression."""
     kinds = {
