@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import or_zero
 from slicewise.operators.reshape import without_nan
+from slicewise.sources.storage import file_size
 
 _LARGE_SCAN_TASKS_PER_CORE = 8
+_SMALL_INPUT_BYTES = 128 << 20
 
 _FIXED_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
 _FIXED_BYTES |= dict.fromkeys(("bigint", "double", "timestamp", "timestamp_ntz"), 8)
@@ -34,6 +38,14 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan if is_even else scan.repartition(n_tasks)
 
 
+def spread_few_files(scan: DataFrame) -> DataFrame:
+    """Deal a scan of a few small files out to all cores. Unlike :func:`use_all_cores`, it needs no job to decide."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(files) < cores and sum(file_size(spark, unquote(file)) for file in files) < _SMALL_INPUT_BYTES
+    return scan.repartition(cores) if is_small else scan
+
+
 def value_bytes(frame: DataFrame, name: str) -> Column:
     """The size of a value: the width of its type, else that of its text in UTF-8. Null and NaN take nothing."""
     value, width = without_nan(frame, name), _FIXED_BYTES.get(dict(frame.dtypes)[name])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.operators.partitions import use_all_cores
+from slicewise.operators.partitions import spread_few_files
 from slicewise.plans.profiling import bottlenecks, throughput, traces
 from slicewise.sources.storage import new_workspace, write_and_read, write_table
 from slicewise.sources.tables import read_table
@@ -49,33 +49,33 @@ def parse_trace_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the traces into a table of timed events, and write a list of the unreadable ones."""
     files = _files(spark, data_dir)
     write_table(traces.unreadable_traces(files), new_workspace(spark, "unreadable-traces"), "json")
-    return traces.timed_events(use_all_cores(files))
+    return traces.timed_events(spread_few_files(files))
 
 
 def trace_span_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of a training step each phase takes on each rank."""
-    return traces.span_shares(use_all_cores(_files(spark, data_dir)))
+    return traces.span_shares(spread_few_files(_files(spark, data_dir)))
 
 
 def trace_gpu_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how busy each GPU was and how much of its communication was hidden."""
-    return traces.gpu_overlap(use_all_cores(_files(spark, data_dir)))
+    return traces.gpu_overlap(spread_few_files(_files(spark, data_dir)))
 
 
 def trace_stage_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stages of two-stage jobs, and give their shares of communication."""
-    return traces.stage_balance(use_all_cores(_files(spark, data_dir)))
+    return traces.stage_balance(spread_few_files(_files(spark, data_dir)))
 
 
 def trace_memory_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute memory allocations to the phase in which they happened."""
-    return traces.memory_by_phase(use_all_cores(_files(spark, data_dir)))
+    return traces.memory_by_phase(spread_few_files(_files(spark, data_dir)))
 
 
 def training_bottleneck_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each traced job's bottleneck and slowest rank, and write a summary and a list of the unreadable traces."""
     files, folder = _files(spark, data_dir), new_workspace(spark, "bottlenecks")
     write_table(traces.unreadable_traces(files), f"{folder}/unreadable_traces", "json")
-    diagnoses = write_and_read(bottlenecks.diagnose(use_all_cores(files)), f"{folder}/diagnoses")
+    diagnoses = write_and_read(bottlenecks.diagnose(spread_few_files(files)), f"{folder}/diagnoses")
     write_table(bottlenecks.summaries(diagnoses), f"{folder}/summaries", "json")
     return diagnoses

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slicewise.models.tree import RegressionTree
 from slicewise.operators.joins import broadcast_if_small
-from slicewise.operators.partitions import use_all_cores
+from slicewise.operators.partitions import spread_few_files
 from slicewise.plans.drift.shapes import TAIL_QUANTILE
 from slicewise.plans.tips import diagnostics, engineered, lifecycle
 from slicewise.plans.tips.features import (
@@ -108,7 +108,7 @@ def tip_feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, folder = read_table(spark, data_dir, "taxi_trips"), new_workspace(spark, "attribution")
     features = tip_features(trips)
     model_uri = save_tip_model(_reference_model(features), features, f"{folder}/model")
-    return lifecycle.explain_batch(use_all_cores(card_trips(trips)), model_uri, folder)
+    return lifecycle.explain_batch(spread_few_files(card_trips(trips)), model_uri, folder)
 
 
 def engineered_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from slicewise.functions.numbers import quotient
 from slicewise.functions.text import alphabet_bucket, has_words, words
 from slicewise.operators.joins import differing_rows
 from slicewise.operators.ordering import top_overall, top_per_key, with_position
-from slicewise.operators.partitions import use_all_cores
+from slicewise.operators.partitions import spread_few_files
 from slicewise.sources import storage
 from slicewise.sources.text_files import read_lines
 
@@ -113,4 +113,4 @@ def count_text_files(
 
 def corpus_counts(documents: DataFrame) -> DataFrame:
     """Like :func:`word_counts` for a stored table, using all cores even if it has few files."""
-    return word_counts(use_all_cores(documents.select("text")))
+    return word_counts(spread_few_files(documents.select("text")))

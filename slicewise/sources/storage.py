@@ -87,6 +87,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """Return the number of bytes in a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted visible entries of a folder, none if it is absent."""
     file_system, location = _locate(spark, folder)
