@@ -16,12 +16,13 @@ from slicewise.llm.labelled import is_held_out, training_labels
 from slicewise.llm.licenses import find_licenses
 from slicewise.llm.warc_captures import assemble_captures, resolve_revisits
 from slicewise.llm.warc_files import PAGE_ID_FIELD, read_records, write_archives
+from slicewise.operators.partitions import spread_few_files
 from slicewise.sources.storage import new_workspace
 from slicewise.sources.tables import read_table
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return spread_few_files(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _count(values: Column) -> Column:
