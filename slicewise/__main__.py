@@ -5,8 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from types import UnionType
+from collections.abc import Mapping, Sequence
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from slicewise import commands
@@ -22,15 +22,18 @@ def _argument_options(annotation: Any) -> dict[str, Any]:
     return {"action": "store_true"} if annotation is bool else {"type": annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per command function; its keyword-only parameters become options."""
-    parser = argparse.ArgumentParser(prog="slicewise", description=__doc__)
+def command_parser(
+    module: ModuleType, program: str, description: str, epilogs: Mapping[str, str] | None = None
+) -> argparse.ArgumentParser:
+    """One subcommand per function of a module; its keyword-only parameters become options."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, command in public_functions(commands).items():
+    for name, command in public_functions(module).items():
         subcommand = subcommands.add_parser(
             name.replace("_", "-"),
             help=command.__doc__,
             description=command.__doc__,
+            epilog=(epilogs or {}).get(name),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subcommand.set_defaults(command=command)
@@ -42,17 +45,22 @@ def build_parser() -> argparse.ArgumentParser:
                 subcommand.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
             else:
                 subcommand.add_argument(parameter.name, **options)
-    listing = (f"  {name}: {report.__doc__}" for name, report in available_reports().items())
-    subcommands.choices["report"].epilog = "\n".join(["reports:", *listing])
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of the library's own commands."""
+    listing = (f"  {name}: {report.__doc__}" for name, report in available_reports().items())
+    return command_parser(commands, "slicewise", __doc__, {"report": "\n".join(["reports:", *listing])})
+
+
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    """Run one command and show the first rows of its result, if it has one."""
+    arguments = vars((parser or build_parser()).parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("slicewise").setLevel(logging.INFO)
-    arguments.pop("command")(build_session(), **arguments).show(50, truncate=False)
+    if (result := arguments.pop("command")(build_session(), **arguments)) is not None:
+        result.show(50, truncate=200)
 
 
 if __name__ == "__main__":

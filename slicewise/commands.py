@@ -38,7 +38,7 @@ def report(spark: SparkSession, name: str, data_dir: str, *, output: str | None
     if name not in reports:
         raise ValueError(f"There is no report {name!r}. Choose from: {', '.join(reports)}")
     result = reports[name](spark, data_dir)
-    return _written(result, output) if output else result
+    return storage.written(result, output) if output else result
 
 
 def ingest(spark: SparkSession, data_dir: str, slices: list[str], *, multi_line: bool = False) -> DataFrame:
@@ -48,12 +48,12 @@ def ingest(spark: SparkSession, data_dir: str, slices: list[str], *, multi_line:
 
 def number(spark: SparkSession, output: str, slices: list[str]) -> DataFrame:
     """Combine slices into one table in which every record has a unique, repeatable number."""
-    return _written(number_records(spark, slices), output)
+    return storage.written(number_records(spark, slices), output)
 
 
 def zones(spark: SparkSession, output: str, *, lookup_csv: str | None = None, maps: str | None = None) -> DataFrame:
     """Write the zone lookup, from a CSV file or else from a folder of GeoJSON maps."""
-    return _written(read_zones(spark, lookup_csv, maps, report=f"{output}.unreadable"), output)
+    return storage.written(read_zones(spark, lookup_csv, maps, report=f"{output}.unreadable"), output)
 
 
 def check(
@@ -194,7 +194,7 @@ def answer(
 ) -> DataFrame:
     """Score a Parquet table of JSON requests with the production version of a registered model."""
     scorer = serving.Scorer.load(ModelRegistry(spark, registry), name)
-    return _written(scorer.score(spark.read.parquet(requests), f"{output}/unreadable"), f"{output}/predictions")
+    return storage.written(scorer.score(spark.read.parquet(requests), f"{output}/unreadable"), f"{output}/predictions")
 
 
 def prepare_replay(
@@ -291,9 +291,4 @@ def generate(spark: SparkSession, kind: str, n_rows: int, output: str, *, seed:
     }
     if kind not in kinds:
         raise ValueError(f"The kind must be one of {', '.join(kinds)}, not {kind!r}.")
-    return _written(kinds[kind](spark, n_rows, seed), output)
-
-
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    storage.write_table(frame, path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return storage.written(kinds[kind](spark, n_rows, seed), output)

@@ -127,6 +127,12 @@ def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> No
     publish(spark, staged, path)
 
 
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` as a new Parquet table, and continue from the stored rows."""
+    write_table(frame, path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def write_once(frame: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write ``frame`` unless an earlier attempt has completed ``path``."""
     if not exists(frame.sparkSession, path):
