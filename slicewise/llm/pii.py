@@ -19,6 +19,7 @@ from slicewise.llm.pii_candidates import KINDS, candidates
 from slicewise.llm.pii_examples import made_up_examples
 from slicewise.llm.spans import covered_before, let, redacted
 from slicewise.llm.trees import Boosting, CalibratedTrees, fit_calibrated_trees
+from slicewise.sources import storage
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,16 @@ class PiiModel:
     trees: CalibratedTrees
     thresholds: dict[str, float]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file."""
+        storage.write_json(spark, path, {"thresholds": self.thresholds, **vars(self.trees)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PiiModel:
+        """Read a saved model."""
+        saved = storage.read_json(spark, path)
+        return cls(CalibratedTrees.from_record(saved), saved["thresholds"])
+
 
 def best_threshold(probabilities: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
     """The cut with the lowest cost, where a miss counts as ``miss_cost`` false alarms.

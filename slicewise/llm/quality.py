@@ -18,14 +18,14 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from slicewise.llm.batches import batch_column, lists_by_row, owners, structs, whole_text
 from slicewise.llm.labelled import MAX_TRAINING_ROWS, training_texts
 from slicewise.llm.words import BETWEEN_BLANKS, Words
-from slicewise.sources.storage import checkpoint
+from slicewise.sources import storage
 
 _BYTE_CLASSES = ((rb"\s", b" "), (rb"[a-z\x80-\xff]", b"a"), (rb"[A-Z]", b"A"), (rb"[0-9]", b"9"))
 _SHAPES = b"".join(
@@ -111,6 +111,16 @@ class QualityModel:
         row, feature, value = self.n_grams.sparse(texts)
         return pa.array(_logistic(np.bincount(row, self.weights[feature] * value, len(texts))))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file."""
+        storage.write_json(spark, path, {"n_grams": vars(self.n_grams), "weights": self.weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """Read a saved model."""
+        saved = storage.read_json(spark, path)
+        return cls(NGrams(**saved["n_grams"]), np.array(saved["weights"]))
+
 
 def _vectors(n_grams: NGrams, texts: pa.Array) -> pa.Array:
     row, feature, value = n_grams.sparse(texts)
@@ -146,7 +156,7 @@ def fit_quality_model(
     texts = training_texts(docs, labels, label, max_rows).withColumn("shard", F.pmod("key", F.lit(n_shards)))
     in_order = texts.repartition(n_shards, "shard").sortWithinPartitions("shard", "key", "label")
     vector = batch_column(partial(_vectors, n_grams), F.col("text"), "struct<features array<int>, values array<float>>")
-    examples = checkpoint(in_order.select("shard", "label", vector.alias("vector")).select("shard", "label", "vector.*"))
+    examples = storage.checkpoint(in_order.withColumn("vector", vector).select("shard", "label", "vector.*"))
     state = np.zeros((2, n_grams.size))
     for _ in range(rule.n_passes):
         learned = examples.mapInArrow(partial(_learn, rule, state), "feature bigint, z float, n float")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.llm.batches import batch_column, lists, whole_text
@@ -19,7 +19,7 @@ from slicewise.llm.labelled import MAX_TRAINING_ROWS, training_texts
 from slicewise.llm.toxicity_features import FEATURES, dense_features, distinct_terms
 from slicewise.llm.trees import Boosting, CalibratedTrees, fit_calibrated_trees
 from slicewise.operators.joins import broadcast_if_small
-from slicewise.sources.storage import checkpoint
+from slicewise.sources import storage
 
 _N_FOLDS = 10
 _MIN_TOXIC_TEXTS = 2
@@ -34,6 +34,11 @@ class Lexicon:
     terms: pa.Array
     weights: np.ndarray
 
+    @classmethod
+    def of(cls, weights: dict[str, list[float]]) -> Lexicon:
+        """Arrange each term's weights for lookups of many words at once."""
+        return cls(pa.array(list(weights), pa.string()), np.array(list(weights.values())).reshape(-1, _N_FOLDS + 1))
+
     def _describe(self, rows: pa.StructArray) -> pa.Array:
         texts, variants = rows.flatten()
         features = dense_features(texts, self.terms, self.weights, variants.to_numpy())
@@ -66,8 +71,7 @@ def _mine_lexicon(texts: DataFrame, max_terms: int) -> Lexicon:
         .limit(max_terms)
         .collect()
     )
-    weights = np.array([row.weights for row in mined]).reshape(-1, _N_FOLDS + 1)
-    return Lexicon(pa.array([row.term for row in mined], pa.string()), weights)
+    return Lexicon.of(dict(mined))
 
 
 @dataclass(frozen=True)
@@ -77,6 +81,17 @@ class ToxicityModel:
     lexicon: Lexicon
     trees: CalibratedTrees
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file."""
+        lexicon = dict(zip(self.lexicon.terms.to_pylist(), self.lexicon.weights))
+        storage.write_json(spark, path, {"lexicon": lexicon, **vars(self.trees)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read a saved model."""
+        saved = storage.read_json(spark, path)
+        return cls(Lexicon.of(saved["lexicon"]), CalibratedTrees.from_record(saved))
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -91,7 +106,7 @@ def fit_toxicity_model(
     The lexicon holds the ``max_terms`` strongest terms. Without any toxic text to learn from, all scores are 0.
     """
     sample = training_texts(docs, labels, label, max_rows).withColumn("fold", F.pmod("key", F.lit(_N_FOLDS)))
-    texts = checkpoint(sample)
+    texts = storage.checkpoint(sample)
     lexicon = _mine_lexicon(texts, max_terms)
     described = texts.select("key", "label", lexicon.features(F.col("text"), F.col("fold")).alias("features"))
     examples = described.orderBy("key", "label").limit(max_rows).toArrow()

@@ -49,6 +49,10 @@ def _tree_sql(tree: Split | float, features: str) -> str:
     return f"if({features}[{tree.feature}] < {tree.threshold!r}D, {low}, {high})"
 
 
+def _from_lists(tree: list | float) -> Split | float:
+    return tree if isinstance(tree, float) else Split(*tree[:2], *map(_from_lists, tree[2:]))
+
+
 def _thresholds(values: np.ndarray, most: int) -> np.ndarray:
     """Points midway between distinct values, spread evenly over their ranks."""
     distinct = np.unique(values)
@@ -110,6 +114,11 @@ class CalibratedTrees:
     trees: list[Split | float]
     knots: list[tuple[float, float]]
 
+    @classmethod
+    def from_record(cls, record: dict[str, list]) -> CalibratedTrees:
+        """Restore a model from the JSON form of its fields."""
+        return cls(list(map(_from_lists, record["trees"])), list(map(tuple, record["knots"])))
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Score a few rows without Spark."""
         return np.interp(sum(_predict(tree, features) for tree in self.trees), *zip(*self.knots))

@@ -45,15 +45,17 @@ def _companions(records: DataFrame) -> DataFrame:
     )
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, is_stored: bool = False) -> DataFrame:
     """Return one nested row per response or revisit record.
 
     It has ``capture_id``, ``target_uri`` and ``date``, the ``response``, the ``request`` and the list of
     ``metadata`` records. A missing request is null and missing metadata an empty list; of several requests, that
     with the smallest id counts. A repeated response gives a repeated row, while repeated companions count once.
     Records of other types, companions of no response, and other columns are left out.
+
+    The records are read several times, so they are first written to a scratch table, unless ``is_stored`` is set.
     """
-    records = stored(records)
+    records = records if is_stored else stored(records)
     described = "record_type archive refers_to declared_digest start_line fields payload_bytes payload_sha1 payload"
     response = F.struct(*(name for name in described.split() if name in records.columns))
     answers = records.where(F.col("record_type").isin(*_ANSWERS))

@@ -117,7 +117,8 @@ def write_archives(
 
     A page becomes a request, a response and a metadata record with its id, each compressed on its own. Of pages
     with equal payloads of at least ``min_revisit_bytes``, that with the largest id and then URL holds the payload,
-    and the others get a revisit record instead of a response. Only digests are shuffled to find them.
+    and the others get a revisit record instead of a response. Copies are found by grouping digests, and payloads are
+    shuffled only if those groups are too many to broadcast.
 
     A null html is empty, a null URL is ``about:blank``, and a null id counts as smallest and is left out. A
     repeated row is written again, with the same record ids. Other columns are ignored. No rows give no archives.
