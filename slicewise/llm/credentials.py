@@ -31,7 +31,7 @@ ROLES = IDENTIFIER, SECRET, ENDPOINT = ("identifier", "secret", "endpoint")
 _SPANS = """array<struct<kind string, role string, start int, end int, start_byte int, end_byte int,
     strong boolean, linked_roles array<string>>>"""
 # A blank line, a section heading or a document marker.
-_SCOPE_BREAK = re.compile(rb"\n[ \t]*(?:\[[^\[\]\n]+\]|---)?[ \t\r]*+(?=\n)")
+_SCOPE_BREAK = re.compile(rb"\n[ \t]*+(?:\[[^\[\]\n]+\]|---)?[ \t\r]*+(?=\n)")
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _MIN_ENTROPY_BITS = 3.5
 

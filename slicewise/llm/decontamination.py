@@ -27,12 +27,26 @@ from slicewise.sources.storage import checkpoint
 # An automaton takes about 500 bytes for each byte of benchmark text, in every Python worker.
 MAX_AUTOMATON_TEXT_BYTES = 1 << 20
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WINDOWS_PER_STRETCH = 1000
 _PASSAGES = "array<struct<first_word bigint, n_words bigint, start bigint, end bigint>>"
 _FINDINGS = f"struct<n_words bigint, passages {_PASSAGES}, item_ids array<string>>"
 
 
+def _stretches(benchmark: DataFrame, item_id: str, item_texts: Sequence[str], window_words: int) -> DataFrame:
+    """Cut long texts into stretches that overlap by just enough to keep every window, so that no row is large."""
+    fields = F.explode(F.array(*(F.regexp_extract_all(whole_text(name), F.lit(_WORD), 0) for name in item_texts)))
+    n_windows = F.greatest(F.size("words") - window_words + 1, F.lit(1))
+    stretches = F.transform(
+        F.sequence(F.lit(1), n_windows, F.lit(_WINDOWS_PER_STRETCH)),
+        lambda first: F.array_join(F.slice("words", first, _WINDOWS_PER_STRETCH + window_words - 1), " "),
+    )
+    split = benchmark.select(F.col(item_id).cast("string").alias("item_id"), fields.alias("words"))
+    return split.select("item_id", F.explode(stretches).alias("text")).distinct()
+
+
 def _parts_within(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
-    """Halve the benchmark until each part is measured to fit ``max_bytes``, or is a single item."""
+    """Halve the benchmark until each part is measured to fit ``max_bytes``, or is a single stretch."""
     n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     if n_items <= 1 or n_bytes <= max_bytes:
         yield items
@@ -125,8 +139,7 @@ def find_benchmark_passages(
     The benchmark's size is checked before it is broadcast. One that exceeds ``max_automaton_text_bytes`` gives
     the same result by a scan for each part of it, and a join.
     """
-    fields = F.explode(F.array(*map(whole_text, item_texts)))
-    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), fields.alias("text")).distinct()
+    items = _stretches(benchmark, item_id, item_texts, window_words)
     *earlier, last = _parts_within(items, max_automaton_text_bytes)
     rows, known = docs, F.lit(None).cast(_FINDINGS)
     if earlier:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicewise.functions.randomness import random_share
 from slicewise.llm.batches import whole_text
 from slicewise.llm.spans import let
 from slicewise.sources.tables import read_table
@@ -36,7 +37,10 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     does not pass for much evidence. The sample's bound is what makes its broadcast safe.
     """
     known = labels.select("doc_id", (F.col(label).cast("double") > 0).cast("int").alias("label")).dropna()
-    sample = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    # Only lots that are low enough to win, with a wide margin, travel to the task that picks the lowest.
+    lot, reach = random_share("doc_id", seed=0), (2 * max_rows + 100) / max(known.count(), 1)
+    sample = known.where(lot < reach).orderBy(lot).limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("text", whole_text("text"))
     family = let(F.split("text", r"\s+"), _smallest_shingle_hash)
     return texts.groupBy(F.xxhash64(family).alias("key"), "label").agg(F.max("text").alias("text"))

@@ -34,6 +34,7 @@ def _plain_spans(text: str) -> list[str]:
 def test_strong_spans_equal_plain_patterns(spark, data_dir, tmp_path):
     pieces = ["Token", "secret", "API_KEY", "toKen", "=", ": ", '"', " ", "é😀", "abc", "0123456789ab", "AKIA"]
     texts = [*ODD_TEXTS, *jumbles([*pieces, "MADEUP00", "\n\n"], 3000, 16), f"é {ACCESS_KEY} " * 60_000]
+    texts += [f"{ACCESS_KEY}\n{filler * 300_000}x" for filler in (" ", "a", "://a:")]
     texts += stored_table(data_dir, "documents")["text"].to_pylist()
     for row, text in zip(by_id(queries.secret_spans(spark, write_documents(tmp_path, texts))), texts, strict=True):
         expected = _plain_spans(text or "")
