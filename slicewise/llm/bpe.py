@@ -28,7 +28,7 @@ from slicewise.sources.storage import read_json
 # How byte-level tokenizers cut a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Letters and digits that are newer than Unicode 16. The tokenizers library does not know them, and splits them as symbols.
+# Letters and digits newer than Unicode 16, which the tokenizers library does not know and splits as symbols.
 _NEWER_CODE_POINTS = """
 558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6
@@ -200,7 +200,7 @@ class Tokenizer:
         return batch_column(self._encode_texts, whole_text(text), "array<int>")
 
     def decode(self, ids: ColumnOrName) -> Column:
-        """The text of token ids. Null and unknown ids give nothing, and a cut character gives a replacement character."""
+        """The text of token ids. Null and unknown ids give nothing, and a cut character gives U+FFFD."""
         return F.make_valid_utf8(batch_column(self._decode_lists, as_column(ids), "binary").cast("string"))
 
 
@@ -208,7 +208,8 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokeniz
     """Load ``byte_bpe_50k.json`` from ``folder``, or else from the local folder that ``TOKENIZER_DIR`` names."""
     if folder is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json.")
-    return Tokenizer.load(spark, f"{folder or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_50k.json")
+    folder = folder or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    return Tokenizer.load(spark, f"{folder}/byte_bpe_50k.json")
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:

@@ -75,5 +75,6 @@ def tokenize(spark: SparkSession, docs: str, vocabulary: str, output: str) -> Da
 
 def search(spark: SparkSession, queries: str, rows: str, output: str, *, k: int = 20, scale: float = 64) -> DataFrame:
     """Write each query's rows with the highest inner product; both tables have a vec_id and an embedding."""
-    sides = (spark.read.parquet(path).withColumn("vector", top_k.quantized("embedding", scale)) for path in (queries, rows))
+    vector = top_k.quantized("embedding", scale)
+    sides = (spark.read.parquet(path).withColumn("vector", vector) for path in (queries, rows))
     return written(top_k.top_inner_products(*sides, k, skip_own=queries == rows), output)

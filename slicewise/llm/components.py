@@ -59,7 +59,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given links from a ``node`` to a smaller ``parent``, return each ``node`` with its component's smallest, ``root``.
+    """Given links from a ``node`` to a smaller ``parent``, give each ``node`` its component's smallest, ``root``.
 
     Roots themselves get no row. Each pass moves every link up to its parent's smallest parent, and then merges
     the links within each partition, so long chains shrink geometrically. The children of a popular parent meet

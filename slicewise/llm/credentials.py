@@ -65,7 +65,8 @@ DETECTORS = (
     Detector(
         "account",
         IDENTIFIER,
-        rf"(?i:user_?(?:name|id)?|login|(?:client|app|key|tenant)_?id|account_?(?:name|sid)){_IS_SET_TO}([\w.@-]{{2,}})",
+        rf"(?i:user_?(?:name|id)?|login|(?:client|app|key|tenant)_?id|account_?(?:name|sid)){_IS_SET_TO}"
+        r"([\w.@-]{2,})",
         needs=(SECRET,),
         group=1,
     ),
@@ -93,7 +94,7 @@ DETECTORS = (
 
 
 def _proposals(texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-    """Yield text, first byte, detector and end byte of each part. Arrow's linear-time matcher picks the texts to search."""
+    """Yield text, first byte, detector and end byte of each part. Arrow picks the texts that are worth searching."""
     raw = texts.cast(pa.large_binary())
     for number, detector in enumerate(DETECTORS):
         pattern = re.compile(detector.pattern.encode())

@@ -145,10 +145,10 @@ def find_benchmark_passages(
     if earlier:
         texts = docs.select(whole_text(text).alias("text"))
         hits = reduce(DataFrame.union, (_hits_of_part(texts, part, window_words) for part in earlier))
-        pooled = F.struct(*(F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in ("passages", "item_ids")))
-        keyed = docs.drop("passages").withColumn("n_words", F.sha2(whole_text(text), 256))
-        rows = keyed.join(hits.groupBy("digest").agg(pooled).toDF("n_words", "passages"), "n_words", "left")
-        rows, known = rows.select(*keyed.columns, "passages"), F.col("passages")
+        pooled = [F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in ("passages", "item_ids")]
+        by_text = hits.groupBy("digest").agg(F.struct("digest", *pooled).alias("passages")).drop("digest")
+        known = F.col("passages")
+        rows = docs.drop("passages").join(by_text, F.sha2(whole_text(text), 256) == known["digest"], "left")
     return with_fields(rows, _findings(whole_text(text), known, _share_automaton(last, window_words)))
 
 

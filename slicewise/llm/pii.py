@@ -60,7 +60,7 @@ def fit_pii_model(
     ``max_candidates`` uncertain ones. If there are none, the model selects only certain spans.
     """
     proposed = annotated.select("text", "spans", F.inline_outer(candidates(whole_text("text")))).where("NOT certain")
-    is_right = F.expr("exists(spans, true_span -> (true_span.kind, true_span.start, true_span.end) = (kind, start, end))")
+    is_right = F.expr("exists(spans, given -> (given.kind, given.start, given.end) = (kind, start, end))")
     examples = proposed.select(F.xxhash64("text").alias("key"), "start", "kind", "features", is_right.alias("label"))
     sample = examples.orderBy("key", "start", "kind").limit(max_candidates).collect()
     labels, kinds = np.array([bool(row.label) for row in sample], int), np.array([row.kind for row in sample], str)
@@ -109,6 +109,6 @@ def find_personal_data(docs: DataFrame, model: PiiModel, text: str = "text") ->
 
 
 def redact_personal_data(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
-    """Replace every selected span with its kind, as in ``[EMAIL]``. All rows and columns stay, and so do other texts."""
+    """Replace every selected span with its kind, as in ``[EMAIL]``. All rows, columns and other texts stay."""
     found = find_personal_data(docs.select(F.col(text).alias("text"), F.struct("*").alias("row")), model)
     return found.withColumn("row", F.col("row").withField(text, redacted("text", "personal_data"))).select("row.*")

@@ -28,8 +28,8 @@ CUES = {
 }
 KINDS = tuple(CUES)
 # Words before, and units after, a value that is about a thing and not a person.
-_IMPERSONAL_BEFORE = "order|invoice|serial|isbn|sku|part|ref|ticket|tracking|version|build|total|price|published|updated"
-_IMPERSONAL_AFTER = "%|€|usd|eur|km|kg|ms|bytes|units|items|views|people"
+_THING_WORDS = "order|invoice|serial|isbn|sku|part|ref|ticket|tracking|version|build|total|price|published|updated"
+_UNITS = "%|€|usd|eur|km|kg|ms|bytes|units|items|views|people"
 
 _BYTES_BEFORE, _BYTES_AFTER = 32, 16
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
@@ -101,7 +101,7 @@ def _matches(text: Column, number: int) -> Column:
 
 
 def _placed(found: Column) -> Column:
-    """Add up the lengths of gaps and matches to offsets: code points in the upper half of a long, bytes in the lower."""
+    """Add gaps and matches up to offsets: code points in the upper half of a long, bytes in the lower."""
 
     def size(text: Column) -> Column:
         return F.shiftleft(F.length(text).cast("bigint"), 32) + F.octet_length(text)
@@ -134,11 +134,11 @@ def _features(kind: Column, value: Column, before: Column, after: Column) -> lis
         value.startswith("0"),
         is_card_number(value),
         F.coalesce(*(F.when(kind == each, before.rlike(rf"(?i)\b(?:{cues})\b")) for each, cues in CUES.items())),
-        before.rlike(rf"(?i)\b(?:{_IMPERSONAL_BEFORE})\b"),
+        before.rlike(rf"(?i)\b(?:{_THING_WORDS})\b"),
         before.rlike(r"(?i)\b(?:my|me|his|her|our|your|their)\b"),
         before.rlike(r"(?:[$#=/]|\d[ .,-]?)\z"),
         after.rlike(r"\A[ .,-]?\d"),
-        after.rlike(rf"(?i)\A ?(?:{_IMPERSONAL_AFTER})(?!\w)"),
+        after.rlike(rf"(?i)\A ?(?:{_UNITS})(?!\w)"),
     ]
 
 

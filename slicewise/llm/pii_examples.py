@@ -34,6 +34,8 @@ _PHONES = "(###) ###-####|###-###-####|###.###.####|0## #### ####|0### ### ####|
 _CARDS = "4### #### #### ###!|5###-####-####-###!|4###.####.####.###!|37## ###### ####!|4##############!"
 _LONG_NUMBERS = "################|#### #### #### ####|####-####-####-####"
 _IBANS = "DE## #### #### #### #### ##|GB## ^^^^ #### #### #### ##|FR## #### #### #### #### #### ###"
+_IP_ADDRESSES = "192.0.2.1##|2001:db8:%%%%::%%%|2001:db8:%:%%%:%%%%:%%:%%%%:%%%%"
+_STREETS = "1## ^????? Street|2# ^??? ^????? Road|3### ^???? Ave"
 _DATES = "1#/0#/19##|2#.0#.19##|19##-0#-1#|200#-1#-2#"
 
 PATTERNS = (
@@ -44,7 +46,7 @@ PATTERNS = (
     ),
     Pattern("email", "Email |mail: |contact |write to ", "????? at example.com|???? @ example.org"),
     Pattern(None, f"it is sold |read the |{_NEUTRAL}", "?????? at example.com|???? at ?????.??"),
-    Pattern("ip", f"IP |client |login from |{_NEUTRAL}", "192.0.2.1##|2001:db8:%%%%::%%%|2001:db8:%:%%%:%%%%:%%:%%%%:%%%%"),
+    Pattern("ip", f"IP |client |login from |{_NEUTRAL}", _IP_ADDRESSES),
     Pattern(None, f"at |ratio |{_NEUTRAL}", "1#:##:##|#:#:#|0#:##:##:###|%%:%%:%%"),
     Pattern("card", f"Card |Visa |payment with |{_NEUTRAL}", _CARDS, "|.| 12/29| 123| expires soon"),
     Pattern("card", "Card |my card is |Visa |charged to ", _LONG_NUMBERS),
@@ -61,7 +63,7 @@ PATTERNS = (
     Pattern(None, _NEUTRAL, "^^##^^#^##^^^#^#|^^####^^^^##^^##^^^^"),
     Pattern("birth_date", "Born |born on |DOB: |date of birth |her birthday is ", _DATES),
     Pattern(None, f"Published |updated |on |since |{_NEUTRAL}", _DATES),
-    Pattern("address", f"lives at |ship to |address: |{_NEUTRAL}", "1## ^????? Street|2# ^??? ^????? Road|3### ^???? Ave"),
+    Pattern("address", f"lives at |ship to |address: |{_NEUTRAL}", _STREETS),
 )
 
 

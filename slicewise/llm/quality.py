@@ -77,7 +77,7 @@ def _logistic(margin: np.ndarray | float) -> np.ndarray | float:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The update rule. Its state per feature is ``z``, the adjusted sum of gradients, and ``n``, that of their squares."""
+    """The update rule. A feature's state is ``z``, the adjusted sum of gradients, and ``n``, that of their squares."""
 
     alpha: float = 1.0
     beta: float = 0.1

@@ -145,5 +145,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.quantized("embedding", 64).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", top_k.quantized("embedding", 64))
     return top_k.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)

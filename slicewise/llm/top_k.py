@@ -105,7 +105,7 @@ def _search_block(
 
 
 def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    named = vectors.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<bigint>").alias("vector"))
+    named = vectors.select(F.col(vec_id).cast("bigint"), F.col(vector).cast("array<bigint>")).toDF("id", "vector")
     complete = named.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
     return stored(complete.groupBy("id").agg(F.max("vector").alias("vector")))
 

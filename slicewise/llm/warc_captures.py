@@ -32,11 +32,12 @@ def _companions(records: DataFrame) -> DataFrame:
     members = direct.union(notes.select("record_id", F.coalesce("capture_id", "named"))).distinct()
 
     content = F.struct("record_id", "start_line", "fields", *({"payload"} & set(records.columns)))
-    parts = records.where("record_type IN ('request', 'metadata')").select("record_id", "record_type", content.alias("part"))
+    parts = records.select("record_id", "record_type", content.alias("part"))
+    parts = parts.where("record_type IN ('request', 'metadata')").dropDuplicates(["record_id"])
     is_request = F.col("record_type") == "request"
     metadata = F.collect_list(F.when(~is_request, F.col("part")))
     return (
-        members.join(parts.dropDuplicates(["record_id"]), "record_id")
+        members.join(parts, "record_id")
         .groupBy("capture_id")
         .agg(
             F.min_by("part", F.when(is_request, F.col("record_id"))).alias("request"),

@@ -38,7 +38,8 @@ def _labelled(spark, spoil, label: str, spoiled_label: int, n_rows: int = 500):
 
 
 @pytest.mark.parametrize(
-    ("report", "label", "threshold"), [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "toxic", 0.5)]
+    ("report", "label", "threshold"),
+    [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "toxic", 0.5)],
 )
 def test_held_out_documents_are_classified_well(spark, data_dir, report, label, threshold):
     scored = report(spark, data_dir).toPandas()
@@ -56,7 +57,8 @@ def test_toxicity_learns_slang_and_reads_whole_texts(spark):
     assert ((scores >= 0.5) == truth)[350:].mean() > 0.98
     long = " ".join(prose(random.Random(1), 300_000))
     rows = [(None, text, "x") for text in [*ODD_TEXTS, long]]
-    odd = small_frame(spark, [*rows, (1, long + " you idiot" * 20_000, "x")], "id int, text string, toxicity_score string")
+    toxic_at_the_end = 1, long + " you idiot" * 20_000, "x"
+    odd = small_frame(spark, [*rows, toxic_at_the_end], "id int, text string, toxicity_score string")
     assert_rows(toxicity.drop_toxic(odd, model), rows)
 
 
@@ -76,7 +78,8 @@ def test_quality_model_does_not_depend_on_how_rows_are_stored(spark):
 def test_models_without_labels_give_neutral_scores(spark):
     docs = documents(spark, ["you idiot", None])
     labels = small_frame(spark, [(0, None, None), (None, 1, 1)], "doc_id bigint, toxic int, quality int")
-    of_toxicity, of_quality = toxicity.fit_toxicity_model(docs, labels), quality.fit_quality_model(docs, labels.limit(0))
+    of_toxicity = toxicity.fit_toxicity_model(docs, labels)
+    of_quality = quality.fit_quality_model(docs, labels.limit(0))
     for rows, expected in ((docs, [(0.0, 0.5)] * 2), (docs.limit(0), [])):
         scored = quality.score_quality(toxicity.score_toxicity(rows, of_toxicity), of_quality)
         assert_rows(scored.drop("doc_id", "text"), expected)
@@ -105,10 +108,10 @@ def test_features_by_hand_and_apart_from_neighbouring_texts():
     features = dense_features(texts, pa.array(["zorp"]), np.array([[0.5]]), np.zeros(3, int))
     alone, addressed, empty = ({name: x for name, x in zip(FEATURES, row) if x} for row in features)
     assert alone == {"insults_density": 1, "seed_count": 1} and empty == {}
-    rates = dict.fromkeys("insults_density second_person_rate capitals_rate exclamation_rate obfuscation_rate".split(), 0.2)
+    once = "insults_density second_person_rate capitals_rate exclamation_rate obfuscation_rate".split()
     others = {"log_words": np.log(5), "seed_count": 1, "word_density": 0.05, "word_strongest": 0.5}
     others |= {"second_person_closeness": 1 / 3, "addressed_density": 0.3, "punctuation_rate": 0.6}
-    assert addressed == pytest.approx(rates | others | {"obfuscated_abuse_count": 1})
+    assert addressed == pytest.approx(dict.fromkeys(once, 0.2) | others | {"obfuscated_abuse_count": 1})
     row, *together = quality.NGrams().sparse(texts)
     np.testing.assert_array_equal([part[row == 1] for part in together], quality.NGrams().sparse(texts[1:2])[1:])
 

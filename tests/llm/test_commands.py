@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 from slicewise.__main__ import command_parser
 from slicewise.llm import commands, pii, quality, toxicity
@@ -21,8 +20,9 @@ def _run(spark, *words):
 
 def test_saved_models_score_and_redact(spark, tmp_path):
     trees = CalibratedTrees([0.5, Split(FEATURES.index("word_strongest"), 0.5, -1.0, 1.0)], [(-0.5, 0.1), (1.5, 0.9)])
-    toxicity.ToxicityModel(toxicity.Lexicon(pa.array(["zorp"]), np.ones((1, 11))), trees).save(spark, f"{tmp_path}/toxicity.json")
-    quality.QualityModel(quality.NGrams(bits=2), np.array([0, 0, 0, 0, np.log(3)])).save(spark, f"{tmp_path}/quality.json")
+    lexicon, weights = toxicity.Lexicon.of({"zorp": [1.0] * 11}), np.array([0, 0, 0, 0, np.log(3)])
+    toxicity.ToxicityModel(lexicon, trees).save(spark, f"{tmp_path}/toxicity.json")
+    quality.QualityModel(quality.NGrams(bits=2), weights).save(spark, f"{tmp_path}/quality.json")
     docs = f"{write_documents(tmp_path, ['Zorp!', 'token=madeup123 a@example.org'])}/documents.parquet"
     assert_rows(_run(spark, "score", docs, tmp_path, tmp_path / "scores"), [(0, 0.75, 0.9), (1, 0.75, 0.1)])
 

@@ -64,7 +64,8 @@ def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_scope(spark):
 
 
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
-    rows = [(None, f"é token={'ab' * 15} 😀 {ACCESS_KEY}", "s")] * 2 + [(1, None, None), (2, "", "s"), (3, "fine", "s")]
+    rows = [(None, f"é token={'ab' * 15} 😀 {ACCESS_KEY}", "s")] * 2
+    rows += [(1, None, None), (2, "", "s"), (3, "fine", "s")]
     docs = small_frame(spark, rows, "doc_id bigint, text string, secrets string")
     assert_rows(redact_secrets(docs), [(None, "é [SECRET] 😀 [SECRET]", "s")] * 2 + rows[2:])
     assert_rows(redact_secrets(docs.limit(0)), [])

@@ -38,7 +38,7 @@ def test_overlap_equals_trying_every_window(spark, data_dir, tmp_path):
     items += stored_table(data_dir, "benchmark")["text"].to_pylist()
     items.append(" ".join(f"N{number}" for number in range(2009)))
     texts = [*ODD_TEXTS, *jumbles(pieces, 200, 40), *jumbles(pieces[:3], 100, 60), "w " * 700_000 + items[-1]]
-    texts += [" ".join(f"n{number}" for number in range(first, first + 10)) for first in (*range(988, 1003), 1999, 2000)]
+    texts += [" ".join(f"n{at}" for at in range(first, first + 10)) for first in (*range(988, 1003), 1999, 2000)]
     texts += stored_table(data_dir, "documents")["text"].to_pylist()
     write_table(tmp_path, "benchmark", item_id=list(range(len(items))), text=items)
     assert_rows(queries.benchmark_overlap(spark, write_documents(tmp_path, texts)), _plain_overlap(texts, items))

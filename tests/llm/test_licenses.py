@@ -14,12 +14,13 @@ from slicewise.sources.tables import small_frame
 from tests.helpers import assert_rows, stored_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, jumbles, write_documents
 
-PHRASES = {"cc-by": b"cc by".split(), "gpl": b"general public license".split(), "reserved": b"all rights reserved".split()}
+PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights reserved": "reserved"}
 
 
 def _plain_markers(text: str | None) -> tuple:
     words = re.findall(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").encode().lower())
-    found = [(at, label) for label, own in PHRASES.items() for at in range(len(words)) if words[at : at + len(own)] == own]
+    runs = ((at, b" ".join(words[at : at + length])) for length in (2, 3) for at in range(len(words) - length + 1))
+    found = [(at, PHRASES[run]) for at, run in runs if run in PHRASES]
     places, labels = [at for at, _ in found], sorted({label for _, label in found})
     return len(words), len(found), min(places, default=None), max(places, default=None), ",".join(labels)
 

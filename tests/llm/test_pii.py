@@ -44,10 +44,11 @@ def model(spark):
 
 
 def test_certain_spans_equal_plain_patterns(spark, data_dir, tmp_path):
-    pieces = ["a@b.c", "@", ".", "-", "+", "_", " ", "é", "😀", "x", "1", "0", "255", "256", "1.2.3.4", "0000", "(", "\n"]
-    pieces += ["4111 1111 1111 1111", "+1 (202) 555-0100", "+49", "00000000000000000000007"]
+    pieces = ["a@b.c", "@", ".", "-", "+", "_", " ", "é", "😀", "x", "1", "0", "255", "256", "1.2.3.4"]
+    pieces += ["4111 1111 1111 1111", "+1 (202) 555-0100", "+49", "00000000000000000000007", "0000", "(", "\n"]
     texts = ODD_TEXTS + jumbles(pieces, 1500, 14) + stored_table(data_dir, "documents")["text"].to_pylist()
-    for row, text in zip(by_id(queries.personal_data_spans(spark, write_documents(tmp_path, texts))), texts, strict=True):
+    rows = by_id(queries.personal_data_spans(spark, write_documents(tmp_path, texts)))
+    for row, text in zip(rows, texts, strict=True):
         expected = _plain_spans(text or "")
         assert row["base_sha256"] == digest(expected), text
         assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [sum(kind in s for s in expected) for kind in PLAIN_RULES]

@@ -31,7 +31,8 @@ def _plain_groups(fingerprints: list[int], max_distance: int) -> list[int]:
 
 def test_documents_are_grouped_as_by_all_pairs(spark, data_dir, tmp_path):
     long = " ".join(prose(random.Random(0), 300_000))
-    texts = [*ODD_TEXTS, "A b", "a\x0bB", long, f"{long} more", *stored_table(data_dir, "documents")["text"].to_pylist()]
+    texts = [*ODD_TEXTS, "A b", "a\x0bB", long, f"{long} more"]
+    texts += stored_table(data_dir, "documents")["text"].to_pylist()
     fingerprints = list(map(_plain_fingerprint, texts))
     expected = zip(range(len(texts)), map("{:016x}".format, fingerprints), _plain_groups(fingerprints, 4))
     assert_rows(queries.near_duplicate_groups(spark, write_documents(tmp_path, texts)), expected)

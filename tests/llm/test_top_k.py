@@ -29,7 +29,8 @@ def test_embeddings_are_ranked_as_by_all_pairs(spark, data_dir, tmp_path):
     usable = dict(enumerate(stored_table(data_dir, "embeddings")["embedding"].to_pylist())) | {-20: [0.0] * 64}
     given = usable | {-40: None, -60: [1.0, None], -80: [math.nan], -100: [math.inf], -120: [-math.inf]}
     embeddings = pa.array(given.values(), pa.list_(pa.float32()))
-    found = queries.top_inner_products(spark, write_table(tmp_path, "embeddings", vec_id=list(given), embedding=embeddings))
+    folder = write_table(tmp_path, "embeddings", vec_id=list(given), embedding=embeddings)
+    found = queries.top_inner_products(spark, folder)
     vectors = {vec_id: [math.floor(64 * x) for x in vector] for vec_id, vector in usable.items()}
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert_rows(found, _plain_top(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20))
@@ -48,6 +49,7 @@ def test_ties_copies_and_large_scores_in_many_blocks(spark, layout, largest):
 def test_few_odd_or_no_rows(spark):
     given = [(1, [1], 0), (1, [1], 0), (2, [-3], 0), (2, [-2], 0), (None, [9], 0), (3, None, 0), (4, [None], 0)]
     rows = small_frame(spark, given, f"{VECTORS}, score int")
-    assert_rows(top_inner_products(rows, rows, 5, skip_own=False), [(1, 1, 1, 1), (1, 2, 2, -2), (2, 1, 2, 4), (2, 2, 1, -2)])
+    found = top_inner_products(rows, rows, 5, skip_own=False)
+    assert_rows(found, [(1, 1, 1, 1), (1, 2, 2, -2), (2, 1, 2, 4), (2, 2, 1, -2)])
     assert_rows(top_inner_products(rows, rows.limit(0), 5), [])
     assert_rows(top_inner_products(rows.limit(0), rows, 5), [])

@@ -64,13 +64,13 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
     (tmp_path / "a.warc").write_bytes(b"".join(first))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     captures = assemble_captures(read_records(spark, str(tmp_path)).withColumn("capture_id", F.lit(0)))
-    columns = "capture_id", "request.record_id", "metadata.record_id", "response.payload", "response.fields.`set-cookie`"
+    columns = "capture_id", "request.record_id", "metadata.record_id", "response.payload"
     expected = [
         ("<r1>", "<q1>", ["<m0>", "<m1>"], b"", None),
         ("<r2>", "<q2>", ["<m2>"], b"\x00\xff", "a\nb"),
         ("<r3>", None, [], b"", None),
     ]
-    assert_rows(captures.select(*columns), expected)
+    assert_rows(captures.select(*columns, "response.fields.`set-cookie`"), expected)
 
 
 def test_damage_is_reported_after_the_readable_records(spark, tmp_path):
