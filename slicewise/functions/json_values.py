@@ -17,8 +17,8 @@ def is_json(text: ColumnOrName) -> Column:
     list's second and last element. The seal is the text's own hash, which the text cannot hold.
     """
     seal = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STANDARD_JSON_ONLY)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.slice(F.from_json(sealed, "array<string>", _STANDARD_JSON_ONLY), 2, 2).eqNullSafe(F.array(seal))
 
 
 def parse_document(text: ColumnOrName, fields: str) -> Column:

@@ -42,7 +42,8 @@ def read_leaves(spark: SparkSession, model_path: str) -> list[Leaf]:
             return
         feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
         low, high, share = conditions.get(feature, Condition())
-        for child, *bounds in ((node.leftChild, low, min(high, threshold)), (node.rightChild, max(low, threshold), high)):
+        sides = {node.leftChild: (low, min(high, threshold)), node.rightChild: (max(low, threshold), high)}
+        for child, bounds in sides.items():
             narrowed = Condition(*bounds, share * nodes[child].rawCount / node.rawCount)
             yield from below(nodes[child], conditions | {feature: narrowed})
 

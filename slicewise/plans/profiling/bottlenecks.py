@@ -75,4 +75,5 @@ def summaries(diagnoses: DataFrame) -> DataFrame:
     """Put each job's diagnosis into a sentence."""
     advice = F.coalesce(*(F.when(F.col("bottleneck") == kind, text) for kind, text in ADVICE.items()))
     sentence = "Limited by %s; rank %d of %d is the slowest. Try to %s."
-    return diagnoses.select("job_id", F.format_string(sentence, "bottleneck", "slowest_rank", "n_ranks", advice).alias("summary"))
+    summary = F.format_string(sentence, "bottleneck", "slowest_rank", "n_ranks", advice)
+    return diagnoses.select("job_id", summary.alias("summary"))

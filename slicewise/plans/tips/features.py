@@ -122,6 +122,7 @@ def with_zone_mean_tip(trips: DataFrame, zone_tips: DataFrame, in_reference: Col
 
 def with_zone_encodings(trips: DataFrame, in_reference: Column) -> DataFrame:
     """Add the zone's one-hot position ``zone_index`` and ``zone_mean_tip``, both learned where ``in_reference``."""
-    zones = with_position(learn_zone_tips(trips.where(in_reference)), [], [F.asc_nulls_last(ENCODED_ZONE)], "zone_index")
+    zone_tips = learn_zone_tips(trips.where(in_reference))
+    zones = with_position(zone_tips, [], [F.asc_nulls_last(ENCODED_ZONE)], "zone_index")
     index = F.when(F.col(ENCODED_ZONE).isNotNull(), F.col("zone_index") - 1).cast("int")
     return with_zone_mean_tip(trips, zones.withColumn("zone_index", index), in_reference)

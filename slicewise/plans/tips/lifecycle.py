@@ -163,8 +163,7 @@ def _unlabelled(trips: DataFrame) -> DataFrame:
 def score_batch(trips: DataFrame, model_uri: str, output: str) -> DataFrame:
     """Write a saved model's prediction for every card trip as Parquet; the trips need not have tips yet."""
     scored = predict_tips(load_tip_model(trips.sparkSession, model_uri), _unlabelled(trips))
-    storage.write_table(scored.select(TRIP_ID, MONTH, "prediction"), output)
-    return trips.sparkSession.read.parquet(output)
+    return storage.written(scored.select(TRIP_ID, MONTH, "prediction"), output)
 
 
 def explain_batch(trips: DataFrame, model_uri: str, output: str) -> DataFrame:
@@ -174,11 +173,9 @@ def explain_batch(trips: DataFrame, model_uri: str, output: str) -> DataFrame:
     """
     model, leaves = load_tip_model(trips.sparkSession, model_uri), read_leaves(trips.sparkSession, model_uri)
     contributions = matrix_function(partial(shapley_values, leaves), filled_features(model.medians), "array<double>")
-    explained = predict_tips(model, _unlabelled(trips)).select(
-        TRIP_ID, MONTH, "prediction", F.lit(base_value(leaves)).alias("base_value"), contributions.alias("contributions")
-    )
-    storage.write_table(explained, f"{output}/contributions")
-    explained = trips.sparkSession.read.parquet(f"{output}/contributions")
+    parts = F.lit(base_value(leaves)).alias("base_value"), contributions.alias("contributions")
+    scored = predict_tips(model, _unlabelled(trips))
+    explained = storage.written(scored.select(TRIP_ID, MONTH, "prediction", *parts), f"{output}/contributions")
     means = (F.avg(F.abs(F.col("contributions")[place])).alias(name) for place, name in enumerate(model.medians))
     by_month = explained.groupBy(MONTH).agg(*means).unpivot(MONTH, None, "feature", "mean_abs_contribution")
     storage.write_table(by_month, f"{output}/importance_by_month", "json")

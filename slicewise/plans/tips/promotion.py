@@ -105,8 +105,9 @@ class PromotionFlow:
 
     def decisions(self) -> DataFrame:
         """Return one row for every batch that has been decided, by this call or an earlier one."""
-        decided = [month for month in self._months() if storage.exists(self._spark, self.record_path(month, "decision"))]
-        return records_frame(self._spark, [self._read(month, "decision") for month in decided], _OUTCOME)
+        paths = [self.record_path(month, "decision") for month in self._months()]
+        decided = [storage.read_json(self._spark, path) for path in paths if storage.exists(self._spark, path)]
+        return records_frame(self._spark, decided, _OUTCOME)
 
     def record_path(self, month: str, step: str) -> str:
         """Locate a batch's record of ``gate``, ``evaluation``, ``candidate`` or ``decision``."""

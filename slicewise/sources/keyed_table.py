@@ -36,7 +36,8 @@ class KeyedTable:
         """Apply ``changes``, one row per key, as the next or the given version. A repeat changes nothing."""
         if version is None:
             version = self.latest_version() + 1
-        storage.write_once(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), f"{self.path}/changes/{version}")
+        numbered = changes.withColumn(_VERSION, F.lit(version).cast("bigint"))
+        storage.write_once(numbered, f"{self.path}/changes/{version}")
         snapshots, unmerged = self._live_parts(version)
         if len(unmerged) > self.snapshot_every:
             touched = self.buckets_of(self._scan(unmerged))

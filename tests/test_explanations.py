@@ -16,7 +16,8 @@ from tests.helpers import assert_rows, json_lines, sound_trips, stored_table
 
 def test_zone_encodings_by_hand(spark):
     rows = [(1, True, 7, 2.0), (2, True, 7, 4.0), (3, True, 3, 9.0), (4, True, None, None), (5, False, 7, 99.0)]
-    trips = small_frame(spark, [*rows, (6, False, 8, 1.0)], "id int, known boolean, pulocationid int, tip_amount double")
+    rows.append((6, False, 8, 1.0))
+    trips = small_frame(spark, rows, "id int, known boolean, pulocationid int, tip_amount double")
     assert_rows(
         features.with_zone_encodings(trips, F.col("known")).select("id", "zone_index", "zone_mean_tip"),
         [(1, 1, 4.0), (2, 1, 2.0), (3, 0, 2.0), (4, None, 5.0), (5, 1, 3.0), (6, None, 3.75)],
@@ -58,7 +59,8 @@ def test_contributions_add_up_to_the_predictions(spark, data_dir):
 def test_contributions_equal_shapley_values_over_all_subsets(spark, tmp_path):
     trips = sound_trips(spark, 420, tip="fare_amount * trip_distance + 40 * (trip_id % 3)")
     trips = trips.withColumn("extra", (F.col("trip_id") % 3).cast("double"))
-    frame = features.tip_features(trips).select("trip_id", "file_month", "fare_amount", "trip_distance", "extra", "target")
+    used = ["fare_amount", "trip_distance", "extra"]
+    frame = features.tip_features(trips).select("trip_id", "file_month", *used, "target")
     model_uri = save_tip_model(fit_tip_model(frame, TreeSettings(5, 3)), frame, f"{tmp_path}/model")
     nodes = {node.id: node for node in spark.read.parquet(f"{model_uri}/tree/data").collect()}
 
@@ -77,6 +79,6 @@ def test_contributions_equal_shapley_values_over_all_subsets(spark, tmp_path):
     explained = lifecycle.explain_batch(trips.drop("tip_amount"), model_uri, f"{tmp_path}/out")
     expected = [(row.trip_id, [shapley(row[2:5], own) for own in range(3)]) for row in frame.collect()]
     assert_rows(explained.select("trip_id", "contributions"), expected)
-    assert {line["feature"] for line in json_lines(tmp_path / "out/importance_by_month")} == set(frame.columns[2:5])
+    assert {line["feature"] for line in json_lines(tmp_path / "out/importance_by_month")} == set(used)
     with pytest.raises(ValueError, match="extra"):
         lifecycle.explain_batch(trips.drop("extra"), model_uri, f"{tmp_path}/other")

@@ -105,8 +105,9 @@ def test_support_vector_regression_reaches_the_optimum_despite_outliers(spark):
 
 def test_a_fit_that_has_not_converged_fails(spark, monkeypatch):
     monkeypatch.setattr(support_vectors, "MAX_PASSES", 2)
+    rows = spark.range(50).selectExpr("double(id) AS x", "double(id * id) AS y")
     with pytest.raises(RuntimeError, match="not converged"):
-        LinearSupportVectorRegressor.fit(spark.range(50).selectExpr("double(id) AS x", "double(id * id) AS y"), ["x"], "y")
+        LinearSupportVectorRegressor.fit(rows, ["x"], "y")
 
 
 def test_the_kernel_map_approximates_the_radial_kernel():

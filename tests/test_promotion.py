@@ -92,7 +92,7 @@ def test_scans_of_a_table_do_not_grow_with_its_months(spark, tmp_path):
     month = F.format_string("2020-%02d", F.col("trip_id") % 7 + 1)
     trips, rows_read = counting_reads(sound_trips(spark, 70, tip="1").withColumn("file_month", month))
     names = [f"2020-0{number}" for number in range(1, 8)]
-    reference, *batches = (Slice(name, name, "trips.parquet", trips.where(trips.file_month == name), trips) for name in names)
+    reference, *batches = (Slice(name, name, "t.parquet", trips.where(month == name), trips) for name in names)
     PromotionFlow(reference, f"{tmp_path}/one").run(batches[:1])
     for_one = rows_read.value
     assert PromotionFlow(reference, f"{tmp_path}/six").run(batches).where("eval_rows = 10").count() == 6
@@ -116,8 +116,9 @@ def test_each_arrival_starts_the_flow_once_with_a_rolling_window(spark, months,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
         patch.setattr(PromotionFlow, "_register", register_and_stop)
         deliver(batches[2:3])
+    decided = deliver(batches[:3], "again_")
     assert_rows(
-        deliver(batches[:3], "again_").select("file_month", "n_rows", "window_months", "window_rows", "champion_months"),
+        decided.select("file_month", "n_rows", "window_months", "window_rows", "champion_months"),
         [
             ("2020-02", 1_000, ["2020-01"], 1_000, ["2020-01"]),
             ("2020-03", 1_000, None, None, ["2020-01"]),
