@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.functions.columns import ColumnOrName, as_column
-from slicewise.llm.batches import batch_column, binary_array, bounds_of, lists, owners, ranges, text_bytes, whole_text
+from slicewise.llm.batches import batch_column, binary_array, bounds_of, lists, owners, structs, text_bytes, whole_text
 from slicewise.sources.storage import read_json
 
 # How byte-level tokenizers cut a text into words.
@@ -195,6 +195,15 @@ class Tokenizer:
         data, bounds = text_bytes(self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
         return binary_array(data, bounds[bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())])
 
+    def _encode_and_decode(self, texts: pa.Array) -> pa.Array:
+        ids = self._encode_texts(texts)
+        return structs(token_ids=ids, n_tokens=ids.value_lengths(), decoded=self._decode_lists(ids))
+
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A text's ``token_ids``, ``n_tokens``, and the text ``decoded`` from those ids, in one visit to Python."""
+        fields = "struct<token_ids array<int>, n_tokens bigint, decoded string>"
+        return batch_column(self._encode_and_decode, whole_text(text), fields)
+
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids of a text; none if it is null or empty. An added token in the text gets its own id."""
         return batch_column(self._encode_texts, whole_text(text), "array<int>")

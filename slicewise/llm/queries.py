@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.llm import credentials, pii, quality, simhash, top_k, toxicity
-from slicewise.llm.bpe import default_tokenizer, tokenize
+from slicewise.llm.batches import with_fields
+from slicewise.llm.bpe import default_tokenizer
 from slicewise.llm.decontamination import find_benchmark_passages
 from slicewise.llm.labelled import is_held_out, training_labels
 from slicewise.llm.licenses import find_licenses
@@ -98,10 +99,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to token ids and decode them again."""
-    tokenizer = default_tokenizer(spark)
-    encoded = tokenize(_texts(spark, data_dir), tokenizer)
-    digested = encoded.select("doc_id", "n_tokens", _digest(F.col("token_ids")).alias("ids_sha256"), "token_ids")
-    return digested.withColumn("decoded_sha256", F.sha2(tokenizer.decode("token_ids"), 256)).drop("token_ids")
+    return with_fields(_texts(spark, data_dir), default_tokenizer(spark).round_trip("text")).select(
+        "doc_id",
+        "n_tokens",
+        _digest(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
