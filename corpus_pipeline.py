@@ -7,15 +7,19 @@ treated as empty and stays null, ids may be null or repeated, and no documents g
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewise.llm.bpe import default_tokenizer, tokenize
+from slicewise.llm.batches import whole_text, with_fields
+from slicewise.llm.bpe import default_tokenizer
 from slicewise.llm.credentials import redact_secrets
 from slicewise.llm.decontamination import drop_contaminated
 from slicewise.llm.labelled import training_labels
 from slicewise.llm.simhash import drop_near_duplicates
 from slicewise.llm.toxicity import drop_toxic, fit_toxicity_model
+from slicewise.session import build_session
 from slicewise.sources import storage
 from slicewise.sources.tables import read_table
 
@@ -44,8 +48,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every document; a null or empty text has none."""
-    return tokenize(docs, default_tokenizer(spark))
+    """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text again; a null text has no tokens."""
+    encoded = with_fields(docs, default_tokenizer(spark).round_trip("text"))
+    return encoded.withColumn("round_trips", F.col("decoded") == whole_text("text")).drop("decoded")
 
 
 STAGES = [
@@ -71,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             storage.write_table(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir).agg(F.count("*"), F.sum("n_tokens")).show()
