@@ -34,6 +34,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monke
     expected = clean | {21: f"{texts[21]} [SECRET]"}
     found = result.select("doc_id", "text", "n_chars", "row", decoded)
     assert_rows(found, [(doc_id, text, text and len(text), "r", text or "") for doc_id, text in expected.items()])
+    assert result.where("round_trips AND n_tokens = size(token_ids)").count() == len(expected)
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert spark.read.parquet(f"{tmp_path}/out/{name}").dtypes == small_frame(spark, [], DOCUMENTS).dtypes
 
