@@ -23,6 +23,7 @@ def test_saved_models_score_and_redact(spark, tmp_path):
     lexicon, weights = toxicity.Lexicon.of({"zorp": [1.0] * 11}), np.array([0, 0, 0, 0, np.log(3)])
     toxicity.ToxicityModel(lexicon, trees).save(spark, f"{tmp_path}/toxicity.json")
     quality.QualityModel(quality.NGrams(bits=2), weights).save(spark, f"{tmp_path}/quality.json")
+    # The insult, token and address are made up for the test.
     docs = f"{write_documents(tmp_path, ['Zorp!', 'token=madeup123 a@example.org'])}/documents.parquet"
     assert_rows(_run(spark, "score", docs, tmp_path, tmp_path / "scores"), [(0, 0.75, 0.9), (1, 0.75, 0.1)])
 

@@ -14,6 +14,8 @@ from slicewise.sources.tables import small_frame
 from tests.helpers import assert_rows, plan_of, stored_table
 from tests.llm.corpora import ODD_TEXTS, by_id, digest, documents, jumbles, write_documents
 
+# Every address, number and date in this file is made up for the test.
+
 
 def _is_card(value: str) -> bool:
     digits = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
