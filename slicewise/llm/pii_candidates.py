@@ -7,7 +7,9 @@ linear in the length of a text and cannot overflow the matcher's stack.
 from __future__ import annotations
 
 import operator
+import string
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -33,6 +35,7 @@ _UNITS = "%|€|usd|eur|km|kg|ms|bytes|units|items|views|people"
 
 _BYTES_BEFORE, _BYTES_AFTER = 32, 16
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_TOP_DOMAINS = "com|org|net|edu|gov|[a-z]{2}"
 _STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Way"
 
 
@@ -66,20 +69,22 @@ class Generator(NamedTuple):
     """Proposes the leftmost, non-overlapping matches of a pattern.
 
     With ``is_valid``, it proposes only those that pass, and they are certain. Others are left to the classifier.
+    Every match holds one of the characters that it ``needs``, so texts without any are not searched.
     """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column] | None = None
+    needs: str = string.digits
 
 
 GENERATORS = (
-    Generator("email", r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", F.isnotnull),
+    Generator("email", r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", F.isnotnull, "@"),
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip_address),
     Generator("card", r"[0-9](?:[ -]?[0-9]){11,}+", is_card_number),
-    Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
-    Generator("email", rf"(?i)(?<![\w.])[\w.]++{_AT}(?:[a-z0-9-]++{_DOT}){{1,4}}(?:com|org|net|edu|gov|[a-z]{{2}})\b"),
-    Generator("ip", _standing_alone(r"\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}")),
+    Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), "+"),
+    Generator("email", rf"(?i)(?<![\w.])[\w.]++{_AT}(?:[a-z0-9-]++{_DOT}){{1,4}}(?:{_TOP_DOMAINS})\b", needs="aA@"),
+    Generator("ip", _standing_alone(r"\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}"), needs=":"),
     Generator("card", _standing_alone(r"\d{4}([ .-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})")),
     Generator("phone", _standing_alone(r"(?:\(\d{2,5}\)|\d{2,5})[ ./-]?\d{3,4}[ .-]?\d{3,4}|0\d(?:[ .]\d\d){4}")),
     Generator("national_id", _standing_alone(r"\d{3}([ -]?)\d\d\1\d{4}")),
@@ -87,17 +92,18 @@ GENERATORS = (
     Generator("birth_date", _standing_alone(r"\d\d?[./-]\d\d?[./-](?:19|20)\d\d|(?:19|20)\d\d-\d\d-\d\d")),
     Generator("address", _standing_alone(rf"\d{{1,5}} (?:[A-Z][a-z]++ ){{1,3}}(?:{_STREETS})")),
 )
+_NEEDS = list(dict.fromkeys(each.needs for each in GENERATORS))
 
 
-def _matches(text: Column, number: int) -> Column:
-    """One generator's matches and, if there are any, the gaps around them."""
-    pattern = GENERATORS[number].pattern
+def _matches(text: Column, holds: Column, number: int) -> Column:
+    """One generator's matches and, if there are any, the gaps around them. ``holds`` says which needs are met."""
+    _, pattern, _, needs = GENERATORS[number]
 
     def with_gaps(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, pattern))
         return F.struct(F.lit(number).alias("generator"), values.alias("values"), gaps.alias("gaps"))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+    return let(F.when(holds[_NEEDS.index(needs)], F.regexp_extract_all(text, F.lit(pattern), 0)), with_gaps)
 
 
 def _placed(found: Column) -> Column:
@@ -160,7 +166,8 @@ def candidates(text: Column) -> Column:
     """All proposed spans of a text, with their ``features`` and whether they are ``certain``. They may overlap."""
 
     def propose(whole: Column) -> Column:
-        found = F.array(*(_matches(whole, number) for number in range(len(GENERATORS))))
+        needs_met = F.array(*(reduce(operator.or_, map(whole.contains, needs)) for needs in _NEEDS))
+        found = let(needs_met, lambda holds: F.array(*(_matches(whole, holds, n) for n in range(len(GENERATORS)))))
         placed = F.flatten(F.transform(F.filter(found, lambda each: F.size(each["values"]) > 0), _placed))
         spans = F.filter(placed, lambda span: F.coalesce(_passes_check(span), F.lit(True)))
         return let(whole.cast("binary"), lambda raw: F.transform(spans, lambda span: _described(raw, span)))
