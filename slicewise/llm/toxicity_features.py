@@ -17,7 +17,7 @@ SEED_LEXICONS = {
     "insults": "clown coward creep cretin disgusting dumb fool freak idiot idiots imbecile jerk loser losers moron "
     "morons pathetic scum stupid trash ugly useless worthless",
     "profanity": "arse ass asshole bastard bitch bullshit crap damn dick fuck fucking piss shit",
-    "threats": "beat destroy die hate hurt kill murder punch shoot stab strangle",
+    "threats": "beat destroy hate hurt kill murder punch shoot stab strangle",
 }
 # Forms of address in English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself youre u ur du dich dir dein deine tu toi vous votre tú usted eres"
@@ -25,6 +25,8 @@ SECOND_PERSON = "you your yours yourself youre u ur du dich dir dein deine tu to
 STEM_MARK = "-"
 _STEM_LETTERS = 5
 _NEAR_WORDS = 5
+# A density is that of the worst stretch of so many words, so that a long text cannot dilute its abuse.
+_STRETCH_WORDS = 500
 _EDGE_MARKS = string.punctuation.replace("$", "").replace("@", "") + "¡¿«»“”„‘’…"
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _DISGUISE = r"\pL[0-9@$!*#._]+\pL|^[015@$]\pL\pL|" + "|".join(3 * letter for letter in string.ascii_lowercase)
@@ -117,12 +119,20 @@ def dense_features(texts: pa.Array, terms: pa.Array, weights: np.ndarray, varian
     def highest(values: np.ndarray) -> np.ndarray:
         return reduce_each(np.maximum, values, tokens.bounds)
 
+    def density(values: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(values)
+        stops = np.searchsorted(places, np.minimum(places + _STRETCH_WORDS, tokens.bounds[row[places] + 1]))
+        edges = np.column_stack([np.arange(len(places)), stops]).ravel()
+        stretches = np.add.reduceat(np.append(values[places], 0), edges)[::2]
+        worst = reduce_each(np.maximum, stretches, np.searchsorted(places, tokens.bounds))
+        return worst / np.minimum(n_words, _STRETCH_WORDS)
+
     def rate(of_distinct: pa.Array) -> np.ndarray:
         return total(_numbers(of_distinct)[tokens.codes]) / n_words
 
     seeds = {name: tokens.among(words) for name, words in SEED_LEXICONS.items()}
     abuse = sum(seeds.values())
-    found = {f"{name}_density": total(hits) / n_words for name, hits in seeds.items()}
+    found = {f"{name}_density": density(hits) for name, hits in seeds.items()}
     found |= {"log_words": np.log(n_words), "seed_count": total(abuse)}
     for name, forms in (("word", tokens.words), ("stem", tokens.stems)):
         term = pc.index_in(forms, terms).fill_null(-1).to_numpy()[tokens.codes]
@@ -130,7 +140,7 @@ def dense_features(texts: pa.Array, terms: pa.Array, weights: np.ndarray, varian
         weight[known] = weights[term[known], variants[row[known]]]
         strongest = highest(weight)
         strongest_term = highest(np.where(weight == strongest[row], term, -1))
-        found[f"{name}_density"] = total(weight**2) / n_words
+        found[f"{name}_density"] = density(weight**2)
         found[f"{name}_strongest"] = strongest
         found[f"{name}_runner_up"] = highest(weight * (term != strongest_term[row]))
         abuse = np.maximum(abuse, weight)
@@ -141,7 +151,7 @@ def dense_features(texts: pa.Array, terms: pa.Array, weights: np.ndarray, varian
     found |= {
         "second_person_rate": total(is_address) / n_words,
         "second_person_closeness": highest(abuse * closeness),
-        "addressed_density": total(abuse * (closeness >= 1 / _NEAR_WORDS)) / n_words,
+        "addressed_density": density(abuse * (closeness >= 1 / _NEAR_WORDS)),
         "capitals_rate": rate(pc.utf8_is_upper(tokens.written)),
         "punctuation_rate": rate(pc.subtract(pc.utf8_length(tokens.written), pc.utf8_length(bare))),
         "exclamation_rate": rate(pc.ends_with(tokens.written, "!")),

@@ -57,7 +57,7 @@ def test_toxicity_learns_slang_and_reads_whole_texts(spark):
     assert ((scores >= 0.5) == truth)[350:].mean() > 0.98
     long = " ".join(prose(random.Random(1), 300_000))
     rows = [(None, text, "x") for text in [*ODD_TEXTS, long]]
-    toxic_at_the_end = 1, long + " you idiot" * 20_000, "x"
+    toxic_at_the_end = 1, long + " you idiot" * 30, "x"
     odd = small_frame(spark, [*rows, toxic_at_the_end], "id int, text string, toxicity_score string")
     assert_rows(toxicity.drop_toxic(odd, model), rows)
 
