@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from slicewise.llm import queries
 from slicewise.llm.warc_captures import assemble_captures, resolve_revisits
 from slicewise.llm.warc_files import read_records, write_archives
+from slicewise.operators import joins
+from slicewise.sources import storage
 from slicewise.sources.tables import small_frame
 from tests.helpers import assert_rows, stored_table
 from tests.llm.corpora import write_table
@@ -55,6 +57,20 @@ def test_payloads_survive_null_ids_repeated_rows_and_small_archives(spark, tmp_p
         write_archives(small_frame(spark, rows, PAGES), folder)
 
 
+def test_repeated_tasks_and_unbroadcast_copies_change_nothing(spark, tmp_path, monkeypatch):
+    def computed_twice(frame, checkpoint=storage.checkpoint):
+        frame.collect()
+        return checkpoint(frame)
+
+    monkeypatch.setattr(storage, "checkpoint", computed_twice)
+    monkeypatch.setattr(joins, "has_at_most", lambda frame, n_rows: False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder = write_table(tmp_path, "pages", page_id=[1, 2, 3], url=["u"] * 3, html=["a" * 1000, "b", "a" * 1000])
+    found = queries.archive_round_trip(session, folder).select("page_id", "payload_bytes", "refers_to")
+    assert_rows(found, [(1, 1000, 3), (2, 1, None), (3, 1000, None)])
+
+
 def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path):
     answer = b"HTTP/1.1 200 OK\nSet-Cookie: a\nSet-Cookie: b\n\n\x00\xff"
     first = [_record("warcinfo", "info"), _record("request", "q1"), _record("response", "r2", block=answer)]
