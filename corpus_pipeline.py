@@ -12,13 +12,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicewise.llm.batches import whole_text, with_fields
+from slicewise.llm.batches import whole_text
 from slicewise.llm.bpe import default_tokenizer
 from slicewise.llm.credentials import redact_secrets
 from slicewise.llm.decontamination import drop_contaminated
 from slicewise.llm.labelled import training_labels
 from slicewise.llm.simhash import drop_near_duplicates
 from slicewise.llm.toxicity import drop_toxic, fit_toxicity_model
+from slicewise.operators.partitions import spread_few_files
 from slicewise.session import build_session
 from slicewise.sources import storage
 from slicewise.sources.tables import read_table
@@ -43,14 +44,21 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Replace credentials with a placeholder. Every document stays, and ``n_chars`` follows a text that changed."""
     rows = docs.select("text", F.struct("*").alias("row"))
     n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
-    masked = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    masked = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        masked = masked.withField("n_chars", n_chars)
     return redact_secrets(rows).withColumn("row", masked).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text again; a null text has no tokens."""
-    encoded = with_fields(docs, default_tokenizer(spark).round_trip("text"))
-    return encoded.withColumn("round_trips", F.col("decoded") == whole_text("text")).drop("decoded")
+    """Add ``token_ids``, ``n_tokens`` and ``round_trips``: whether the ids decode to the text again.
+
+    A null text has no tokens. Columns that already have these names are replaced.
+    """
+    encoded = F.col("token_ids")
+    added = {name: encoded[name] for name in ("token_ids", "n_tokens")}
+    added["round_trips"] = encoded["decoded"] == whole_text("text")
+    return docs.withColumn("token_ids", default_tokenizer(spark).round_trip("text")).withColumns(added)
 
 
 STAGES = [
@@ -73,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         path = f"{output_dir}/{name}"
         if not storage.exists(spark, path):
-            storage.write_table(stage(spark, docs, sf_dir), path)
+            storage.write_table(stage(spark, spread_few_files(docs), sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
 
