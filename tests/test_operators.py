@@ -137,6 +137,14 @@ def test_only_an_uneven_scan_is_spread(spark):
     assert partitions.partition_profile(partitions.use_all_cores(scan.where("id < 1000"))).count() == cores
 
 
+def test_few_files_are_spread_only_if_they_are_small(spark, tmp_path, monkeypatch):
+    spark.range(100, numPartitions=1).write.parquet(f"{tmp_path}/one file")
+    scan = spark.read.parquet(f"{tmp_path}/one file")
+    assert partitions.spread_few_files(scan).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(partitions, "_SMALL_INPUT_BYTES", 10)
+    assert partitions.spread_few_files(scan) is scan
+
+
 def test_differing_rows_counts_copies(spark):
     left, right = (small_frame(spark, rows, "x int") for rows in ([(1,), (1,), (None,)], [(1,), (None,), (2,)]))
     assert_rows(joins.differing_rows(left, right), [(1, 1), (2, -1)])
