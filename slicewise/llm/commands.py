@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.llm import bpe, pii, quality, top_k, toxicity
+from slicewise.llm import queries as reports
 from slicewise.llm.credentials import redact_secrets
 from slicewise.llm.decontamination import drop_contaminated
 from slicewise.llm.labelled import MAX_TRAINING_ROWS
@@ -12,9 +13,18 @@ from slicewise.llm.licenses import find_licenses
 from slicewise.llm.simhash import drop_near_duplicates
 from slicewise.llm.warc_captures import assemble_captures
 from slicewise.llm.warc_files import DAMAGED, read_records, write_archives
+from slicewise.reports import public_functions
 from slicewise.sources.storage import stored, write_table, written
 
 
+def report(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
+    """Write a named report, which sums up one operator's result on a table of a data folder."""
+    by_name = public_functions(reports)
+    if name not in by_name:
+        raise ValueError(f"There is no report {name!r}. Choose from: {', '.join(by_name)}")
+    return written(by_name[name](spark, data_dir), output)
+
+
 def archive(spark: SparkSession, pages: str, output: str) -> DataFrame:
     """Write pages as WARC archives in which equal payloads are stored once."""
     return write_archives(spark.read.parquet(pages), output)
