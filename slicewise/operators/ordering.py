@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from slicewise.functions.columns import ColumnOrName
 from slicewise.functions.numbers import or_zero
 from slicewise.operators.joins import attach, broadcast_if_small, group_key
+from slicewise.operators.partitions import tasks_for
 from slicewise.sources.storage import checkpoint
 
 _GROUP, _BLOCK, _SERIAL = "_group", "_block", "_serial"
@@ -27,11 +28,9 @@ def _sorted_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOr
     range bounds come from a sample, so the result is checkpointed before it is read twice.
     """
     # A given number of blocks keeps Spark from merging those of identical rows, which look small compressed.
-    spark = frame.sparkSession
-    n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     in_order = (
         frame.withColumn(_BLOCK, F.spark_partition_id())
-        .repartitionByRange(n_blocks, *by, *order, _BLOCK)
+        .repartitionByRange(tasks_for(frame), *by, *order, _BLOCK)
         .sortWithinPartitions(*by, *order)
     )
     places = {_GROUP: group_key(by), _BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}

@@ -13,6 +13,7 @@ from slicewise.sources.storage import file_size
 
 _LARGE_SCAN_TASKS_PER_CORE = 8
 _SMALL_INPUT_BYTES = 128 << 20
+_ESTIMATED_TASK_BYTES = 16 << 20
 
 _FIXED_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
 _FIXED_BYTES |= dict.fromkeys(("bigint", "double", "timestamp", "timestamp_ntz"), 8)
@@ -23,6 +24,13 @@ def has_at_most(frame: DataFrame, n_rows: int) -> bool:
     return not frame.select().offset(n_rows).take(1)
 
 
+def tasks_for(frame: DataFrame) -> int:
+    """A number of tasks that follows Spark's estimate of a frame's size: all cores, and up to a full shuffle's."""
+    spark, n_bytes = frame.sparkSession, int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    by_size = min(n_bytes // _ESTIMATED_TASK_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a small scan evenly before costly work, if its rows lie in few of its partitions.
 

@@ -137,6 +137,13 @@ def test_only_an_uneven_scan_is_spread(spark):
     assert partitions.partition_profile(partitions.use_all_cores(scan.where("id < 1000"))).count() == cores
 
 
+def test_the_number_of_blocks_follows_the_size_of_the_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    counts = [partitions.tasks_for(session.range(n_rows)) for n_rows in (10, 2**31, 2**60)]
+    assert counts == [spark.sparkContext.defaultParallelism, 1_024, 5_000]
+
+
 def test_few_files_are_spread_only_if_they_are_small(spark, tmp_path, monkeypatch):
     spark.range(100, numPartitions=1).write.parquet(f"{tmp_path}/one file")
     scan = spark.read.parquet(f"{tmp_path}/one file")
