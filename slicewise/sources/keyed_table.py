@@ -63,6 +63,13 @@ class KeyedTable:
         """Return the version of the last upsert, -1 before the first."""
         return max(self._versions("changes"), default=-1)
 
+    def superseded_folders(self, version: int) -> list[str]:
+        """List what no read of ``version`` or a later one needs any more, for a retention job to remove."""
+        snapshots, unmerged = self._live_parts(version)
+        needed = {*unmerged, *(f"{self.path}/snapshot/{number}" for number in snapshots.values())}
+        older = [(kind, each) for kind in ("changes", "snapshot") for each in self._versions(kind) if each < version]
+        return sorted({f"{self.path}/{kind}/{number}" for kind, number in older} - needed)
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*(self.bucket_by or self.keys)), F.lit(self.n_buckets))
 

@@ -63,7 +63,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for a block of code; what one of them loses is computed again."""
+    """Keep ``frame`` on the executors for a block of code; what one of them loses is computed again.
+
+    This lets the session merge small partitions and split hot ones in cached plans, as it does in all others.
+    """
+    frame.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     try:
         yield frame.persist()
     finally:

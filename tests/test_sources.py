@@ -146,6 +146,7 @@ def test_compaction_leaves_unchanged_buckets_alone(spark, tmp_path):
     one_bucket = dict(table.read(3, table.buckets_of(small_frame(spark, [(7,)], "key int"))).collect())
     assert one_bucket[7] == 3
     assert len(one_bucket) < 20
+    assert table.superseded_folders(4) == [f"{tmp_path}/changes/{version}" for version in range(4)]
 
 
 def test_nothing_is_overwritten(spark, tmp_path):
