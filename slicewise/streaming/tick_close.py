@@ -92,21 +92,22 @@ class TickCloser:
     def _write_step(self, received: DataFrame, step: int, keep: Callable[[DataFrame], DataFrame]) -> None:
         marked = keep(attach(received, self._zones.withColumn("is_known", F.lit(True)), ZONE, "left"))
         reports, strays = marked.where("is_known"), marked.where("is_new AND is_known IS NULL")
-        clocks = _clocks(reports, at_end=step == _END)
-        counters = attach(self.counters.read(step - 1), clocks, ["replay_id"], "semi")
-        cells = attach(closing.close_ticks(reports, self._policy, self._zones, keep), clocks, ["replay_id"])
-        continued = attach(cells, counters.select(*ZONE, "last_decision"), ZONE, "left")
+        # Each zone of the batch's replays, with its replay's clock and its own counters so far.
+        clocked = attach(self._zones, _clocks(reports, at_end=step == _END), ["replay_id"])
+        zones = keep(attach(clocked, self.counters.read(step - 1), ZONE, "left"))
+        cells = closing.close_ticks(reports, self._policy, self._zones, keep)
+        continued = attach(cells, zones.select(*ZONE, "before", "now", "last_decision"), ZONE)
         outcomes = keep(closing.with_outcome(continued, self._policy, F.coalesce("last_decision", F.lit(OK))))
 
         close, is_over = _moment("tick_id", F.coalesce("close_ms", F.lit(_END))), F.col("tick_id") < F.col("now.tick")
         just_closed = outcomes.where((close < F.col("now")) & ~is_true(close < F.col("before")))
         ignored = closing.ignored_reports(closing.merged_deliveries(reports), outcomes.where(is_over))
-        pending = stack([attach(reports, clocks, ["replay_id"]).where(~is_over), strays])
+        pending = stack([attach(reports, zones.select(*ZONE, "now"), ZONE).where(~is_over), strays])
+        storage.write_once(closing.decision_rows(just_closed), f"{self._folder}/decisions/{step}")
         concurrently(
             self._spark,
-            lambda: storage.write_once(closing.decision_rows(just_closed), f"{self._folder}/decisions/{step}"),
             lambda: storage.write_once(closing.merged_deliveries(pending), f"{self._folder}/pending/{step}"),
-            lambda: self.counters.upsert(_added_up(counters, outcomes.where(is_over), ignored), step),
+            lambda: self.counters.upsert(_added_up(zones, outcomes.where(is_over), ignored), step),
         )
 
     def _pending_and_new(self, batch: DataFrame | None, step: int) -> DataFrame | None:
