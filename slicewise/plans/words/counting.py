@@ -12,6 +12,7 @@ from slicewise.functions.text import alphabet_bucket, has_words, words
 from slicewise.operators.joins import differing_rows
 from slicewise.operators.ordering import top_overall, top_per_key, with_position
 from slicewise.operators.partitions import spread_few_files
+from slicewise.session import concurrently
 from slicewise.sources import storage
 from slicewise.sources.text_files import read_lines
 
@@ -95,14 +96,22 @@ def count_text_files(
     storage.claim_folder(spark, output, {"paths": list(paths), "repeat": repeat, "how_many": how_many})
     lines = read_lines(spark, paths)
     repeated = lines.select("text", F.explode(F.sequence(F.lit(1), F.lit(repeat))))
-    counts = storage.write_and_read(word_counts(repeated), f"{output}/counts")
+    counts, direct = concurrently(
+        spark,
+        lambda: storage.write_and_read(word_counts(repeated), f"{output}/counts"),
+        lambda: storage.checkpoint(_each_word(lines).groupBy("word").agg((F.count("*") * repeat).alias("occurrences"))),
+    )
 
     def summary() -> dict:
-        direct = _each_word(lines).groupBy("word").agg((F.count("*") * repeat).alias("occurrences"))
-        wrong = differing_rows(counts, direct).select("word").distinct().orderBy("word").limit(how_many).collect()
+        total, top, wrong = concurrently(
+            spark,
+            counts.agg(F.sum("occurrences")).first,
+            most_frequent(counts, how_many).collect,
+            differing_rows(counts, direct).select("word").distinct().orderBy("word").limit(how_many).collect,
+        )
         return {
-            "total_words": counts.agg(F.sum("occurrences")).first()[0],
-            "top_words": [(row.word, row.occurrences) for row in most_frequent(counts, how_many).collect()],
+            "total_words": total[0],
+            "top_words": [(row.word, row.occurrences) for row in top],
             "matches_direct_count": not wrong,
             "wrong_words": [row.word for row in wrong],
         }
