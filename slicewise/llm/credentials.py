@@ -35,6 +35,15 @@ _SCOPE_BREAK = re.compile(rb"\n[ \t]*+(?:\[[^\[\]\n]+\]|---)?[ \t\r]*+(?=\n)")
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _MIN_ENTROPY_BITS = 3.5
 
+# A key in text armour. Its line breaks may be escaped, as in JSON, or have become blanks, and its end may be cut off.
+_ARMOUR_BREAK, _ARMOUR_LABEL = r"(?:\s|\\[rn])+", r"(?: [A-Z0-9]+)? PRIVATE KEY(?: BLOCK)?-----"
+_PRIVATE_KEY = (
+    rf"-----BEGIN{_ARMOUR_LABEL}(?:\r?\n[A-Za-z-]+: [^\r\n]{{0,100}})*(?:{_ARMOUR_BREAK}[A-Za-z0-9+/=]{{24,}})+"
+    rf"(?:(?:{_ARMOUR_BREAK}[A-Za-z0-9+/=]{{1,23}}){{0,2}}{_ARMOUR_BREAK}-----END{_ARMOUR_LABEL})?"
+)
+# The published prefixes of tokens from GitHub, GitLab, Slack, Stripe, Google, npm and Hugging Face.
+_TOKEN_PREFIXES = "gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza|npm_|hf_"
+
 
 def _looks_random(match: re.Match) -> bool:
     value = match[0]
@@ -62,6 +71,16 @@ DETECTORS = (
     ),
     Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
     Detector("hex", SECRET, r"[0-9a-f]{24,}"),
+    Detector("private_key", SECRET, _PRIVATE_KEY),
+    Detector("service_token", SECRET, rf"\b(?:{_TOKEN_PREFIXES})[\w-]{{20,}}", accepts=_looks_random),
+    Detector("web_token", SECRET, r"(?:^|[^\w-])(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,})", group=1),
+    Detector(
+        "authorization",
+        SECRET,
+        rf"(?i:authorization{_IS_SET_TO}(?:basic|bearer))\x20+([\w.~+/-]{{8,}}=*)",
+        needs=(IDENTIFIER, ENDPOINT),
+        group=1,
+    ),
     Detector(
         "account",
         IDENTIFIER,

@@ -35,7 +35,7 @@ def _digest(values: Column) -> Column:
 
 
 def _span_report(found: DataFrame, spans: str, is_base: str, kinds: list[str]) -> DataFrame:
-    """Count and digest the spans that fixed rules find, and list them along with those that the method adds."""
+    """Count and digest the spans of ``kinds`` that fixed rules find, and list them along with all others."""
 
     def as_texts(some: Column) -> Column:
         return F.transform(some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
@@ -43,7 +43,7 @@ def _span_report(found: DataFrame, spans: str, is_base: str, kinds: list[str]) -
     def count_of(kind: str) -> Column:
         return _count(F.filter(base, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
 
-    base = F.filter(spans, lambda span: span[is_base])
+    base = F.filter(spans, lambda span: span[is_base] & span["kind"].isin(kinds))
     listed = F.array_join(as_texts(F.col(spans)), ",").alias("spans")
     return found.select("doc_id", *map(count_of, kinds), _digest(as_texts(base)).alias("base_sha256"), listed)
 

@@ -13,6 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, digest, documents, jumbles, writ
 # These credentials, like all below, are made up for the test.
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 OPAQUE = "madeUp7Key9ForTests3xQzWvB"
+KEY_START, KEY_END = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
 
 PLAIN_RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -34,7 +35,8 @@ def _plain_spans(text: str) -> list[str]:
 def test_strong_spans_equal_plain_patterns(spark, data_dir, tmp_path):
     pieces = ["Token", "secret", "API_KEY", "toKen", "=", ": ", '"', " ", "é😀", "abc", "0123456789ab", "AKIA"]
     texts = [*ODD_TEXTS, *jumbles([*pieces, "MADEUP00", "\n\n"], 3000, 16), f"é {ACCESS_KEY} " * 60_000]
-    texts += [f"{ACCESS_KEY}\n{filler * 300_000}x" for filler in (" ", "a", "://a:")]
+    texts += [f"{ACCESS_KEY}\n{filler * 300_000}x" for filler in (" ", "a", "://a:", "eyJ-", "hf_")]
+    texts += [f"{KEY_START} {OPAQUE}{' ' * 300_000}{f' {KEY_START}' * 20_000}", f"ghp_{OPAQUE}"]
     texts += stored_table(data_dir, "documents")["text"].to_pylist()
     for row, text in zip(by_id(queries.secret_spans(spark, write_documents(tmp_path, texts))), texts, strict=True):
         expected = _plain_spans(text or "")
@@ -55,6 +57,8 @@ def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_scope(spark):
         "user=jo\r\n[other]\r\npwd=abc1 host=db:5432": ["abc1", "db:5432"],
         f"user=jo {'é' * 194} pwd=abc1": ["jo", "abc1"],
         f"user=jo {'é' * 195} pwd=abc1": [],
+        "Authorization: Bearer made.up.value": [],
+        "curl -H 'Authorization: Bearer made.up.value' https://example.org/v1": ["made.up.value", "example.org"],
         f"{OPAQUE} {ACCESS_KEY}": [OPAQUE, ACCESS_KEY],
         "postgres://jo:abc1@db.example.org/x": ["jo", "abc1", "db.example.org"],
     }
@@ -63,6 +67,16 @@ def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_scope(spark):
     assert rows[-1]["secrets"][1]["linked_roles"] == ["identifier", "endpoint"]
 
 
+def test_private_keys_and_tokens_need_no_partner(spark):
+    secrets = [line_break.join([KEY_START, OPAQUE, OPAQUE, "abc=", KEY_END]) for line_break in ("\r\n", "\\n", " ")]
+    secrets += [f"{KEY_START}\nProc-Type: 4,ENCRYPTED\n\n{OPAQUE}\n{KEY_END}", f"{KEY_START}\n{OPAQUE}"]
+    secrets += [f"ghp_{OPAQUE}", f"xoxb-12-{OPAQUE}", f"eyJmadeUpHead.eyJmadeUpClaims.{OPAQUE}"]
+    harmless = [f"Keys begin with {KEY_START} and end with {KEY_END}", "hf_hub_download_with_many_retries"]
+    harmless += [f"-----BEGIN PUBLIC KEY-----\n{OPAQUE}\n-----END PUBLIC KEY-----"]
+    masked = by_id(redact_secrets(documents(spark, [f"é {secret} and so on" for secret in secrets] + harmless)))
+    assert [row["text"] for row in masked] == ["é [SECRET] and so on"] * len(secrets) + harmless
+
+
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     rows = [(None, f"é token={'ab' * 15} 😀 {ACCESS_KEY}", "s")] * 2
     rows += [(1, None, None), (2, "", "s"), (3, "fine", "s")]
