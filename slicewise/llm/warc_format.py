@@ -14,6 +14,7 @@ RECORD_SCHEMA = """record_id string, record_type string, target_uri string, date
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CONTINUATION = re.compile(r"\r?\n[ \t]+")
 _RECORD_END = b"\r\n\r\n"
+_BYTES_PER_READ = 1 << 20
 
 
 def format_fields(fields: Mapping[str, Any]) -> str:
@@ -48,6 +49,15 @@ def _parse_block(content_type: str, block: bytes) -> tuple[str | None, dict[str,
     return start_line.decode(errors="replace").strip(), _parse_fields(lines), b"".join(payload)
 
 
+def _read_up_to(stream: BinaryIO, n_bytes: int) -> bytes:
+    """Read in pieces, so that a corrupt length reserves no more memory than the file can fill."""
+    pieces = []
+    while n_bytes and (piece := stream.read(min(n_bytes, _BYTES_PER_READ))):
+        pieces.append(piece)
+        n_bytes -= len(piece)
+    return b"".join(pieces)
+
+
 def parse_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
     """Read one record at a time by its declared length, and raise ``ValueError`` where the framing is broken."""
     for version in filter(bytes.strip, stream):
@@ -59,7 +69,7 @@ def parse_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
         header = _parse_fields(b"".join(lines))
         if not header.get("content-length", "").isdecimal():
             raise ValueError("A record does not state its length.")
-        block = stream.read(int(header["content-length"]))
+        block = _read_up_to(stream, int(header["content-length"]))
         if stream.read(len(_RECORD_END)) != _RECORD_END:
             raise ValueError("A record does not end where its length says.")
         start_line, fields, payload = _parse_block(header.get("content-type", "").lower(), block)

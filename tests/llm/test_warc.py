@@ -101,6 +101,13 @@ def test_damage_is_reported_after_the_readable_records(spark, tmp_path):
     assert_rows(found, [*expected, ("plain.warc.gz", "damaged")])
 
 
+def test_an_absurd_length_is_damage_too(spark, tmp_path):
+    # These archives are corrupted on purpose.
+    (tmp_path / "a.warc").write_bytes(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nhello" % 10**14)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nhello" % 10**30))
+    assert_rows(read_records(spark, str(tmp_path)).select("record_type"), [("damaged",)] * 2)
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     small_frame(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.archive_round_trip(spark, str(tmp_path)).count() == 0
