@@ -13,6 +13,7 @@ from slicewise.llm.licenses import find_licenses
 from slicewise.llm.simhash import drop_near_duplicates
 from slicewise.llm.warc_captures import assemble_captures
 from slicewise.llm.warc_files import DAMAGED, read_records, write_archives
+from slicewise.llm.warc_pages import restore_pages
 from slicewise.reports import public_functions
 from slicewise.sources.storage import stored, write_table, written
 
@@ -37,6 +38,11 @@ def captures(spark: SparkSession, archives: str, output: str) -> DataFrame:
     return records.where(records.record_type == DAMAGED).select("archive", "fields.problem")
 
 
+def unarchive(spark: SparkSession, archives: str, output: str) -> DataFrame:
+    """Write the address, status and decoded text of every capture of some WARC archives, revisits included."""
+    return written(restore_pages(assemble_captures(read_records(spark, archives))), output)
+
+
 def train_pii(spark: SparkSession, annotated: str, model: str) -> None:
     """Save a model of personal data, learned from texts and their true spans."""
     pii.fit_pii_model(spark.read.parquet(annotated)).save(spark, model)
