@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.operators.joins import attach
@@ -18,35 +18,44 @@ _SHARE_FLOOR = 1e-8
 _COMPARISON = [MONTH, "feature"]
 
 
-def _aligned_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count ``ref_n`` and ``cur_n``, null for none, per month, feature and value seen on either side."""
+def _count_pairs(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per month and feature, the ``n_values`` that occur ``ref_n`` and ``cur_n`` times, null for never.
+
+    Values with equal counts add equally to the divergence, so even a column of unique ids gives only a few rows.
+    """
     current_counts = checkpoint(value_counts(current, [MONTH], columns, "feature"))
     comparisons = current_counts.select(*_COMPARISON).distinct()
     reference_counts = attach(value_counts(reference, [], columns, "feature"), comparisons, ["feature"])
     both = stack([reference_counts.withColumnRenamed("n", "ref_n"), current_counts.withColumnRenamed("n", "cur_n")])
     counted = [F.sum(F.when(F.col("value").isNotNull(), F.col(side))).alias(side) for side in ("ref_n", "cur_n")]
-    return checkpoint(both.groupBy(*_COMPARISON, "value").agg(*counted))
+    aligned = both.groupBy(*_COMPARISON, "value").agg(*counted)
+    return aligned.groupBy(*_COMPARISON, "ref_n", "cur_n").agg(F.count("value").alias("n_values"))
 
 
-def _rescaled(weights: DataFrame) -> DataFrame:
-    """Scale ``p`` and ``q`` to sum to 1 in each comparison; only the sums leave their partitions."""
-    sums = weights.groupBy(*_COMPARISON).agg(F.sum("p").alias("p_sum"), F.sum("q").alias("q_sum"))
-    shares = {"p": F.try_divide("p", "p_sum"), "q": F.try_divide("q", "q_sum")}
-    return attach(weights, sums, _COMPARISON).withColumns(shares).drop("p_sum", "q_sum")
+def _share(weight: str) -> Column:
+    """Scale a weight so that those of all values of a comparison sum to 1."""
+    return F.try_divide(weight, F.sum(F.col(weight) * F.col("n_values")).over(Window.partitionBy(*_COMPARISON)))
 
 
 def category_divergence(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each month and column both sides' distinct counts and ``jsd``, null if neither has a value."""
-    p, q, is_category = F.col("p"), F.col("q"), F.col("value").isNotNull()
-    counts = _aligned_counts(reference, current, columns).withColumns({"p": F.col("ref_n"), "q": F.col("cur_n")})
-    floored = {side: F.when(is_category, F.greatest(side, F.lit(_SHARE_FLOOR))) for side in ("p", "q")}
+    p, q, n_values = F.col("p"), F.col("q"), F.col("n_values")
+
+    def floored(count: str) -> Column:
+        return F.when(n_values > 0, F.greatest(_share(count), F.lit(_SHARE_FLOOR)))
+
+    def n_seen(count: str) -> Column:
+        return F.sum(F.when(F.isnotnull(count), n_values).otherwise(0))
+
     middle = (p + q) / 2
     return (
-        _rescaled(_rescaled(counts).withColumns(floored))
+        _count_pairs(reference, current, columns)
+        .withColumns({"p": floored("ref_n"), "q": floored("cur_n")})
+        .withColumns({"p": _share("p"), "q": _share("q")})
         .groupBy(*_COMPARISON)
         .agg(
-            F.count("ref_n").alias("ref_unique"),
-            F.count("cur_n").alias("cur_unique"),
-            F.abs(F.sum(p * F.log(p / middle) + q * F.log(q / middle)) / 2).alias("jsd"),
+            n_seen("ref_n").alias("ref_unique"),
+            n_seen("cur_n").alias("cur_unique"),
+            F.abs(F.sum(n_values * (p * F.log(p / middle) + q * F.log(q / middle))) / 2).alias("jsd"),
         )
     )
