@@ -80,14 +80,14 @@ def close_ticks(
     """Compute every cell with its ``block``, its tick's ``close_ms``, and whether its first report was ``accepted``.
 
     The report's columns are null if there was none, and the close is null for a tick that never closes. A
-    replay's ticks are those with any report. So are its zones, unless ``zones`` lists them. Results that are read
-    more than once are held by ``keep``.
+    replay's ticks are those with any report. So are its zones, unless ``zones`` lists each once; its other
+    columns are passed on to the zone's cells. Results that are read more than once are held by ``keep``.
     """
     first = keep(first_per_key(reports.select(*CELL, *_REPORT), CELL, ["arrival_ms", "report_id"]))
-    members = (first if zones is None else zones).select(ZONE).distinct()
+    members = first.select(ZONE).distinct() if zones is None else zones
     blocks = _close_times(first.withColumn("block", F.floor(F.col("tick_id") / TICKS_PER_BLOCK)), members, policy)
     zone_blocks = attach(blocks, members, ["replay_id"]).repartition(*BLOCK, "zone_id")
-    cells = zone_blocks.select(*BLOCK, "zone_id", F.inline("ticks"))
+    cells = zone_blocks.select("*", F.inline("ticks")).drop("ticks")
     accepted = F.col("arrival_ms").isNotNull() & ~is_late()
     return keep(cells.join(first, CELL, "left").withColumn("accepted", accepted))
 
@@ -118,9 +118,9 @@ def deliveries(reports: DataFrame) -> DataFrame:
     return merged_deliveries(reports.withColumn("copies", F.lit(1)))
 
 
-def merged_deliveries(delivered: DataFrame) -> DataFrame:
-    """Add up the ``copies`` of equal reports."""
-    return delivered.groupBy(*CELL, *_REPORT).agg(F.sum("copies").alias("copies"))
+def merged_deliveries(delivered: DataFrame, *more: Column) -> DataFrame:
+    """Add up the ``copies`` of equal reports, and compute ``more`` aggregates of them."""
+    return delivered.groupBy(*CELL, *_REPORT).agg(F.sum("copies").alias("copies"), *more)
 
 
 def ignored_reports(delivered: DataFrame, closed: DataFrame) -> DataFrame:

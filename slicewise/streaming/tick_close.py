@@ -33,6 +33,8 @@ _DECISIONS = (
     "replay_id bigint, tick_id int, zone_id bigint, report_id bigint, decision string, used_fallback boolean, "
     "close_ms bigint"
 )
+_PENDING = {"replay_id": "bigint", "tick_id": "int", "zone_id": "bigint", "arrival_ms": "bigint"}
+_PENDING |= {"report_id": "bigint", "decision": "string", "task_latency_s": "double", "copies": "bigint"}
 
 # Later than every tick and every micro-batch.
 _END = 2**62
@@ -91,41 +93,42 @@ class TickCloser:
 
     def _write_step(self, received: DataFrame, step: int, keep: Callable[[DataFrame], DataFrame]) -> None:
         marked = keep(attach(received, self._zones.withColumn("is_known", F.lit(True)), ZONE, "left"))
-        reports, strays = marked.where("is_known"), marked.where("is_new AND is_known IS NULL")
+        reports = marked.where("is_known")
+        strays = marked.withColumn("copies", F.expr("copies - old_copies")).where("is_known IS NULL AND copies > 0")
         # Each zone of the batch's replays, with its replay's clock and its own counters so far.
         clocked = attach(self._zones, _clocks(reports, at_end=step == _END), ["replay_id"])
         zones = keep(attach(clocked, self.counters.read(step - 1), ZONE, "left"))
-        cells = closing.close_ticks(reports, self._policy, self._zones, keep)
-        continued = attach(cells, zones.select(*ZONE, "before", "now", "last_decision"), ZONE)
-        outcomes = keep(closing.with_outcome(continued, self._policy, F.coalesce("last_decision", F.lit(OK))))
+        cells = closing.close_ticks(reports, self._policy, zones.select(*ZONE, "before", "now", "last_decision"), keep)
+        outcomes = keep(closing.with_outcome(cells, self._policy, F.coalesce("last_decision", F.lit(OK))))
 
         close, is_over = _moment("tick_id", F.coalesce("close_ms", F.lit(_END))), F.col("tick_id") < F.col("now.tick")
         just_closed = outcomes.where((close < F.col("now")) & ~is_true(close < F.col("before")))
-        ignored = closing.ignored_reports(closing.merged_deliveries(reports), outcomes.where(is_over))
+        ignored = closing.ignored_reports(reports, outcomes.where(is_over))
         pending = stack([attach(reports, zones.select(*ZONE, "now"), ZONE).where(~is_over), strays])
         storage.write_once(closing.decision_rows(just_closed), f"{self._folder}/decisions/{step}")
         concurrently(
             self._spark,
-            lambda: storage.write_once(closing.merged_deliveries(pending), f"{self._folder}/pending/{step}"),
+            lambda: storage.write_once(pending.select(*_PENDING), f"{self._folder}/pending/{step}"),
             lambda: self.counters.upsert(_added_up(zones, outcomes.where(is_over), ignored), step),
         )
 
     def _pending_and_new(self, batch: DataFrame | None, step: int) -> DataFrame | None:
-        """The reports that the step before left over and those of the batch, told apart by ``is_new``."""
+        """The reports of the batch and those that the step before left over, which make up the ``old_copies``."""
         folder, parts = f"{self._folder}/pending", []
         earlier = [int(name) for name in storage.list_names(self._spark, folder) if int(name) < step]
         if earlier:
-            parts.append(self._spark.read.parquet(f"{folder}/{max(earlier)}").withColumn("is_new", F.lit(False)))
+            left_over = self._spark.read.schema(ddl(_PENDING)).parquet(f"{folder}/{max(earlier)}")
+            parts.append(left_over.withColumn("old_copies", F.col("copies")))
         if batch is not None:
-            parts.append(closing.deliveries(batch).withColumn("is_new", F.lit(True)))
-        return stack(parts) if parts else None
+            parts.append(batch.withColumns({"copies": F.lit(1), "old_copies": F.lit(0)}))
+        return closing.merged_deliveries(stack(parts), F.sum("old_copies").alias("old_copies")) if parts else None
 
 
 def _clocks(reports: DataFrame, at_end: bool) -> DataFrame:
     """How far each replay had got ``before`` the new reports, and how far it is ``now``."""
     received = _moment("tick_id", "arrival_ms")
     now = _moment(F.lit(_END), F.lit(0)) if at_end else F.max(received)
-    before = F.max(F.when(~F.col("is_new"), received))
+    before = F.max(F.when(F.col("old_copies") > 0, received))
     return reports.groupBy("replay_id").agg(before.alias("before"), now.alias("now"))
 
 
