@@ -31,6 +31,8 @@ from slicewise.sources.storage import stored
 _ENTRIES = "query_id bigint, vec_id bigint, score bigint"
 _SCORES_AT_ONCE = 1 << 19
 _SCORE_LIMIT = 1 << 62
+# Number types, the fastest first, and the size below which each holds every integer.
+_EXACT_BELOW = {np.float32: 1 << 23, np.float64: 1 << 52, np.int64: _SCORE_LIMIT}
 
 Entries = tuple[np.ndarray, np.ndarray]
 
@@ -51,18 +53,22 @@ def quantized(vector: ColumnOrName, scale: float) -> Column:
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """Pad the vectors of two tables with zeros to one width, as floats if all products are then still exact."""
+    """Pad the vectors of two tables with zeros to one width, in the fastest type that keeps all scores exact."""
     columns = [table["vector"].combine_chunks() for table in tables]
     lengths = [column.value_lengths().to_numpy() for column in columns]
     dimensions = np.arange(max(sizes.max() for sizes in lengths))
     matrices = [np.zeros((len(column), len(dimensions)), np.int64) for column in columns]
     for matrix, column, sizes in zip(matrices, columns, lengths):
         matrix[dimensions < sizes[:, None]] = column.flatten().to_numpy()
-    floats = [matrix.astype(float) for matrix in matrices]
-    largest_score = math.prod(np.linalg.norm(matrix, axis=1).max() for matrix in floats)
-    if largest_score >= _SCORE_LIMIT:
-        raise OverflowError("Inner products of these vectors may not fit a long; quantize them with a smaller scale.")
-    return floats if largest_score < 1 << 52 else matrices
+    largest_score = math.prod(np.linalg.norm(matrix.astype(float), axis=1).max() for matrix in matrices)
+    for number_type, limit in _EXACT_BELOW.items():
+        if largest_score < limit:
+            return [matrix.astype(number_type) for matrix in matrices]
+    raise OverflowError("Inner products of these vectors may not fit a long; quantize them with a smaller scale.")
+
+
+def _entries(chosen: np.ndarray) -> Entries:
+    return np.divmod(np.flatnonzero(chosen), chosen.shape[1])
 
 
 def _heads(depth: int, lists: np.ndarray, _: pa.Table) -> Entries:
@@ -71,13 +77,13 @@ def _heads(depth: int, lists: np.ndarray, _: pa.Table) -> Entries:
     chosen = np.zeros(lists.shape[1:], bool)
     for scores in lists:
         np.put_along_axis(chosen, np.argpartition(scores, -depth)[:, -depth:], True, axis=1)
-    return np.nonzero(chosen)
+    return _entries(chosen)
 
 
 def _above_threshold(lists: np.ndarray, queries: pa.Table) -> Entries:
     """Phase two: the entries of any list that reach an equal share of the cutoff, rounded up."""
     threshold = -(-queries["cutoff"].to_numpy() // len(lists))
-    return np.nonzero((lists >= threshold[:, None]).any(axis=0))
+    return _entries((lists >= threshold.astype(lists.dtype)[:, None]).any(axis=0))
 
 
 def _search_block(
@@ -93,11 +99,12 @@ def _search_block(
     row_ids, step = rows["id"].to_numpy(), max(1, _SCORES_AT_ONCE // len(rows))
     for start in range(0, len(queries), step):
         some = queries.slice(start, step)
-        partials = [left[start : start + step] @ right.T for left, right in zip(query_slices, row_slices)]
-        lists = np.array(partials, np.int64)
+        lists = np.empty((n_slices, len(some), len(rows)), row_slices[0].dtype)
+        for left, right, partial_scores in zip(query_slices, row_slices, lists):
+            np.matmul(left[start : start + step], right.T, out=partial_scores)
         query, row = choose(lists, some)
         query_id, cutoff, cutoff_id = (some[name].to_numpy()[query] for name in ("id", "cutoff", "cutoff_id"))
-        vec_id, score = row_ids[row], lists[:, query, row].sum(axis=0)
+        vec_id, score = row_ids[row], lists[:, query, row].astype(np.int64).sum(axis=0)
         reaches = (score > cutoff) | (score == cutoff) & (vec_id <= cutoff_id)
         entries = np.stack([query_id, vec_id, score])[:, reaches & ((query_id != vec_id) | (not skip_own))]
         entries = entries[:, np.lexsort([entries[1], -entries[2], entries[0]])]

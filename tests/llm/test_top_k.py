@@ -36,7 +36,10 @@ def test_embeddings_are_ranked_as_by_all_pairs(spark, data_dir, tmp_path):
     assert_rows(found, _plain_top(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20))
 
 
-@pytest.mark.parametrize(("layout", "largest"), [(Layout(40, 15, 2), 2), (Layout(7, 100, 5), 2**28)])
+@pytest.mark.parametrize(
+    ("layout", "largest"),
+    [(Layout(40, 15, 2), 2), (Layout(), 1400), (Layout(100, 20, 3), 2**13), (Layout(7, 100, 5), 2**28)],
+)
 def test_ties_copies_and_large_scores_in_many_blocks(spark, layout, largest):
     rng = random.Random(0)
     vectors = {n: [rng.randint(-largest, largest) for _ in range(rng.randint(0, 4))] for n in range(200)}
