@@ -4,6 +4,9 @@ A sequence of tokens is what BPE makes of a word exactly if BPE would leave each
 cheap greedy longest match proposes tokens, all adjacent pairs are checked at once, and only the words with a failing
 pair are merged step by step. Each distinct word of a piece of texts is encoded once.
 
+No merge can cross a place that no token of the vocabulary spans. Such places cut a word into stretches that are worked
+on side by side, so that a text without blanks does not need a pass over all of it for every rule.
+
 Tokens are numbered here in the order in which they arise: the 256 bytes, then one per merge, then the added tokens.
 """
 
@@ -115,10 +118,8 @@ class Trie:
         self._steps = pd.Index([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes], np.int64)
         self._tokens = np.array([tokens.get(prefix, -1) for prefix in nodes])
 
-    def greedy(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cut words from the left into the longest tokens that match. Returns the tokens and their words."""
-        word = owners(bounds)
-        stop = bounds[word + 1]
+    def longest_matches(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte, the longest token that starts there and ends by its ``stop``, and the place after it."""
         longest, after = data.astype(np.int64), np.arange(len(data)) + 1
         start, node, length = np.arange(len(data)), longest.copy(), 1
         while len(start):
@@ -127,11 +128,15 @@ class Trie:
             start, node, length = start[alive], step[alive] + _N_BYTES, length + 1
             complete = np.flatnonzero(self._tokens[node] >= 0)
             longest[start[complete]], after[start[complete]] = self._tokens[node[complete]], start[complete] + length
-        chosen, cursor = np.zeros(len(data), bool), bounds[:-1]
-        while len(cursor):
-            chosen[cursor] = True
-            cursor = after[cursor][after[cursor] < stop[cursor]]
-        return longest[chosen], word[chosen]
+        return longest, after
+
+
+def _greedy_starts(after: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Where tokens start if the longest match is always taken, going through all stretches side by side."""
+    chosen, cursor = np.append(opens, True), np.flatnonzero(opens)
+    while len(cursor := after[cursor][~chosen[after[cursor]]]):
+        chosen[cursor] = True
+    return np.flatnonzero(chosen[:-1])
 
 
 class Tokenizer:
@@ -168,16 +173,22 @@ class Tokenizer:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, bounds = text_bytes(words)
-        proposed, word = self.trie.greedy(data, bounds)
+        word_of_byte, places = owners(bounds), np.arange(len(data))
+        longest, after = self.trie.longest_matches(data, bounds[word_of_byte + 1])
+        opens = np.maximum.accumulate(np.append(0, after))[:-1] == places
+        starts = _greedy_starts(after, opens)
+        proposed, word = longest[starts], word_of_byte[starts]
+
         pairs = np.flatnonzero(word[:-1] == word[1:])
         fails = np.zeros(len(words), bool)
         fails[word[pairs[~self.merges.compatible(proposed[pairs], proposed[pairs + 1])]]] = True
-        word_of_byte = owners(bounds)
         redone, verified = fails[word_of_byte], ~fails[word]
-        exact, exact_word = self.merges.apply(data[redone], word_of_byte[redone])
-        tokens, word = np.append(proposed[verified], exact), np.append(word[verified], exact_word)
-        in_order = tokens[np.argsort(word, kind="stable")]
-        return lists(self._ids[in_order], bounds_of(np.bincount(word, minlength=len(words))))
+
+        stretch_start = np.maximum.accumulate(places * opens)
+        exact, exact_starts = self.merges.apply(data[redone], stretch_start[redone])
+        tokens, starts = np.append(proposed[verified], exact), np.append(starts[verified], exact_starts)
+        order = np.argsort(starts, kind="stable")
+        return lists(self._ids[tokens[order]], np.searchsorted(starts[order], bounds))
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
         added, usual, exact = map(regex.compile, (self._added, WORD_PATTERN, _WORD_PATTERN_WITHOUT_NEWER))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import string
 from itertools import product
 
 import numpy as np
@@ -15,7 +16,7 @@ from slicewise.llm import queries
 from slicewise.llm.bpe import Merges, Tokenizer, default_tokenizer, tokenize
 from slicewise.sources.tables import small_frame
 from tests.helpers import assert_rows, stored_table
-from tests.llm.corpora import ODD_TEXTS, digest, jumbles, write_documents
+from tests.llm.corpora import ODD_TEXTS, by_id, digest, documents, jumbles, write_documents
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,13 @@ def test_ids_and_decoded_texts_equal_the_library(spark, library, data_dir, tmp_p
     assert_rows(queries.token_round_trip(spark, write_documents(tmp_path, texts)), expected)
 
 
+def test_very_long_words_of_many_different_merges_equal_the_library(spark, library, tokenizer):
+    rng, alphabets = random.Random(0), (string.ascii_letters, list(map(chr, range(0x4E00, 0x6000))), "acgt")
+    texts = ["".join(rng.choices(alphabet, k=300_000)) for alphabet in alphabets]
+    found = [row["token_ids"] for row in by_id(tokenize(documents(spark, texts), tokenizer))]
+    assert found == [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_a_pair_is_compatible_exactly_if_merging_gives_it():
     parts = [(0, 0), (0, 1), (256, 256), (1, 0), (256, 0), (257, 257), (1, 1), (259, 256), (257, 0), (262, 257)]
     merges, spellings = Merges(parts), {0: [0], 1: [1]}
