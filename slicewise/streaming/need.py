@@ -89,7 +89,8 @@ def replay_month(trips: DataFrame, assets: ReplayAssets, folder: str, n_periods:
         _prepare_periods(trips, assets.ticks, prepared, n_periods)
 
     def catch_up() -> DataFrame:
-        return recommend(arriving_files(spark, f"{arrived}/*", PICKUPS), assets, folder)
+        # The files of a period are in no order of ticks, so they have to arrive together.
+        return recommend(arriving_files(spark, f"{arrived}/*", PICKUPS, files_per_batch=None), assets, folder)
 
     decisions = catch_up() if storage.exists(spark, arrived) else None
     for period in storage.list_names(spark, prepared):

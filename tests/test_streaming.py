@@ -1,5 +1,6 @@
 """Streams give the same result however their rows are cut into arrivals, and however often they restart."""
 
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -148,6 +149,14 @@ def test_pickups_for_a_passed_tick_are_counted(spark, month, tmp_path):
     assert_rows(written.select("tick_id", "demand", "late_pickups"), [(0, 0, 0), (1, 1, 2)])
 
 
+def test_a_period_of_more_unordered_files_than_a_batch_takes_arrives_whole(awkward_dir, month, tmp_path, monkeypatch):
+    trips, assets = month
+    monkeypatch.setattr(need, "arriving_files", partial(arriving_files, files_per_batch=2))
+    decided = need.replay_month(trips.repartition(4), assets, str(tmp_path))
+    assert len(list(tmp_path.glob("arrived/00000/*.parquet"))) > 2
+    assert_matches_sql(decided, awkward_dir, sql.DECISIONS_WITH_HISTORY)
+
+
 def test_a_stopped_replay_continues_with_the_next_period(awkward_dir, month, tmp_path, monkeypatch):
     def stop(*arguments):
         raise OSError("stopped for the test")
