@@ -1,11 +1,11 @@
 """Finding leaked credentials, including those that come in several parts.
 
 A user name, a random-looking string or a host is harmless alone, but together they open a door. Detectors propose
-parts in the roles of identifier, secret and endpoint. An interval join then links parts that stand near each other
+parts in the roles of identifier, secret and endpoint. An interval join then links parts, however far apart,
 within one scope, which is a paragraph or a section of a configuration file. Strong parts are always reported, and
 weak ones only if they are linked to a complementary part.
 
-No scope spans two texts, so the join is a sort-merge within each task and needs no shuffle.
+No scope spans two texts, so the join runs within each task and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +51,7 @@ def _looks_random(match: re.Match) -> bool:
 
 
 class Detector(NamedTuple):
-    """Proposes a ``group`` of each accepted match. A weak detector ``needs`` a part of one of some roles nearby."""
+    """Proposes a ``group`` of each accepted match. A weak detector ``needs`` a part of one of some roles in scope."""
 
     kind: str
     role: str
@@ -122,30 +121,29 @@ def _proposals(texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
                 yield row, match.start(detector.group), number, match.end(detector.group)
 
 
-def _has_partner(start: np.ndarray, end: np.ndarray, is_partner: np.ndarray, reach: int) -> np.ndarray:
-    """Interval semi-join: whether a partner ends up to ``reach`` before a part, or starts up to ``reach`` after it."""
+def _has_partner(scope: np.ndarray, start: np.ndarray, end: np.ndarray, is_partner: np.ndarray) -> np.ndarray:
+    """Interval semi-join: whether a partner in a part's scope ends before the part, or starts after it."""
+    n_scopes = scope.max(initial=0) + 1
+    first_end, last_start = np.full(n_scopes, np.iinfo(np.int64).max), np.full(n_scopes, -1)
+    np.minimum.at(first_end, scope[is_partner], end[is_partner])
+    np.maximum.at(last_start, scope[is_partner], start[is_partner])
+    return (first_end[scope] <= start) | (last_start[scope] >= end)
 
-    def any_within(points: np.ndarray, low: np.ndarray) -> np.ndarray:
-        points = np.sort(points)
-        return np.searchsorted(points, low) < np.searchsorted(points, low + reach, side="right")
 
-    return any_within(end[is_partner], start - reach) | any_within(start[is_partner], end)
-
-
-def _scan(reach: int, texts: pa.Array) -> pa.Array:
+def _scan(texts: pa.Array) -> pa.Array:
     data, bounds = text_bytes(texts)
     row, start_byte, detector, end_byte = np.array(sorted(_proposals(texts)), np.int64).reshape(-1, 4).T
     start, end = code_points_between(data, bounds[row], bounds[row] + np.stack([start_byte, end_byte]))
 
-    # Scopes are laid out so far apart on one axis that no interval reaches from one into another.
+    # Every text and every break starts a new scope.
     breaks = [found.end() for text in np.unique(row) for found in _SCOPE_BREAK.finditer(data, *bounds[text : text + 2])]
-    shift = (row + np.searchsorted(breaks, bounds[row] + start_byte)) * (len(data) + reach + 1)
+    scope = row + np.searchsorted(breaks, bounds[row] + start_byte)
     role = np.array([each.role for each in DETECTORS])[detector]
     needs = np.array([[other in each.needs for other in ROLES] for each in DETECTORS])[detector]
     strong, reported = ~needs.any(axis=1), np.ones(len(row), bool)
     # A part that is dropped for want of a partner cannot be one itself.
     while True:
-        partners = (_has_partner(start + shift, end + shift, reported & (role == other), reach) for other in ROLES)
+        partners = (_has_partner(scope, start, end, reported & (role == other)) for other in ROLES)
         linked = np.column_stack(list(partners)) & (role[:, None] != ROLES)
         supported = strong | (needs & linked).any(axis=1)
         if np.array_equal(supported, reported):
@@ -166,16 +164,16 @@ def _scan(reach: int, texts: pa.Array) -> pa.Array:
     return lists_by_row(parts.filter(reported), row[reported], len(texts))
 
 
-def find_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``secrets``, the reported parts of each text, by start and then in the order of :data:`DETECTORS`.
 
-    Parts link if they do not overlap and at most ``reach`` code points lie between them. Each span tells whether
+    Parts link if they share a scope and do not overlap, whatever lies between them. Each span tells whether
     it is ``strong``, and the other roles that it is linked to. Null and empty texts have no spans.
     """
-    return docs.withColumn("secrets", batch_column(partial(_scan, reach), whole_text(text), _SPANS))
+    return docs.withColumn("secrets", batch_column(_scan, whole_text(text), _SPANS))
 
 
-def redact_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataFrame:
+def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace every reported part with ``[SECRET]``. All rows and columns stay, and other texts are untouched."""
-    found = find_secrets(docs.select(F.col(text).alias("text"), F.struct("*").alias("row")), reach=reach)
+    found = find_secrets(docs.select(F.col(text).alias("text"), F.struct("*").alias("row")))
     return found.withColumn("row", F.col("row").withField(text, redacted("text", "secrets", "SECRET"))).select("row.*")

@@ -45,7 +45,7 @@ def test_strong_spans_equal_plain_patterns(spark, data_dir, tmp_path):
         assert set(expected) <= set(row["spans"].split(","))
 
 
-def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_scope(spark):
+def test_weak_parts_are_reported_only_with_a_partner_in_scope(spark):
     cases = {
         "pwd=abc1": [],
         "user=jo": [],
@@ -56,7 +56,10 @@ def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_scope(spark):
         "user=jo\n \npwd=abc1": [],
         "user=jo\r\n[other]\r\npwd=abc1 host=db:5432": ["abc1", "db:5432"],
         f"user=jo {'é' * 194} pwd=abc1": ["jo", "abc1"],
-        f"user=jo {'é' * 195} pwd=abc1": [],
+        f"user=jo {'é' * 195} pwd=abc1": ["jo", "abc1"],
+        f"pwd=abc1 {'é' * 100_000} user=jo": ["abc1", "jo"],
+        f"user=jo {'é' * 195}\n\npwd=abc1": [],
+        f"user={OPAQUE}": [],
         "Authorization: Bearer made.up.value": [],
         "curl -H 'Authorization: Bearer made.up.value' https://example.org/v1": ["made.up.value", "example.org"],
         f"{OPAQUE} {ACCESS_KEY}": [OPAQUE, ACCESS_KEY],
@@ -67,6 +70,15 @@ def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_scope(spark):
     assert rows[-1]["secrets"][1]["linked_roles"] == ["identifier", "endpoint"]
 
 
+def test_a_long_token_between_a_secret_and_its_identifier_hides_neither(spark):
+    # This session is made up for the test.
+    text = f"SecretAccessKey: {OPAQUE}\nSessionToken: {OPAQUE * 30}\nAccessKeyId: ASIA{'MADEUP00' * 2}"
+    (found,) = by_id(find_secrets(documents(spark, [text])))
+    assert OPAQUE in [text[span["start"] : span["end"]] for span in found["secrets"]]
+    (masked,) = by_id(redact_secrets(documents(spark, [text])))
+    assert masked["text"] == "SecretAccessKey: [SECRET]\nSession[SECRET]\nAccessKeyId: [SECRET]"
+
+
 def test_private_keys_and_tokens_need_no_partner(spark):
     secrets = [line_break.join([KEY_START, OPAQUE, OPAQUE, "abc=", KEY_END]) for line_break in ("\r\n", "\\n", " ")]
     secrets += [f"{KEY_START}\nProc-Type: 4,ENCRYPTED\n\n{OPAQUE}\n{KEY_END}", f"{KEY_START}\n{OPAQUE}"]
