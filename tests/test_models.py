@@ -63,13 +63,12 @@ def test_three_trees_equal_boosting_by_brute_force(points):
     np.testing.assert_allclose(rows.model(booster).predict(points).toPandas().margin, margin, atol=1e-5)
 
 
-def test_both_plans_give_one_model_whose_curves_are_exact(spark, points, tmp_path, monkeypatch):
+def test_any_partitions_and_legs_give_one_model_whose_curves_are_exact(spark, points, tmp_path, monkeypatch):
     points = points.withColumn("c", points.key * 0.618 % 1)
     settings = BoostingSettings(n_trees=9, max_depth=3, subsample=0.7, colsample_bytree=0.7)
     early, late = (Booster(settings, [0, 1], [2]) for _ in range(2))
     stump = Booster(BoostingSettings(n_trees=4, max_depth=2, gamma=1e9), [0])
     BinnedRows(points, "key", "abc", [0, 1]).boost([early], lambda curve: len(curve) == 6)
-    monkeypatch.setattr(boosting, "BROADCAST_CELL_LIMIT", 0)
     monkeypatch.setattr(boosting, "ROUNDS_PER_LEG", 4)
     rows = BinnedRows(points.repartition(3), "key", "abc", [0, 1])
     rows.boost([stump, late], lambda curve: len(curve) == 6)
@@ -89,6 +88,18 @@ def test_both_plans_give_one_model_whose_curves_are_exact(spark, points, tmp_pat
     assert (table.prediction == table.label).mean() > 0.85
 
 
+def test_training_collects_one_sum_per_model_and_never_the_rows(points, monkeypatch):
+    rows, to_arrow, sizes = BinnedRows(points, "key", "abc", [0, 1]), type(points).toArrow, []
+
+    def counted(frame):
+        sizes.append(len(table := to_arrow(frame)))
+        return table
+
+    monkeypatch.setattr(type(points), "toArrow", counted)
+    rows.boost([Booster(BoostingSettings(n_trees=1, max_depth=2), [part], [2]) for part in (0, 1)])
+    assert set(sizes) == {2}
+
+
 def test_support_vector_regression_reaches_the_optimum_despite_outliers(spark):
     draws = np.random.default_rng(1)
     x = draws.uniform(0, 10, 400)
