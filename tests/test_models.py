@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from slicewise.models import boosting, support_vectors
-from slicewise.models.boosted_trees import BoostedTrees, BoostingSettings
+from slicewise.models.boosted_trees import BoostedTrees, BoostingSettings, Tree
 from slicewise.models.boosting import BinnedRows, Booster
 from slicewise.models.search import MedianRule, ParzenSearch, Range
 from slicewise.models.support_vectors import KernelMap, LinearSupportVectorRegressor
@@ -100,6 +100,26 @@ def test_training_collects_one_sum_per_model_and_never_the_rows(points, monkeypa
     assert set(sizes) == {2}
 
 
+@pytest.mark.parametrize(("depth", "kind"), [(0, np.uint8), (6, np.uint8), (11, np.uint16)])
+def test_routing_by_columns_equals_walking_each_row_and_stays_narrow(depth, kind):
+    draws, tree = np.random.default_rng(3), Tree(np.arange(5), 1)
+    for _ in range(depth):
+        nodes = np.arange(len(tree.values))
+        splits = nodes % 5 != 3
+        cuts = np.where(splits, draws.integers(0, 31, len(nodes)), 31)
+        tree.levels.append(np.stack([draws.integers(0, 5, len(nodes)), cuts, nodes + splits.cumsum() - splits]))
+        tree.values = np.zeros(len(nodes) + splits.sum())
+
+    def walked(row, node=0):
+        for feature, last_left_bin, left_child in tree.levels:
+            node = left_child[node] + (row[feature[node]] > last_left_bin[node])
+        return node
+
+    bins = draws.integers(0, 32, (500, 5), np.uint8)
+    assert tree.leaves(bins).tolist() == list(map(walked, bins))
+    assert tree.leaves(bins).dtype == kind
+
+
 def test_support_vector_regression_reaches_the_optimum_despite_outliers(spark):
     draws = np.random.default_rng(1)
     x = draws.uniform(0, 10, 400)
