@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from slicewise.functions.numbers import quotient
 from slicewise.functions.text import alphabet_bucket, has_words, words
 from slicewise.operators.joins import differing_rows
 from slicewise.operators.ordering import top_overall, top_per_key, with_position
-from slicewise.operators.partitions import spread_few_files
+from slicewise.operators.partitions import bounded_tasks, spread_few_files
 from slicewise.session import concurrently
 from slicewise.sources import storage
 from slicewise.sources.text_files import read_lines
@@ -51,35 +53,46 @@ def bucket_summary(counts: DataFrame, how_many: int = TOP_WORDS) -> DataFrame:
     return sizes.join(leaders, "bucket_no")
 
 
+def _word_summary(texts: Column, how_many: int) -> Column:
+    """The ``num_tokens`` and ``top_words`` of an array of a few texts, ties going to the word that is used first."""
+
+    def summarize(chunks: pa.Array) -> pa.Array:
+        sizes, leaders = [], []
+        for chunk in chunks:
+            counts = Counter()
+            for text in chunk.values:
+                # Python splits at exactly the white space of ``words``.
+                counts.update((text.as_py() or "").split())
+            sizes.append(counts.total())
+            leaders.append([word for word, _ in counts.most_common(how_many)])
+        columns = [pa.array(sizes, pa.int64()), pa.array(leaders, pa.list_(pa.string()))]
+        return pa.StructArray.from_arrays(columns, ["num_tokens", "top_words"])
+
+    return F.arrow_udf(summarize, "num_tokens bigint, top_words array<string>")(texts)
+
+
 def chunk_statistics(documents: DataFrame, chunk_size: int = 3, how_many: int = 3) -> DataFrame:
     """Cut the documents with words, in ``doc_id`` order, into chunks; give each its size and top words.
 
     Ties go to the word that the chunk uses first. Only ids are sorted, and texts move as whole documents,
-    so no single word is ever shuffled.
+    so no single word is ever shuffled. Words are counted one chunk at a time, and never become rows.
     """
     ids = storage.checkpoint(documents.where(has_words("text")).select("doc_id"))
     chunks = with_position(ids, [], ["doc_id"]).withColumn("chunk_id", quotient(F.col("position") - 1, chunk_size))
-    # A text has fewer than 2**31 words, so the document's place and the word's fit into one number.
-    place = F.shiftleft((F.col("position") - 1) % chunk_size, 31) + F.col("word_no")
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("n"), "first_use", "word")))
+    texts = documents.select("doc_id", "text")
+    n_tasks = bounded_tasks(texts)
     return (
-        documents.join(chunks, "doc_id")
-        .repartition("chunk_id")
-        .select("chunk_id", "doc_id", "position", F.posexplode(words("text")).alias("word_no", "word"))
-        .groupBy("chunk_id", "word")
-        .agg(
-            F.count("*").alias("n"),
-            F.min(place).alias("first_use"),
-            F.min("doc_id").alias("doc_id"),
-            F.max("position").alias("position"),
-        )
+        texts.repartition(n_tasks, "doc_id")
+        .join(chunks.repartition(n_tasks, "doc_id").hint("shuffle_hash"), "doc_id")
+        .repartition(n_tasks, "chunk_id")
         .groupBy("chunk_id")
         .agg(
             F.min("doc_id").alias("first_doc_id"),
             (F.max("position") - F.col("chunk_id") * chunk_size).cast("int").alias("num_docs"),
-            F.sum("n").alias("num_tokens"),
-            F.slice(best_first, 1, how_many)["word"].alias("top_words"),
+            F.sort_array(F.collect_list(F.struct("position", "text")))["text"].alias("texts"),
         )
+        .withColumn("summary", _word_summary(F.col("texts"), how_many))
+        .select("chunk_id", "first_doc_id", "num_docs", "summary.*")
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from slicewise.plans.words import counting, queries, sql
 from slicewise.sources.tables import read_table, small_frame
-from tests.helpers import assert_matches_sql, assert_rows, for_each_report, read_json
+from tests.helpers import assert_matches_sql, assert_rows, for_each_report, plan_of, read_json
 
 
 @for_each_report(
@@ -52,3 +52,12 @@ def test_chunks_by_hand(spark):
     texts = {9: "z", 2: "b a", 3: " ", 4: None, 5: "a c b", 7: "d d d"}
     chunks = counting.chunk_statistics(small_frame(spark, texts.items(), "doc_id bigint, text string"))
     assert_rows(chunks, [(0, 2, 3, 8, ["d", "b", "a"]), (1, 9, 1, 1, ["z"])])
+
+
+def test_chunks_split_like_all_other_counts_without_a_row_per_word(spark):
+    # Made up for the test: every character up to U+3FFF, each between two letters.
+    documents = small_frame(spark, [(1, "x".join(map(chr, range(0x4000))))], "doc_id bigint, text string")
+    chunks = counting.chunk_statistics(documents, how_many=100)
+    assert "Generate" not in plan_of(chunks)
+    counts, (chunk,) = dict(counting.word_counts(documents).collect()), chunks.collect()
+    assert (chunk.num_tokens, set(chunk.top_words)) == (sum(counts.values()), set(counts))
