@@ -16,6 +16,9 @@ import numpy as np
 from numpy.polynomial.legendre import leggauss
 from pyspark.sql import Row, SparkSession
 
+# A leaf's table doubles with every feature that its path tests.
+_TABLED_FEATURES = 8
+
 
 class Condition(NamedTuple):
     """A path lets values above ``low`` and up to ``high`` pass, as ``share`` of the training rows at its splits did."""
@@ -55,18 +58,38 @@ def base_value(leaves: Sequence[Leaf]) -> float:
     return math.fsum(value * math.prod(each.share for each in conditions.values()) for value, conditions in leaves)
 
 
-def shapley_values(leaves: Sequence[Leaf], features: np.ndarray) -> np.ndarray:
-    """Give each row of a matrix the contribution of each feature to its prediction."""
+def _leaf_shares(leaf: Leaf, patterns: np.ndarray) -> np.ndarray:
+    """What a leaf gives each feature that it tests, for patterns whose bits tell which conditions are passed."""
+    share = np.array([[condition.share] for condition in leaf.conditions.values()])
+    change = (patterns >> np.arange(len(share))[:, None] & 1) - share
+    points, weights = leggauss((len(share) + 1) // 2)
+    factors = share + (points[:, None, None] + 1) / 2 * change
+    return leaf.value * change * np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, 1)
+
+
+def share_tables(leaves: Sequence[Leaf]) -> dict[int, np.ndarray]:
+    """Work out every pattern of the leaves that test few features, by the leaves' places."""
+    few = {place: leaf for place, leaf in enumerate(leaves) if 0 < len(leaf.conditions) <= _TABLED_FEATURES}
+    return {place: _leaf_shares(leaf, np.arange(1 << len(leaf.conditions))) for place, leaf in few.items()}
+
+
+def shapley_values(leaves: Sequence[Leaf], tables: Mapping[int, np.ndarray], features: np.ndarray) -> np.ndarray:
+    """Give each row of a matrix the contribution of each feature to its prediction.
+
+    Rows differ for a leaf only in which conditions they pass. That pattern is looked up in its :func:`share_tables`;
+    a leaf without a table works out the patterns that occur.
+    """
     columns, contributions = features.T.copy(), np.zeros(features.T.shape)
-    for value, conditions in (leaf for leaf in leaves if leaf.conditions):
-        tested, places = list(conditions), np.arange(len(conditions))[:, None]
-        low, high, share = np.array(list(conditions.values())).T[..., None]
-        passes = (columns[tested] > low) & (columns[tested] <= high)
-        # Rows differ for a leaf only in which conditions they pass, so each such pattern is worked out once.
-        patterns, pattern_of_row = np.unique((passes << places).sum(axis=0), return_inverse=True)
-        change = (patterns >> places & 1) - share
-        points, weights = leggauss((len(tested) + 1) // 2)
-        factors = share + (points[:, None, None] + 1) / 2 * change
-        others = np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, 1)
-        contributions[tested] += (value * change * others)[:, pattern_of_row]
+    for place, leaf in enumerate(leaves):
+        if not leaf.conditions:
+            continue
+        pattern = np.zeros(len(features), np.min_scalar_type((1 << len(leaf.conditions)) - 1))
+        for feature, (low, high, _) in reversed(list(leaf.conditions.items())):
+            pattern += pattern + ((columns[feature] > low) & (columns[feature] <= high))
+        pattern, table = pattern.astype(np.intp), tables.get(place)
+        if table is None:
+            occurring, pattern = np.unique(pattern, return_inverse=True)
+            table = _leaf_shares(leaf, occurring)
+        for feature, shares in zip(leaf.conditions, table):
+            contributions[feature] += shares.take(pattern)
     return contributions.T

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.models.attribution import base_value, read_leaves, shapley_values
+from slicewise.models.attribution import base_value, read_leaves, shapley_values, share_tables
 from slicewise.models.tree import RegressionTree, TreeSettings, filled_features
 from slicewise.operators.blocks import matrix_function
 from slicewise.operators.metrics import rmse
@@ -172,7 +172,8 @@ def explain_batch(trips: DataFrame, model_uri: str, output: str) -> DataFrame:
     Also writes each feature's mean absolute contribution per month, which shows what drives the model when.
     """
     model, leaves = load_tip_model(trips.sparkSession, model_uri), read_leaves(trips.sparkSession, model_uri)
-    contributions = matrix_function(partial(shapley_values, leaves), filled_features(model.medians), "array<double>")
+    explain = partial(shapley_values, leaves, share_tables(leaves))
+    contributions = matrix_function(explain, filled_features(model.medians), "array<double>")
     parts = F.lit(base_value(leaves)).alias("base_value"), contributions.alias("contributions")
     scored = predict_tips(model, _unlabelled(trips))
     explained = storage.written(scored.select(TRIP_ID, MONTH, "prediction", *parts), f"{output}/contributions")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slicewise.models import attribution
 from slicewise.models.tree import TreeSettings
 from slicewise.plans.tips import engineered, features, lifecycle, queries
 from slicewise.plans.tips.model import fit_tip_model, save_tip_model
@@ -82,3 +83,17 @@ def test_contributions_equal_shapley_values_over_all_subsets(spark, tmp_path):
     assert {line["feature"] for line in json_lines(tmp_path / "out/importance_by_month")} == set(used)
     with pytest.raises(ValueError, match="extra"):
         lifecycle.explain_batch(trips.drop("extra"), model_uri, f"{tmp_path}/other")
+
+
+def test_tables_spare_each_batch_the_quadrature_and_change_no_value(monkeypatch):
+    conditions = {feature: attribution.Condition(-1.0, feature / 4, 0.6) for feature in range(10)}
+    short, long = attribution.Leaf(2.0, {7: conditions[7], 2: conditions[2]}), attribution.Leaf(-3.0, conditions)
+    rows, tables = np.random.default_rng(0).normal(size=(200, 10)), attribution.share_tables([short, long])
+    assert list(tables) == [0]
+    found = attribution.shapley_values([short, long], tables, rows)
+    np.testing.assert_allclose(found, attribution.shapley_values([short, long], {}, rows), atol=1e-15)
+    passes = (rows > -1) & (rows <= np.arange(10) / 4)
+    predictions = 2.0 * passes[:, [7, 2]].all(axis=1) - 3.0 * passes.all(axis=1)
+    np.testing.assert_allclose(attribution.base_value([short, long]) + found.sum(axis=1), predictions, atol=1e-12)
+    monkeypatch.delattr(attribution, "leggauss")
+    assert attribution.shapley_values([short], tables, rows).any()
