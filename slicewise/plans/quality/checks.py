@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from slicewise.functions.columns import is_true
 from slicewise.functions.numbers import number, or_zero
 from slicewise.functions.times import minutes
+from slicewise.operators.partitions import bounded_tasks
 from slicewise.operators.reshape import present, value_counts, without_nan
 from slicewise.plans.quality import policy
 from slicewise.sources.schemas import DROPOFF, MONTH, PICKUP, TRIP_COLUMNS, TRIP_TYPES, ddl
@@ -72,9 +73,14 @@ def tally_values(trips: DataFrame, columns: Iterable[str], tally: DataFrame | No
 
 
 def tally_records(trips: DataFrame, columns: Iterable[str] = TRIP_COLUMNS) -> DataFrame:
-    """Count, as ``n``, how often each distinct record occurs in its slice."""
-    record = [without_nan(trips, name).alias(name) for name in present(trips, columns)]
-    return trips.groupBy(MONTH, *record).agg(F.count("*").alias("n"))
+    """Count, as ``n``, how often each distinct record occurs in its slice.
+
+    Nearly all records differ, so counting before the shuffle would only hold a whole scan task in memory.
+    """
+    records = trips.select(MONTH, *(without_nan(trips, name).alias(name) for name in present(trips, columns)))
+    # Grouping normalizes floating-point keys, so only a whole-numbered key lets it use this shuffle as its own.
+    dealt = records.withColumn("_lot", F.xxhash64(*records.columns)).repartition(bounded_tasks(records), "_lot")
+    return dealt.groupBy("_lot", *records.columns).agg(F.count("*").alias("n")).drop("_lot")
 
 
 def _as_number() -> Column:
