@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.operators.reshape import long_form, stack
+from slicewise.operators.partitions import in_bounded_tasks
+from slicewise.operators.reshape import long_form, present, stack
 from slicewise.plans.quality import checks, policy
 from slicewise.session import concurrently
 from slicewise.sources import storage
@@ -26,9 +27,11 @@ def run_integrity_checks(
     columns = dict.fromkeys([*expected, *policy.RANGES, *policy.DOMAINS, *policy.ZONE_COLUMNS])
     durations = checks.duration_measures() if {PICKUP, DROPOFF} <= set(trips.columns) & set(expected) else []
     by_slice = checks.tally_records(trips, expected).groupBy(MONTH)
+    # Timestamps hardly repeat, so a task's table of values grows with its rows.
+    checked = in_bounded_tasks(trips.select(*present(trips, {MONTH: None} | columns)))
     values, records = concurrently(
         trips.sparkSession,
-        lambda: storage.checkpoint(checks.tally_values(trips, columns)),
+        lambda: storage.checkpoint(checks.tally_values(checked, columns)),
         lambda: storage.checkpoint(by_slice.agg(F.sum("n").alias("n_rows"), *checks.duplicate_measures(), *durations)),
     )
     planned = {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slicewise.operators import partitions
 from slicewise.plans.quality import checks
+from slicewise.plans.quality.integrity import run_integrity_checks
 from slicewise.sources import storage
 from tests.helpers import assert_rows, plan_of, sound_trips
 
@@ -29,3 +30,16 @@ def test_records_are_counted_only_in_bounded_tasks(trips):
     assert _largest_task(tally) < 300
     odd = trips.withColumn("extra", F.expr("array(0D, -0D, NULL, double('NaN'))[int(trip_id % 4)]"))
     assert_rows(checks.tally_records(odd, ["extra"]), [("2020-01", 0.0, 2_000), ("2020-01", None, 2_000)])
+
+
+def test_integrity_checks_count_values_in_bounded_tasks(trips, tmp_path, monkeypatch):
+    value_counts, sizes = checks.value_counts, []
+
+    def noted(frame, *arguments):
+        sizes.append(_largest_task(frame))
+        return value_counts(frame, *arguments)
+
+    monkeypatch.setattr(checks, "value_counts", noted)
+    metrics = run_integrity_checks(trips, f"{tmp_path}/checks")
+    assert_rows(metrics.where("metric = 'duplicate_rows'"), [("2020-01", "duplicate_rows", 0.0)])
+    assert max(sizes) < 300
