@@ -144,3 +144,17 @@ def test_grid_search_picks_the_radial_kernel_for_a_ring(spark, tmp_path):
     probes = spark.sql("SELECT explode(array(array(0D, 0D), array(0D, 350D))) AS features")
     winner = SupportVectorClassifier.load(spark, run.model_uri)
     assert [row.prediction for row in winner.predict(probes).collect()] == [1, 0]
+
+
+def test_grid_search_passes_over_small_blocks_that_are_converted_once(spark, monkeypatch):
+    sizes = []
+
+    def noted(rows, start, *arguments):
+        sizes.extend(rows.map(lambda block: len(block["label"])).collect())
+        return start
+
+    monkeypatch.setattr(svm_grid, "minimize_hinges", noted)
+    known = spark.range(30_000).selectExpr("array(id / 7, id % 9) AS features", "id % 2 AS label", "id % 5 AS fold_id")
+    svm_grid._search(known.withColumn("fold_id", F.col("fold_id").cast("int")), svm_grid.Grid())
+    assert sum(sizes) == 30_000
+    assert max(sizes) <= 2_500
