@@ -43,3 +43,9 @@ def test_integrity_checks_count_values_in_bounded_tasks(trips, tmp_path, monkeyp
     metrics = run_integrity_checks(trips, f"{tmp_path}/checks")
     assert_rows(metrics.where("metric = 'duplicate_rows'"), [("2020-01", "duplicate_rows", 0.0)])
     assert max(sizes) < 300
+
+
+def test_one_month_of_a_table_is_checked_in_bounded_tasks(trips):
+    month = trips.where("file_month = '2020-01'")
+    assert _largest_task(checks.tally_records(month)) < 300
+    assert _largest_task(partitions.in_bounded_tasks(month)) < 300
