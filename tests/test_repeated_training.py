@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from slicewise.models import tree
 from slicewise.operators.reshape import stack
+from slicewise.plans.tips import promotion
 from slicewise.plans.tips.features import feature_names, tip_features
 from slicewise.plans.tips.model import fit_tip_model
 from slicewise.plans.tips.promotion import PromotionFlow
 from slicewise.plans.tips.stored_features import StoredFeatures
+from slicewise.sources import storage
 from slicewise.sources.slices import Slice, combine_slices
+from slicewise.streaming.promotion import promote_on_arrival
 from tests.helpers import assert_rows, counting_reads, sound_slice, sound_trips
 
 MONTHS = ("2020-01", "2020-02", "2020-03")
@@ -34,6 +37,23 @@ def test_retraining_reads_no_trip_again(spark, tmp_path):
     assert read_when_shifted == read_when_stable
 
 
+def test_rolling_windows_share_the_features_of_an_arrival(spark, tmp_path, monkeypatch):
+    for month in ("2020-02", "2020-03", "2020-04"):
+        storage.write_table(sound_trips(spark, 20, month, "5"), f"{tmp_path}/inbox/trips_{month}.parquet")
+    read = []
+
+    def noted(features, *arguments):
+        read.append(set(features.inputFiles()))
+        return fit_tip_model(features, *arguments)
+
+    monkeypatch.setattr(promotion, "fit_tip_model", noted)
+    flow = PromotionFlow(sound_slice(spark, 20, tip="1"), f"{tmp_path}/flow", rolling_months=2)
+    assert promote_on_arrival(spark, f"{tmp_path}/inbox", flow).where("retrained").count() == 3
+    *_, before_march, before_april = read
+    assert before_march & before_april
+    assert not any("/inbox/" in file for file in before_march | before_april)
+
+
 def test_a_fit_builds_each_vector_once(spark, monkeypatch):
     built, filled_features = spark.sparkContext.accumulator(0), tree.filled_features
 
