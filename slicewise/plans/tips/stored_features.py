@@ -62,6 +62,7 @@ class StoredFeatures:
     def _store(self, slices: Sequence[Slice]) -> None:
         folder = storage.new_workspace(self._spark, "features")
         features = storage.written(tip_features(combine_slices(slices)), f"{folder}/rows", _FILE_ROWS)
-        counts = storage.written(finite_counts(features, [MONTH], feature_names(features)), f"{folder}/counts")
+        by = [] if slices[0].table is None else [MONTH]
+        counts = storage.written(finite_counts(features, by, feature_names(features)), f"{folder}/counts")
         for piece in slices:
             self._counts[piece], self._features[piece] = _view(piece, counts), _view(piece, features)

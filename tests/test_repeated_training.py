@@ -1,15 +1,16 @@
 """Training again and again repeats no work on the trips, and gives the models of training from scratch."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from slicewise.models import tree
-from slicewise.operators.reshape import stack
+from slicewise.operators.reshape import stack, value_counts
 from slicewise.plans.tips import promotion
 from slicewise.plans.tips.features import feature_names, tip_features
-from slicewise.plans.tips.model import fit_tip_model
+from slicewise.plans.tips.model import fit_tip_model, predict_tips
 from slicewise.plans.tips.promotion import PromotionFlow
 from slicewise.plans.tips.stored_features import StoredFeatures
 from slicewise.sources import storage
@@ -83,3 +84,28 @@ def test_stored_features_and_medians_are_those_of_the_window_alone(spark, share_
     assert_rows(stored.rows(window).select(as_text), [tuple(row) for row in expected.select(as_text).collect()])
     table = expected.toPandas()[feature_names(expected)]
     assert stored.medians(window, list(table)) == table[table.abs() < float("inf")].median().to_dict()
+
+
+def test_a_champion_is_not_scored_on_the_months_of_its_successor(spark, tmp_path, monkeypatch):
+    scored = []
+
+    def noted(model, features):
+        scored.extend(month for (month,) in features.select("file_month").distinct().collect())
+        return predict_tips(model, features)
+
+    monkeypatch.setattr(promotion, "predict_tips", noted)
+    batches = [sound_slice(spark, 200, month, "5") for month in ("2020-02", "2020-03", "2020-04")]
+    decisions = PromotionFlow(sound_slice(spark, 200, tip="1"), str(tmp_path)).run(batches)
+    expected = [("2020-02", 4.0, 1), ("2020-03", 4.0, 3), ("2020-04", 0.0, 3)]
+    assert_rows(decisions.select("file_month", "rmse_champion", "champion_version"), expected)
+    assert scored.count("2020-04") == 1
+
+
+def test_value_counts_tell_blank_values_from_missing_ones(spark):
+    epoch = datetime(1970, 1, 1)
+    rows = [(0, 0.0, epoch, ""), (0, -0.0, epoch, ""), (None, float("nan"), None, None)]
+    frame = spark.createDataFrame(rows, "a int, b double, c timestamp_ntz, d string")
+    blanks = {"a": (0, None, None, None), "b": (None, 0.0, None, None), "c": (None, None, epoch, None)}
+    blanks["d"] = (None, None, None, "")
+    expected = {*((name, blank, 2) for name, blank in blanks.items()), *((name, None, 1) for name in blanks)}
+    assert set(value_counts(frame, [], frame.columns).collect()) == expected
