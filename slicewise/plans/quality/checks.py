@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from slicewise.functions.columns import is_true
 from slicewise.functions.numbers import number, or_zero
 from slicewise.functions.times import minutes
-from slicewise.operators.partitions import bounded_tasks
+from slicewise.operators.partitions import bounded_counts, bounded_tasks
 from slicewise.operators.reshape import present, value_counts, without_nan
 from slicewise.plans.quality import policy
 from slicewise.sources.schemas import DROPOFF, MONTH, PICKUP, TRIP_COLUMNS, TRIP_TYPES, ddl
@@ -69,7 +69,11 @@ def _rows_where(condition: Column) -> Column:
 def tally_values(trips: DataFrame, columns: Iterable[str], tally: DataFrame | None = None) -> DataFrame:
     """Count each value of those ``columns`` that the trips have, or take the counts from a wider ``tally``."""
     chosen = present(trips, columns)
-    return value_counts(trips, [MONTH], chosen) if tally is None else tally.where(F.col("column_name").isin(chosen))
+    if tally is not None:
+        return tally.where(F.col("column_name").isin(chosen))
+    # Timestamps hardly repeat, so the table of values grows with the rows.
+    counted = trips.select(*dict.fromkeys([MONTH, *chosen]))
+    return bounded_counts(counted, lambda rows, by: value_counts(rows, [*by, MONTH], chosen))
 
 
 def tally_records(trips: DataFrame, columns: Iterable[str] = TRIP_COLUMNS) -> DataFrame:

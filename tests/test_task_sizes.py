@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from slicewise.operators import partitions
+from slicewise.operators import partitions, quantiles
 from slicewise.plans.quality import checks
 from slicewise.plans.quality.integrity import run_integrity_checks
 from slicewise.sources import storage
@@ -23,6 +23,13 @@ def _largest_task(frame):
     return max(n_rows for _, n_rows in frame.groupBy(F.spark_partition_id()).count().collect())
 
 
+@pytest.fixture
+def distinct_trips(trips):
+    """The same trips, each with a dropoff time and a distance of its own."""
+    dropoff = F.expr("lpep_dropoff_datetime + make_dt_interval(0, 0, 0, trip_id / 1000)")
+    return trips.withColumns({"lpep_dropoff_datetime": dropoff, "trip_distance": F.col("trip_id") / 8})
+
+
 def test_records_are_counted_only_in_bounded_tasks(trips):
     tally = checks.tally_records(trips)
     _, before_the_shuffle = plan_of(tally).split("Exchange")
@@ -49,3 +56,35 @@ def test_one_month_of_a_table_is_checked_in_bounded_tasks(trips):
     month = trips.where("file_month = '2020-01'")
     assert _largest_task(checks.tally_records(month)) < 300
     assert _largest_task(partitions.in_bounded_tasks(month)) < 300
+
+
+def test_distinct_values_are_added_up_in_bounded_tasks(distinct_trips):
+    odd = distinct_trips.withColumn("extra", F.expr("array(0D, -0D, NULL, double('NaN'))[int(trip_id % 4)]"))
+    tally = checks.tally_values(odd, ["lpep_dropoff_datetime", "extra"])
+    assert plan_of(tally).count("Exchange") <= 2
+    assert _largest_task(tally) < 300
+    sizes = tally.groupBy("column_name", "n", F.col("value").isNull()).count()
+    expected = [("lpep_dropoff_datetime", 1, False, 4_000), ("extra", 2_000, False, 1), ("extra", 2_000, True, 1)]
+    assert_rows(sizes, expected)
+
+
+def test_the_values_behind_medians_are_counted_in_bounded_tasks(distinct_trips):
+    extra = F.expr("array(0D, -0D, NULL, double('NaN'), double('inf'))[int(trip_id % 5)]")
+    counts = quantiles.finite_counts(distinct_trips.withColumn("extra", extra), [], ["trip_distance", "extra"])
+    assert "ENSURE_REQUIREMENTS" not in plan_of(counts)
+    assert _largest_task(counts) < 300
+    assert_rows(counts.groupBy("feature", "n").count(), [("trip_distance", 1, 4_000), ("extra", 1_600, 1)])
+
+
+def test_the_values_behind_medians_are_ranked_in_bounded_tasks(distinct_trips, monkeypatch):
+    with_running_totals, sizes = quantiles.with_running_totals, []
+
+    def noted(*arguments):
+        ranked = storage.checkpoint(with_running_totals(*arguments))
+        sizes.append(_largest_task(ranked))
+        return ranked
+
+    monkeypatch.setattr(quantiles, "with_running_totals", noted)
+    medians = quantiles.column_medians(distinct_trips, ["trip_distance", "fare_amount"])
+    assert medians == {"trip_distance": 1_999.5 / 8, "fare_amount": 20.0}
+    assert max(sizes) < 1_500
