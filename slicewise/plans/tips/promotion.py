@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from slicewise.models.tree import RegressionTree, TreeSettings
+from slicewise.models.tree_tables import TabledTree
 from slicewise.operators.metrics import regression_metrics
 from slicewise.plans.quality.gates import REJECT, hard_gate, soft_gate
 from slicewise.plans.tips.features import feature_names
@@ -213,7 +214,8 @@ class PromotionFlow:
 
     def _score(self, model: RegressionTree, slices: Sequence[Slice]) -> list[Record]:
         """A model's metrics on each of the slices, from one pass; a slice without card trips has none."""
-        measured = predict_tips(model, self._features.rows(slices)).groupBy(MONTH).agg(*regression_metrics())
+        scored = predict_tips(TabledTree(model.medians, model.tree), self._features.rows(slices))
+        measured = scored.groupBy(MONTH).agg(*regression_metrics())
         by_month = {metrics.pop(MONTH): metrics for metrics in map(Row.asDict, measured.collect())}
         return [by_month.get(piece.month, {}) for piece in slices]
 

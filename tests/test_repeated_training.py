@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slicewise.models import tree
+from slicewise.models.tree_tables import TabledTree
+from slicewise.operators import partitions, quantiles
 from slicewise.operators.reshape import stack, value_counts
 from slicewise.plans.tips import promotion
 from slicewise.plans.tips.features import feature_names, tip_features
@@ -16,7 +18,7 @@ from slicewise.plans.tips.stored_features import StoredFeatures
 from slicewise.sources import storage
 from slicewise.sources.slices import Slice, combine_slices
 from slicewise.streaming.promotion import promote_on_arrival
-from tests.helpers import assert_rows, counting_reads, sound_slice, sound_trips
+from tests.helpers import assert_rows, counting_reads, plan_of, sound_slice, sound_trips
 
 MONTHS = ("2020-01", "2020-02", "2020-03")
 
@@ -109,3 +111,42 @@ def test_value_counts_tell_blank_values_from_missing_ones(spark):
     blanks["d"] = (None, None, None, "")
     expected = {*((name, blank, 2) for name, blank in blanks.items()), *((name, None, 1) for name in blanks)}
     assert set(value_counts(frame, [], frame.columns).collect()) == expected
+
+
+def test_the_flow_builds_vectors_only_for_training(spark, tmp_path, monkeypatch):
+    with_vector, built = tree._with_vector, []
+
+    def noted(rows, medians):
+        built.append(rows.count())
+        return with_vector(rows, medians)
+
+    monkeypatch.setattr(tree, "_with_vector", noted)
+    flow = PromotionFlow(sound_slice(spark, 20, tip="1"), str(tmp_path))
+    decisions = flow.run([sound_slice(spark, 30, "2020-02", "5")])
+    assert_rows(decisions.select("rmse_baseline", "rmse_champion", "rmse_candidate"), [(0.0, 4.0, 4.0)])
+    assert built == [20, 20]
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 9])
+def test_tables_predict_exactly_as_the_tree_does(spark, depth):
+    gappy = "array(NULL, double('NaN'), double('inf'), double('-inf'), id * 1e-9, -id * 1e12)[int(id % 6)] AS gappy"
+    rows = spark.range(2_000).selectExpr("id", "1 AS fixed", "id % 40 AS even", gappy, "pow(id % 47, 3) / 7 AS target")
+    model = tree.RegressionTree.fit(rows, ["fixed", "gappy", "even"], "target", tree.TreeSettings(depth, 5))
+    assert model.tree.depth == depth
+    probes = stack([rows, rows.withColumn("even", F.col("even") + 0.5)]).drop("target")
+    plain, tabled = (each.predict(probes).drop("gappy") for each in (model, TabledTree(model.medians, model.tree)))
+    assert tabled.dtypes == plain.dtypes
+    assert sorted(tabled.where("prediction >= 0").collect()) == sorted(plain.collect())
+
+
+def test_a_large_month_shuffles_counts_instead_of_rows(spark, tmp_path, monkeypatch):
+    odd = "array(0D, -0D, NULL, double('NaN'), double('inf'))[int(id % 5)] AS a"
+    rows = spark.range(0, 25_000, 1, 1).selectExpr("if(id % 2 = 0, 'x', NULL) AS g", odd, "int(id / 20000) AS b")
+    rows = storage.written(rows, f"{tmp_path}/rows")
+    monkeypatch.setattr(partitions, "_TASK_FILE_BYTES", storage.file_size(spark, rows.inputFiles()[0]) // 4)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(quantiles, "_PIECE_ROWS", 15_000)
+    counts = quantiles.finite_counts(rows, ["g"], ["a", "b"])
+    assert plan_of(counts).count("Exchange") == 1
+    each = [("a", 0.0, 5_000), ("b", 0.0, 10_000), ("b", 1.0, 2_500)]
+    assert sorted(counts.collect(), key=str) == [(group, *count) for group in ("x", None) for count in each]
