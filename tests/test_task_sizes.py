@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slicewise.operators import partitions, quantiles
+from slicewise.plans.drift.shapes import positive_shapes
 from slicewise.plans.quality import checks
 from slicewise.plans.quality.integrity import run_integrity_checks
 from slicewise.sources import storage
@@ -88,3 +89,19 @@ def test_the_values_behind_medians_are_ranked_in_bounded_tasks(distinct_trips, m
     medians = quantiles.column_medians(distinct_trips, ["trip_distance", "fare_amount"])
     assert medians == {"trip_distance": 1_999.5 / 8, "fare_amount": 20.0}
     assert max(sizes) < 1_500
+
+
+def test_the_values_behind_shapes_are_counted_and_ranked_in_bounded_tasks(distinct_trips, monkeypatch):
+    with_running_totals, sizes = quantiles.with_running_totals, []
+
+    def noted(counts, *arguments):
+        assert "ENSURE_REQUIREMENTS" not in plan_of(counts)
+        ranked = storage.checkpoint(with_running_totals(counts, *arguments))
+        sizes.append(_largest_task(ranked))
+        return ranked
+
+    monkeypatch.setattr(quantiles, "with_running_totals", noted)
+    gappy = distinct_trips.withColumn("extra", F.expr("array(NULL, double('NaN'), double('inf'))[int(trip_id % 3)]"))
+    shapes = positive_shapes(gappy, ["trip_distance", "extra"]).select("feature", "n_values", "nonpos_frac", "p50")
+    assert_rows(shapes, [("trip_distance", 4_000, 1 / 4_000, 250.0), ("extra", 0, None, None)])
+    assert max(sizes) < 1_500
