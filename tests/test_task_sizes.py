@@ -7,7 +7,10 @@ from slicewise.operators import partitions, quantiles
 from slicewise.plans.drift.shapes import positive_shapes
 from slicewise.plans.quality import checks
 from slicewise.plans.quality.integrity import run_integrity_checks
+from slicewise.plans.tips import lifecycle
 from slicewise.sources import storage
+from slicewise.sources.slices import Slice
+from slicewise.tracking.runs import RunStore
 from tests.helpers import assert_rows, plan_of, sound_trips
 
 
@@ -105,3 +108,25 @@ def test_the_values_behind_shapes_are_counted_and_ranked_in_bounded_tasks(distin
     shapes = positive_shapes(gappy, ["trip_distance", "extra"]).select("feature", "n_values", "nonpos_frac", "p50")
     assert_rows(shapes, [("trip_distance", 4_000, 1 / 4_000, 250.0), ("extra", 0, None, None)])
     assert max(sizes) < 1_500
+
+
+@pytest.fixture
+def count_sizes(monkeypatch):
+    """For every step that adds up counts of values, the values in its largest task."""
+    added_counts, sizes = partitions.added_counts, []
+
+    def noted(*arguments):
+        counts = added_counts(*arguments)
+        sizes.append(_largest_task(counts))
+        return counts
+
+    for module in (partitions, quantiles):
+        monkeypatch.setattr(module, "added_counts", noted)
+    return sizes
+
+
+def test_the_first_training_counts_for_checks_and_medians_in_bounded_tasks(distinct_trips, count_sizes, tmp_path):
+    month = Slice("trips_2020-01", "2020-01", "trips.parquet", distinct_trips)
+    assert lifecycle.train_initial(month, RunStore(distinct_trips.sparkSession, f"{tmp_path}/runs")).count() == 4_000
+    assert len(count_sizes) == 2
+    assert max(count_sizes) < 1_000
