@@ -11,7 +11,7 @@ from slicewise.plans.tips import lifecycle
 from slicewise.sources import storage
 from slicewise.sources.slices import Slice
 from slicewise.tracking.runs import RunStore
-from tests.helpers import assert_rows, plan_of, sound_trips
+from tests.helpers import assert_rows, plan_of, sound_slice, sound_trips
 
 
 @pytest.fixture
@@ -130,3 +130,14 @@ def test_the_first_training_counts_for_checks_and_medians_in_bounded_tasks(disti
     assert lifecycle.train_initial(month, RunStore(distinct_trips.sparkSession, f"{tmp_path}/runs")).count() == 4_000
     assert len(count_sizes) == 2
     assert max(count_sizes) < 1_000
+
+
+def test_retraining_counts_for_the_medians_of_its_window_in_bounded_tasks(spark, distinct_trips, count_sizes, tmp_path):
+    runs, earlier = RunStore(spark, f"{tmp_path}/runs"), sound_slice(spark, 50, "2019-12")
+    lifecycle.train_initial(earlier, runs)
+    count_sizes.clear()
+    window = [earlier, Slice("trips_2020-01", "2020-01", "trips.parquet", distinct_trips)]
+    comparison = lifecycle.retrain(window, sound_slice(spark, 30, "2020-02"), runs)
+    assert_rows(comparison.select("train_rows", "eval_rows"), [(4_050, 30)])
+    assert len(count_sizes) == 1
+    assert max(count_sizes) < 1_000
