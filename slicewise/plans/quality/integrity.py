@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicewise.operators.partitions import from_bounded_scans
 from slicewise.operators.reshape import long_form, stack
 from slicewise.plans.quality import checks, policy
 from slicewise.session import concurrently
@@ -28,8 +29,8 @@ def run_integrity_checks(
     by_slice = checks.tally_records(trips, expected).groupBy(MONTH)
     values, records = concurrently(
         trips.sparkSession,
-        lambda: storage.checkpoint(checks.tally_values(trips, columns)),
-        lambda: storage.checkpoint(by_slice.agg(F.sum("n").alias("n_rows"), *checks.duplicate_measures(), *durations)),
+        lambda: from_bounded_scans(checks.tally_values(trips, columns)),
+        lambda: from_bounded_scans(by_slice.agg(F.sum("n").alias("n_rows"), *checks.duplicate_measures(), *durations)),
     )
     planned = {
         "schema": checks.schema_check(trips, expected),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slicewise.operators.partitions import from_bounded_scans
 from slicewise.plans.quality import checks, faults, gates
 from slicewise.plans.quality.integrity import run_integrity_checks
 from slicewise.sources.slices import reference_and_others
@@ -18,22 +19,22 @@ def trip_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing and distinct values per month and column."""
-    return checks.missingness_profile(read_table(spark, data_dir, "taxi_trips"))
+    return from_bounded_scans(checks.missingness_profile(read_table(spark, data_dir, "taxi_trips")))
 
 
 def trip_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's repeated records."""
-    return checks.duplicate_rows(read_table(spark, data_dir, "taxi_trips"))
+    return from_bounded_scans(checks.duplicate_rows(read_table(spark, data_dir, "taxi_trips")))
 
 
 def trip_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distances, amounts and passenger counts outside their ranges."""
-    return checks.range_checks(read_table(spark, data_dir, "taxi_trips"))
+    return from_bounded_scans(checks.range_checks(read_table(spark, data_dir, "taxi_trips")))
 
 
 def trip_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count flags and codes that are not allowed."""
-    return checks.domain_checks(read_table(spark, data_dir, "taxi_trips"))
+    return from_bounded_scans(checks.domain_checks(read_table(spark, data_dir, "taxi_trips")))
 
 
 def trip_datetime_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def trip_datetime_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_unknown_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count pickup and dropoff zones that the lookup does not list."""
-    return checks.unknown_zones(read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "taxi_zones"))
+    trips, zones = read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "taxi_zones")
+    return from_bounded_scans(checks.unknown_zones(trips, zones))
 
 
 def trip_integrity_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from slicewise.models.attribution import base_value, read_leaves, shapley_values
 from slicewise.models.tree import RegressionTree, TreeSettings, filled_features
 from slicewise.operators.blocks import matrix_function
 from slicewise.operators.metrics import rmse
+from slicewise.operators.partitions import bounded_scans
 from slicewise.operators.reshape import present, stack
 from slicewise.operators.sampling import is_held_out
 from slicewise.plans.drift.report import drift_report, summarize_drift
@@ -49,7 +50,8 @@ def train_initial(
     """
     features = tip_features(reference.rows)
     held_out = is_held_out(TRIP_ID, validation_share, settings.seed)
-    with runs.start("train", asdict(settings) | {"validation_share": validation_share}) as run:
+    params = asdict(settings) | {"validation_share": validation_share}
+    with bounded_scans(runs.spark), runs.start("train", params) as run:
         model, lineage, _ = concurrently(
             runs.spark,
             lambda: fit_tip_model(features.where(~held_out), settings),

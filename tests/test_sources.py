@@ -80,6 +80,15 @@ def test_records_without_ids_are_numbered_alike_however_they_are_divided(spark,
     assert_rows(numbered, [(row, f"trips_2020-0{row // 100 + 1}", row % 100, float(row), None) for row in range(200)])
 
 
+def test_numbered_records_keep_their_ids_if_a_later_scan_divides_the_files_differently(spark, tmp_path):
+    path, session = f"{tmp_path}/trips_2020-01.parquet", spark.newSession()
+    pq.write_table(pa.table({"fare_amount": list(map(float, range(100)))}), path, row_group_size=16)
+    rows = slices.read_slice(session, path).rows
+    first_id, _ = min(rows.select("trip_id", "fare_amount").collect())
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    assert_rows(rows.select("trip_id", "fare_amount"), [(first_id + row, float(row)) for row in range(100)])
+
+
 def test_unknown_suffixes_and_absent_slices_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="suffix"):
         slices.read_slices(spark, [f"{tmp_path}/trips_2020-01.xlsx"])

@@ -1,11 +1,14 @@
 """Steps that hold their rows in memory get more tasks as their input grows."""
 
+from contextlib import ExitStack
+
 import pytest
+from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
 from slicewise.operators import partitions, quantiles
 from slicewise.plans.drift.shapes import positive_shapes
-from slicewise.plans.quality import checks
+from slicewise.plans.quality import checks, queries
 from slicewise.plans.quality.integrity import run_integrity_checks
 from slicewise.plans.tips import lifecycle
 from slicewise.sources import storage
@@ -13,6 +16,8 @@ from slicewise.sources.slices import Slice
 from slicewise.tracking.runs import RunStore
 from tests.helpers import assert_rows, plan_of, sound_slice, sound_trips
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
 
 @pytest.fixture
 def trips(spark, tmp_path, monkeypatch):
@@ -141,3 +146,61 @@ def test_retraining_counts_for_the_medians_of_its_window_in_bounded_tasks(spark,
     assert_rows(comparison.select("train_rows", "eval_rows"), [(4_050, 30)])
     assert len(count_sizes) == 1
     assert max(count_sizes) < 1_000
+
+
+class _Largest(AccumulatorParam):
+    zero, addInPlace = staticmethod(int), staticmethod(max)
+
+
+@pytest.fixture
+def scanned_trips(spark, tmp_path):
+    """1,600 trips in 32 files that each weigh 4 MB in a split, and the most rows that a task has read of them."""
+    session, largest = spark.newSession(), spark.sparkContext.accumulator(0, _Largest())
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    stored = storage.written(sound_trips(session, 1_600), f"{tmp_path}/trips", file_rows=50)
+
+    def noted(batches):
+        n_rows = 0
+        for batch in batches:
+            n_rows += len(batch)
+            yield batch
+        largest.add(n_rows)
+
+    return stored.mapInArrow(noted, stored.schema), largest
+
+
+def test_the_first_training_reads_its_slice_in_bounded_tasks(scanned_trips, tmp_path):
+    trips, largest_scan = scanned_trips
+    month, runs = Slice("trips_2020-01", "2020-01", "trips.parquet", trips), RunStore(trips.sparkSession, str(tmp_path))
+    scored = lifecycle.train_initial(month, runs)
+    assert largest_scan.value == 200
+    assert scored.count() == 1_600
+
+
+def test_integrity_checks_read_in_bounded_tasks(scanned_trips, tmp_path):
+    trips, largest_scan = scanned_trips
+    metrics = run_integrity_checks(trips, f"{tmp_path}/checks")
+    assert_rows(metrics.where("metric = 'duplicate_rows'"), [("2020-01", "duplicate_rows", 0.0)])
+    assert largest_scan.value == 200
+
+
+@pytest.mark.parametrize("report", [queries.trip_duplicate_rows, queries.trip_missingness_profile])
+def test_single_checks_read_in_bounded_tasks(scanned_trips, monkeypatch, report):
+    trips, largest_scan = scanned_trips
+    monkeypatch.setattr(queries, "read_table", lambda *_: trips)
+    assert {row.file_month for row in report(trips.sparkSession, "data").collect()} == {"2020-01"}
+    assert largest_scan.value == 200
+
+
+@pytest.mark.parametrize(("own", "bounded"), [("1g", str(16 << 20)), ("1m", "1m")])
+def test_scans_stay_bounded_until_the_last_block_ends_even_if_it_fails(spark, own, bounded):
+    session = spark.newSession()
+    session.conf.set(SPLIT_SIZE, own)
+    with pytest.raises(ZeroDivisionError), ExitStack() as first:
+        first.enter_context(partitions.bounded_scans(session))
+        with partitions.bounded_scans(session):
+            first.close()
+            assert session.conf.get(SPLIT_SIZE) == bounded
+            raise ZeroDivisionError
+    assert session.conf.get(SPLIT_SIZE) == own
