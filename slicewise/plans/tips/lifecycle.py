@@ -140,7 +140,7 @@ def retrain(
         train_rows, mean_target = seen.agg(F.count("*"), F.avg(TARGET)).first()
         return {"train_rows": train_rows, "naive_rmse": unseen.agg(rmse(TARGET, F.lit(mean_target))).first()[0]}
 
-    with runs.start("retrain", asdict(settings), source.run_id) as run:
+    with bounded_scans(spark), runs.start("retrain", asdict(settings), source.run_id) as run:
         model, old, run.metrics, run.inputs = concurrently(
             spark,
             lambda: fit_tip_model(seen, settings),

@@ -6,6 +6,7 @@ import pytest
 from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
+from slicewise.models.tree import RegressionTree, TreeSettings
 from slicewise.operators import partitions, quantiles
 from slicewise.plans.drift.shapes import positive_shapes
 from slicewise.plans.quality import checks, queries
@@ -204,3 +205,20 @@ def test_scans_stay_bounded_until_the_last_block_ends_even_if_it_fails(spark, ow
             assert session.conf.get(SPLIT_SIZE) == bounded
             raise ZeroDivisionError
     assert session.conf.get(SPLIT_SIZE) == own
+
+
+def test_retraining_reads_its_window_in_bounded_tasks(scanned_trips, tmp_path):
+    trips, largest_scan = scanned_trips
+    runs, earlier = RunStore(trips.sparkSession, f"{tmp_path}/runs"), sound_slice(trips.sparkSession, 50, "2019-12")
+    lifecycle.train_initial(earlier, runs)
+    window = [earlier, Slice("trips_2020-01", "2020-01", "trips.parquet", trips)]
+    comparison = lifecycle.retrain(window, sound_slice(trips.sparkSession, 30, "2020-02"), runs)
+    assert_rows(comparison.select("train_rows", "eval_rows"), [(1_650, 30)])
+    assert largest_scan.value == 200
+
+
+def test_a_tree_reads_its_rows_in_bounded_tasks(scanned_trips):
+    trips, largest_scan = scanned_trips
+    model = RegressionTree.grow(trips, {"fare_amount": 20.0}, "tip_amount", TreeSettings())
+    assert largest_scan.value == 200
+    assert_rows(model.predict(trips).groupBy("prediction").count(), [(tip, 400) for tip in (1.0, 3.0, 5.0, 7.0)])
