trip_missingness_profile: count values where they are read

Symptom: Ten times the trips took 33 times the shuffle and 13.5 times the CPU.
Evidence: Beyond 8 MB of files per core, all trips were shuffled whole before any value was counted: 216 of 304 MB at 3.6 million trips. Both counting stages then held their values twice.
Fix: Count in small scan tasks and shuffle only the counts, into partitions that multiply with the input. Rows are still dealt out first, at the old cost, if a row group exceeds 8 MB and so cannot be cut.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 711 -> 505 s, shuffle 3.19 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 3522 -> 2078 s, shuffle 20.18 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 419 -> 159 MB; with hot keys, at 1 GB of input CPU 730 -> 503 s, shuffle 3.17 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from threading import Lock
 from urllib.parse import unquote
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.numbers import or_zero
 from slicewise.operators.reshape import without_nan
-from slicewise.sources.storage import checkpoint, file_size
+from slicewise.sources.storage import checkpoint, file_size, splits_into
 
 _LARGE_SCAN_TASKS_PER_CORE = 8
 _SMALL_INPUT_BYTES = 128 << 20
@@ -23,9 +23,10 @@ _TASK = "_task"
 
 _SCAN_FILE_BYTES = 16 << 20
 _SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
-_scans_lock = Lock()
-_bounded_sessions: list[SparkSession] = []
-_own_scan_sizes: dict[SparkSession, str] = {}
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_MERGE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_limits_lock = Lock()
+_limits: dict[tuple[SparkSession, str], list[str]] = {}
 
 _FIXED_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
 _FIXED_BYTES |= dict.fromkeys(("bigint", "double", "timestamp", "timestamp_ntz"), 8)
@@ -50,30 +51,44 @@ def bounded_tasks(frame: DataFrame) -> int:
 
 
 @contextmanager
-def bounded_scans(spark: SparkSession) -> Iterator[None]:
+def _limited(spark: SparkSession, setting: str, strictest: Callable[..., str], limit: int) -> Iterator[None]:
+    """Hold a setting at the ``strictest``, ``min`` or ``max``, of its own value and the limits of all open blocks."""
+    as_number = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with _limits_lock:
+        values = _limits.setdefault((spark, setting), [spark.conf.get(setting)])
+        values.append(str(limit))
+        spark.conf.set(setting, strictest(values, key=as_number))
+    try:
+        yield
+    finally:
+        with _limits_lock:
+            values.remove(str(limit))
+            spark.conf.set(setting, strictest(values, key=as_number))
+            if len(values) == 1:
+                del _limits[spark, setting]
+
+
+def bounded_scans(spark: SparkSession) -> AbstractContextManager[None]:
     """Cut files into small scan tasks for the actions of a block of code. A Parquet row group is never cut.
 
     A shuffle into hundreds of tasks holds all rows of a scan task in memory, which at Spark's usual split size can
     be a gigabyte. Blocks may overlap in threads; the session gets its own split size back when the last one ends.
     """
-    with _scans_lock:
-        size = spark.conf.get(_SCAN_SETTING)
-        if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size) > _SCAN_FILE_BYTES:
-            spark.conf.set(_SCAN_SETTING, _SCAN_FILE_BYTES)
-            _own_scan_sizes[spark] = size
-        _bounded_sessions.append(spark)
-    try:
-        yield
-    finally:
-        with _scans_lock:
-            _bounded_sessions.remove(spark)
-            if spark in _own_scan_sizes and spark not in _bounded_sessions:
-                spark.conf.set(_SCAN_SETTING, _own_scan_sizes.pop(spark))
+    return _limited(spark, _SCAN_SETTING, min, _SCAN_FILE_BYTES)
 
 
 def from_bounded_scans(frame: DataFrame) -> DataFrame:
-    """Compute and checkpoint a frame within :func:`bounded_scans`."""
-    with bounded_scans(frame.sparkSession):
+    """Compute and checkpoint a frame within :func:`bounded_scans`.
+
+    A large frame gets :func:`bounded_tasks` for its scans and its shuffles alike, so both phases of a plain
+    aggregation stay small even if hardly any key repeats.
+    """
+    spark, n_tasks = frame.sparkSession, bounded_tasks(frame)
+    with bounded_scans(spark), ExitStack() as limits:
+        if n_tasks > spark.sparkContext.defaultParallelism:
+            limits.enter_context(_limited(spark, _SCAN_SETTING, min, _TASK_FILE_BYTES))
+            limits.enter_context(_limited(spark, _SHUFFLE_SETTING, max, n_tasks))
+            limits.enter_context(_limited(spark, _MERGE_SETTING, min, _TASK_FILE_BYTES))
         return checkpoint(frame)
 
 
@@ -97,10 +112,18 @@ def _dealt(frame: DataFrame, lot: Column, n_tasks: int) -> DataFrame:
     return frame.withColumn(_TASK, F.pmod(lot, F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, _TASK)
 
 
+def _has_small_splits(frame: DataFrame) -> bool:
+    files = frame.inputFiles()
+    return bool(files) and all(splits_into(frame.sparkSession, unquote(file), _TASK_FILE_BYTES) for file in files)
+
+
 def in_bounded_tasks(frame: DataFrame) -> DataFrame:
-    """Deal the rows out to :func:`bounded_tasks`, numbered in ``_task``, unless a task per core is small enough."""
+    """Deal the rows out to :func:`bounded_tasks`, numbered in ``_task``, unless the scan tasks are small enough.
+
+    They are if a task per core is, or if :func:`from_bounded_scans` can cut the files that finely.
+    """
     n_tasks = bounded_tasks(frame)
-    if n_tasks <= frame.sparkSession.sparkContext.defaultParallelism:
+    if n_tasks <= frame.sparkSession.sparkContext.defaultParallelism or _has_small_splits(frame):
         return frame
     return _dealt(frame, F.xxhash64(F.spark_partition_id(), *frame.columns), n_tasks)
 
@@ -108,8 +131,9 @@ def in_bounded_tasks(frame: DataFrame) -> DataFrame:
 def bounded_counts(frame: DataFrame, count: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
     """Return ``count(frame, [])``, a table of keys and their counts ``n``, from tasks of a bounded size.
 
-    ``count(rows, by)`` must group by the columns ``by`` too. A plain aggregation would add up all distinct keys in the
-    session's shuffle partitions, however many keys there are. Here the tasks of both phases multiply with the input.
+    ``count(rows, by)`` must group by the columns ``by`` too. Compute the result with :func:`from_bounded_scans`, so
+    that the tasks of both phases multiply with the input. Rows are counted where they are read and only the counts are
+    shuffled, unless a file cannot be cut finely enough.
     """
     dealt = in_bounded_tasks(frame)
     if dealt is frame:

@@ -12,10 +12,12 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -98,6 +100,26 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def _row_groups(spark: SparkSession, path: str) -> list | None:
+    """The row groups that a file's footer lists; None if it has no readable Parquet footer."""
+    parquet, (_, location) = spark._jvm.org.apache.parquet.hadoop, _locate(spark, path)
+    try:
+        file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            groups = reader.getRowGroups()
+    except (Py4JJavaError, PySparkException):
+        return None
+    return [groups.get(index) for index in range(groups.size())]
+
+
+def splits_into(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Tell whether a file has at most ``n_bytes``, or is Parquet with no larger row group."""
+    if file_size(spark, path) <= n_bytes:
+        return True
+    groups = _row_groups(spark, path)
+    return groups is not None and all(group.getCompressedSize() <= n_bytes for group in groups)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted visible entries of a folder, none if it is absent."""
     file_system, location = _locate(spark, folder)

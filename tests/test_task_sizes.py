@@ -13,6 +13,7 @@ from slicewise.plans.quality import checks, queries
 from slicewise.plans.quality.integrity import run_integrity_checks
 from slicewise.plans.tips import lifecycle
 from slicewise.sources import storage
+from slicewise.sources.schemas import TRIP_COLUMNS
 from slicewise.sources.slices import Slice
 from slicewise.tracking.runs import RunStore
 from tests.helpers import assert_rows, plan_of, sound_slice, sound_trips
@@ -78,6 +79,58 @@ def test_distinct_values_are_added_up_in_bounded_tasks(distinct_trips):
     assert_rows(sizes, expected)
 
 
+@pytest.fixture(params=[{"maxRecordsPerFile": 100}, {"parquet.block.size": 1}], ids=["files", "row_groups"])
+def finely_stored_trips(request, spark, tmp_path, monkeypatch):
+    """2,000 trips twice over, in pieces of 100 rows that each fit a task. A fifth have no month and one dropoff."""
+    odd = {
+        "file_month": F.expr("if(trip_id % 5 = 0, NULL, file_month)"),
+        "lpep_dropoff_datetime": F.expr("timestampadd(MINUTE, if(trip_id % 5 = 0, 0, trip_id), TIMESTAMP_NTZ '2020')"),
+        "store_and_fwd_flag": F.expr("array('N', 'n', '', NULL)[int(trip_id % 4)]"),
+        "extra": F.expr("array(0D, -0D, NULL, double('NaN'))[int(trip_id % 4)]"),
+    }
+    once = sound_trips(spark, 2_000).withColumns(odd)
+    once.union(once).coalesce(1).write.options(**request.param).parquet(f"{tmp_path}/trips")
+    monkeypatch.setattr(partitions, "_TASK_FILE_BYTES", 12_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    # Spark would merge all partitions below 1 MB, which is far more than a task is given here.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    return session.read.parquet(f"{tmp_path}/trips")
+
+
+def test_values_of_finely_stored_trips_are_counted_before_any_shuffle(finely_stored_trips):
+    columns = ["lpep_dropoff_datetime", "store_and_fwd_flag", "extra"]
+    _, before_the_shuffle = plan_of(checks.tally_values(finely_stored_trips, columns)).split("Exchange")
+    assert "partial_count" in before_the_shuffle
+    assert_rows(
+        partitions.from_bounded_scans(checks.missingness_profile(finely_stored_trips, columns)),
+        [
+            ("2020-01", "extra", 1_600, 0.5, 2, 1),
+            ("2020-01", "store_and_fwd_flag", 800, 0.25, 4, 2),
+            ("2020-01", "lpep_dropoff_datetime", 0, 0.0, 1_600, 3),
+            (None, "extra", 400, 0.5, 2, 1),
+            (None, "store_and_fwd_flag", 200, 0.25, 4, 2),
+            (None, "lpep_dropoff_datetime", 0, 0.0, 1, 3),
+        ],
+    )
+    assert partitions.from_bounded_scans(checks.missingness_profile(finely_stored_trips.where("trip_id < 0"))).isEmpty()
+
+
+def test_finely_stored_trips_are_read_and_added_up_in_bounded_tasks(finely_stored_trips):
+    conf = finely_stored_trips.sparkSession.conf
+    settings = [SPLIT_SIZE, "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    own = list(map(conf.get, settings))
+    assert _largest_task(partitions.from_bounded_scans(finely_stored_trips)) <= 500
+    tally = partitions.from_bounded_scans(checks.tally_values(finely_stored_trips, ["trip_id", *TRIP_COLUMNS]))
+    assert _largest_task(tally) < tally.count() / 10
+    assert list(map(conf.get, settings)) == own
+
+
+def test_large_files_without_row_groups_are_dealt_out(spark, trips, tmp_path):
+    trips.write.csv(f"{tmp_path}/packed", compression="gzip")
+    assert _largest_task(partitions.in_bounded_tasks(spark.read.csv(f"{tmp_path}/packed"))) < 1_000
+
+
 def test_the_values_behind_medians_are_counted_in_bounded_tasks(distinct_trips):
     extra = F.expr("array(0D, -0D, NULL, double('NaN'), double('inf'))[int(trip_id % 5)]")
     counts = quantiles.finite_counts(distinct_trips.withColumn("extra", extra), [], ["trip_distance", "extra"])
