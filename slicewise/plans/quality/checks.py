trip_integrity_scoreboard: shuffle leaner records

Symptom: The integrity checks shuffled 335 MB for 80 MB of trips.
Evidence: 252 MB of that were the records of the duplicate count. Each carried a 64-bit hash that cannot be compressed, and its common codes lay scattered between times and amounts.
Fix: Lay the shuffled record out to compress well: only its task number in place of the hash, and codes and surcharges side by side. Records are still compared in all columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1092 -> 861 s, shuffle 5.78 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 4653 -> 3071 s, shuffle 35.98 -> 16.44 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 8.72 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 419 -> 269 MB; with hot keys, at 1 GB of input CPU 1066 -> 812 s, shuffle 5.74 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -16,13 +16,15 @@ from pyspark.sql import types as T
 from slicewise.functions.columns import is_true
 from slicewise.functions.numbers import number, or_zero
 from slicewise.functions.times import minutes
-from slicewise.operators.partitions import bounded_counts, bounded_tasks
+from slicewise.operators.partitions import added_counts, bounded_counts, bounded_tasks
 from slicewise.operators.reshape import present, value_counts, without_nan
 from slicewise.plans.quality import policy
 from slicewise.sources.schemas import DROPOFF, MONTH, PICKUP, TRIP_COLUMNS, TRIP_TYPES, ddl
 from slicewise.sources.tables import small_frame
 
 _TYPE_FAMILIES = (T.NumericType, (T.StringType, T.CharType, T.VarcharType), (T.TimestampNTZType, T.TimestampType))
+# These differ from trip to trip; the other columns are codes and surcharges, which most trips share.
+_VARYING_COLUMNS = ("tip_amount", "fare_amount", "total_amount", "trip_distance", PICKUP, DROPOFF, *policy.ZONE_COLUMNS)
 
 
 class ColumnMatch(NamedTuple):
@@ -81,10 +83,12 @@ def tally_records(trips: DataFrame, columns: Iterable[str] = TRIP_COLUMNS) -> Da
 
     Nearly all records differ, so counting before the shuffle would only hold a whole scan task in memory.
     """
-    records = trips.select(MONTH, *(without_nan(trips, name).alias(name) for name in present(trips, columns)))
-    # Grouping normalizes floating-point keys, so only a whole-numbered key lets it use this shuffle as its own.
-    dealt = records.withColumn("_lot", F.xxhash64(*records.columns)).repartition(bounded_tasks(records), "_lot")
-    return dealt.groupBy("_lot", *records.columns).agg(F.count("*").alias("n")).drop("_lot")
+    chosen = present(trips, columns)
+    # Shuffled rows compress better if the values that they share lie side by side.
+    layout = [name for name in chosen if name not in _VARYING_COLUMNS]
+    layout += [name for name in _VARYING_COLUMNS if name in chosen]
+    records = trips.select(MONTH, *(without_nan(trips, name).alias(name) for name in layout))
+    return added_counts(records.withColumn("n", F.lit(1)), bounded_tasks(records)).select(MONTH, *chosen, "n")
 
 
 def _as_number() -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from slicewise.plans.quality import checks, faults, gates, queries, sql
 from slicewise.plans.quality.integrity import run_integrity_checks
-from slicewise.sources.schemas import DROPOFF
+from slicewise.sources.schemas import DROPOFF, MONTH, PICKUP, TRIP_COLUMNS
+from slicewise.sources.storage import stored
 from tests.helpers import assert_matches_sql, assert_rows, counting_reads, for_each_report, json_lines, sound_trips
 
 
@@ -107,3 +108,31 @@ def test_all_checks_together_read_the_trips_twice(spark, tmp_path):
     trips, rows_read = counting_reads(sound_trips(spark, 50))
     assert run_integrity_checks(trips, str(tmp_path), spark.range(3).toDF("locationid")).count() > 0
     assert rows_read.value == 2 * 50
+
+
+def test_records_are_shuffled_without_their_hash_and_with_shared_values_together(spark):
+    tally = checks.tally_records(stored(sound_trips(spark, 10)))
+    step = tally._jdf.queryExecution().sparkPlan()
+    while step.nodeName() != "Exchange":
+        step = step.child()
+    shuffled = list(step.schema().fieldNames())
+    assert set(shuffled) == {MONTH, *TRIP_COLUMNS, "_task"}
+    shared, varying = ("vendorid", "extra", "congestion_surcharge"), (PICKUP, "fare_amount", "pulocationid")
+    assert max(map(shuffled.index, shared)) < min(map(shuffled.index, varying))
+    assert tally.columns == [MONTH, *TRIP_COLUMNS, "n"]
+
+
+def test_odd_records_repeat_only_if_all_their_values_agree(spark):
+    rows = [
+        (None, None, None, None),
+        (None, float("nan"), None, None),
+        (None, None, "", None),
+        ("2020-01", 0.0, "N", None),
+        ("2020-01", -0.0, "N", None),
+        ("2020-01", 1.0, None, None),
+        ("2020-01", None, None, 1.0),
+        ("2020-02", 1.0, None, None),
+    ]
+    trips = spark.createDataFrame(rows, f"{MONTH} string, tip_amount double, store_and_fwd_flag string, extra double")
+    assert_rows(checks.duplicate_rows(trips), [(None, 3, 1, 1 / 3), ("2020-01", 4, 1, 0.25), ("2020-02", 1, 0, 0.0)])
+    assert_rows(checks.duplicate_rows(trips.limit(0)), [])
