@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from slicewise.plans.trips.ingest import ingest_slices, number_records
 from slicewise.sources import shards, slices, storage, synthetic, zones
 from slicewise.sources.keyed_table import KeyedTable
+from slicewise.sources.numbering import with_file_order
 from slicewise.sources.schemas import GAME_EVENTS, MONTH, PICKUP
 from slicewise.sources.tables import read_csv, read_table, small_frame
 from tests.helpers import assert_rows, json_lines, read_json
@@ -89,6 +91,48 @@ def test_numbered_records_keep_their_ids_if_a_later_scan_divides_the_files_diffe
     assert_rows(rows.select("trip_id", "fare_amount"), [(first_id + row, float(row)) for row in range(100)])
 
 
+def _write_fares(path, fares):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({"fare_amount": pa.array(fares, pa.float64())}), path, row_group_size=2)
+
+
+def test_parquet_rows_are_numbered_without_a_job_that_counts_them(spark, tmp_path):
+    _write_fares(tmp_path / "day=2/part.parquet", [3.0, 4.0])
+    _write_fares(tmp_path / "day=1/part.parquet", [0.0, 1.0, 2.0])
+    scan, scheduler = spark.read.parquet(str(tmp_path)), spark.sparkContext._jsc.sc().dagScheduler()
+    n_jobs = scheduler.numTotalJobs()
+    numbered, n_rows = with_file_order(scan, "place", "parquet")
+    assert (n_rows, scheduler.numTotalJobs()) == (5, n_jobs)
+    assert_rows(numbered.select("place", "fare_amount"), [(row, float(row)) for row in range(5)])
+
+
+@pytest.mark.parametrize("leftover", ["_SUCCESS", "zero_bytes.parquet"])
+def test_odd_records_in_odd_files_each_get_their_number(spark, tmp_path, leftover):
+    january, february, march = (tmp_path / f"in 100%/trips_2020-0{month}.parquet" for month in (1, 2, 3))
+    files = {"a b": [1.0, 1.0, None], "b%20+#": [float("nan")], "c": [], "d é": [1.0]}
+    for name, fares in files.items():
+        _write_fares(january / f"{name}.parquet", fares)
+    pq.read_metadata(january / "a b.parquet").write_metadata_file(str(january / "_metadata"))
+    (january / leftover).touch()
+    _write_fares(february, [])
+    _write_fares(march, [2.0])
+    numbered = number_records(spark, [str(march), str(february), str(january)])
+    expected = [(row, row, fare) for row, fare in enumerate([1.0, 1.0, None, None, 1.0])]
+    assert_rows(numbered.select("row_id", "slice_row", "fare_amount"), [*expected, (5, 0, 2.0)])
+
+
+def test_numbering_skips_a_damaged_file_only_if_the_session_says_so(spark, tmp_path):
+    folder, lenient = tmp_path / "trips_2020-01.parquet", spark.newSession()
+    _write_fares(folder / "a.parquet", [0.0])
+    _write_fares(folder / "c.parquet", [1.0])
+    # This damaged file is made up for the test.
+    (folder / "b.parquet").write_text("cut off before its footer")
+    lenient.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    assert_rows(number_records(lenient, [str(folder)]).select("row_id", "fare_amount"), [(0, 0.0), (1, 1.0)])
+    with pytest.raises(Py4JJavaError, match="b.parquet"):
+        number_records(spark, [str(folder)])
+
+
 def test_unknown_suffixes_and_absent_slices_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="suffix"):
         slices.read_slices(spark, [f"{tmp_path}/trips_2020-01.xlsx"])
